@@ -1,0 +1,48 @@
+"""What a job says about its run for one tenant."""
+
+from collections import Counter
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class LayerReport:
+    """The rows that a Bronze or Silver job read, and those it wrote per country."""
+
+    rows_read: int = 0
+    rows_by_country: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def rows_written(self) -> int:
+        return sum(self.rows_by_country.values())
+
+
+@dataclass(frozen=True)
+class RawReport:
+    """The messages that were accepted per topic and rejected per reason."""
+
+    accepted: dict[str, int]
+    rejected: dict[str, int]
+
+
+@dataclass(frozen=True)
+class GoldReport:
+    """The rows of each published view, and the headline figures of the stock."""
+
+    rows_by_view: dict[str, int] = field(default_factory=dict)
+    critical_positions: int = 0
+    overstock_groups: int = 0
+    total_quantity: int = 0
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    bronze: LayerReport
+    silver: LayerReport
+    gold: GoldReport
+
+
+def rows_by_country(stored: DataFrame | None) -> Counter[str]:
+    """Count stored rows. Countries are folders of the lake, so there are few of them."""
+    return Counter() if stored is None else Counter(dict(stored.groupBy("_country").count().collect()))
