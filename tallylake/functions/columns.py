@@ -1,6 +1,6 @@
 """Small helpers for naming and combining columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -31,6 +31,11 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(named(name).isNotNull() for name in names)
 
 
+def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.zeroifnull(F.sum(values))

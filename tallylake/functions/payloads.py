@@ -4,9 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+from tallylake.functions.columns import with_value
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_OBJECT = MapType(StringType(), StringType())
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def topic_name(tenant: str, source: str, object_name: str) -> str:
@@ -26,63 +30,54 @@ def decode_object(payload: Column, schema: StructType | MapType) -> Column:
     """
     text = F.try_validate_utf8(payload.cast("string"))
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STANDARD_JSON)
-    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    return with_value(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
 
 
 def is_object(payload: Column) -> Column:
-    return decode_object(payload, MapType(StringType(), StringType())).isNotNull()
+    return decode_object(payload, _ANY_OBJECT).isNotNull()
+
 
+def field_texts(payload: Column, names: Sequence[str]) -> Column:
+    """The text of the named fields; null unless the payload is an object.
 
-def _decode_by_position(payload: Column, names: Sequence[str], field_type: DataType) -> Column:
-    """Decode ``names`` into a struct with the fields ``0``, ``1``, ..., as JSON names may differ by case only."""
-    by_name = StructType([StructField(name, field_type) for name in names])
-    by_position = StructType([StructField(str(index), field_type) for index in range(len(names))])
+    The struct's fields are called ``0``, ``1``, ..., because JSON names may differ by case alone.
+    """
+    by_name = StructType([StructField(name, StringType()) for name in names])
+    by_position = StructType([StructField(str(index), StringType()) for index in range(len(names))])
     return decode_object(payload, by_name).cast(by_position)
 
 
-def field_texts(payload: Column, names: Sequence[str]) -> Column:
-    """The text of the named fields, as a struct by position; null unless the payload is an object."""
-    return _decode_by_position(payload, names, StringType())
+def _with_opening_quotes(payload: Column) -> Column:
+    """Let every JSON string, names too, begin with a quote, so that as text ``"1"`` still differs from ``1``."""
+    return F.regexp_replace(F.try_validate_utf8(payload.cast("string")), _JSON_STRING, r'"\\"$1"')
 
 
-def field_variants(payload: Column, names: Sequence[str]) -> Column:
-    """Like :func:`field_texts`, but the values keep their JSON types."""
-    return _decode_by_position(payload, names, VariantType())
+def quoted_field_texts(payload: Column, names: Sequence[str]) -> Column:
+    """Like :func:`field_texts`, but strings keep their opening quote for :func:`json_kind`."""
+    return field_texts(_with_opening_quotes(payload), [f'"{name}' for name in names])
 
 
-def json_kind(json_text: Column) -> Column:
-    """What a JSON value is: ``null``, ``string``, ``number``, ``boolean`` or ``nested``."""
-    first = F.substring(json_text, 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first.isin(*"-0123456789"), "number")
-        .when(json_text.isNull() | (json_text == "null"), "null")
-        .when(json_text.isin("true", "false"), "boolean")
-        .when(first.isin("{", "["), "nested")
-        .otherwise("string")
-    )
+def quoted_fields(payload: Column) -> Column:
+    """The ``key`` and ``value`` of every top-level field, strings with their opening quote; null unless an object.
 
+    A name that the payload repeats is listed once, with its last value.
+    """
 
-def field_kinds(payload: Column) -> Column:
-    """A ``(field_name, kind)`` per top-level field; null unless the payload is an object.
+    def last_of_each(fields: Column) -> Column:
+        names, count = fields["key"], F.size(fields)
+        not_repeated = F.filter(fields, lambda field, at: ~F.array_contains(F.slice(names, at + 2, count), field["key"]))
+        return F.when(F.size(F.array_distinct(names)) == count, fields).otherwise(not_repeated)
+
+    return with_value(F.map_entries(decode_object(_with_opening_quotes(payload), _ANY_OBJECT)), last_of_each)
 
-    A name that the payload repeats is listed once, with the kind of its last value.
-    """
-    variants = decode_object(payload, MapType(StringType(), VariantType()))
-    # A variant cannot hold a nested object that repeats a name; such a payload is judged by its bare text.
-    values = F.coalesce(
-        F.transform_values(variants, lambda _, value: F.to_json(value)),
-        decode_object(payload, MapType(StringType(), StringType())),
-    )
 
-    def describe(entries: Column) -> Column:
-        names = entries["key"]
-        last_of_each = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-            F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
-        )
-        return F.transform(
-            last_of_each,
-            lambda entry: F.struct(entry["key"].alias("field_name"), json_kind(entry["value"]).alias("kind")),
-        )
-
-    return F.transform(F.array(F.map_entries(values)), describe)[0]
+def json_kind(quoted_text: Column) -> Column:
+    """What a JSON value is: ``null``, ``string``, ``boolean``, ``nested`` or ``number``."""
+    first = F.substring(quoted_text, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first.isin("{", "["), "nested")
+        .otherwise("number")
+    )

@@ -4,8 +4,10 @@ Supply lanes form long chains and have hubs, so nothing here walks a chain hop b
 hub's neighbours. Every pass is stored in the shared scratch folder and so survives lost executors.
 """
 
+import random
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -13,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.keyed import lookup, union_all
-from tallylake.session import materialize, portable
+from tallylake.session import materialize, materialize_measuring, portable
 
+# About how many edges one task simplifies at a time.
+SHARE_EDGES = 50_000
+
+_ENDS = ("origin", "destination")
 # A node with more edges than this is not bypassed, which limits its shortcuts to sixteen.
 _BYPASS_DEGREE = 8
 # Enough to reduce a chain of billions of nodes. Whatever is left over is searched as part of the core.
@@ -30,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(edges.select("tenant_id", "origin", "destination"))
     merges = []
     for seed in count():
-        hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("origin", "destination")}
+        hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in _ENDS}
         seen = links.withColumns(hashes).mapInPandas(
             _least_linked_nodes, "tenant_id string, node string, hash long, component string"
         )
@@ -38,14 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             seen.groupBy("tenant_id", "node").agg(F.min(F.struct("hash", "component"))["component"].alias("component"))
         )
         merges.append(merged)
-        for end in ("origin", "destination"):
+        for end in _ENDS:
             links = _renamed(links, end, merged)
-        links = materialize(links.where(F.col("origin") != F.col("destination")).distinct())
-        if links.isEmpty():
+        between_groups = links.where(F.col("origin") != F.col("destination")).distinct()
+        links, size = materialize_measuring(between_groups, F.count("*"))
+        if not size:
             break
     components = merges.pop()
     while merges:
-        components = _renamed(merges.pop(), "component", components)
+        components = materialize(_renamed(merges.pop(), "component", components))
     return components
 
 
@@ -61,7 +68,7 @@ def _least_linked_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     for edges in batches:
         ends = pd.concat(
             edges[["tenant_id", end, f"{end}_hash"]].set_axis(["tenant_id", "node", "hash"], axis=1)
-            for end in ("origin", "destination")
+            for end in _ENDS
         )
         numbers = ends.groupby(["hash", "tenant_id", "node"]).ngroup().to_numpy()
         nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
@@ -80,7 +87,7 @@ def all_distances(edges: DataFrame, graph: Sequence[str] = ("tenant_id",)) -> Da
     Every pass doubles the length of the paths found. Meant for hierarchies, in which a node reaches
     only its few ancestors. The columns ``graph`` tell separate graphs apart.
     """
-    paths, state = materialize(edges.select(*graph, "origin", "destination", "hops")), None
+    paths, state = edges.select(*graph, "origin", "destination", "hops"), None
     while True:
         onward = paths.select(
             *graph, F.col("origin").alias("destination"), F.struct("destination", "hops").alias("onward")
@@ -88,8 +95,8 @@ def all_distances(edges: DataFrame, graph: Sequence[str] = ("tenant_id",)) -> Da
         longer = lookup(paths, onward, [*graph, "destination"], "inner").select(
             *graph, "origin", "onward.destination", (F.col("hops") + F.col("onward.hops")).alias("hops")
         )
-        paths = materialize(_shortest(paths.unionByName(longer), graph))
-        state, earlier = tuple(paths.agg(F.count("*"), F.sum("hops")).first()), state
+        earlier = state
+        paths, *state = materialize_measuring(_shortest(paths.unionByName(longer), graph), F.count("*"), F.sum("hops"))
         if state == earlier:
             return paths
 
@@ -137,53 +144,67 @@ def _hierarchy(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the climbs, which lead from each bypassed node to the neighbours that outlasted it, along
     an edge (``forward``) or against it, and the edges of the core that remains.
     """
-    remaining = materialize(edges.select("tenant_id", "origin", "destination", F.lit(1).alias("hops")))
+    is_climb = F.col("forward").isNotNull()
+    edges = edges.select("tenant_id", "origin", "destination", F.lit(1).alias("hops"))
+    remaining, size = materialize_measuring(edges, F.count("*"))
     climbs = []
     for seed in range(_BYPASS_PASSES):
-        outcome = materialize(_bypass(remaining, seed))
-        climbs.append(outcome.where(F.col("forward").isNotNull()))
-        remaining = outcome.where(F.col("forward").isNull()).drop("forward")
-        climbed, rows = outcome.agg(F.count("forward"), F.count("*")).first()
-        if climbed in (0, rows):
+        outcome, climbed, size = materialize_measuring(
+            _bypass(remaining, seed, shares=size // SHARE_EDGES + 1), F.count_if(is_climb), F.count_if(~is_climb)
+        )
+        climbs.append(outcome.where(is_climb))
+        remaining = outcome.where(~is_climb).drop("forward")
+        if not (climbed and size):
             break
     return union_all(climbs), remaining
 
 
-def _bypass(edges: DataFrame, seed: int) -> DataFrame:
-    """One pass of :func:`_hierarchy`: the new climbs, and with null ``forward`` the edges that remain."""
-    node = ["tenant_id", "node"]
-    both_ends = F.array(
-        F.struct(F.col("origin").alias("node"), F.col("destination").alias("other"), F.lit(True).alias("forward")),
-        F.struct(F.col("destination").alias("node"), F.col("origin").alias("other"), F.lit(False).alias("forward")),
-    )
-    ends = edges.select("tenant_id", "hops", F.inline(both_ends))
-    turns = (
-        ends.groupBy(*node)
-        .count()
-        .where(F.col("count") <= _BYPASS_DEGREE)
-        .select(*node, F.struct("count", F.xxhash64("node", F.lit(seed)), "node").alias("turn"))
-    )
-    # Of two thinly linked neighbours only one may go, or its shortcuts would end at a bypassed node.
-    bypassed = materialize(
-        lookup(lookup(ends, turns, node, "inner"), turns.toDF("tenant_id", "other", "other_turn"), ["tenant_id", "other"])
-        .groupBy(*node)
-        .agg(
-            F.collect_list(F.struct("other", "hops", "forward")).alias("ends"),
-            F.count_if(F.col("other_turn") < F.col("turn")).alias("ahead"),
-        )
-        .where(F.col("ahead") == 0)
+def _bypass(edges: DataFrame, seed: int, shares: int) -> DataFrame:
+    """One pass of :func:`_hierarchy`: the new climbs, and with null ``forward`` the edges that remain.
+
+    Each edge goes to the share of its less linked end. A node whose edges all meet in one share can be
+    bypassed there, and that holds at least for every thin node that is less linked than its neighbours.
+    """
+    degrees = edges.unpivot("tenant_id", _ENDS, "end", "node").groupBy("tenant_id", "node").count()
+    for end in _ENDS:
+        edges = lookup(edges, degrees.toDF("tenant_id", end, f"{end}_degree"), ["tenant_id", end], "inner")
+    owner = F.least(
+        *(F.struct(F.col(f"{end}_degree").alias("degree"), F.xxhash64(end, F.lit(seed)).alias("hash")) for end in _ENDS)
     )
-    climbs = bypassed.select(*node, F.inline("ends")).toDF("tenant_id", "origin", "destination", "hops", "forward")
-    shortcuts = (
-        bypassed.withColumn("inbound", F.explode("ends"))
-        .withColumn("outbound", F.explode("ends"))
-        .where(~F.col("inbound.forward") & F.col("outbound.forward"))
-        .select("tenant_id", "inbound.other", "outbound.other", F.col("inbound.hops") + F.col("outbound.hops"))
-        .toDF("tenant_id", "origin", "destination", "hops")
+    # An edge between two hubs only passes through, so those are spread evenly.
+    share = F.pmod(F.when(owner["degree"] <= _BYPASS_DEGREE, owner["hash"]).otherwise(F.xxhash64(*_ENDS)), F.lit(shares))
+    outcome = (
+        edges.withColumn("share", share)
+        .groupBy("tenant_id", "share")
+        .applyInPandas(_bypass_in_share, "tenant_id string, origin string, destination string, hops int, forward boolean")
     )
-    for end in ("origin", "destination"):
-        edges = lookup(edges, bypassed.select("tenant_id", F.col("node").alias(end)), ["tenant_id", end], "left_anti")
-    return _shortest(union_all([edges, shortcuts, climbs]), ["tenant_id", "forward"])
+    return _shortest(outcome, ["tenant_id", "forward"])
+
+
+@portable
+def _bypass_in_share(edges: pd.DataFrame) -> pd.DataFrame:
+    """Bypass the thin nodes whose edges all lie in this share. A shuffled order keeps the climbs short."""
+    outbound, inbound, degree = defaultdict(dict), defaultdict(dict), {}
+    for edge in edges.itertuples():
+        outbound[edge.origin][edge.destination] = inbound[edge.destination][edge.origin] = edge.hops
+        degree[edge.origin], degree[edge.destination] = edge.origin_degree, edge.destination_degree
+    waiting = sorted(node for node in degree if len(outbound[node]) + len(inbound[node]) == degree[node])
+    random.Random(0).shuffle(waiting)
+    rows, rows_before = [], None
+    while len(rows) != rows_before:
+        rows_before = len(rows)
+        for node in waiting:
+            if len(outbound[node]) + len(inbound[node]) > _BYPASS_DEGREE:
+                continue
+            after, before = outbound.pop(node), inbound.pop(node)
+            rows += [(node, other, inbound[other].pop(node), True) for other in after]
+            rows += [(node, other, outbound[other].pop(node), False) for other in before]
+            for start, end in product(before, after):
+                if start != end and before[start] + after[end] < outbound[start].get(end, np.inf):
+                    outbound[start][end] = inbound[end][start] = before[start] + after[end]
+    rows += [(start, end, hops, None) for start, ends in outbound.items() for end, hops in ends.items()]
+    outcome = pd.DataFrame(rows, columns=["origin", "destination", "hops", "forward"])
+    return outcome.assign(tenant_id=edges["tenant_id"].iloc[0])
 
 
 def _spread(offers: DataFrame, core: DataFrame, at_hub: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.columns import all_present, named
 from tallylake.functions.parsing import convert, parse_time, spark_type
-from tallylake.functions.payloads import field_texts, field_variants, json_kind
+from tallylake.functions.payloads import field_texts, json_kind, quoted_field_texts
 from tallylake.operators.keyed import newest, union_all, with_computed_once
 from tallylake.sources.registry import ObjectDefinition
 
@@ -94,9 +94,9 @@ def _names_in(transform: str) -> list[str]:
     return list(dict.fromkeys(quoted or bare for quoted, bare in _NAMES.findall(transform) if quoted or bare))
 
 
-def _sql_type(text: Column, variant: Column) -> Column:
+def _sql_type(text: Column, quoted_text: Column) -> Column:
     """The SQL type of a JSON value. Whole numbers are decimals, which turn null on overflow and never wrap."""
-    kind = json_kind(F.to_json(variant))
+    kind = json_kind(quoted_text)
     return (
         F.when(text.isNull(), "void")
         .when(kind == "number", F.when(text.rlike(r"^-?\d{1,38}\z"), "decimal(38,0)").otherwise("double"))
@@ -111,13 +111,13 @@ def _with_transforms(rows: DataFrame, transforms: list[str], text_of: dict[str,
     SQL is typed once per query, JSON anew in every message. So this first finds which combinations
     of operand types occur, a handful at most, and then binds the expression once for each of them.
     """
-    variants = field_variants(F.col("_message.msg_value"), list(text_of)) if text_of else F.lit(None)
-    type_of = {name: _sql_type(text, F.col("_variants")[str(at)]) for at, (name, text) in enumerate(text_of.items())}
+    quoted = quoted_field_texts(F.col("_message.msg_value"), list(text_of)) if text_of else F.lit(None)
+    type_of = {name: _sql_type(text, F.col("_quoted")[str(at)]) for at, (name, text) in enumerate(text_of.items())}
     signatures = {
         f"_types{number}": F.concat_ws(" ", *(type_of[name] for name in _names_in(transform)))
         for number, transform in enumerate(transforms)
     }
-    rows = with_computed_once(rows, "_variants", variants).withColumns(signatures)
+    rows = with_computed_once(rows, "_quoted", quoted).withColumns(signatures)
     occurring = rows.agg(*map(F.collect_set, signatures)).first()
 
     with _errors_as_nulls(rows.sparkSession):

@@ -57,7 +57,7 @@ def lanes(shipments: DataFrame) -> DataFrame:
 
 def transfer_networks(shipments: DataFrame) -> DataFrame:
     """The groups of warehouses that lanes link in either direction, each named by its least code."""
-    members = materialize(connected_components(lanes(shipments)))
+    members = connected_components(lanes(shipments))
     networks = members.groupBy("tenant_id", "component").agg(
         F.min("node").alias("network_id"), F.count("*").alias("network_size")
     )

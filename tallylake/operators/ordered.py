@@ -12,9 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import all_of
+from tallylake.functions.columns import all_of, total
 from tallylake.operators.keyed import key_hash
-from tallylake.session import materialize
+from tallylake.session import materialize, materialize_measuring
 
 # A group of up to this many rows is never cut.
 WHOLE_GROUP_SETTING = "spark.tallylake.wholeGroupRows"
@@ -104,6 +104,7 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
@@ -115,20 +116,25 @@ class OrderedGroups:
         settings = rows.sparkSession.conf
         whole_rows = int(settings.get(WHOLE_GROUP_SETTING, str(_WHOLE_GROUP_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / whole_rows)
-        sizes = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
-        all_rows, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        limit = max(whole_rows, (all_rows or 0) / (2 * int(settings.get("spark.sql.shuffle.partitions"))))
-
         groups = cls(tuple(keys), tuple(order))
-        if (largest or 0) <= limit:
-            return groups
-        points = rows.sample(min(0.5, _CUTS_AT_LIMIT / limit), seed=2).select(*keys, F.struct(*order).alias("point"))
-        cuts = (
-            _attach(points, sizes.where(F.col("size") > limit), keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
-        )
-        return replace(groups, cuts=materialize(cuts))
+        sample = rows.sample(fraction, seed=1).select(*keys, F.struct(*order).alias("point")).persist()
+        try:
+            sizes = sample.groupBy(*keys).count()
+            sampled, largest = sizes.agg(total("count"), F.max("count")).first()
+            limit = max(whole_rows * fraction, sampled / (2 * int(settings.get("spark.sql.shuffle.partitions"))))
+            if (largest or 0) <= limit:
+                return groups
+            points = sample.sample(min(0.5, _CUTS_AT_LIMIT / limit), seed=2)
+            of_large = _attach(points, sizes.where(F.col("count") > limit), keys, "left_semi")
+            cuts = of_large.groupBy(*keys).agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
+            cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+            return replace(groups, cuts=cuts, most_cuts=most_cuts or 0)
+        finally:
+            sample.unpersist()
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if groups are cut, because a scan then reads its input twice."""
+        return rows if self.cuts is None else materialize(rows)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column per scan."""
@@ -144,6 +150,7 @@ class OrderedGroups:
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """``rows`` with their group's exact median of the non-null column ``value``, and its ``group_rows``."""
+        rows = self.reusable(rows)
         sliced, slice_keys = self._sliced(rows, "left")
         window = Window.partitionBy(*slice_keys)
         median, size = F.median(value).over(window), F.count("*").over(window)
@@ -158,10 +165,9 @@ class OrderedGroups:
         """Number each row's slice by binary search in its group's cuts; also name the columns that identify it."""
         if self.cuts is None:
             return rows, list(self.keys)
-        most_cuts = self.cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
         sliced = _attach(rows, self.cuts, self.keys, how)
         sliced = sliced.withColumns({"_point": F.struct(*self.order), "_slice": F.lit(0)})
-        for power in reversed(range(most_cuts.bit_length())):
+        for power in reversed(range(self.most_cuts.bit_length())):
             further = F.col("_slice") + 2**power
             reached = F.get("_cuts", further - 1) <= F.col("_point")
             sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.parsing import parse_time
-from tallylake.functions.payloads import field_kinds, field_texts, topic_part
+from tallylake.functions.payloads import field_texts, json_kind, quoted_fields, topic_part
 from tallylake.functions.times import DAY, HOUR, elapsed, instant, slot_number, slot_start, utc_date
 from tallylake.operators.keyed import lookup, union_all, with_computed_once
 from tallylake.operators.ordered import OrderedGroups, running_max
@@ -32,11 +32,12 @@ _MASTER_OF = {
 def schema_drift(messages: DataFrame, source_mappings: DataFrame) -> DataFrame:
     """Per topic and field, the kinds of JSON value that were sent, and whether the registry knows the field."""
     # Every object also yields one nameless field, so that the same pass counts the topic's objects.
-    nameless = F.lit(None).cast("struct<field_name: string, kind: string>")
+    nameless = F.lit(None).cast("struct<key: string, value: string>")
     counts = materialize(
-        with_computed_once(messages, "fields", field_kinds(F.col("msg_value")))
+        with_computed_once(messages, "fields", quoted_fields(F.col("msg_value")))
         .select("topic", F.inline(F.array_append("fields", nameless)))
-        .groupBy("topic", "field_name")
+        .withColumn("kind", json_kind(F.col("value")))
+        .groupBy("topic", F.substr("key", F.lit(2)).alias("field_name"))
         .agg(
             F.count("*").alias("sent"),
             *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in _KIND_COUNTS.items()),

@@ -15,7 +15,7 @@ from tallylake.operators.reports import is_critical
 from tallylake.plans.reports import GoldReport
 from tallylake.plans.silver import silver_table
 from tallylake.session import concurrently
-from tallylake.sources.lake import GOLD, Lake, TenantLake, run_date
+from tallylake.sources.lake import GOLD, Lake, TenantLake, gathered_by_place, run_date
 
 log = logging.getLogger(__name__)
 
@@ -37,30 +37,23 @@ def publish_views(
     positions = silver_table(tenant).read_snapshot(run_date(run_time))
     if positions is None:
         return GoldReport()
-    derived = GoldViews.of(inventory_health(positions, thresholds), thresholds)
+    health = inventory_health(positions, thresholds)
+    derived = GoldViews.of(health, thresholds)
     lineage = {"_gold_processed_at": instant(run_time), "_gold_job": F.lit(GOLD_JOB)}
     contents = {
-        INVENTORY_HEALTH: derived.inventory_health,
-        REGIONAL_SUMMARY: derived.regional_summary.withColumns(lineage),
+        INVENTORY_HEALTH: health,
+        REGIONAL_SUMMARY: gathered_by_place(derived.regional_summary).withColumns(lineage),
         STOCK_RISK: derived.stock_risk,
     }
-
-    def publish(view: str) -> int:
-        table = tenant.table(GOLD, view)
-        table.replace(contents[view])
-        stored = table.read(schema=contents[view].schema)
-        return 0 if stored is None else stored.count()
-
+    rows = concurrently(tenant.spark, lambda view: tenant.table(GOLD, view).replace(contents[view]), views)
     overstock_group = F.when(has_status(OVERSTOCKED), F.struct("product_sku", "_region"))
-    report = GoldReport(
-        dict(zip(views, concurrently(tenant.spark, publish, views))),
-        *derived.inventory_health.agg(F.count_if(is_critical()), F.count_distinct(overstock_group), total("quantity")).first(),
-    )
+    headlines = health.agg(F.count_if(is_critical()), F.count_distinct(overstock_group), total("quantity")).first()
+    report = GoldReport(dict(zip(views, rows)), *headlines)
     log.info("Gold of %s: %s", tenant.name, report)
     return report
 
 
 def publish_table(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Replace a further view of every tenant with its part of ``rows``, and return what was stored."""
-    lake.distribute(rows, lambda tenant, own: tenant.table(GOLD, name).replace(own))
+    lake.distribute(rows, lambda tenant, own: tenant.table(GOLD, name).replace(gathered_by_place(own)))
     return lake.gather(lambda tenant: tenant.table(GOLD, name).read(schema=rows.schema), rows.schema)

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +64,14 @@ def materialize(rows: DataFrame, filed_by: Sequence[str] = ()) -> DataFrame:
     return stored.select(*rows.columns) if filed_by else stored
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize`, followed by the values of aggregates that are taken during the write."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(each.alias(str(index)) for index, each in enumerate(aggregates))))
+    values = seen.get
+    return stored, *(values[str(index)] for index in range(len(aggregates)))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows that are already in memory, as a table that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

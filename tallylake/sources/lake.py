@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -137,23 +137,24 @@ class Table:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def append(self, rows: DataFrame, day: date | Column) -> None:
-        """Add files under the date; those already there stay. Rows with place tags may each have their own date."""
+        """Add files under the date, without a shuffle. Rows with place tags may each have a date of their own."""
         if self.is_streamed():
             raise ValueError(f"{self.path} is written by a stream, whose readers would not see appended files")
         self._write(rows, day, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of an undated table."""
-        self._writer(rows, place_folders() if _has_place(rows) else {}).mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).parquet(self.path)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole content of an undated table, and return their number."""
+        folders, seen = place_folders() if _has_place(rows) else {}, Observation()
+        counted = rows.withColumns(folders).observe(seen, F.count("*").alias("rows"))
+        counted.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        return seen.get["rows"]
 
     def replace_snapshot(self, rows: DataFrame, day: date, state_meanwhile: str = WRITING) -> None:
         """Make ``rows`` the whole snapshot of the date; other dates stay. ``rows`` must not be read from it."""
         files = f"{self.path}{Scope.on(day).pattern(PLACE_FOLDERS + DATE_FOLDERS)}/*.parquet"
         earlier = set(storage.matching(self.spark, files))
         storage.write_note(self.spark, self._note_path(day), {"state": state_meanwhile})
-        self._write(rows, day, "append" if _has_place(rows) and not earlier else "overwrite")
+        self._write(gathered_by_place(rows), day, "append" if _has_place(rows) and not earlier else "overwrite")
         if earlier:
             # Spark replaces only the places that the new rows mention. The snapshot of the others is now empty.
             untouched = earlier.intersection(storage.matching(self.spark, files))
@@ -185,23 +186,24 @@ class Table:
 
     def _write(self, rows: DataFrame, day: date | Column, mode: str) -> None:
         if _has_place(rows):
-            writer = self._writer(rows, place_folders() | date_folders(F.lit(day)))
+            folders = place_folders() | date_folders(F.lit(day))
+            writer = rows.withColumns(folders).write.partitionBy(*folders)
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
         else:
-            self._writer(rows, {}).mode(mode).parquet(self.path + Scope.on(day).pattern(DATE_FOLDERS))
-
-    @staticmethod
-    def _writer(rows: DataFrame, folders: dict[str, Column]) -> DataFrameWriter:
-        if not folders:
-            return rows.write
-        # Rebalancing gathers a small country into one file and still spreads a large one over many tasks.
-        return rows.withColumns(folders).hint("rebalance", *PLACE_FOLDERS).write.partitionBy(*folders)
+            rows.write.mode(mode).parquet(self.path + Scope.on(day).pattern(DATE_FOLDERS))
 
 
 def _has_place(rows: DataFrame) -> bool:
     return {"_region", "_country"} <= set(rows.columns)
 
 
+def gathered_by_place(rows: DataFrame) -> DataFrame:
+    """Prepare scattered rows for writing: a small country goes into one file, a large one is still spread out."""
+    if not _has_place(rows):
+        return rows
+    return rows.withColumns(place_folders()).hint("rebalance", *PLACE_FOLDERS).drop(*PLACE_FOLDERS)
+
+
 @dataclass(frozen=True)
 class TenantLake:
     """The part of the lake that belongs to one tenant."""
