@@ -4,8 +4,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 
 def quoted(name: str) -> str:
@@ -13,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str]) -> str:
+    """Names as the arguments of an SQL function."""
+    return ", ".join(map(quoted, names))
+
+
 def named(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
@@ -28,7 +32,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return all_of(named(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:

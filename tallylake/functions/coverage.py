@@ -6,8 +6,7 @@ rounding is therefore exact, and no order of summation can move a value across a
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 from tallylake.functions.columns import quotient, wide
 

@@ -4,8 +4,7 @@ Spark's own casts accept too much (``2026`` as a time, ``1d`` as a float, ``yes`
 value has to match its pattern first. Whatever does not fit becomes null and never fails a job.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 # Declared type -> Spark type. A type that is not listed stays text.
 SPARK_TYPES = {"integer": "int", "float": "float", "timestamp": "timestamp", "boolean": "boolean"}

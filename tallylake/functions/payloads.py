@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from tallylake.functions.columns import with_value
@@ -65,7 +64,9 @@ def quoted_fields(payload: Column) -> Column:
 
     def last_of_each(fields: Column) -> Column:
         names, count = fields["key"], F.size(fields)
-        not_repeated = F.filter(fields, lambda field, at: ~F.array_contains(F.slice(names, at + 2, count), field["key"]))
+        not_repeated = F.filter(
+            fields, lambda field, at: ~F.array_contains(F.slice(names, at + 2, count), field["key"])
+        )
         return F.when(F.size(F.array_distinct(names)) == count, fields).otherwise(not_repeated)
 
     return with_value(F.map_entries(decode_object(_with_opening_quotes(payload), _ANY_OBJECT)), last_of_each)

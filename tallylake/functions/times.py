@@ -2,8 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)

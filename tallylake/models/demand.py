@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import total
 from tallylake.functions.times import DAY, elapsed, instant, month_start
@@ -68,7 +67,8 @@ def forecast_demand(readings: DataFrame, period: str, training_months: int = 2)
     """
     start = month_start(period)
     months = [
-        _history_before(*(month_start(period, first + step) for step in (-1, 0, 1))) for first in range(-training_months, 1)
+        _history_before(*(month_start(period, first + step) for step in (-1, 0, 1)))
+        for first in range(-training_months, 1)
     ]
     examples = materialize(
         stock_movements(Series.of(readings, ["_region", "_country"], until=month_start(period, 1)))
@@ -97,7 +97,9 @@ def forecast_errors(predictions: DataFrame) -> DataFrame:
     def error(forecast: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.log1p(forecast) - F.log1p("actual_demand"), 2)))
 
-    return predictions.agg(error("predicted_demand").alias("model_error"), error("baseline_demand").alias("baseline_error"))
+    return predictions.agg(
+        error("predicted_demand").alias("model_error"), error("baseline_demand").alias("baseline_error")
+    )
 
 
 def as_forecast_records(predictions: DataFrame, period: str) -> DataFrame:

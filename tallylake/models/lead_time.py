@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.times import DAY, elapsed, instant
 from tallylake.operators.conform import LOG_ORDER, first_receipt, valid_versions
@@ -21,7 +20,8 @@ def _as_first_placed(records: DataFrame) -> DataFrame:
     """Each order's supplier, ``ordered_at`` and ``quoted_days`` by its first version, and when it came."""
     dated = valid_versions(records, PURCHASE_ORDER).where(F.col("extracted_at").isNotNull())
     orders = dated.groupBy("tenant_id", "po_number").agg(
-        F.min(F.struct(*LOG_ORDER, "supplier_id", "expected_delivery")).alias("first"), first_receipt().alias("received_at")
+        F.min(F.struct(*LOG_ORDER, "supplier_id", "expected_delivery")).alias("first"),
+        first_receipt().alias("received_at"),
     )
     ordered_at = F.col("first.extracted_at")
     return orders.select(
@@ -49,14 +49,18 @@ def predict_lead_times(records: DataFrame, cutoff: datetime) -> DataFrame:
     lessons = {"ratio": F.when(quoted > 0, F.log(ratio)), "days": F.log(actual)}
     lessons = {name: value.cast("decimal(12,9)") for name, value in lessons.items()}
     received = orders.where((F.col("received_at") < instant(cutoff)) & (actual > 0))
-    of_tenants = received.groupBy("tenant_id").agg(*(F.avg(value).alias(f"usual_{name}") for name, value in lessons.items()))
+    of_tenants = received.groupBy("tenant_id").agg(
+        *(F.avg(value).alias(f"usual_{name}") for name, value in lessons.items())
+    )
     of_suppliers = received.groupBy("tenant_id", "supplier_id").agg(
         *(F.sum(value).alias(f"summed_{name}") for name, value in lessons.items()),
         *(F.count(value).alias(f"counted_{name}") for name, value in lessons.items()),
     )
 
     def learned(name: str) -> Column:
-        usual, summed, counted = (F.zeroifnull(f"{part}_{name}").cast("double") for part in ("usual", "summed", "counted"))
+        usual, summed, counted = (
+            F.zeroifnull(f"{part}_{name}").cast("double") for part in ("usual", "summed", "counted")
+        )
         return F.exp((summed + usual * _PRIOR_ORDERS) / (counted + _PRIOR_ORDERS))
 
     predicted = F.when(quoted > 0, quoted * learned("ratio")).otherwise(learned("days"))

@@ -10,10 +10,10 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from tallylake.session import local_table, portable
+from tallylake.session import portable
+from tallylake.sources.tables import local_table
 
 _MAX_NEWTON_STEPS = 25
 # A tenant is done when a step promises less than this gain in log-likelihood per example.
@@ -79,10 +79,13 @@ def fit_per_tenant(
     return TenantModels(features, weights, logistic)
 
 
-def _summed(table: DataFrame, weights: dict[str, np.ndarray], prior: np.ndarray, logistic: bool) -> dict[str, np.ndarray]:
+def _summed(
+    table: DataFrame, weights: dict[str, np.ndarray], prior: np.ndarray, logistic: bool
+) -> dict[str, np.ndarray]:
     """Per tenant: the number of examples, then the gradient, then the flattened curvature."""
     by_task = table.mapInPandas(
-        partial(_task_sums, weights=dict(weights), prior=prior, logistic=logistic), "tenant_id string, cell int, value double"
+        partial(_task_sums, weights=dict(weights), prior=prior, logistic=logistic),
+        "tenant_id string, cell int, value double",
     )
     cells = by_task.groupBy("tenant_id", "cell").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     return {tenant: own.sort_values("cell")["value"].to_numpy() for tenant, own in cells.groupby("tenant_id")}

@@ -4,11 +4,11 @@ import math
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
 from tallylake.functions.coverage import CRITICAL, HEALTHY, LOW, OUT_OF_STOCK, OVERSTOCKED, has_status
-from tallylake.session import local_table, materialize
+from tallylake.session import materialize
+from tallylake.sources.tables import local_table
 
 # Column of a warehouse's profile -> the status whose share it holds.
 SHARES = {

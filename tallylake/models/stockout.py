@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tallylake.functions.columns import total
 from tallylake.functions.times import DAY, elapsed, instant
@@ -91,13 +90,19 @@ def stockout_risk(readings: DataFrame, cutoff: datetime, training_weeks: int = 1
     examples = materialize(_weekly_examples(readings, cutoff, training_weeks))
     is_past = F.col("week") < 0
     models = fit_per_tenant(examples.where(is_past), _features(), F.col("ran_out"), logistic=True, ridge=2.0)
-    return models.predict(examples.where(~is_past), "risk_score").select(*POSITION, "last_quantity", "risk_score", "ran_out")
+    return models.predict(examples.where(~is_past), "risk_score").select(
+        *POSITION, "last_quantity", "risk_score", "ran_out"
+    )
 
 
 def area_under_curve(scored: DataFrame) -> DataFrame:
     """Each tenant's exact ROC ``auc``, ties counting half; null unless both outcomes occur."""
     ran_out = F.col("ran_out")
-    scores = scored.groupBy("tenant_id", "risk_score").agg(F.count_if(ran_out).alias("hits"), F.count_if(~ran_out).alias("others"))
+    scores = scored.groupBy("tenant_id", "risk_score").agg(
+        F.count_if(ran_out).alias("hits"), F.count_if(~ran_out).alias("others")
+    )
     ranked = scan_groups(scores, ["tenant_id"], ["risk_score"], others_so_far=running_sum("others"))
     pairs_won = F.sum(F.col("hits") * (F.col("others_so_far") - F.col("others") / 2))
-    return ranked.groupBy("tenant_id").agg(F.try_divide(pairs_won, F.sum("hits").cast("double") * F.sum("others")).alias("auc"))
+    return ranked.groupBy("tenant_id").agg(
+        F.try_divide(pairs_won, F.sum("hits").cast("double") * F.sum("others")).alias("auc")
+    )

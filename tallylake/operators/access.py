@@ -1,7 +1,6 @@
 """Role-based scopes: who may see which part of their tenant's stock."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.coverage import OVERSTOCKED, has_status
 from tallylake.operators.keyed import lookup, top_with_size
@@ -28,7 +27,9 @@ _SCOPE = ("tenant_id", "scope_level", "scope_key")
 def _with_unit(grants: DataFrame, org_units: DataFrame) -> DataFrame:
     """Each grant with the places of its ``unit``, which is null unless that is an active unit of the same tenant."""
     places = F.struct(F.col("warehouse_code").alias("warehouse"), "country", "region")
-    units = org_units.where("is_active").select("tenant_id", F.col("unit_id").alias("org_unit_id"), places.alias("unit"))
+    units = org_units.where("is_active").select(
+        "tenant_id", F.col("unit_id").alias("org_unit_id"), places.alias("unit")
+    )
     return lookup(grants, units, ["tenant_id", "org_unit_id"])
 
 

@@ -4,8 +4,7 @@ An answer first speaks of the positions, products and places that the question n
 sections that it was routed to. Each passage is written once per tenant, however often it is asked for.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.coverage import OVERSTOCKED, has_status
 from tallylake.operators.health import GoldViews
@@ -65,19 +64,25 @@ def _section_passages(views: GoldViews) -> DataFrame:
         section_heads(views, _EXAMPLES)
         .groupBy("tenant_id", section, "section_rows", "is_fallback")
         .agg(
-            in_rank_order(F.when(section == REGIONAL, in_country).otherwise(_described(_by_urgency()))).alias("examples"),
+            in_rank_order(
+                F.when(section == REGIONAL, in_country).otherwise(_described(_by_urgency()))
+            ).alias("examples"),
             F.bool_or(is_critical()).alias("urgent"),
         )
     )
     positions, examples = _counted("section_rows", "position"), F.array_join("examples", "; ")
     advice = F.when(F.col("urgent"), "Replenish these first.").otherwise("Nothing needs urgent action.")
     passage = (
-        F.when(F.col("is_fallback") & (section == OVERSTOCK), "No position is overstocked, so there is no surplus to move.")
+        F.when(
+            F.col("is_fallback") & (section == OVERSTOCK), "No position is overstocked, so there is no surplus to move."
+        )
         .when(F.col("is_fallback"), F.format_string("No position is at risk. Keep an eye on the lowest: %s.", examples))
         .when(section == STOCK_RISK, F.format_string("At risk: %s, led by %s. %s", positions, examples, advice))
         .when(
             section == OVERSTOCK,
-            F.format_string("Overstocked: %s, such as %s. Pause their orders and move the surplus.", positions, examples),
+            F.format_string(
+                "Overstocked: %s, such as %s. Pause their orders and move the surplus.", positions, examples
+            ),
         )
         .when(section == REGIONAL, F.format_string("By country, coverage is weakest for %s. %s", examples, advice))
         .otherwise(F.format_string("Among %s in all, the lowest are %s. %s", positions, examples, advice))
@@ -88,7 +93,9 @@ def _section_passages(views: GoldViews) -> DataFrame:
 def _subjects(health: DataFrame) -> DataFrame:
     """The facts on every product, warehouse, country and region of every tenant."""
     subjects = [
-        F.struct(F.lit(kind).alias("kind"), (F.lower(column) if column.startswith("_") else F.col(column)).alias("value"))
+        F.struct(
+            F.lit(kind).alias("kind"), (F.lower(column) if column.startswith("_") else F.col(column)).alias("value")
+        )
         for kind, (column, _) in _SUBJECTS.items()
     ]
     return (
@@ -153,7 +160,9 @@ def question_answers(questions: DataFrame, views: GoldViews) -> DataFrame:
         F.array_position(F.lit(list(_SUBJECTS)), F.col("kind")).alias("row_rank"),
     )
     on_positions = _position_passages(mentions, views.inventory_health).withColumn("row_rank", F.lit(0))
-    openings = on_positions.unionByName(on_subjects).groupBy("question_id").agg(in_rank_order(F.col("passage")).alias("opening"))
+    openings = on_positions.unionByName(on_subjects).groupBy("question_id").agg(
+        in_rank_order(F.col("passage")).alias("opening")
+    )
 
     on_sections = F.transform("sections", lambda section: F.try_element_at("by_section", section))
     answer = F.when(F.col("by_section").isNull(), NO_DATA).otherwise(F.concat_ws("\n\n", "opening", on_sections))

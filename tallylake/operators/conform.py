@@ -5,10 +5,9 @@ Landed records carry their owner in ``tenant_id`` and their extraction time as t
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from tallylake.functions.columns import all_present, named
+from tallylake.functions.columns import all_present, named, quoted
 from tallylake.functions.parsing import convert, parse_time, spark_type, status_is
 from tallylake.operators.keyed import newest
 from tallylake.sources.objects import ERP, PURCHASE_ORDER, SHIPMENT
@@ -18,28 +17,22 @@ from tallylake.sources.registry import Field, ObjectDefinition
 LOG_ORDER = ("extracted_at", "record_id")
 
 
-def _sent_values(records: DataFrame, definition: ObjectDefinition) -> list[Column]:
-    """What fills each declared field. All mappings apply at once, and source names ignore case."""
-    landed = {name.lower(): name for name in records.columns}
-    mappings = definition.mappings_by_target(ERP, ignore_case=True)
-
-    def value_of(field_name: str) -> Column:
-        mapping = mappings.get(field_name)
-        if mapping and mapping.transform:
-            return F.expr(mapping.transform)
-        if mapping and mapping.source.lower() in landed:
-            return named(landed[mapping.source.lower()])
-        return F.lit(None).cast("string")
-
-    return [value_of(name).alias(name) for name in definition.field_names]
+def _sent_values(records: DataFrame, definition: ObjectDefinition) -> dict[str, str]:
+    """The SQL that fills each declared field. All mappings apply at once, and source names ignore case."""
+    landed = {name.lower(): quoted(name) for name in records.columns}
+    filled = {
+        target: mapping.transform or landed.get(mapping.source.lower())
+        for target, mapping in definition.mappings_by_target(ERP, ignore_case=True).items()
+    }
+    return {name: filled.get(name) or "CAST(NULL AS string)" for name in definition.field_names}
 
 
 def field_values(records: DataFrame, definition: ObjectDefinition) -> dict[str, Column]:
     """Each declared field as an expression over the records, mapped and typed."""
-    sent = _sent_values(records, definition)
+    sent = _sent_values(records, definition).values()
     return {
-        each.name: convert(value, each.data_type, current_type)
-        for each, value, (_, current_type) in zip(definition.fields, sent, records.select(*sent).dtypes)
+        each.name: convert(F.expr(value), each.data_type, current_type)
+        for each, value, (_, current_type) in zip(definition.fields, sent, records.selectExpr(*sent).dtypes)
     }
 
 
@@ -51,24 +44,25 @@ def default_values(definition: ObjectDefinition) -> dict[str, Column]:
 def mapped(records: DataFrame, definition: ObjectDefinition) -> DataFrame:
     """The declared fields, not yet typed, beside the lineage columns and the parsed ``extracted_at``."""
     lineage = [name for name in records.columns if name.startswith("_") or name == "record_id"]
-    return records.select(
-        "tenant_id",
-        *_sent_values(records, definition),
-        *(name for name in lineage if name not in definition.field_names),
-        parse_time(F.col("_extracted_at")).alias("extracted_at"),
-    )
+    values = {name: quoted(name) for name in ("tenant_id", *lineage)} | _sent_values(records, definition)
+    names = dict.fromkeys(["tenant_id", *definition.field_names, *lineage])
+    rows = records.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in names))
+    return rows.withColumn("extracted_at", parse_time(F.col("_extracted_at")))
 
 
 def typed(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Convert the fields to their declared types; what does not fit becomes null."""
     types = dict(rows.dtypes)
     untyped = [each for each in fields if types[each.name] != spark_type(each.data_type)]
-    return rows.withColumns({each.name: convert(named(each.name), each.data_type, types[each.name]) for each in untyped})
+    return rows.withColumns(
+        {each.name: convert(named(each.name), each.data_type, types[each.name]) for each in untyped}
+    )
 
 
 def valid_versions(records: DataFrame, definition: ObjectDefinition) -> DataFrame:
     """Every version that has all key and required fields, mapped and typed."""
-    return typed(mapped(records, definition), definition.fields).where(all_present(["tenant_id", *definition.mandatory]))
+    versions = typed(mapped(records, definition), definition.fields)
+    return versions.where(all_present(["tenant_id", *definition.mandatory]))
 
 
 def current_versions(
@@ -86,7 +80,7 @@ def current_versions(
     mandatory = [each for each in definition.fields if each.name in definition.mandatory]
     rows = typed(mapped(records, definition), mandatory).where(all_present(["tenant_id", *definition.mandatory]))
     if columns is not None:
-        rows = rows.select(*map(named, dict.fromkeys([*keys, *columns, *order])))
+        rows = rows.selectExpr(*map(quoted, dict.fromkeys([*keys, *columns, *order])))
     optional = [each for each in definition.fields if each not in mandatory and each.name in rows.columns]
     return typed(newest(rows, keys, order), optional)
 
@@ -94,7 +88,9 @@ def current_versions(
 def current_shipments(records: DataFrame, definition: ObjectDefinition = SHIPMENT) -> DataFrame:
     """Each shipment's current state, whether it ``is_open``, and ``first_eta``, its earliest known promise."""
     first_eta = F.min(F.when(F.col("eta").isNotNull(), F.struct(*LOG_ORDER, "eta")))["eta"]
-    current = newest(valid_versions(records, definition), ["tenant_id", *definition.keys], LOG_ORDER, first_eta=first_eta)
+    current = newest(
+        valid_versions(records, definition), ["tenant_id", *definition.keys], LOG_ORDER, first_eta=first_eta
+    )
     return current.withColumn("is_open", status_is("status", "planned", "in_transit"))
 
 

@@ -11,8 +11,7 @@ from itertools import count, product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.operators.keyed import lookup, union_all
 from tallylake.session import materialize, materialize_measuring, portable
@@ -59,7 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in a column by the components that they merged into, if they did."""
     names = merged.select("tenant_id", F.col("node").alias(column), F.col("component").alias("new_name"))
-    return lookup(rows, names, ["tenant_id", column]).withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    renamed = lookup(rows, names, ["tenant_id", column])
+    return renamed.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 @portable
@@ -172,13 +172,10 @@ def _bypass(edges: DataFrame, seed: int, shares: int) -> DataFrame:
         *(F.struct(F.col(f"{end}_degree").alias("degree"), F.xxhash64(end, F.lit(seed)).alias("hash")) for end in _ENDS)
     )
     # An edge between two hubs only passes through, so those are spread evenly.
-    share = F.pmod(F.when(owner["degree"] <= _BYPASS_DEGREE, owner["hash"]).otherwise(F.xxhash64(*_ENDS)), F.lit(shares))
-    outcome = (
-        edges.withColumn("share", share)
-        .groupBy("tenant_id", "share")
-        .applyInPandas(_bypass_in_share, "tenant_id string, origin string, destination string, hops int, forward boolean")
-    )
-    return _shortest(outcome, ["tenant_id", "forward"])
+    spread_by = F.when(owner["degree"] <= _BYPASS_DEGREE, owner["hash"]).otherwise(F.xxhash64(*_ENDS))
+    by_share = edges.withColumn("share", F.pmod(spread_by, F.lit(shares))).groupBy("tenant_id", "share")
+    schema = "tenant_id string, origin string, destination string, hops int, forward boolean"
+    return _shortest(by_share.applyInPandas(_bypass_in_share, schema), ["tenant_id", "forward"])
 
 
 @portable

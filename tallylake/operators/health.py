@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.coverage import (
     CRITICAL,
@@ -110,7 +109,8 @@ def regional_summary(health: DataFrame, thresholds: Thresholds = STANDARD_THRESH
 def by_org_level(rows: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
     """Aggregate per ``keys`` at the ``org_level`` of country, region and global, in one shuffle."""
     levels = [[*keys, "_region", "_country"], [*keys, "_region"], keys]
-    level = F.when(F.grouping("_region") == 1, "global").when(F.grouping("_country") == 1, "region").otherwise("country")
+    all_regions, all_countries = F.grouping("_region") == 1, F.grouping("_country") == 1
+    level = F.when(all_regions, "global").when(all_countries, "region").otherwise("country")
     grouped = rows.groupingSets(levels, *levels[0]).agg(level.alias("org_level"), *measures)
     leading = [*keys, "org_level"]
     return grouped.select(*leading, *(name for name in grouped.columns if name not in leading))

@@ -1,7 +1,6 @@
 """Reading a question: which products and places it names, and which read of Gold it asks for."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.coverage import CRITICAL, HEALTHY, LOW, OUT_OF_STOCK, OVERSTOCKED
 from tallylake.operators.health import RISK_STATUSES
@@ -193,4 +192,6 @@ def _statuses(text: Column) -> Column:
 
 
 def _grouping(text: Column) -> Column:
-    return F.coalesce(*(F.when(text.rlike(f" (?:{wording}) "), column) for column, wording in _GROUPING_WORDING.items()))
+    return F.coalesce(
+        *(F.when(text.rlike(f" (?:{wording}) "), column) for column, wording in _GROUPING_WORDING.items())
+    )

@@ -3,10 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tallylake.functions.columns import named
+from tallylake.functions.columns import listed, quoted
 
 _KEY_HASH = "_key_hash"
 
@@ -17,7 +16,7 @@ def key_hash(keys: Iterable[str]) -> Column:
     Sorts compare a prefix of the first column before they look at whole rows. Our keys start with
     the tenant, which tells almost no rows apart; the hash tells nearly all of them apart.
     """
-    return F.xxhash64(*map(named, keys))
+    return F.expr(f"xxhash64({listed(keys)})")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -27,15 +26,12 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggrega
     ``aggregates`` are computed over all rows of the key in the same pass. Works on streams too.
     """
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    return (
-        rows.groupBy(key_hash(keys).alias(_KEY_HASH), *map(named, keys))
-        .agg(
-            F.max(F.struct(*map(named, ranked))).alias("_newest"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-        .select(*map(named, keys), "_newest.*", *aggregates)
-        .select(*map(named, rows.columns), *aggregates)
+    reduced = rows.groupBy(key_hash(keys).alias(_KEY_HASH), *map(quoted, keys)).agg(
+        F.expr(f"max(struct({listed(ranked)})) AS _newest"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
+    unpacked = (quoted(name) if name in keys else f"_newest.{quoted(name)}" for name in rows.columns)
+    return reduced.selectExpr(*unpacked, *aggregates)
 
 
 def newest_where(condition: Column, order: Sequence[str], value: str) -> Column:

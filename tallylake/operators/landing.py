@@ -1,7 +1,6 @@
 """From messages to Bronze rows, and from Bronze rows back to messages."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tallylake.functions.columns import all_of
@@ -50,7 +49,9 @@ def landed_readings(messages: DataFrame, landed_at: Column) -> DataFrame:
     """
     record = F.col("record")
     return (
-        with_computed_once(messages.where(is_inventory_topic()), "record", decode_object(F.col("msg_value"), STOCK_RECORD))
+        with_computed_once(
+            messages.where(is_inventory_topic()), "record", decode_object(F.col("msg_value"), STOCK_RECORD)
+        )
         .where(_has(record, _KEY_FIELDS + _PLACE_FIELDS))
         .select(
             topic_part("topic", "tenant").alias("tenant_id"),
@@ -81,7 +82,9 @@ def current_stock_messages(readings: DataFrame) -> DataFrame:
     """Each position's newest reading with a quantity, as the keyed JSON message the ERP would send."""
     columns = [name.lower() for name in STOCK_RECORD.names]
     counted = readings.where(F.col("labst").isNotNull()).withColumn("extracted_at", parse_time(F.col("_extracted_at")))
-    current = newest(counted.select("tenant_id", *columns, *READING_ORDER), ("tenant_id", "matnr", "lgort"), READING_ORDER)
+    current = newest(
+        counted.select("tenant_id", *columns, *READING_ORDER), ("tenant_id", "matnr", "lgort"), READING_ORDER
+    )
     record = F.struct(*(F.col(column).alias(name) for column, name in zip(columns, STOCK_RECORD.names)))
     return current.select(
         _inventory_topic("tenant_id").alias("topic"),
@@ -103,6 +106,8 @@ def partition_manifest(readings: DataFrame) -> DataFrame:
         "/",
         F.format_string("bronze/tenants/%s/erp/inventory", "tenant_id"),
         *(F.when(F.col(place) != "", F.concat(F.lit(f"{place}="), place)) for place in ("region", "country")),
-        F.format_string("year=%04d/month=%02d/day=%02d/", F.year("landed_on"), F.month("landed_on"), F.day("landed_on")),
+        F.format_string(
+            "year=%04d/month=%02d/day=%02d/", F.year("landed_on"), F.month("landed_on"), F.day("landed_on")
+        ),
     )
     return folders.select("tenant_id", "region", "country", "landed_on", path.alias("path"), "row_count", "spellings")

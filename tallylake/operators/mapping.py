@@ -7,14 +7,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallylake.functions.columns import all_present, named
+from tallylake.functions.columns import all_present, quoted
 from tallylake.functions.parsing import convert, parse_time, spark_type
 from tallylake.functions.payloads import field_texts, json_kind, quoted_field_texts
 from tallylake.operators.keyed import newest, union_all, with_computed_once
-from tallylake.sources.registry import ObjectDefinition
+from tallylake.sources.registry import Field, ObjectDefinition
 
 log = logging.getLogger(__name__)
 
@@ -76,17 +75,16 @@ def current_objects(messages_by_source: dict[str, DataFrame], definition: Object
 
 def one_row_per_field(objects: DataFrame, definition: ObjectDefinition) -> DataFrame:
     """List a typed table field by field, so that objects of different shapes fit into one table."""
-    cells = [
-        F.struct(
-            F.lit(each.name).alias("field_name"),
-            *(
-                (named(each.name) if kind == spark_type(each.data_type) else F.lit(None).cast(kind)).alias(column)
-                for kind, column in VALUE_COLUMNS.items()
-            ),
+
+    def cell(field: Field) -> Column:
+        values = (
+            f"CAST({quoted(field.name) if kind == spark_type(field.data_type) else 'NULL'} AS {kind}) AS {column}"
+            for kind, column in VALUE_COLUMNS.items()
         )
-        for each in definition.fields
-    ]
-    return objects.select(*ORIGIN, F.lit(definition.name).alias("object_name"), F.inline(F.array(*cells)))
+        return F.struct(F.lit(field.name).alias("field_name"), F.expr(f"struct({', '.join(values)})").alias("value"))
+
+    cells = objects.select(*ORIGIN, F.inline(F.array(*map(cell, definition.fields))))
+    return cells.select(*ORIGIN, F.lit(definition.name).alias("object_name"), "field_name", "value.*")
 
 
 def _names_in(transform: str) -> list[str]:

@@ -1,7 +1,6 @@
 """Stock along the organisation tree and along the lanes between warehouses."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.columns import total
 from tallylake.functions.coverage import OVERSTOCKED, has_status
@@ -17,7 +16,11 @@ def org_tree_stock(org_units: DataFrame, positions: DataFrame) -> DataFrame:
 
     A position belongs to the unit of its warehouse, or else to that of its country.
     """
-    measures = {"positions": F.count("*"), "total_quantity": F.sum("quantity"), "out_of_stock": F.count_if(F.col("quantity") == 0)}
+    measures = {
+        "positions": F.count("*"),
+        "total_quantity": F.sum("quantity"),
+        "out_of_stock": F.count_if(F.col("quantity") == 0),
+    }
     stock = positions.groupBy(
         "tenant_id", F.col("warehouse_code").alias("warehouse"), F.lower("_country").alias("country")
     ).agg(*(value.alias(name) for name, value in measures.items()))
@@ -49,7 +52,9 @@ def lanes(shipments: DataFrame) -> DataFrame:
     """The distinct routes from one warehouse to another that a shipment takes, unless it was cancelled."""
     return (
         shipments.where(~status_is("status", "cancelled"))
-        .select("tenant_id", F.col("origin_warehouse").alias("origin"), F.col("destination_warehouse").alias("destination"))
+        .select(
+            "tenant_id", F.col("origin_warehouse").alias("origin"), F.col("destination_warehouse").alias("destination")
+        )
         .where(F.col("origin") != F.col("destination"))
         .distinct()
     )

@@ -9,8 +9,7 @@ cuts. Results are exact wherever the cuts fall, and without a large group the pl
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from tallylake.functions.columns import all_of, total
 from tallylake.operators.keyed import key_hash
@@ -145,7 +144,8 @@ class OrderedGroups:
             carried = {name: F.col(f"_carried_{name}") for name in scans}
         window = Window.partitionBy("_slice_hash", *slice_keys).orderBy(*self.order)
         return sliced.withColumn("_slice_hash", key_hash(slice_keys)).select(
-            *rows.columns, *(scan.merged(scan.inside(window), carried[name]).alias(name) for name, scan in scans.items())
+            *rows.columns,
+            *(scan.merged(scan.inside(window), carried[name]).alias(name) for name, scan in scans.items()),
         )
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import all_present, named
 from tallylake.functions.parsing import parse_time
@@ -39,22 +38,27 @@ def positions_with_defaults(readings: DataFrame, definitions: Mapping[str, Objec
     names, tenant = INVENTORY.field_names, F.col("tenant_id")
     sent = {owner: field_values(readings, definition) for owner, definition in definitions.items()}
     defaults = {owner: default_values(definition) for owner, definition in definitions.items()}
+    typed_nulls = default_values(INVENTORY)
 
     def own(values: Mapping[str, Mapping[str, Column]], name: str) -> Column:
-        return F.coalesce(*(F.when(tenant == owner, values[owner][name]) for owner in values), default_values(INVENTORY)[name])
+        of_each_tenant = (F.when(tenant == owner, values[owner][name]) for owner in values)
+        return F.coalesce(*of_each_tenant, typed_nulls[name])
 
     converted = with_computed_once(readings, "sent", F.struct(*(own(sent, name).alias(name) for name in names)))
     filled = {name: F.coalesce(f"sent.{name}", own(defaults, name)) for name in names}
     used = sum((F.col(f"sent.{name}").isNull() & value.isNotNull()).cast("int") for name, value in filled.items())
-    versions = converted.withColumns({**filled, "defaults_used": used, "extracted_at": parse_time(F.col("_extracted_at"))})
-    valid = versions.select("tenant_id", *names, "defaults_used", *READING_ORDER).where(all_present(INVENTORY.mandatory))
+    timed = converted.withColumn("extracted_at", parse_time(F.col("_extracted_at")))
+    versions = timed.withColumns({**filled, "defaults_used": used}).where(all_present(INVENTORY.mandatory))
+    valid = versions.select("tenant_id", *names, "defaults_used", *READING_ORDER)
     return _with_available(newest(valid, POSITION, READING_ORDER)).drop(*READING_ORDER)
 
 
 def _with_available(positions: DataFrame) -> DataFrame:
     if "available_qty" not in positions.columns:
         return positions
-    return positions.withColumn("available_qty", F.coalesce("available_qty", F.try_subtract("quantity", "reserved_qty")))
+    return positions.withColumn(
+        "available_qty", F.coalesce("available_qty", F.try_subtract("quantity", "reserved_qty"))
+    )
 
 
 def _packed(positions: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
@@ -70,7 +74,9 @@ def merge_positions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     values = [name for name in stored.columns if name not in POSITION]
     old, new = F.col("old"), F.col("new")
     is_newer = F.struct(*(new[name] for name in MESSAGE_ORDER)) > F.struct(*(old[name] for name in MESSAGE_ORDER))
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(is_newer, "updated").otherwise("stale")
+    action = (
+        F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(is_newer, "updated").otherwise("stale")
+    )
     return (
         _packed(stored, "old", values)
         .join(_packed(arrived, "new", values), list(POSITION), "full")

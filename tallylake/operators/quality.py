@@ -3,8 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tallylake.functions.parsing import parse_time
 from tallylake.functions.payloads import field_texts, json_kind, quoted_fields, topic_part
@@ -170,7 +169,9 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
     return (
         by_arrival.scan(arrivals, newest_so_far=running_max(moment))
         .groupBy("tenant_id", utc_date("_landed_at").alias("landed_on"))
-        .agg(F.count("*").alias("readings"), F.count(behind).alias("overtaken"), F.max(behind).alias("max_behind_hours"))
+        .agg(
+            F.count("*").alias("readings"), F.count(behind).alias("overtaken"), F.max(behind).alias("max_behind_hours")
+        )
     )
 
 

@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallylake.functions.coverage import CRITICAL, OUT_OF_STOCK, OVERSTOCKED, has_status, mean_coverage_days
 from tallylake.operators.health import forecast_coverage
@@ -69,7 +68,9 @@ def risk_report(health: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
         .agg(F.sum("quantity").alias("quantity"), mean_coverage_days().alias("coverage_days"))
     )
     coverage = F.col("coverage_days")
-    order = [F.when(F.col("report") == "critical", coverage).otherwise(_highest_first(coverage)), "product_sku", "place"]
+    order = [
+        F.when(F.col("report") == "critical", coverage).otherwise(_highest_first(coverage)), "product_sku", "place"
+    ]
     return top_with_size(materialize(lines), ["tenant_id", "report"], order, rows, "report_rows").select(
         "tenant_id", "report", "row_rank", "product_sku", "place", "quantity", "coverage_days", "report_rows"
     )

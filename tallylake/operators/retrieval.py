@@ -7,8 +7,7 @@ then joined to its questions, so the work grows with positions plus questions, n
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallylake.functions.coverage import OVERSTOCKED, has_status
 from tallylake.operators.health import RISK_STATUSES, GoldViews
@@ -67,7 +66,9 @@ def with_sections(questions: DataFrame, keywords: Keywords = SECTION_KEYWORDS) -
 
 def route_questions(questions: DataFrame, keywords: Keywords = SECTION_KEYWORDS) -> DataFrame:
     """One row per question and ``section``, with that section's fixed ``section_order``."""
-    routes = with_sections(questions, keywords).select("question_id", "tenant_id", F.explode("sections").alias("section"))
+    routes = with_sections(questions, keywords).select(
+        "question_id", "tenant_id", F.explode("sections").alias("section")
+    )
     return routes.withColumn("section_order", F.array_position(F.lit(list(SECTIONS)), F.col("section")).cast("int"))
 
 
@@ -167,7 +168,9 @@ def question_context(questions: DataFrame, views: GoldViews, rows: int = EVIDENC
     regional = F.col("section") == REGIONAL
     line = F.when(regional, _line(_SUMMARY_COLUMNS)).otherwise(_line(_POSITION_COLUMNS))
     header = F.when(regional, " | ".join(_SUMMARY_COLUMNS)).otherwise(" | ".join(_POSITION_COLUMNS))
-    tables = section_heads(views, rows).groupBy("tenant_id", "section", "section_rows").agg(in_rank_order(line).alias("lines"))
+    tables = section_heads(views, rows).groupBy("tenant_id", "section", "section_rows").agg(
+        in_rank_order(line).alias("lines")
+    )
     rendered = F.struct(
         F.format_string("## %s (%d records)", "section", "section_rows").alias("heading"),
         F.concat_ws("\n", header, "lines").alias("body"),

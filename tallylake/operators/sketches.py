@@ -6,8 +6,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.parsing import parse_time
 from tallylake.functions.times import SECOND, elapsed, utc_month
@@ -69,7 +68,8 @@ def busiest_codes(readings: DataFrame, share: float = 0.01, tolerance: float = 0
     code that reaches the share is listed, and none that falls short of it by more than the tolerance.
     """
     summaries = readings.select("tenant_id", *_CODE_COLUMNS.values()).mapInArrow(
-        partial(_frequent_codes, counters=round(1 / tolerance)), "tenant_id string, code_kind string, code string, rows long"
+        partial(_frequent_codes, counters=round(1 / tolerance)),
+        "tenant_id string, code_kind string, code string, rows long",
     )
     merged = materialize(summaries.groupBy("tenant_id", "code_kind", "code").agg(F.sum("rows").alias("est_rows")))
     is_total = F.col("code_kind").isNull()

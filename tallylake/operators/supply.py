@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import quotient, total, wide
 from tallylake.functions.coverage import HEALTHY, OVERSTOCKED, has_status

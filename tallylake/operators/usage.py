@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.columns import any_of, total, wide
 from tallylake.functions.coverage import STANDARD_THRESHOLDS, Thresholds

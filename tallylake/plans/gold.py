@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.columns import total
 from tallylake.functions.coverage import OVERSTOCKED, STANDARD_THRESHOLDS, Thresholds, has_status

@@ -4,15 +4,14 @@ import logging
 from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.payloads import topic_part
 from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import with_reject_reason
 from tallylake.plans.reports import RawReport
 from tallylake.session import concurrently
-from tallylake.sources.lake import QUARANTINE, RAW, UNSAFE_IN_NAME, Lake, TenantLake, run_date
+from tallylake.sources.lake import QUARANTINE, RAW, UNSAFE_IN_NAME, Lake, Table, TenantLake, run_date
 from tallylake.sources.topics import ENVELOPE, Topics
 
 log = logging.getLogger(__name__)
@@ -35,27 +34,32 @@ def run_raw_landing(lake: Lake, run_time: datetime, topics: Topics) -> dict[str,
     The topics are read and judged once, so accepted and rejected messages add up to those read.
     """
     judged = with_reject_reason(topics.read()).withColumns(
-        {"tenant_id": topic_folder("tenant"), "source": topic_folder("source"), "object": F.lower(topic_folder("object"))}
+        {
+            "tenant_id": topic_folder("tenant"),
+            "source": topic_folder("source"),
+            "object": F.lower(topic_folder("object")),
+        }
     )
     return lake.distribute(judged, lambda tenant, own: _land(tenant, run_time, own), also_filed_by=["source", "object"])
 
 
 def _land(tenant: TenantLake, run_time: datetime, messages: DataFrame) -> RawReport:
-    accepted, rejected, writes = {}, Counter(), {}
     reason = F.col("_reject_reason")
+    accepted, rejected, rows_of = {}, Counter(), {}
     # One row per topic and outcome.
     for source, name, why, count in messages.groupBy("source", "object", reason).count().collect():
         if why:
             rejected[why] += count
-            writes[tenant.table(QUARANTINE, REJECTS)] = reason.isNotNull()
+            rows_of[tenant.table(QUARANTINE, REJECTS)] = messages.where(reason.isNotNull())
         else:
             accepted[f"{source}.{name}"] = count
-            writes[tenant.table(RAW, name, source)] = (F.col("source") == source) & (F.col("object") == name) & reason.isNull()
-    concurrently(
-        tenant.spark,
-        lambda table: table.append(messages.where(writes[table]).drop("tenant_id", "source", "object"), run_date(run_time)),
-        writes,
-    )
+            on_topic = (F.col("source") == source) & (F.col("object") == name)
+            rows_of[tenant.table(RAW, name, source)] = messages.where(on_topic & reason.isNull())
+
+    def append(table: Table) -> None:
+        table.append(rows_of[table].drop("tenant_id", "source", "object"), run_date(run_time))
+
+    concurrently(tenant.spark, append, rows_of)
     report = RawReport(accepted, dict(rejected))
     log.info("Raw landing of %s: %s", tenant.name, report)
     return report

@@ -18,10 +18,10 @@ from tallylake.plans.bronze import land_inventory
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, publish_views
 from tallylake.plans.reports import GoldReport, LayerReport, RefreshReport
 from tallylake.plans.silver import rebuild_inventory, registered_inventory
-from tallylake.session import local_table
 from tallylake.sources import storage
 from tallylake.sources.lake import BRONZE, GOLD, SILVER, Lake, TenantLake
 from tallylake.sources.registry import Registry
+from tallylake.sources.tables import local_table
 from tallylake.sources.topics import Topics
 
 log = logging.getLogger(__name__)

@@ -9,7 +9,7 @@ from tallylake.functions.columns import all_of, named
 from tallylake.operators.health import GoldViews
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK
 from tallylake.sources.lake import GOLD, Lake, Scope, TenantLake
-from tallylake.sources.storage import no_rows
+from tallylake.sources.tables import no_rows
 
 _HEALTH_SCHEMA = (
     "tenant_id string, product_sku string, warehouse_code string, _region string, _country string, quantity int, "
@@ -64,7 +64,9 @@ def read_view(tenant: TenantLake, view: str, filters: Filters | None = None, sch
     An empty filter value, or a filter on a column that the view lacks, is ignored. A filter on the
     region or country also keeps the other places' folders from being read.
     """
-    wanted = {_FILTER_ALIASES.get(name, name): value for name, value in (filters or {}).items() if value not in (None, "")}
+    wanted = {
+        _FILTER_ALIASES.get(name, name): value for name, value in (filters or {}).items() if value not in (None, "")
+    }
     rows = tenant.table(GOLD, view).read(Scope(wanted.get("_region"), wanted.get("_country")), schema)
     if rows is None:
         return no_rows(tenant.spark, schema or VIEW_SCHEMAS.get(view, "tenant_id string"))

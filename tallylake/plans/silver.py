@@ -4,9 +4,7 @@ import logging
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.payloads import topic_name
 from tallylake.functions.times import instant
@@ -19,7 +17,7 @@ from tallylake.session import concurrently, materialize
 from tallylake.sources.lake import SILVER, Lake, Scope, Table, TenantLake, run_date
 from tallylake.sources.objects import INVENTORY, POSITION, inventory_as_registered
 from tallylake.sources.registry import ObjectDefinition, Registry
-from tallylake.sources.storage import no_rows
+from tallylake.sources.tables import Schema, no_rows
 from tallylake.sources.topics import Topics
 
 log = logging.getLogger(__name__)
@@ -110,12 +108,16 @@ def merge_inventory(
 
 def store_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, current: DataFrame) -> None:
     """Replace every tenant's snapshot of an object with its part of the conformed rows ``current``."""
-    lake.distribute(current, lambda tenant, own: silver_table(tenant, definition).replace_snapshot(own, run_date(run_time)))
+    lake.distribute(
+        current, lambda tenant, own: silver_table(tenant, definition).replace_snapshot(own, run_date(run_time))
+    )
 
 
-def read_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, schema: StructType | str) -> DataFrame:
+def read_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, schema: Schema) -> DataFrame:
     """Every tenant's newest snapshot of an object as of the run time, as one table."""
-    return lake.gather(lambda tenant: silver_table(tenant, definition).read_snapshot(run_date(run_time), schema), schema)
+    return lake.gather(
+        lambda tenant: silver_table(tenant, definition).read_snapshot(run_date(run_time), schema), schema
+    )
 
 
 class ConformedTable(NamedTuple):
@@ -132,12 +134,16 @@ def run_conform(lake: Lake, run_time: datetime, topics: Topics, registry: Regist
 
     def conform(job: tuple[str, ObjectDefinition]) -> ConformedTable:
         tenant, definition = job
-        messages = {source: topics.read([topic_name(tenant, source, definition.name)]) for source in definition.mappings}
+        messages = {
+            source: topics.read([topic_name(tenant, source, definition.name)]) for source in definition.mappings
+        }
         current, day = current_objects(messages, definition), run_date(run_time)
         table = lake.tenant(tenant).table(SILVER, f"{definition.name}_conformed")
         table.replace_snapshot(current, day)
         stored = table.read(Scope.on(day), current.schema)
         return ConformedTable(tenant, definition, current.limit(0) if stored is None else stored)
 
-    jobs = [(tenant, each) for tenant in lake.tenants for each in registry.objects(tenant) if each.keys and each.mappings]
+    jobs = [
+        (tenant, each) for tenant in lake.tenants for each in registry.objects(tenant) if each.keys and each.mappings
+    ]
     return concurrently(lake.spark, conform, jobs)

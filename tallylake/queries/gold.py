@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallylake.functions.columns import total
 from tallylake.operators.keyed import union_all
@@ -19,7 +18,7 @@ from tallylake.queries.inputs import FIRST_LANDING, HISTORY_END, LATEST_LANDING,
 from tallylake.queries.silver import lake_with_bronze, lake_with_silver
 from tallylake.sources.lake import Lake, TenantLake
 from tallylake.sources.objects import INVENTORY, POSITION
-from tallylake.sources.storage import no_rows
+from tallylake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 

@@ -2,8 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallylake.functions.payloads import topic_name
 from tallylake.functions.times import instant
@@ -29,7 +28,7 @@ from tallylake.sources.objects import (
     inventory_as_registered,
 )
 from tallylake.sources.registry import ObjectDefinition
-from tallylake.sources.storage import no_rows
+from tallylake.sources.tables import no_rows
 
 _INVENTORY_FIELDS = (
     "product_sku string, warehouse_code string, quantity int, reserved_qty int, available_qty int, "
@@ -40,7 +39,9 @@ _SILVER_INVENTORY = (
     "_country string, _extracted_at string, _batch_id string, _landed_at timestamp, _job_name string, "
     "_silver_processed_at timestamp, _silver_job string, _object_name string"
 )
-_MAPPED_MESSAGES = f"tenant_id string, msg_partition int, msg_offset bigint, {_INVENTORY_FIELDS}, extracted_at timestamp"
+_MAPPED_MESSAGES = (
+    f"tenant_id string, msg_partition int, msg_offset bigint, {_INVENTORY_FIELDS}, extracted_at timestamp"
+)
 _OBJECT_FIELDS = (
     "topic string, msg_partition int, msg_offset bigint, field_name string, tenant_id string, object_name string, "
     "text_value string, int_value int, float_value float, time_value timestamp, bool_value boolean"
@@ -83,7 +84,9 @@ def default_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver inventory with each tenant's default values in place of missing fields."""
     inputs = Inputs(spark, data_dir)
     registry = inputs.registry()
-    definitions = {tenant: inventory_as_registered(registry.definition(tenant, INVENTORY.name)) for tenant in registry.tenants}
+    definitions = {
+        tenant: inventory_as_registered(registry.definition(tenant, INVENTORY.name)) for tenant in registry.tenants
+    }
     return positions_with_defaults(inputs.readings(), definitions)
 
 

@@ -18,7 +18,9 @@ _CONVERSIONS = {
         ) THEN TRY_CAST(trim(@, ' ') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
     END""",
     "int_text": r"CASE WHEN regexp_full_match(@, ' *[+-]?\d+ *') THEN TRY_CAST(@ AS INTEGER) END",
-    "float_text": r"CASE WHEN regexp_full_match(@, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *') THEN TRY_CAST(@ AS FLOAT) END",
+    "float_text": r"""CASE
+        WHEN regexp_full_match(@, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *') THEN TRY_CAST(@ AS FLOAT)
+    END""",
 }
 
 

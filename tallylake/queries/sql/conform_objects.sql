@@ -5,8 +5,10 @@ WITH cells AS (
         CASE WHEN data_type = 'integer' THEN int_text(sent) END AS int_value,
         CASE WHEN data_type = 'float' THEN float_text(sent) END AS float_value,
         CASE WHEN data_type = 'timestamp' THEN time_text(sent) END AS time_value,
-        CASE WHEN data_type = 'boolean' AND lower(sent) IN ('true', 'false') THEN lower(sent) = 'true' END AS bool_value,
-        coalesce(text_value, int_value::VARCHAR, float_value::VARCHAR, time_value::VARCHAR, bool_value::VARCHAR) AS typed,
+        CASE WHEN data_type = 'boolean' AND lower(sent) IN ('true', 'false') THEN lower(sent) = 'true' END
+            AS bool_value,
+        coalesce(text_value, int_value::VARCHAR, float_value::VARCHAR, time_value::VARCHAR, bool_value::VARCHAR)
+            AS typed,
         is_required, is_unique_key, payload ->> '_extracted_at' AS extracted
     FROM decoded_messages m
     JOIN declared_fields USING (tenant_id)

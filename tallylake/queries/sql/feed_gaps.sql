@@ -8,6 +8,8 @@ WITH slots AS (
         lead(slot, 1, TIMESTAMP '2026-06-01') OVER (PARTITION BY tenant_id, warehouse_code ORDER BY slot) AS gap_end
     FROM slots
 )
-SELECT *, (date_diff('hour', gap_start, gap_end) // 6)::INTEGER AS missed_runs, gap_end = TIMESTAMP '2026-06-01' AS is_ongoing
+SELECT
+    *, (date_diff('hour', gap_start, gap_end) // 6)::INTEGER AS missed_runs,
+    gap_end = TIMESTAMP '2026-06-01' AS is_ongoing
 FROM gaps
 WHERE gap_end >= gap_start + INTERVAL 24 HOUR

@@ -14,5 +14,6 @@ WITH roles(user_role, usual, widest) AS (
 )
 SELECT
     user_id, tenant_id, level, place, width = usual AS is_default,
-    CASE WHEN width > widest THEN 'too_wide' WHEN width < 4 AND place IS NULL THEN 'no_place' ELSE 'allowed' END AS outcome
+    CASE WHEN width > widest THEN 'too_wide' WHEN width < 4 AND place IS NULL THEN 'no_place' ELSE 'allowed' END
+        AS outcome
 FROM levels

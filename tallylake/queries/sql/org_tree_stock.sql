@@ -1,7 +1,8 @@
 WITH RECURSIVE subtrees(tenant_id, top, member) AS (
     SELECT tenant_id, unit_id, unit_id FROM org_units
     UNION
-    SELECT s.tenant_id, top, unit_id FROM subtrees s JOIN org_units u ON u.tenant_id = s.tenant_id AND parent_id = member
+    SELECT s.tenant_id, top, unit_id
+    FROM subtrees s JOIN org_units u ON u.tenant_id = s.tenant_id AND parent_id = member
 ), attached AS (
     SELECT quantity, coalesce(
         (

@@ -12,7 +12,8 @@ WITH printed AS (
     ) AS line
     FROM question_evidence e
     LEFT JOIN gold_regional_summary s
-        ON s.tenant_id = e.tenant_id AND s.product_sku = e.product_sku AND s._region = e._region AND s._country = e._country
+        ON s.tenant_id = e.tenant_id AND s.product_sku = e.product_sku
+        AND s._region = e._region AND s._country = e._country
     LEFT JOIN gold_inventory_health h
         ON h.tenant_id = e.tenant_id AND h.product_sku = e.product_sku AND h.warehouse_code = e.warehouse_code
 ), parts AS (

@@ -1,5 +1,7 @@
 WITH asked_for(section, statuses) AS (
-    VALUES ('stock_risk', ['CRITICAL', 'OUT_OF_STOCK', 'OVERSTOCKED']), ('overstocked', ['OVERSTOCKED']), ('inventory', NULL)
+    VALUES
+        ('stock_risk', ['CRITICAL', 'OUT_OF_STOCK', 'OVERSTOCKED']), ('overstocked', ['OVERSTOCKED']),
+        ('inventory', NULL)
 ), contents AS (
     SELECT
         tenant_id, section, NOT bool_or(belongs) OVER (PARTITION BY tenant_id, section) AS is_fallback,

@@ -8,7 +8,8 @@ WITH RECURSIVE paths(tenant_id, donor, target, hops) USING KEY (tenant_id, donor
         WHERE known.tenant_id = p.tenant_id AND known.donor = p.donor AND known.target = destination
     )
 ), candidates AS (
-    SELECT p.tenant_id, product_sku, target AS warehouse_code, donor AS donor_warehouse, hops, quantity AS donor_quantity
+    SELECT
+        p.tenant_id, product_sku, target AS warehouse_code, donor AS donor_warehouse, hops, quantity AS donor_quantity
     FROM paths p JOIN forecast_coverage c ON c.tenant_id = p.tenant_id AND c.warehouse_code = donor
     WHERE stock_status = 'OVERSTOCKED'
 )

@@ -4,6 +4,7 @@ SELECT
 FROM (
     SELECT
         tenant_id, product_sku, warehouse_code, extracted_at, _region, _country, quantity,
-        lag(quantity) OVER (PARTITION BY tenant_id, product_sku, warehouse_code ORDER BY extracted_at) AS previous_quantity
+        lag(quantity) OVER (PARTITION BY tenant_id, product_sku, warehouse_code ORDER BY extracted_at)
+            AS previous_quantity
     FROM series_entries
 )

@@ -3,6 +3,7 @@ WITH RECURSIVE links AS (
 ), reach(tenant_id, warehouse_code, other) AS (
     SELECT * FROM links
     UNION
-    SELECT r.tenant_id, warehouse_code, destination FROM reach r JOIN links l ON l.tenant_id = r.tenant_id AND origin = other
+    SELECT r.tenant_id, warehouse_code, destination
+    FROM reach r JOIN links l ON l.tenant_id = r.tenant_id AND origin = other
 )
 SELECT tenant_id, warehouse_code, min(other) AS network_id, count(*) AS network_size FROM reach GROUP BY ALL

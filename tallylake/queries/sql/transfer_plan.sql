@@ -1,11 +1,13 @@
 WITH balances AS (
     SELECT *, quantity - (30 * units + days - 1) // days AS surplus FROM covered_positions
 ), donors AS (
-    SELECT *, sum(surplus) OVER (PARTITION BY tenant_id, product_sku, _region ORDER BY surplus DESC, warehouse_code) AS upto
+    SELECT *, sum(surplus) OVER (PARTITION BY tenant_id, product_sku, _region ORDER BY surplus DESC, warehouse_code)
+        AS upto
     FROM balances
     WHERE stock_status = 'OVERSTOCKED' AND surplus > 0
 ), receivers AS (
-    SELECT *, sum(-surplus) OVER (PARTITION BY tenant_id, product_sku, _region ORDER BY tenths, warehouse_code) AS upto
+    SELECT *, sum(-surplus) OVER (PARTITION BY tenant_id, product_sku, _region ORDER BY tenths, warehouse_code)
+        AS upto
     FROM balances
     WHERE stock_status IN ('OUT_OF_STOCK', 'CRITICAL', 'LOW') AND surplus < 0
 )

@@ -7,11 +7,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -72,12 +69,6 @@ def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
     return stored, *(values[str(index)] for index in range(len(aggregates)))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few rows that are already in memory, as a table that needs no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
-
-
 def portable(task: Item) -> Item:
     """Decorate a function that runs in tasks, so that its code travels with them and executors need not install us."""
     cloudpickle.register_pickle_by_value(sys.modules[task.__module__])

@@ -12,15 +12,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallylake.functions.columns import all_of
+from tallylake.functions.columns import quoted
 from tallylake.functions.times import in_utc
 from tallylake.operators.keyed import union_all
 from tallylake.session import Result, concurrently, materialize
 from tallylake.sources import storage
+from tallylake.sources.tables import Schema, as_struct, no_rows
 
 RAW, QUARANTINE, BRONZE, SILVER, GOLD = LAYERS = ("raw", "quarantine", "bronze", "silver", "gold")
 
@@ -55,7 +55,8 @@ def place_folders() -> dict[str, Column]:
 
 def date_folders(day: Column) -> dict[str, Column]:
     """The zero-padded folder columns for a date."""
-    return {folder: F.split(day.cast("string"), "-")[index] for index, folder in enumerate(DATE_FOLDERS)}
+    parts = F.split(day.cast("string"), "-")
+    return {folder: parts[index] for index, folder in enumerate(DATE_FOLDERS)}
 
 
 def run_date(run_time: datetime) -> date:
@@ -99,38 +100,48 @@ class Table:
     path: str
     dated: bool
 
-    def read(self, scope: Scope = EVERYTHING, schema: StructType | str | None = None) -> DataFrame | None:
+    def read(self, scope: Scope = EVERYTHING, schema: Schema | None = None) -> DataFrame | None:
         """The rows in the scope, or None if nothing was ever written there.
 
         No folder outside the scope is listed or read. Without ``schema``, a file in the scope provides it.
         """
-        by_place = storage.last_matching(self.spark, f"{self.path}/region=*") is not None
-        folders = (PLACE_FOLDERS if by_place else ()) + (DATE_FOLDERS if self.dated else ())
-        pattern = self.path + scope.pattern(folders)
-        one_folder = storage.last_matching(self.spark, pattern)
-        if one_folder is None or not storage.last_matching(self.spark, f"{pattern}/*.parquet"):
-            return None
-        if schema is None:
-            schema = self.spark.read.parquet(one_folder).schema
         wanted = scope.values()
         if not self.dated and wanted.keys() & set(DATE_FOLDERS):
             raise ValueError(f"{self.path} holds only its latest run and cannot be read by date")
-        if by_place:
-            rows = self._read_folders(pattern, schema, folders, wanted)
-        else:
-            rows = self.spark.read.schema(schema).parquet(pattern, recursiveFileLookup=True)
-        for folder in wanted.keys() & set(PLACE_FOLDERS):
-            rows = rows.where(F.lower(f"_{folder}" if by_place else folder) == F.lower(F.lit(wanted[folder])))
+        by_place = storage.last_matching(self.spark, f"{self.path}/region=*") is not None
+        rows = self._read_by_place(scope, schema) if by_place else self._read_unplaced(scope, schema)
+        for place in PLACE_FOLDERS:
+            if rows is not None and place in wanted:
+                # A table without place folders may still have fields of the same names.
+                rows = rows.where(F.lower(f"_{place}" if by_place else place) == F.lower(F.lit(wanted[place])))
         return rows
 
-    def _read_folders(
-        self, pattern: str, schema: StructType | str, folders: Sequence[str], wanted: dict[str, str]
-    ) -> DataFrame:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = self.spark.read.schema(StructType([*fields, *(StructField(name, StringType()) for name in folders)]))
-        rows = reader.parquet(self.path) if self.is_streamed() else reader.option("basePath", self.path).parquet(pattern)
-        in_scope = all_of(F.col(folder) == _place_folder(F.lit(value)) for folder, value in wanted.items())
-        return rows.where(in_scope).drop(*folders)
+    def _read_unplaced(self, scope: Scope, schema: Schema | None) -> DataFrame | None:
+        pattern = self.path + scope.pattern(DATE_FOLDERS if self.dated else ())
+        one_folder = storage.last_matching(self.spark, pattern)
+        if one_folder is None or storage.last_matching(self.spark, f"{one_folder}/*.parquet") is None:
+            return None
+        reader = self.spark.read.schema(schema or self.spark.read.parquet(one_folder).schema)
+        return reader.parquet(pattern, recursiveFileLookup=True)
+
+    def _read_by_place(self, scope: Scope, schema: Schema | None) -> DataFrame | None:
+        folders = PLACE_FOLDERS + (DATE_FOLDERS if self.dated else ())
+        pattern, wanted = self.path + scope.pattern(folders), scope.values()
+        if wanted or schema is None:
+            one_folder = storage.last_matching(self.spark, pattern)
+            if one_folder is None:
+                return None
+            schema = schema or self.spark.read.parquet(one_folder).schema
+        # Declared as text, the folder names keep their leading zeros.
+        columns = StructType([*as_struct(schema), *(StructField(name, StringType()) for name in folders)])
+        reader = self.spark.read.schema(columns)
+        if wanted and not self.is_streamed():
+            rows = reader.option("basePath", self.path).parquet(pattern)
+        else:
+            rows = reader.parquet(self.path)
+        for folder, value in wanted.items():
+            rows = rows.where(F.col(folder) == (_place_folder(F.lit(value)) if folder in PLACE_FOLDERS else value))
+        return rows.drop(*folders)
 
     def is_streamed(self) -> bool:
         """Whether a stream writes this table. Its log then decides which files count."""
@@ -146,19 +157,19 @@ class Table:
         """Make ``rows`` the whole content of an undated table, and return their number."""
         folders, seen = place_folders() if _has_place(rows) else {}, Observation()
         counted = rows.withColumns(folders).observe(seen, F.count("*").alias("rows"))
-        counted.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        counted.write.save(self.path, "parquet", "overwrite", list(folders), partitionOverwriteMode="static")
         return seen.get["rows"]
 
     def replace_snapshot(self, rows: DataFrame, day: date, state_meanwhile: str = WRITING) -> None:
         """Make ``rows`` the whole snapshot of the date; other dates stay. ``rows`` must not be read from it."""
-        files = f"{self.path}{Scope.on(day).pattern(PLACE_FOLDERS + DATE_FOLDERS)}/*.parquet"
-        earlier = set(storage.matching(self.spark, files))
+        earlier = storage.matching(self.spark, self.path + Scope.on(day).pattern(PLACE_FOLDERS + DATE_FOLDERS))
+        old_file_in = {folder: storage.last_matching(self.spark, f"{folder}/*.parquet") for folder in earlier}
         storage.write_note(self.spark, self._note_path(day), {"state": state_meanwhile})
+        # Where there is nothing to replace, appending spares Spark moving every folder on its own.
         self._write(gathered_by_place(rows), day, "append" if _has_place(rows) and not earlier else "overwrite")
-        if earlier:
-            # Spark replaces only the places that the new rows mention. The snapshot of the others is now empty.
-            untouched = earlier.intersection(storage.matching(self.spark, files))
-            for folder in {file.rpartition("/")[0] for file in untouched}:
+        # Spark replaces only the places that the new rows mention. The snapshot of the others is now empty.
+        for folder, old_file in old_file_in.items():
+            if old_file and storage.exists(self.spark, old_file):
                 rows.limit(0).write.mode("overwrite").parquet(folder)
         storage.write_note(self.spark, self._note_path(day), {"state": COMPLETE})
 
@@ -171,7 +182,7 @@ class Table:
             return None
         return day, (storage.read_note(self.spark, self._note_path(day)) or {}).get("state", WRITING)
 
-    def read_snapshot(self, until: date, schema: StructType | str | None = None) -> DataFrame | None:
+    def read_snapshot(self, until: date, schema: Schema | None = None) -> DataFrame | None:
         """The rows of the newest snapshot that is not after ``until``. One that is half written is an error."""
         latest = self.latest_snapshot(until)
         if latest is None:
@@ -233,7 +244,7 @@ class TenantLake:
         name: str | None = None,
         source: str | None = None,
         scope: Scope = EVERYTHING,
-        schema: StructType | str | None = None,
+        schema: Schema | None = None,
     ) -> DataFrame | None:
         """Read a scope of the :meth:`tables` of any layer together. None if nothing is there."""
         tables = self.tables(layer, name, source)
@@ -276,10 +287,10 @@ class Lake:
         filed = materialize(rows, filed_by=["tenant_id", *also_filed_by])
         return self.each(lambda tenant: store(tenant, filed.where(F.col("tenant_id") == tenant.name)))
 
-    def gather(self, read: Callable[[TenantLake], DataFrame | None], schema: StructType | str) -> DataFrame:
+    def gather(self, read: Callable[[TenantLake], DataFrame | None], schema: Schema) -> DataFrame:
         """The columns of ``schema`` from what ``read`` finds for each tenant, as one table."""
-        empty = storage.no_rows(self.spark, schema)
-        found = [rows.select(*empty.columns) for rows in self.each(read).values() if rows is not None]
+        empty = no_rows(self.spark, schema)
+        found = [rows.selectExpr(*map(quoted, empty.columns)) for rows in self.each(read).values() if rows is not None]
         return union_all(found) if found else empty
 
 

@@ -1,6 +1,15 @@
-"""The declared schemas of the input tables, which lie in one folder as ``<name>.parquet``."""
+"""Tables with declared schemas: the inputs, which lie in one folder as ``<name>.parquet``, and tiny local ones."""
 
+from collections.abc import Iterable, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallylake.functions.columns import quoted
+
+Schema = StructType | str
 
 _LOG = "record_id bigint, tenant_id string, {}, _extracted_at string"
 
@@ -56,3 +65,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def as_struct(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in as_struct(schema))
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:
+    """A few rows that are already in memory, as a table that needs no Python worker to be read."""
+    fields = as_struct(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -5,8 +5,7 @@ None of them has a watermark, because sources resend and back-fill weeks later a
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.parsing import parse_time
 from tallylake.functions.times import elapsed, slot_number, slot_start, utc_date
@@ -29,7 +28,9 @@ def landing_stream(tenant: TenantLake, topics: Topics) -> StreamJob:
     folders = place_folders() | date_folders(utc_date("_landed_at"))
     rows = landed_readings(topics.stream([inventory_topic(tenant)]), F.current_timestamp()).withColumns(folders)
     writer = checkpointed(rows, f"{tenant.folder('streams')}/landing").partitionBy(*folders)
-    return StreamJob(writer.format("parquet").option("path", table.path), AppendTable(tenant.spark, table.path, rows.schema))
+    return StreamJob(
+        writer.format("parquet").option("path", table.path), AppendTable(tenant.spark, table.path, rows.schema)
+    )
 
 
 def distinct_payloads(messages: DataFrame, folder: str) -> StreamJob:
@@ -45,7 +46,8 @@ def distinct_payloads(messages: DataFrame, folder: str) -> StreamJob:
             "share": F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(_COPY_SPREAD)),
         }
     )
-    return StreamJob.appending(digested.dropDuplicates([*payload, "share"]).dropDuplicates(payload).drop("share"), folder)
+    thinned = digested.dropDuplicates([*payload, "share"]).drop("share")
+    return StreamJob.appending(thinned.dropDuplicates(payload), folder)
 
 
 def feed_windows(messages: DataFrame, folder: str, length: timedelta = EXTRACTION_INTERVAL) -> StreamJob:

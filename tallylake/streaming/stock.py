@@ -4,8 +4,7 @@ They apply the batch operators to whatever a micro-batch touched, so their table
 results for any batching, order of arrival or restart. Each keeps checkpoint and tables in its ``folder``.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.coverage import STANDARD_THRESHOLDS, Thresholds
 from tallylake.operators.health import inventory_health, regional_summary, with_coverage
@@ -87,7 +86,9 @@ def coverage_alerts(
     demand = materialize(forecast.select(*POSITION, "demand_units", "demand_days", "daily_demand"))
     reported = _readings(messages).select("tenant_id", "matnr", "lgort", "_partition", "_offset", "labst")
     reported = reported.toDF(*POSITION, "msg_partition", "msg_offset", "quantity")
-    judged = with_coverage(lookup(reported, demand, POSITION, "inner"), F.col("demand_units"), F.col("demand_days"), thresholds)
+    judged = with_coverage(
+        lookup(reported, demand, POSITION, "inner"), F.col("demand_units"), F.col("demand_days"), thresholds
+    )
     alerts = judged.where("risk_flag").select(
         "tenant_id",
         "msg_partition",

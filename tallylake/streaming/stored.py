@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallylake.operators.keyed import lookup, newest
 from tallylake.sources import storage
+from tallylake.sources.tables import no_rows
 
 _BOOKKEEPING = [StructField("_batch", LongType()), StructField("_present", BooleanType())]
 
@@ -45,24 +45,31 @@ class UpsertTable:
         """The rows, as of now or ``before`` a batch; with ``matching``, those that agree with it in its key columns."""
         return self._current(self._folders(before), matching)
 
+    def _folder(self, batch: int, kind: str) -> str:
+        return f"{self.path}/{batch:012}-{kind}"
+
     def _write(self, rows: DataFrame, batch: int, kind: str) -> str:
-        folder = f"{self.path}/{batch:012}-{kind}"
+        folder = self._folder(batch, kind)
         rows.withColumn("_batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(folder)
         return folder
 
     def _folders(self, before: int | None) -> list[str]:
-        """The finished folders, from the last whole copy on."""
+        """The finished folders, back to the last whole copy."""
+        if before is None:
+            latest = storage.last_matching(self.spark, f"{self.path}/*-changes")
+            before = int(latest.rpartition("/")[2].removesuffix("-changes")) + 1 if latest else 0
         folders = []
-        for marker in storage.matching(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            batch, kind = folder.rpartition("/")[2].split("-")
-            if before is None or int(batch) < before:
-                folders = [folder] if kind == "whole" else [*folders, folder]
+        for batch in reversed(range(before)):
+            whole, changes = self._folder(batch, "whole"), self._folder(batch, "changes")
+            if storage.exists(self.spark, f"{whole}/_SUCCESS"):
+                return [*folders, whole]
+            if storage.exists(self.spark, f"{changes}/_SUCCESS"):
+                folders.append(changes)
         return folders
 
     def _current(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         if not folders:
-            return storage.no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*folders)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
@@ -81,7 +88,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
-            return storage.no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 

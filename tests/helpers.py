@@ -17,8 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.functions.times import utc
 from tallylake.queries import sql
-from tallylake.session import local_table
-from tallylake.sources.tables import SCHEMAS, table_path
+from tallylake.sources.tables import SCHEMAS, local_table, table_path
 
 _offsets = count(1)
 
@@ -106,7 +105,9 @@ def write_tables(folder: Path, **rows_by_table: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def reading(sku: str = "A", warehouse: str = "W1", quantity: int | None = 10, at: str | None = "2026-05-10", **other) -> dict:
+def reading(
+    sku: str = "A", warehouse: str = "W1", quantity: int | None = 10, at: str | None = "2026-05-10", **other
+) -> dict:
     """A Bronze row. Each has a later offset than the one built before it."""
     return {
         "tenant_id": "acme",

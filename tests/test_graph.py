@@ -8,7 +8,7 @@ import pytest
 from tallylake.operators import graph
 from tallylake.operators.network import org_tree_stock
 from tallylake.operators.positions import current_positions
-from tallylake.session import local_table
+from tallylake.sources.tables import local_table
 from tests.helpers import reading, settings, table, tuples
 
 
@@ -26,7 +26,11 @@ def shapes():
 
 
 def edge_table(spark, graphs):
-    rows = [{"tenant_id": tenant, "origin": a, "destination": b} for tenant, pairs in graphs.items() for a, b in sorted(pairs)]
+    rows = [
+        {"tenant_id": tenant, "origin": a, "destination": b}
+        for tenant, pairs in graphs.items()
+        for a, b in sorted(pairs)
+    ]
     random.Random(6).shuffle(rows)
     return local_table(spark, rows, "tenant_id string, origin string, destination string")
 
@@ -94,7 +98,9 @@ def test_the_org_tree_may_be_deep_and_have_cycles(spark):
         unit("loop", "site"),
         unit("foreign", "area0", tenant="other"),
     ]
-    readings = table(spark, "stock_readings", [reading(quantity=5), reading("A", "W2", 0), reading("B", _country="lost")])
+    readings = table(
+        spark, "stock_readings", [reading(quantity=5), reading("A", "W2", 0), reading("B", _country="lost")]
+    )
     totals = org_tree_stock(table(spark, "org_units", units), current_positions(readings))
     found = {name: tuple(rest) for name, *rest in tuples(totals.drop("tenant_id", "unit_level"))}
     assert len(found) == len(units)

@@ -12,7 +12,7 @@ from tallylake.functions.times import utc
 from tallylake.operators.health import GoldViews, forecast_coverage, inventory_health, org_rollup, with_coverage
 from tallylake.operators.retrieval import fallback_sections
 from tallylake.operators.supply import projected_stockout, transfer_plan
-from tallylake.session import local_table
+from tallylake.sources.tables import local_table
 from tests.helpers import records, tuples
 
 MARKET = {"tenant_id": "acme", "_region": "north", "_country": "arden"}
@@ -25,7 +25,9 @@ def positions(spark, **quantities_by_sku):
         for sku, quantities in quantities_by_sku.items()
         for number, quantity in enumerate(quantities)
     ]
-    return local_table(spark, rows, f"{MARKET_SCHEMA}, warehouse_code string, quantity int, reserved_qty int, available_qty int")
+    return local_table(
+        spark, rows, f"{MARKET_SCHEMA}, warehouse_code string, quantity int, reserved_qty int, available_qty int"
+    )
 
 
 def demand(spark, **units_by_sku):
@@ -55,7 +57,9 @@ def test_stock_without_demand_is_overstock_and_without_forecast_lasts_a_month(sp
         ("A", "forecast", None, "OVERSTOCKED", False),
         ("B", "default", 30.0, "HEALTHY", False),
     ]
-    assert set(tuples(org_rollup(covered), "product_sku", "region_stock_status")) == {("A", "OVERSTOCKED"), ("B", "HEALTHY")}
+    assert set(tuples(org_rollup(covered), "product_sku", "region_stock_status")) == {
+        ("A", "OVERSTOCKED"), ("B", "HEALTHY")
+    }
 
 
 def test_coverage_of_a_huge_market_does_not_overflow(spark):
@@ -87,7 +91,10 @@ def simulated_transfers(group):
         return row["quantity"] - ceil(30 * Fraction(row["demand_units"], row["demand_days"]))
 
     overstocked = (row for row in group if row["stock_status"] == "OVERSTOCKED")
-    spare = {row["warehouse_code"]: surplus(row) for row in sorted(overstocked, key=lambda r: (-surplus(r), r["warehouse_code"]))}
+    spare = {
+        row["warehouse_code"]: surplus(row)
+        for row in sorted(overstocked, key=lambda r: (-surplus(r), r["warehouse_code"]))
+    }
     short = (row for row in group if row["stock_status"] in ("OUT_OF_STOCK", "CRITICAL", "LOW"))
     for row in sorted(short, key=lambda r: (r["coverage_days"], r["warehouse_code"])):
         need = -surplus(row)
@@ -102,17 +109,24 @@ def simulated_transfers(group):
 def test_transfers_equal_handing_out_stock_one_by_one(spark, cut_small_groups):
     choose = random.Random(3).choices
     stock = positions(
-        spark, A=choose([-10, 0, 0, 2, 4, 10, 30, 40], k=120), B=choose([0, 500], k=40), C=[0, 0], D=[7, -2], E=[-10, 30]
+        spark,
+        A=choose([-10, 0, 0, 2, 4, 10, 30, 40], k=120),
+        B=choose([0, 500], k=40),
+        C=[0, 0],
+        D=[7, -2],
+        E=[-10, 30],
     )
     covered = forecast_coverage(stock, demand(spark, A=1200, B=401, C=9, D=0, E=20))
     rows = records(covered)
     expected = [move for sku in "ABCDE" for move in simulated_transfers([r for r in rows if r["product_sku"] == sku])]
-    assert tuples(transfer_plan(covered), "product_sku", "from_warehouse", "to_warehouse", "quantity") == sorted(expected)
+    assert tuples(transfer_plan(covered).drop("tenant_id", "_region")) == sorted(expected)
 
 
 def test_a_shipment_helps_only_if_it_comes_before_the_stock_is_overdrawn(spark):
     covered = forecast_coverage(positions(spark, A=[10, 10, -5, 30, 10]), demand(spark, A=150))
-    arrivals = [("W000", utc(2026, 6, 11, 23)), ("W001", utc(2026, 6, 12)), ("W002", utc(2026, 4, 1)), ("W004", utc(2026, 7, 1))]
+    arrivals = [
+        ("W000", utc(2026, 6, 11, 23)), ("W001", utc(2026, 6, 12)), ("W002", utc(2026, 4, 1)), ("W004", utc(2026, 7, 1))
+    ]
     shipments = local_table(
         spark,
         [

@@ -41,7 +41,9 @@ def topics_of(spark, tmp_path_factory):
 
 
 def test_landing_again_appends_and_changes_no_file(lake, topics_of, tmp_path):
-    topics = topics_of(stock_message(), stock_message(_country="belmar"), stock_message(None), stock_message(tenant="acme2"))
+    topics = topics_of(
+        stock_message(), stock_message(_country="belmar"), stock_message(None), stock_message(tenant="acme2")
+    )
     report = {"acme": LayerReport(3, {"arden": 1, "belmar": 1})}
     assert run_bronze(lake, MONDAY, topics) == report
     files = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
@@ -99,8 +101,12 @@ def test_a_stage_is_retried_once_and_a_failed_run_resumes(spark, tmp_path, topic
 def test_merging_keeps_the_newer_row_and_survives_a_stop(spark, lake, topics_of, monkeypatch):
     acme = lake.tenant("acme")
     stored = silver_table(acme)
-    merge_inventory(acme, MONDAY, topics_of(stock_message("A", _country="belmar"), stock_message("B"), stock_message("C")))
-    batch = topics_of(stock_message("A", quantity=1), stock_message("B", quantity=2, at="2026-05-01"), stock_message("D"))
+    merge_inventory(
+        acme, MONDAY, topics_of(stock_message("A", _country="belmar"), stock_message("B"), stock_message("C"))
+    )
+    batch = topics_of(
+        stock_message("A", quantity=1), stock_message("B", quantity=2, at="2026-05-01"), stock_message("D")
+    )
 
     write = Table._write
 
@@ -120,7 +126,9 @@ def test_merging_keeps_the_newer_row_and_survives_a_stop(spark, lake, topics_of,
 
     before = tuples(stored.read_snapshot(date.max))
     actions = merge_inventory(acme, TUESDAY, batch)
-    assert tuples(actions, "product_sku", "action") == [("A", "stale"), ("B", "stale"), ("C", "untouched"), ("D", "stale")]
+    assert tuples(actions, "product_sku", "action") == [
+        ("A", "stale"), ("B", "stale"), ("C", "untouched"), ("D", "stale")
+    ]
     assert tuples(stored.read_snapshot(date.max)) == before
 
 
@@ -146,7 +154,9 @@ def test_a_new_object_needs_registry_rows_only(lake, topics_of):
 def test_command_line(spark, data_root, tmp_path, capsys):
     data = data_root / "sf0.001"
     sources = ["--messages", str(data / "topic_messages.parquet"), "--registry", str(data)]
-    cli.main(["refresh", "--lake", str(tmp_path / "lake"), "--tenants", "tarnwick", "--run-time", "2026-06-03", *sources])
+    cli.main(
+        ["refresh", "--lake", str(tmp_path / "lake"), "--tenants", "tarnwick", "--run-time", "2026-06-03", *sources]
+    )
     assert json.loads(capsys.readouterr().out)["tarnwick"]["gold"]["rows_by_view"][INVENTORY_HEALTH] > 0
 
     cli.main(["query", "question_routing", "--data", str(data), "--output", str(tmp_path / "routes")])

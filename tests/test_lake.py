@@ -41,7 +41,9 @@ def test_layout(spark, lake, tmp_path):
 
 
 def test_a_scope_touches_no_other_folder(spark, lake):
-    for tenant, source, day in (("acme", "erp", MONDAY), ("acme", "erp", TUESDAY), ("acme", "erp2", TUESDAY), ("acme2", "erp", TUESDAY)):
+    for tenant, source, day in (
+        ("acme", "erp", MONDAY), ("acme", "erp", TUESDAY), ("acme", "erp2", TUESDAY), ("acme2", "erp", TUESDAY)
+    ):
         lake.tenant(tenant).table(BRONZE, "inventory", source).append(rows_in(spark, "ko'ru", "ko-ru", "arden"), day)
     scope = Scope("north", "KO'RU", "2026", "06", "02")
     scoped = lake.tenant("acme").scan(BRONZE, "inventory", "erp", scope)

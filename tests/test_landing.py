@@ -51,9 +51,11 @@ def test_reject_reasons_agree_with_what_lands(spark):
         WHOLE.replace("MATNR", "matnr"): "missing_key",
         WHOLE.replace('"arden"', "null"): "missing_place",
     }
-    messages = [message(payload) for payload in reasons] + [message("{}", "acme.iot.door"), message("[]", "acme.iot.door")]
+    messages = [*map(message, reasons), message("{}", "acme.iot.door"), message("[]", "acme.iot.door")]
     judged = with_reject_reason(table(spark, "topic_messages", messages))
-    assert [why for _, why in tuples(judged, "msg_offset", "_reject_reason")] == [*reasons.values(), None, "not_json_object"]
+    assert [why for _, why in tuples(judged, "msg_offset", "_reject_reason")] == [
+        *reasons.values(), None, "not_json_object"
+    ]
     assert land(spark, messages).count() == 2
 
 
@@ -75,10 +77,14 @@ def test_manifest_merges_spellings_and_skips_empty_places(spark):
 
 
 def test_drift_counts_each_field_by_its_last_value(spark):
-    payloads = ['{"a": 1, "a": "1", "": "true", "_t": {"x": 1, "x": 2}}', '{"a": null, "A": false, "_t": "\\":["}', "{}", "5"]
+    payloads = [
+        '{"a": 1, "a": "1", "": "true", "_t": {"x": 1, "x": 2}}', '{"a": null, "A": false, "_t": "\\":["}', "{}", "5"
+    ]
     mapping = {"tenant_id": "acme", "object_name": "Inventory", "source_system": "erp", "target_field": "quantity"}
     mappings = [{**mapping, "source_field": name} for name in ("a", "a", "never")]
-    drift = schema_drift(table(spark, "topic_messages", map(message, payloads)), table(spark, "source_mappings", mappings))
+    drift = schema_drift(
+        table(spark, "topic_messages", map(message, payloads)), table(spark, "source_mappings", mappings)
+    )
     assert tuples(drift.drop("topic")) == [
         ("", "unmapped", 1, 0, 0, 0, 0, 2),
         ("A", "unmapped", 0, 0, 1, 0, 0, 2),

@@ -12,17 +12,12 @@ from tallylake.models.linear import Feature, fit_per_tenant
 from tallylake.operators.health import market_demand
 from tallylake.queries import learning, sql
 from tallylake.queries.inputs import Inputs
-from tallylake.session import local_table
+from tallylake.sources.tables import local_table
 from tests.helpers import assert_same_rows, database, reading, table, tuples
 
 MAY, LAST_WEEK = utc(2026, 5, 1), utc(2026, 5, 25)
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    return str(data_root / "sf0.1")
-
-
 def own_past(log, cutoff):
     """One tenant's rows from before the cutoff."""
     return log.where((F.col("tenant_id") == "tarnwick") & (parse_time(F.col("_extracted_at")) < instant(cutoff)))
@@ -34,7 +29,9 @@ def test_regressions_recover_each_tenants_weights(spark):
     slopes = np.tile([2.0, -1.0], 4000)
     outcomes = generator.random(8000) < 1 / (1 + np.exp(-(slopes * inputs - 1)))
     examples = spark.createDataFrame(
-        pd.DataFrame({"tenant_id": np.tile(["a", "b"], 4000), "x": inputs, "y": slopes * inputs - 1, "outcome": outcomes})
+        pd.DataFrame(
+            {"tenant_id": np.tile(["a", "b"], 4000), "x": inputs, "y": slopes * inputs - 1, "outcome": outcomes}
+        )
     )
     features = {"constant": Feature(F.lit(1)), "x": Feature(F.col("x"))}
     for label, logistic, tolerance in (("y", False, 0.01), ("outcome", True, 0.2)):
@@ -51,13 +48,17 @@ def test_demand_forecast(spark, large_dir):
     )
     assert_same_rows(tuples(predictions.drop("predicted_demand")), observed.fetchall())
 
-    predicted, baseline, actual = np.log1p(tuples(predictions, "predicted_demand", "baseline_demand", "actual_demand")).T
+    predicted, baseline, actual = np.log1p(
+        tuples(predictions, "predicted_demand", "baseline_demand", "actual_demand")
+    ).T
     errors = [np.sqrt(np.mean((forecast - actual) ** 2)) for forecast in (predicted, baseline)]
     assert predicted.min() >= 0 and errors[0] <= 0.95 * errors[1]
     assert list(demand.forecast_errors(predictions).first()) == pytest.approx(errors)
 
     alone = demand.forecast_demand(own_past(Inputs(spark, large_dir).readings(), MAY), "2026-05")
-    assert tuples(alone.drop("actual_demand")) == tuples(predictions.where("tenant_id = 'tarnwick'").drop("actual_demand"))
+    assert tuples(alone.drop("actual_demand")) == tuples(
+        predictions.where("tenant_id = 'tarnwick'").drop("actual_demand")
+    )
     as_demand = market_demand(demand.as_forecast_records(alone, "2026-05"), "2026-05")
     assert tuples(as_demand) == tuples(alone, *as_demand.columns)
 
@@ -87,7 +88,9 @@ def test_stockout_risk(spark, large_dir):
 
 
 def test_a_tenant_with_a_single_reading_gets_predictions(spark):
-    readings = table(spark, "stock_readings", [reading(at="2026-04-30"), reading(at="n/a"), reading("B", quantity=None)])
+    readings = table(
+        spark, "stock_readings", [reading(at="2026-04-30"), reading(at="n/a"), reading("B", quantity=None)]
+    )
     assert tuples(demand.forecast_demand(readings, "2026-05"), "product_sku", "predicted_demand") == [("A", 0)]
     ((risk,),) = tuples(stockout.stockout_risk(readings, MAY), "risk_score")
     assert 0 < risk < 1
@@ -99,7 +102,8 @@ def test_lead_times_beat_the_quotes(spark, large_dir):
         f"""SELECT tenant_id, po_number, ordered_at,
             (epoch_us(v.expected_delivery) - epoch_us(ordered_at)) / 86400e6,
             (epoch_us(received_at) - epoch_us(ordered_at)) / 86400e6
-        FROM ({sql.statement("silver_purchase_orders")}) JOIN ({sql.statement("order_versions")}) v USING (tenant_id, po_number)
+        FROM ({sql.statement("silver_purchase_orders")})
+        JOIN ({sql.statement("order_versions")}) v USING (tenant_id, po_number)
         WHERE ordered_at >= '2026-05-01' AND extracted_at = ordered_at
         QUALIFY row_number() OVER (PARTITION BY tenant_id, po_number ORDER BY record_id) = 1"""
     )
@@ -115,7 +119,14 @@ def test_lead_times_beat_the_quotes(spark, large_dir):
 
 def test_lead_times_ignore_later_receipts_and_other_tenants(spark):
     def order(number, placed, promised, received=None, tenant="acme"):
-        fixed = {"tenant_id": tenant, "po_number": number, "supplier_id": "S", "product_sku": "A", "quantity": 1, "country": ""}
+        fixed = {
+            "tenant_id": tenant,
+            "po_number": number,
+            "supplier_id": "S",
+            "product_sku": "A",
+            "quantity": 1,
+            "country": "",
+        }
         first = {**fixed, "record_id": 1, "status": "open", "_extracted_at": placed, "expected_delivery": promised}
         return [first, {**first, "record_id": 2, "status": "received", "_extracted_at": received}]
 
@@ -155,7 +166,9 @@ def test_there_are_no_more_segments_than_distinct_profiles(spark):
         for number, usual in enumerate(own)
         for status in [usual] * 5 + ["OVERSTOCKED"] * 2
     ]
-    segmented = segments.warehouse_segments(local_table(spark, rows, "tenant_id string, warehouse_code string, stock_status string"))
+    segmented = segments.warehouse_segments(
+        local_table(spark, rows, "tenant_id string, warehouse_code string, stock_status string")
+    )
     assert sorted(set(tuples(segmented, "tenant_id", "segment"))) == [
         ("alike", 0),
         *(("three", number) for number in range(3)),

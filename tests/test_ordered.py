@@ -18,7 +18,7 @@ from tallylake.operators.ordered import (
     running_min,
     running_sum,
 )
-from tallylake.session import local_table
+from tallylake.sources.tables import local_table
 from tests.helpers import assert_same_rows, settings, tuples
 
 
@@ -31,13 +31,18 @@ def values_by_key():
 
 @pytest.fixture(scope="module")
 def rows(spark, values_by_key):
-    listed = [{"key": key, "at": at, "value": value} for key, values in values_by_key.items() for at, value in enumerate(values)]
+    listed = [
+        {"key": key, "at": at, "value": value}
+        for key, values in values_by_key.items()
+        for at, value in enumerate(values)
+    ]
     random.Random(2).shuffle(listed)
     return local_table(spark, listed, "key string, at int, value int")
 
 
 def running(values, combine):
-    return accumulate(values, lambda so_far, value: combine(v for v in (so_far, value) if v is not None) if value is not None else so_far)
+    for end in range(1, len(values) + 1):
+        yield combine((value for value in values[:end] if value is not None), default=None)
 
 
 def test_small_groups_are_not_cut(rows):
@@ -81,7 +86,9 @@ def test_medians_of_cut_groups_are_exact(rows, cut_small_groups, last):
     for key, value in tuples(squares, "key", "value"):
         by_key[key].append(value)
     centred = OrderedGroups.measure(squares, ["key"], ["at"]).with_median(squares, "value", "middle")
-    assert set(tuples(centred, "key", "middle", "group_rows")) == {(key, median(own), len(own)) for key, own in by_key.items()}
+    assert set(tuples(centred, "key", "middle", "group_rows")) == {
+        (key, median(own), len(own)) for key, own in by_key.items()
+    }
 
 
 def test_a_group_with_a_third_of_all_rows_is_spread_over_many_tasks(spark):
@@ -93,6 +100,7 @@ def test_a_group_with_a_third_of_all_rows_is_spread_over_many_tasks(spark):
     }
     with settings(spark, spread):
         numbered = OrderedGroups.measure(rows, ["key"], ["id"]).scan(rows, number=row_number())
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("number").alias("last")).collect()
+        by_task = numbered.groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.count("*").alias("rows"), F.max("number").alias("last")).collect()
     assert max(task.last for task in tasks) == 100_000
     assert max(task.rows for task in tasks) < 25_000

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.parsing import convert
 from tallylake.functions.times import month_start, utc
-from tallylake.session import local_table
+from tallylake.sources.tables import local_table
 from tests.helpers import settings, tuples
 
 

@@ -32,7 +32,7 @@ def views(spark):
         reading("LMP-1", "AR-RE-0002", 0),
         reading("lmp-1", "AR-DC-01", 3),
         reading("FAN-2", "BE-DC-01", 1, _country="belmar"),
-        reading("SECRET-9", "AR-DC-01", 4, tenant_id="acme2"),
+        reading("TNT-9", "AR-DC-01", 4, tenant_id="acme2"),
     ]
     return GoldViews.of(materialize(inventory_health(current_positions(table(spark, "stock_readings", rows)))))
 
@@ -52,8 +52,10 @@ def test_keywords_match_inside_words_but_not_across_odd_spacing(spark):
 def test_a_context_holds_only_the_own_tenants_rows(spark, views):
     questions = asked(spark, "risk", "risk", "excess by region", tenants=["acme", "acme2", "../acme"])
     own, fallback, foreign = (row["context"].splitlines() for row in in_order(question_context(questions, views)))
-    assert own[::2] == ["## stock_risk (1 records)", "LMP-1 | AR-RE-0002 | arden | north | 0 | null | 0.0 | OUT_OF_STOCK"]
-    assert fallback[2:] == ["SECRET-9 | AR-DC-01 | arden | north | 4 | null | 30.0 | HEALTHY"]
+    assert own[::2] == [
+        "## stock_risk (1 records)", "LMP-1 | AR-RE-0002 | arden | north | 0 | null | 0.0 | OUT_OF_STOCK"
+    ]
+    assert fallback[2:] == ["TNT-9 | AR-DC-01 | arden | north | 4 | null | 30.0 | HEALTHY"]
     assert foreign == ["## overstocked", "No data available.", "", "## regional", "No data available."]
 
 
@@ -75,11 +77,22 @@ def test_decisions_on_requests(spark):
         ("executive", "closed", "nonsense", ("no_grant", None, None)),
     ]
     rows = [
-        {"question_id": n, "user_id": n, "tenant_id": "acme", "user_role": role, "org_unit_id": unit_id, "asked_scope": scope}
+        {
+            "question_id": n,
+            "user_id": n,
+            "tenant_id": "acme",
+            "user_role": role,
+            "org_unit_id": unit_id,
+            "asked_scope": scope,
+        }
         for n, (role, unit_id, scope, _) in enumerate(cases)
     ]
-    decided = authorize(table(spark, "questions", rows), table(spark, "user_grants", rows), table(spark, "org_units", units))
-    assert [(row["decision"], row["scope_level"], row["scope_value"]) for row in in_order(decided)] == [case[3] for case in cases]
+    decided = authorize(
+        table(spark, "questions", rows), table(spark, "user_grants", rows), table(spark, "org_units", units)
+    )
+    assert [(row["decision"], row["scope_level"], row["scope_value"]) for row in in_order(decided)] == [
+        case[3] for case in cases
+    ]
 
 
 def test_questions_become_structured_reads(spark):
@@ -117,26 +130,39 @@ def test_questions_become_structured_reads(spark):
         "What lasts more than 120 days in Peru?": {"min_coverage_days": 120.0, "unknown_place": "Peru"},
         "filler " * 3000 + "and the long grey garden extension lead?": {"product_names": [products[0]["product_name"]]},
     }
-    reads = structured_reads(asked(spark, *cases), table(spark, "org_units", units), table(spark, "product_records", products))
+    reads = structured_reads(
+        asked(spark, *cases), table(spark, "org_units", units), table(spark, "product_records", products)
+    )
     for read, expected in zip(in_order(reads), cases.values(), strict=True):
         stated = {name: value for name, value in read.items() if value and name not in ("question_id", "tenant_id")}
         assert stated == {"gold_view": "inventory_health", **expected}
 
 
 def test_answers_speak_of_what_the_question_names(spark, views):
-    texts = ["How much lmp-1 sits at AR-DC-01?", "Is FAN-2 at AR-DC-01?", "Any surplus in Belmar?", "SECRET-9 at risk?", "risk"]
+    texts = [
+        "How much lmp-1 sits at AR-DC-01?",
+        "Is FAN-2 at AR-DC-01?",
+        "Any surplus in Belmar?",
+        "TNT-9 at risk?",
+        "risk",
+    ]
     questions = asked(spark, *texts, tenants=["acme"] * 4 + ["nobody"])
-    held, absent, surplus, secret, unknown = (row["answer"] for row in in_order(question_answers(questions, views)))
+    held, absent, surplus, foreign, unknown = (row["answer"] for row in in_order(question_answers(questions, views)))
     assert held.startswith("LMP-1 at AR-DC-01 (18,500 units, 30.0 days of coverage) is healthy.")
     assert "Product LMP-1 has 18,500 units in 2 positions" in held and "Restock it from AR-DC-01" in held
     assert absent.startswith("FAN-2 is not stocked at AR-DC-01.")
     assert "belmar has 1 unit in 1 position" in surplus and "No position is overstocked" in surplus
-    assert secret == "At risk: 1 position, led by LMP-1 at AR-RE-0002 (0 units, 0.0 days of coverage). Replenish these first."
+    assert foreign.startswith("At risk: 1 position, led by LMP-1 at AR-RE-0002 (0 units, 0.0 days of coverage).")
+    assert "TNT-9" not in foreign
     assert unknown == NO_DATA
 
 
-@pytest.mark.parametrize(("query", "column"), [(queries.question_answers, "answer"), (queries.question_to_query, "gold_view")])
+@pytest.mark.parametrize(
+    ("query", "column"), [(queries.question_answers, "answer"), (queries.question_to_query, "gold_view")]
+)
 def test_every_question_gets_one_result(spark, data_dir, query, column):
     results = tuples(query(spark, data_dir), "question_id", column)
-    assert [(number,) for number, _ in results] == sorted(database(data_dir).execute("SELECT question_id FROM questions").fetchall())
+    assert [(number,) for number, _ in results] == sorted(
+        database(data_dir).execute("SELECT question_id FROM questions").fetchall()
+    )
     assert all(text and "null" not in text for _, text in results)

@@ -93,11 +93,17 @@ def test_bad_optional_values_do_not_drop_a_version(spark):
 
 
 def test_order_milestones_come_from_all_valid_versions(spark):
-    order = {"tenant_id": "acme", "po_number": "1", "supplier_id": "S", "product_sku": "A", "quantity": 1, "country": ""}
+    order = {
+        "tenant_id": "acme", "po_number": "1", "supplier_id": "S", "product_sku": "A", "quantity": 1, "country": ""
+    }
     steps = [(None, "received"), ("2026-01-01", "open"), ("2026-01-05", " Received "), ("2026-01-09", "CONFIRMED")]
-    versions = [{**order, "record_id": n, "_extracted_at": at, "status": status} for n, (at, status) in enumerate(steps)]
+    versions = [
+        {**order, "record_id": n, "_extracted_at": at, "status": status} for n, (at, status) in enumerate(steps)
+    ]
     current = current_purchase_orders(table(spark, "purchase_order_records", versions))
-    assert tuples(current, "is_open", "ordered_at", "received_at") == [(True, datetime(2026, 1, 1), datetime(2026, 1, 5))]
+    assert tuples(current, "is_open", "ordered_at", "received_at") == [
+        (True, datetime(2026, 1, 1), datetime(2026, 1, 5))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -118,7 +124,11 @@ def test_order_milestones_come_from_all_valid_versions(spark):
             ],
         ),
         ("a / b", "float", [({"a": 3, "b": 2}, 1.5), ({"a": 3, "b": 0}, None)]),
-        ("CASE WHEN `the unit` = 'b' THEN a * 12 ELSE a END", "integer", [({"a": 2, "the unit": "b"}, 24), ({"a": 2}, 2)]),
+        (
+            "CASE WHEN `the unit` = 'b' THEN a * 12 ELSE a END",
+            "integer",
+            [({"a": 2, "the unit": "b"}, 24), ({"a": 2}, 2)],
+        ),
         ("upper(trim(topic))", "string", [({"topic": " x "}, "X"), ({"topic": 12}, "12"), ({}, None)]),
         ("'fixed'", "string", [({}, "fixed")]),
         ("no_such_function(a", "string", [({"a": 1}, None)]),

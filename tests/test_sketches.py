@@ -12,11 +12,6 @@ from tests.helpers import database, settings, tuples
 READINGS = f"({sql.statement('parsed_readings')})"
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    return str(data_root / "sf0.1")
-
-
 def test_assortment_is_within_five_percent(spark, large_dir):
     exact = database(large_dir).execute(
         f"""SELECT tenant_id, strftime(extracted_at, '%Y-%m') AS stock_month, _region, _country,
@@ -25,7 +20,8 @@ def test_assortment_is_within_five_percent(spark, large_dir):
         GROUP BY tenant_id, stock_month, ROLLUP (_region, _country)"""
     )
     expected = {row[:4]: row[4:] for row in exact.fetchall()}
-    for tenant, month, level, region, country, readings, *estimates in tuples(quality.approx_assortment(spark, large_dir)):
+    estimated = tuples(quality.approx_assortment(spark, large_dir))
+    for tenant, month, level, region, country, readings, *estimates in estimated:
         true_readings, *true_counts = expected.pop((tenant, month, region, country))
         assert level == ("global" if region is None else "region" if country is None else "country")
         assert readings == true_readings
@@ -55,7 +51,10 @@ def test_lag_quantiles_are_within_their_rank_error(spark, large_dir):
 def test_busiest_codes_of_the_feed(spark, large_dir):
     exact = database(large_dir).execute(
         """SELECT tenant_id, kind, code, count(*), sum(count(*)) OVER (PARTITION BY tenant_id, kind)
-        FROM (SELECT tenant_id, unnest(['product', 'warehouse']) AS kind, unnest([matnr, lgort]) AS code FROM stock_readings)
+        FROM (
+            SELECT tenant_id, unnest(['product', 'warehouse']) AS kind, unnest([matnr, lgort]) AS code
+            FROM stock_readings
+        )
         GROUP BY tenant_id, kind, code"""
     )
     expected = {row[:3]: row[3:] for row in exact.fetchall()}
@@ -69,7 +68,9 @@ def test_busiest_codes_of_the_feed(spark, large_dir):
 def test_a_code_at_the_threshold_is_found_among_many_rare_ones(spark):
     number = F.col("id")
     code = F.when(number % 100 == 0, "busy").when(number % 150 == 1, "quiet").otherwise(number.cast("string"))
-    readings = spark.range(0, 100_000, 1, 4).select(F.lit("acme").alias("tenant_id"), code.alias("matnr"), F.lit("").alias("lgort"))
+    readings = spark.range(0, 100_000, 1, 4).select(
+        F.lit("acme").alias("tenant_id"), code.alias("matnr"), F.lit("").alias("lgort")
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1500"}):
         (_, everywhere), (code, estimate) = tuples(busiest_codes(readings), "code", "est_rows")
     assert (everywhere, code) == (100_000, "busy")

@@ -11,8 +11,8 @@ from tallylake.functions.times import instant
 from tallylake.plans.bronze import BRONZE_SCHEMA, bronze_table, read_bronze
 from tallylake.queries import streams
 from tallylake.queries.inputs import LATEST_LANDING, Inputs
-from tallylake.session import local_table
 from tallylake.sources.lake import Lake, Scope
+from tallylake.sources.tables import local_table
 from tallylake.sources.topics import ArchivedTopics
 from tallylake.streaming import ingest, stock
 from tallylake.streaming.stored import UpsertTable
@@ -53,12 +53,17 @@ def deliveries():
             _country=pick(["arden", "ARDEN", "belmar", None]),
         )
 
-    return [[*(any_message() for _ in range(90)), message(None), message("{"), message("{", "acme.iot.door")] for _ in range(3)]
+    return [
+        [*(any_message() for _ in range(90)), message(None), message("{"), message("{", "acme.iot.door")]
+        for _ in range(3)
+    ]
 
 
 @pytest.fixture(scope="module")
 def all_at_once(deliveries, tmp_path_factory):
-    forecast = {"record_id": 1, "tenant_id": "acme", "region": "north", "country": "arden", "forecast_period": "2026-06"}
+    forecast = {
+        "record_id": 1, "tenant_id": "acme", "region": "north", "country": "arden", "forecast_period": "2026-06"
+    }
     return write_tables(
         tmp_path_factory.mktemp("tables"),
         topic_messages=[each for delivery in deliveries for each in delivery],
@@ -84,7 +89,9 @@ def run_with_restarts(spark, inbox, deliveries, catch_up):
         ("stream_feed_windows", ingest.feed_windows),
     ],
 )
-def test_revised_tables_survive_restarts_and_a_retried_batch(spark, tmp_path, deliveries, all_at_once, monkeypatch, name, stream):
+def test_revised_tables_survive_restarts_and_a_retried_batch(
+    spark, tmp_path, deliveries, all_at_once, monkeypatch, name, stream
+):
     upsert, failed = UpsertTable.upsert, []
 
     def fail_once_after_writing(stored, rows, batch, **options):
@@ -135,7 +142,9 @@ def test_copies_are_dropped_across_restarts(spark, tmp_path, deliveries):
     def catch_up(topics):
         return ingest.distinct_payloads(topics.stream(), str(tmp_path / "job")).catch_up()
 
-    kept = tuples(run_with_restarts(spark, tmp_path / "inbox", deliveries, catch_up), "topic", "msg_value", "payload_sha256")
+    kept = tuples(
+        run_with_restarts(spark, tmp_path / "inbox", deliveries, catch_up), "topic", "msg_value", "payload_sha256"
+    )
     sent = {(each["topic"], each["msg_value"]) for delivery in deliveries for each in delivery if each["msg_value"]}
     assert kept == sorted((topic, payload, hashlib.sha256(payload).hexdigest()) for topic, payload in sent)
 
