@@ -9,6 +9,7 @@ from tallylake.functions.times import DAY, elapsed, instant, month_start
 from tallylake.models.linear import Feature, fit_per_tenant
 from tallylake.operators.health import MONTH_DAYS
 from tallylake.operators.history import Series, stock_movements
+from tallylake.operators.ordered import previous
 from tallylake.session import materialize
 from tallylake.sources.objects import MARKET
 
@@ -19,18 +20,20 @@ _LARGEST_DEMAND = 2**31 - 1
 
 def _history_before(previous_start: datetime, start: datetime, end: datetime) -> Column:
     """Aggregate over a market's movements: what was known when a month began, and its ``actual`` usage."""
-    moment, used = F.col("extracted_at"), F.col("used")
+    moment, used, days = F.col("extracted_at"), F.col("used"), F.col("days_since_previous")
     known = moment < instant(start)
-    recent = known & (moment >= instant(previous_start))
+    fell = known & (used > 0)
     return F.struct(
         instant(start).alias("month"),
         total(F.when(~known & (moment < instant(end)), used)).alias("actual"),
-        total(F.when(recent, used)).alias("last_month"),
+        total(F.when(known & (moment >= instant(previous_start)), used)).alias("last_month"),
         total(F.when(known, used)).alias("used_so_far"),
         F.count_if(known).alias("entries"),
-        F.count_if(recent).alias("recent_entries"),
-        F.count_if(known & (used > 0)).alias("falls"),
-        total(F.when(known, F.log1p(used))).alias("log_falls"),
+        F.count_if(known & days.isNull()).alias("positions"),
+        F.count_if(known & F.col("stayed")).alias("follow_ups"),
+        total(F.when(known, days)).alias("days_observed"),
+        total(F.when(fell, days)).alias("days_falling"),
+        total(F.when(fell, F.log(F.try_divide(used, days)) * days)).alias("log_pace_days"),
         F.avg(F.when(known, F.log1p(F.greatest("quantity", F.lit(0))))).alias("log_stock"),
         elapsed(F.min(moment), instant(start), DAY).alias("age_days"),
         elapsed(F.max(F.when(known, moment)), instant(start), DAY).alias("silent_days"),
@@ -38,40 +41,48 @@ def _history_before(previous_start: datetime, start: datetime, end: datetime) ->
 
 
 def _features() -> dict[str, Feature]:
-    months = (F.col("age_days") + 3) / MONTH_DAYS
-    entries_per_month = F.col("entries") / months
-    # Typical fall times falls per month: a usage that one mistyped quantity cannot blow up.
-    steady = F.log1p(F.expm1(F.col("log_falls") / F.greatest("falls", F.lit(1))) * F.col("falls") / months)
+    silent_days, follow_ups, falling, stock = map(F.col, ("silent_days", "follow_ups", "days_falling", "log_stock"))
+    entries_per_month = F.col("entries") * MONTH_DAYS / (F.col("age_days") - silent_days + 10)
+    # A month's usage at the geometric mean pace, which one mistyped quantity cannot blow up.
+    pace = F.exp(F.zeroifnull(F.try_divide("log_pace_days", falling))) * falling / F.greatest("days_observed", F.lit(1))
+    steady = F.log1p(pace * MONTH_DAYS * F.greatest("positions", F.lit(1)))
+    # A market that exists only through a stray place tag has no entry that follows another.
+    real = follow_ups / (follow_ups + 0.3)
     # Near 1 while the silence is no longer than the market's usual rhythm explains, near 0 once it has stopped.
-    alive = 1 / (1 + F.exp(F.least(F.col("silent_days") / MONTH_DAYS * entries_per_month, F.lit(50)) - 4))
-    reports = alive * (1 - F.exp(-entries_per_month / 2))
-    little_known = 1 / F.col("entries")
+    active = real / (1 + F.exp(F.least(silent_days / MONTH_DAYS * entries_per_month, F.lit(50)) - 4.5))
+    just_opened = ((follow_ups == 0) & (F.col("positions") > 0)).cast("double") * F.exp(-silent_days / 20)
     return {
         "constant": Feature(F.lit(1)),
-        "last_month": Feature(F.log1p("last_month"), prior=0.3),
-        "monthly_mean": Feature(F.log1p(F.col("used_so_far") / months), prior=0.3),
-        "steady_usage": Feature(steady, prior=0.35),
-        "reports": Feature(reports),
-        "steady_if_reporting": Feature(steady * reports),
-        "recent_entries": Feature(F.log1p("recent_entries")),
-        "stock": Feature(F.col("log_stock")),
-        "stock_if_little_known": Feature(F.col("log_stock") * little_known * reports),
+        "active": Feature(active),
+        "last_month": Feature(active * F.log1p("last_month"), prior=0.2),
+        "monthly_mean": Feature(active * F.log1p(F.col("used_so_far") * MONTH_DAYS / (F.col("age_days") + 3)), 0.3),
+        "steady": Feature(active * steady, prior=0.5),
+        "steady_even_if_silent": Feature(real * steady),
+        "steady_if_seldom_reported": Feature(active * steady * F.exp(-entries_per_month / 2), prior=-0.3),
+        "steady_after_idle_month": Feature(active * steady * (F.col("last_month") == 0).cast("double")),
+        "reporting_rate": Feature(active * F.log1p(entries_per_month)),
+        "stock": Feature(active * stock),
+        "stock_if_never_fell": Feature(active * stock * (falling == 0).cast("double"), prior=0.5),
+        "stock_if_just_opened": Feature(just_opened * stock, prior=0.3),
     }
 
 
-def forecast_demand(readings: DataFrame, period: str, training_months: int = 2) -> DataFrame:
+def forecast_demand(readings: DataFrame, period: str, training_months: int = 1) -> DataFrame:
     """Predict each market's usage in ``period``, beside that of the month before and what was really used.
 
     The model regresses the logarithm of a month's usage on what was known when that month began. It is
     trained on the ``training_months`` before the period, and nothing from the period on can reach it.
     """
-    start = month_start(period)
+    start, place = month_start(period), F.struct("_region", "_country")
+    series = Series.of(readings, ["_region", "_country"], until=month_start(period, 1))
+    movements = stock_movements(series, previous_at=previous("extracted_at"), previous_place=previous(place))
     months = [
         _history_before(*(month_start(period, first + step) for step in (-1, 0, 1)))
         for first in range(-training_months, 1)
     ]
     examples = materialize(
-        stock_movements(Series.of(readings, ["_region", "_country"], until=month_start(period, 1)))
+        movements.withColumn("days_since_previous", elapsed("previous_at", "extracted_at", DAY))
+        .withColumn("stayed", F.col("previous_place") == place)
         .groupBy(*MARKET)
         .agg(F.array(*months).alias("months"))
         .select(*MARKET, F.inline("months"))

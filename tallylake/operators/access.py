@@ -22,6 +22,7 @@ ROLE_LEVELS = {
 ALLOWED = "allowed"
 
 _SCOPE = ("tenant_id", "scope_level", "scope_key")
+_PLACE_COLUMNS = {"warehouse": "warehouse_code", "country": "_country", "region": "_region"}
 
 
 def _with_unit(grants: DataFrame, org_units: DataFrame) -> DataFrame:
@@ -73,13 +74,19 @@ def _with_scope_key(decided: DataFrame) -> DataFrame:
     return decided.withColumn("scope_key", _scope_key(F.col("scope_level"), F.col("scope_value")))
 
 
+def _own_scope_key(level: str) -> Column:
+    """The key of the scope at this level that a row of stock lies in."""
+    return _scope_key(F.lit(level), F.lit("") if level == "global" else F.col(_PLACE_COLUMNS[level]))
+
+
+def is_in_scope(level: str, place: str | None) -> Column:
+    """Whether a row of stock lies inside one resolved scope."""
+    return _own_scope_key(level) == _scope_key(F.lit(level), F.lit(place))
+
+
 def _in_each_scope(positions: DataFrame) -> DataFrame:
     """Each position once for every one of the four scopes that contain it."""
-    places = (F.col("warehouse_code"), F.col("_country"), F.col("_region"), F.lit(""))
-    scopes = [
-        F.struct(F.lit(level).alias("scope_level"), _scope_key(F.lit(level), place).alias("scope_key"))
-        for level, place in zip(LEVELS, places)
-    ]
+    scopes = [F.struct(F.lit(level).alias("scope_level"), _own_scope_key(level).alias("scope_key")) for level in LEVELS]
     return positions.select("*", F.inline(F.array(*scopes)))
 
 

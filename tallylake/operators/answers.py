@@ -77,14 +77,14 @@ def _section_passages(views: GoldViews) -> DataFrame:
             F.col("is_fallback") & (section == OVERSTOCK), "No position is overstocked, so there is no surplus to move."
         )
         .when(F.col("is_fallback"), F.format_string("No position is at risk. Keep an eye on the lowest: %s.", examples))
-        .when(section == STOCK_RISK, F.format_string("At risk: %s, led by %s. %s", positions, examples, advice))
+        .when(section == STOCK_RISK, F.format_string("At risk overall: %s, led by %s. %s", positions, examples, advice))
         .when(
             section == OVERSTOCK,
             F.format_string(
-                "Overstocked: %s, such as %s. Pause their orders and move the surplus.", positions, examples
+                "Overstocked overall: %s, such as %s. Pause orders and move the surplus.", positions, examples
             ),
         )
-        .when(section == REGIONAL, F.format_string("By country, coverage is weakest for %s. %s", examples, advice))
+        .when(section == REGIONAL, F.format_string("Of all markets, the weakest are %s. %s", examples, advice))
         .otherwise(F.format_string("Among %s in all, the lowest are %s. %s", positions, examples, advice))
     )
     return sections.select("tenant_id", section, passage.alias("passage"))
@@ -117,7 +117,7 @@ def _subject_passage() -> Column:
     transfer = F.format_string(
         "Restock it from %s, which holds %s.", fullest["warehouse_code"], _counted(fullest["quantity"], "unit")
     )
-    return F.format_string(
+    stocked = F.format_string(
         "%s %s has %s in %s, %d of them critical or empty and %d overstocked. The lowest is %s. %s",
         F.coalesce(*(F.when(kind == name, opening) for name, (_, opening) in _SUBJECTS.items())),
         "value",
@@ -130,6 +130,8 @@ def _subject_passage() -> Column:
         .when((kind == "product") & (fullest["quantity"] > F.greatest(lowest["quantity"], F.lit(0))), transfer)
         .otherwise("Reorder it now."),
     )
+    unknown = F.format_string("No stock is recorded for the %s %s.", kind, "value")
+    return F.when(F.col("positions").isNull(), unknown).otherwise(stocked)
 
 
 def _position_passages(mentions: DataFrame, health: DataFrame) -> DataFrame:

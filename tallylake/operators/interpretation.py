@@ -66,10 +66,15 @@ def with_words(questions: DataFrame) -> DataFrame:
 
 
 def named_in(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The ``kind`` and ``value`` of every ``name`` in its tenant's vocabulary that a question contains.
+    """The ``kind`` and ``value`` of everything that a question names.
 
-    Phrases are matched by an equi-join, so no question is compared with the whole catalogue.
+    That is every ``name`` of the tenant's vocabulary in it, and every other word that looks like one of its codes.
     """
+    return _known_names(worded, vocabulary).unionByName(_unknown_codes(worded, vocabulary))
+
+
+def _known_names(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Phrases are matched by an equi-join, so no question is compared with the whole catalogue."""
     text = F.col("words")
     phrases = F.transform(
         text, lambda _, at: F.array(*(F.array_join(F.slice(text, at + 1, n + 1), " ") for n in range(_LEADING_WORDS)))
@@ -90,21 +95,18 @@ def named_in(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _shaped_like_codes(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Words that are built like the tenant's product or warehouse codes, which finds those missing from master data."""
+def _unknown_codes(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Words that are built like the tenant's product or warehouse codes but are none of them."""
 
     def shape(code: Column) -> Column:
         return F.regexp_replace(F.regexp_replace(code, r"\p{L}", "a"), r"\d+", "9")
 
-    shapes = (
-        vocabulary.where(F.col("kind").isin("product", "warehouse"))
-        .select("tenant_id", "kind", shape(F.col("value")).alias("shape"))
-        .where(F.col("shape").contains("a"))
-        .distinct()
-    )
-    with_digits = F.filter("words", lambda word: word.rlike(r"\d"))
+    codes = vocabulary.where(F.col("kind").isin("product", "warehouse")).withColumn("word", F.lower("name"))
+    shapes = codes.select("tenant_id", "kind", shape(F.col("word")).alias("shape")).where("shape LIKE '%a%'").distinct()
+    with_digits = F.filter(F.array_distinct("words"), lambda word: word.rlike(r"\d"))
     candidates = worded.select("question_id", "tenant_id", F.explode(with_digits).alias("word"))
-    matched = lookup(candidates.withColumn("shape", shape(F.col("word"))), shapes, ["tenant_id", "shape"], "inner")
+    unknown = lookup(candidates, codes.select("tenant_id", "word"), ["tenant_id", "word"], "left_anti")
+    matched = lookup(unknown.withColumn("shape", shape(F.col("word"))), shapes, ["tenant_id", "shape"], "inner")
     return matched.select("question_id", "tenant_id", "kind", F.upper("word").alias("value"))
 
 
@@ -126,8 +128,7 @@ def structured_reads(questions: DataFrame, org_units: DataFrame, products: DataF
     that the question names but the tenant does not have is given as ``unknown_place``.
     """
     worded, vocabulary = with_words(questions), materialize(_vocabulary(org_units, products))
-    mentions = named_in(worded, vocabulary).unionByName(_shaped_like_codes(worded, vocabulary))
-    filters = mentions.groupBy("question_id").agg(
+    filters = named_in(worded, vocabulary).groupBy("question_id").agg(
         *(
             F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("value")))).alias(column)
             for kind, column in _FILTER_COLUMNS.items()

@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tallylake.functions.columns import total
 from tallylake.functions.parsing import parse_time
 from tallylake.functions.payloads import field_texts, json_kind, quoted_fields, topic_part
 from tallylake.functions.times import DAY, HOUR, elapsed, instant, slot_number, slot_start, utc_date
 from tallylake.operators.keyed import lookup, union_all, with_computed_once
+from tallylake.operators.landing import is_inventory_topic
 from tallylake.operators.ordered import OrderedGroups, running_max
 from tallylake.session import materialize
 from tallylake.sources.objects import POSITION
@@ -98,6 +100,26 @@ def layer_reconciliation(readings: DataFrame) -> DataFrame:
     )
 
 
+def landing_backlog(readings: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per partition of each inventory topic, how far Bronze has landed it and which messages wait beyond that."""
+    partition, offset = ["tenant_id", "msg_partition"], F.col("msg_offset")
+    landed = readings.groupBy("tenant_id", F.col("_partition").alias("msg_partition")).agg(
+        F.max("_offset").alias("landed_offset"), F.max("_landed_at").alias("last_landed_at")
+    )
+    sent = messages.where(is_inventory_topic()).withColumn("tenant_id", topic_part("topic", "tenant"))
+    waiting = F.coalesce(offset > F.col("landed_offset"), F.lit(True))
+    return (
+        lookup(sent, materialize(landed), partition)
+        .groupBy(*partition, "landed_offset", "last_landed_at")
+        .agg(
+            F.max(offset).alias("latest_offset"),
+            F.count_if(waiting).alias("waiting_messages"),
+            total(F.when(waiting, F.length("msg_value"))).alias("waiting_bytes"),
+            F.min(F.when(waiting, F.col("msg_time"))).alias("waiting_since"),
+        )
+    )
+
+
 def orphan_references(records: Mapping[str, DataFrame], products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """The product and warehouse codes that current records, given by object name, use but master data lacks."""
 

@@ -14,7 +14,7 @@ from tallylake.operators.reports import is_critical
 from tallylake.plans.reports import GoldReport
 from tallylake.plans.silver import silver_table
 from tallylake.session import concurrently
-from tallylake.sources.lake import GOLD, Lake, TenantLake, gathered_by_place, run_date
+from tallylake.sources.lake import GOLD, Lake, TenantLake, filed_by_tenant, gathered_by_place, run_date
 
 log = logging.getLogger(__name__)
 
@@ -54,5 +54,5 @@ def publish_views(
 
 def publish_table(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Replace a further view of every tenant with its part of ``rows``, and return what was stored."""
-    lake.distribute(rows, lambda tenant, own: tenant.table(GOLD, name).replace(gathered_by_place(own)))
+    lake.distribute(filed_by_tenant(rows), lambda tenant, own: tenant.table(GOLD, name).replace(gathered_by_place(own)))
     return lake.gather(lambda tenant: tenant.table(GOLD, name).read(schema=rows.schema), rows.schema)

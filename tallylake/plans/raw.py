@@ -11,7 +11,7 @@ from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import with_reject_reason
 from tallylake.plans.reports import RawReport
 from tallylake.session import concurrently
-from tallylake.sources.lake import QUARANTINE, RAW, UNSAFE_IN_NAME, Lake, Table, TenantLake, run_date
+from tallylake.sources.lake import QUARANTINE, RAW, UNSAFE_IN_NAME, Lake, Table, TenantLake, filed_by_tenant, run_date
 from tallylake.sources.topics import ENVELOPE, Topics
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,8 @@ def run_raw_landing(lake: Lake, run_time: datetime, topics: Topics) -> dict[str,
             "object": F.lower(topic_folder("object")),
         }
     )
-    return lake.distribute(judged, lambda tenant, own: _land(tenant, run_time, own), also_filed_by=["source", "object"])
+    filed = filed_by_tenant(judged, "source", "object")
+    return lake.distribute(filed, lambda tenant, own: _land(tenant, run_time, own))
 
 
 def _land(tenant: TenantLake, run_time: datetime, messages: DataFrame) -> RawReport:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallylake.functions.columns import all_of, named
+from tallylake.operators.access import ALLOWED, authorize, is_in_scope
 from tallylake.operators.health import GoldViews
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK
-from tallylake.sources.lake import GOLD, Lake, Scope, TenantLake
-from tallylake.sources.tables import no_rows
+from tallylake.sources.lake import EVERYTHING, GOLD, PLACE_FOLDERS, Lake, Scope, TenantLake
+from tallylake.sources.tables import SCHEMAS, local_table, no_rows
 
 _HEALTH_SCHEMA = (
     "tenant_id string, product_sku string, warehouse_code string, _region string, _country string, quantity int, "
@@ -80,6 +81,25 @@ def dashboard_page(tenant: TenantLake, view: str, filters: Filters | None = None
     return Page(rows.select("tenant_id", *shown), rows.count())
 
 
+def read_as_user(
+    tenant: TenantLake, view: str, user_id: int, grants: DataFrame, org_units: DataFrame, asked_scope: str | None = None
+) -> DataFrame:
+    """The part of a standard view inside a user's scope; a request that is not allowed raises PermissionError.
+
+    A user who is limited to a region or country causes no other place's folder to be read.
+    """
+    request = [{"tenant_id": tenant.name, "user_id": user_id, "asked_scope": asked_scope}]
+    decided = authorize(local_table(tenant.spark, request, SCHEMAS["questions"]), grants, org_units).first()
+    level, place, schema = decided.scope_level, decided.scope_value, VIEW_SCHEMAS[view]
+    if decided.decision != ALLOWED:
+        raise PermissionError(f"User {user_id} of {tenant.name} is refused: {decided.decision}")
+    if level == "warehouse" and view == REGIONAL_SUMMARY:
+        raise PermissionError(f"{view} sums up more than one warehouse")
+    scope = Scope(**{level: place}) if level in PLACE_FOLDERS else EVERYTHING
+    rows = tenant.table(GOLD, view).read(scope, schema)
+    return no_rows(tenant.spark, schema) if rows is None else rows.where(is_in_scope(level, place))
+
+
 def gathered_view(lake: Lake, view: str) -> DataFrame:
     """One of the standard views of all the lake's tenants."""
     return lake.gather(lambda tenant: read_view(tenant, view, schema=VIEW_SCHEMAS[view]), VIEW_SCHEMAS[view])

@@ -14,7 +14,7 @@ from tallylake.operators.positions import QUANTITIES, changed_positions, current
 from tallylake.plans.bronze import inventory_topic, read_bronze
 from tallylake.plans.reports import LayerReport, rows_by_country
 from tallylake.session import concurrently, materialize
-from tallylake.sources.lake import SILVER, Lake, Scope, Table, TenantLake, run_date
+from tallylake.sources.lake import SILVER, Lake, Scope, Table, TenantLake, filed_by_tenant, run_date
 from tallylake.sources.objects import INVENTORY, POSITION, inventory_as_registered
 from tallylake.sources.registry import ObjectDefinition, Registry
 from tallylake.sources.tables import Schema, no_rows
@@ -108,9 +108,8 @@ def merge_inventory(
 
 def store_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, current: DataFrame) -> None:
     """Replace every tenant's snapshot of an object with its part of the conformed rows ``current``."""
-    lake.distribute(
-        current, lambda tenant, own: silver_table(tenant, definition).replace_snapshot(own, run_date(run_time))
-    )
+    filed, day = filed_by_tenant(current), run_date(run_time)
+    lake.distribute(filed, lambda tenant, own: silver_table(tenant, definition).replace_snapshot(own, day))
 
 
 def read_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, schema: Schema) -> DataFrame:

@@ -22,6 +22,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.layer_reconciliation(Inputs(spark, data_dir).readings())
 
 
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that wait on each partition of the inventory topics, beyond what Bronze has landed."""
+    inputs = Inputs(spark, data_dir)
+    return quality.landing_backlog(inputs.readings(), inputs.topics().read())
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and warehouse codes in use that master data lacks."""
     inputs = Inputs(spark, data_dir)

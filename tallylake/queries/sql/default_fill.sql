@@ -27,7 +27,7 @@ SELECT
     (3 + list_count([reserved_qty, filled.available_qty]) + list_count([last_counted]) - sent_fields)::INTEGER
         AS defaults_used
 FROM filled
-WHERE product_sku IS NOT NULL AND warehouse_code IS NOT NULL AND quantity IS NOT NULL
+WHERE msg_time IS NULL AND product_sku IS NOT NULL AND warehouse_code IS NOT NULL AND quantity IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY tenant_id, product_sku, warehouse_code
     ORDER BY extracted_at DESC NULLS LAST, _partition DESC, _offset DESC, _landed_at DESC

@@ -1,3 +1,4 @@
+-- The history and the landed messages under the registry's mappings. Only the messages have a msg_time.
 WITH sources AS (
     SELECT tenant_id, map(list(target_field), list(lower(source_field))) AS source_of
     FROM mappings_in_force
@@ -8,7 +9,7 @@ WITH sources AS (
         'matnr': matnr, 'lgort': lgort, 'labst': labst::VARCHAR, 'einme': einme::VARCHAR,
         'lbkum': lbkum::VARCHAR, 'dlinl': dlinl
     } AS sent
-    FROM parsed_readings
+    FROM (SELECT * FROM parsed_readings UNION ALL BY NAME SELECT * FROM landed_messages)
 ), texts AS (
     SELECT * REPLACE (
         sent[source_of['product_sku']] AS product_sku, sent[source_of['warehouse_code']] AS warehouse_code,

@@ -1,10 +1,12 @@
-WITH first_landing AS (
-    SELECT * FROM landed_messages WHERE msg_time < TIMESTAMP '2026-06-02'
-), first_snapshot AS (
-    SELECT * FROM first_landing
-    WHERE quantity IS NOT NULL
+WITH landings AS (
+    SELECT *, 'first' AS kind FROM mapped_readings WHERE msg_time < TIMESTAMP '2026-06-02'
+    UNION ALL
+    SELECT *, 'second' AS kind FROM mapped_readings WHERE msg_time IS NOT NULL
+), snapshots AS (
+    SELECT * FROM landings
+    WHERE product_sku IS NOT NULL AND warehouse_code IS NOT NULL AND quantity IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY tenant_id, product_sku, warehouse_code
+        PARTITION BY kind, tenant_id, product_sku, warehouse_code
         ORDER BY extracted_at DESC NULLS LAST, _partition DESC, _offset DESC
     ) = 1
 )
@@ -14,9 +16,8 @@ SELECT
     count(*) FILTER (kind = 'second') AS gold_positions,
     coalesce(sum(quantity) FILTER (kind = 'second'), 0)::BIGINT AS gold_quantity
 FROM (
-    SELECT *, 'bronze' AS kind FROM first_landing
+    SELECT *, 'bronze' AS kind FROM landed_messages WHERE msg_time < TIMESTAMP '2026-06-02'
     UNION ALL BY NAME SELECT *, 'bronze' AS kind FROM landed_messages
-    UNION ALL BY NAME SELECT *, 'first' AS kind FROM first_snapshot
-    UNION ALL BY NAME SELECT *, 'second' AS kind FROM stream_latest_positions
+    UNION ALL BY NAME SELECT * FROM snapshots
 )
 GROUP BY ALL

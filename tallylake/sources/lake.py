@@ -280,12 +280,9 @@ class Lake:
         names = sorted(set(self.tenants))
         return dict(zip(names, concurrently(self.spark, job, map(self.tenant, names))))
 
-    def distribute(
-        self, rows: DataFrame, store: Callable[[TenantLake, DataFrame], Result], also_filed_by: Sequence[str] = ()
-    ) -> dict[str, Result]:
-        """Hand every tenant its own part of a table of all tenants, which is computed only once."""
-        filed = materialize(rows, filed_by=["tenant_id", *also_filed_by])
-        return self.each(lambda tenant: store(tenant, filed.where(F.col("tenant_id") == tenant.name)))
+    def distribute(self, rows: DataFrame, store: Callable[[TenantLake, DataFrame], Result]) -> dict[str, Result]:
+        """Hand every tenant its own part of a table of all tenants. See :func:`filed_by_tenant` for costly tables."""
+        return self.each(lambda tenant: store(tenant, rows.where(F.col("tenant_id") == tenant.name)))
 
     def gather(self, read: Callable[[TenantLake], DataFrame | None], schema: Schema) -> DataFrame:
         """The columns of ``schema`` from what ``read`` finds for each tenant, as one table."""
@@ -294,6 +291,11 @@ class Lake:
         return union_all(found) if found else empty
 
 
+def filed_by_tenant(rows: DataFrame, *also_by: str) -> DataFrame:
+    """Compute a table of all tenants once, in such a way that each can read its part without the others'."""
+    return materialize(rows, filed_by=["tenant_id", *also_by])
+
+
 def tenants_in(rows: DataFrame) -> list[str]:
     """The distinct values of ``tenant_id``."""
     names = [row.tenant_id for row in rows.select("tenant_id").distinct().limit(MAX_TENANTS + 1).collect()]

@@ -7,19 +7,21 @@ import pytest
 
 from tallylake import cli
 from tallylake.functions.times import utc
+from tallylake.operators.health import inventory_health
+from tallylake.operators.positions import current_positions
 from tallylake.plans import refresh
 from tallylake.plans.bronze import read_bronze, run_bronze
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, run_gold
 from tallylake.plans.raw import UNNAMED, read_all_messages, run_raw_landing
 from tallylake.plans.refresh import Refresh
 from tallylake.plans.reports import GoldReport, LayerReport, RawReport, RefreshReport
-from tallylake.plans.serve import DISPLAY_COLUMNS, dashboard_page, read_view
+from tallylake.plans.serve import DISPLAY_COLUMNS, dashboard_page, read_as_user, read_view
 from tallylake.plans.silver import merge_inventory, run_conform, silver_table
-from tallylake.sources.lake import Lake, Table
+from tallylake.sources.lake import GOLD, Lake, Table
 from tallylake.sources.objects import INVENTORY
 from tallylake.sources.registry import Field, Mapping, ObjectDefinition, Registry
 from tallylake.sources.topics import ArchivedTopics
-from tests.helpers import message, stock_message, tuples, write_rows
+from tests.helpers import message, reading, stock_message, table, tuples, write_rows
 
 MONDAY, TUESDAY = utc(2026, 6, 1), utc(2026, 6, 2)
 REGISTRY = Registry({(tenant, "inventory"): INVENTORY for tenant in ("acme", "acme2")})
@@ -77,6 +79,25 @@ def test_a_view_that_was_never_published_is_empty(lake):
     assert (page.count, page.records.columns) == (0, ["tenant_id", *DISPLAY_COLUMNS[REGIONAL_SUMMARY]])
 
 
+def test_users_read_only_their_scope(spark, lake):
+    acme = lake.tenant("acme")
+    stock = [reading("A", "W1", _country="ARDEN"), reading("B", "W2"), reading("C", "W3", _country="belmar")]
+    acme.table(GOLD, INVENTORY_HEALTH).replace(
+        inventory_health(current_positions(table(spark, "stock_readings", stock)))
+    )
+    site = {"unit_id": "site", "tenant_id": "acme", "is_active": True, "country": "arden", "warehouse_code": "W1"}
+    grant = {"user_id": 1, "tenant_id": "acme", "user_role": "warehouse_manager", "org_unit_id": "site"}
+    user = (1, table(spark, "user_grants", [grant]), table(spark, "org_units", [site]))
+
+    assert tuples(read_as_user(acme, INVENTORY_HEALTH, *user), "product_sku") == [("A",)]
+    country = read_as_user(acme, INVENTORY_HEALTH, *user, "country")
+    assert tuples(country, "product_sku") == [("A",), ("B",)]
+    assert all("country=arden" in file for file in country.inputFiles())
+    for view, asked_scope in ((INVENTORY_HEALTH, "global"), (REGIONAL_SUMMARY, "warehouse")):
+        with pytest.raises(PermissionError):
+            read_as_user(acme, view, *user, asked_scope)
+
+
 def test_a_stage_is_retried_once_and_a_failed_run_resumes(spark, tmp_path, topics_of, monkeypatch):
     lake = Lake(spark, str(tmp_path), ["acme", "acme2"])
     run = Refresh(MONDAY, topics_of(stock_message(), stock_message(tenant="acme2")), REGISTRY)

@@ -91,7 +91,8 @@ def test_a_tenant_with_a_single_reading_gets_predictions(spark):
     readings = table(
         spark, "stock_readings", [reading(at="2026-04-30"), reading(at="n/a"), reading("B", quantity=None)]
     )
-    assert tuples(demand.forecast_demand(readings, "2026-05"), "product_sku", "predicted_demand") == [("A", 0)]
+    ((sku, predicted),) = tuples(demand.forecast_demand(readings, "2026-05"), "product_sku", "predicted_demand")
+    assert (sku, predicted) == ("A", 1)
     ((risk,),) = tuples(stockout.stockout_risk(readings, MAY), "risk_score")
     assert 0 < risk < 1
 

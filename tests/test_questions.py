@@ -152,8 +152,8 @@ def test_answers_speak_of_what_the_question_names(spark, views):
     assert "Product LMP-1 has 18,500 units in 2 positions" in held and "Restock it from AR-DC-01" in held
     assert absent.startswith("FAN-2 is not stocked at AR-DC-01.")
     assert "belmar has 1 unit in 1 position" in surplus and "No position is overstocked" in surplus
-    assert foreign.startswith("At risk: 1 position, led by LMP-1 at AR-RE-0002 (0 units, 0.0 days of coverage).")
-    assert "TNT-9" not in foreign
+    assert foreign.startswith("No stock is recorded for the product TNT-9.")
+    assert "1 position, led by LMP-1 at AR-RE-0002 (0 units, 0.0 days of coverage)." in foreign
     assert unknown == NO_DATA
 
 
