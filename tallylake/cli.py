@@ -6,13 +6,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
-from tallylake.plans.bronze import run_bronze
+from tallylake.plans.bronze import inventory_topic, run_bronze
 from tallylake.plans.gold import run_gold
 from tallylake.plans.raw import run_raw_landing
 from tallylake.plans.refresh import Refresh
+from tallylake.plans.run_reports import counts
 from tallylake.plans.silver import merge_inventory, registered_inventory, run_conform, run_silver
 from tallylake.queries.catalog import QUERIES
 from tallylake.session import build_session
@@ -20,9 +22,17 @@ from tallylake.sources.lake import Lake, TenantLake
 from tallylake.sources.registry import Registry
 from tallylake.sources.tables import read_table
 from tallylake.sources.topics import ArchivedTopics, KafkaTopics, Topics
+from tallylake.streaming import ingest, stock
 
 _RETRY_PAUSE_SECONDS = 120
 
+_LIVE_TABLES = {
+    "positions": stock.latest_positions,
+    "regional_summary": stock.live_regional_summary,
+    "stockout_alerts": stock.live_stockout_alerts,
+    "feed_windows": ingest.feed_windows,
+}
+
 
 def _refresh(lake: Lake, run_time: datetime, topics: Topics, registry: Registry) -> dict:
     return Refresh(run_time, topics, registry, retry_pause_seconds=_RETRY_PAUSE_SECONDS).run(lake)
@@ -31,7 +41,7 @@ def _refresh(lake: Lake, run_time: datetime, topics: Topics, registry: Registry)
 def _merge(lake: Lake, run_time: datetime, topics: Topics, registry: Registry) -> dict:
     def count_actions(tenant: TenantLake) -> dict[str, int]:
         outcome = merge_inventory(tenant, run_time, topics, registered_inventory(tenant, registry))
-        return dict(outcome.groupBy("action").count().collect())
+        return dict(counts(outcome, "action"))
 
     return lake.each(count_actions)
 
@@ -41,26 +51,43 @@ def _conform(lake: Lake, run_time: datetime, topics: Topics, registry: Registry)
     return {f"{table.tenant}.{table.definition.name}": table.rows.count() for table in tables}
 
 
-# Command -> the job, what it needs beside the lake and the run time, and what it does.
+def _land_new(lake: Lake, topics: Topics) -> dict:
+    return lake.each(lambda tenant: ingest.landing_stream(tenant, topics).catch_up().count())
+
+
+def _live(lake: Lake, topics: Topics, table: str) -> dict:
+    def catch_up(tenant: TenantLake) -> int:
+        messages = topics.stream([inventory_topic(tenant)])
+        return _LIVE_TABLES[table](messages, f"{tenant.folder('streams')}/{table}").catch_up().count()
+
+    return lake.each(catch_up)
+
+
+# Command -> the job and what it does. The job's parameters decide which options the command takes.
 _JOBS = {
-    "refresh": (_refresh, ("topics", "registry"), "run Bronze, Silver and Gold; the same run time resumes the run"),
-    "bronze": (run_bronze, ("topics",), "land the inventory topics"),
-    "silver": (run_silver, ("registry",), "rebuild the inventory snapshot from Bronze"),
-    "gold": (run_gold, (), "publish the views from the newest snapshot"),
-    "merge": (_merge, ("topics", "registry"), "merge the inventory topics into the newest snapshot"),
-    "conform": (_conform, ("topics", "registry"), "build a typed table for every declared object"),
-    "raw": (run_raw_landing, ("topics",), "land every message untouched and quarantine the unusable ones"),
+    "refresh": (_refresh, "run Bronze, Silver and Gold; the same run time resumes the run"),
+    "bronze": (run_bronze, "land the inventory topics"),
+    "silver": (run_silver, "rebuild the inventory snapshot from Bronze"),
+    "gold": (run_gold, "publish the views from the newest snapshot"),
+    "merge": (_merge, "merge the inventory topics into the newest snapshot"),
+    "conform": (_conform, "build a typed table for every declared object"),
+    "raw": (run_raw_landing, "land every message untouched and quarantine the unusable ones"),
+    "land-new": (_land_new, "land only the inventory messages that came since the last call"),
+    "live": (_live, "bring a streamed table up to date with the messages that came since the last call"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallylake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (_, needs, purpose) in _JOBS.items():
-        job = commands.add_parser(name, help=purpose)
+    for name, (function, purpose) in _JOBS.items():
+        job, needs = commands.add_parser(name, help=purpose), signature(function).parameters
         job.add_argument("--lake", required=True, help="root folder of the lake")
         job.add_argument("--tenants", required=True, nargs="+")
-        job.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+        if "table" in needs:
+            job.add_argument("--table", required=True, choices=_LIVE_TABLES)
+        if "run_time" in needs:
+            job.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
         if "topics" in needs:
             source = job.add_mutually_exclusive_group(required=True)
             source.add_argument("--kafka", help="bootstrap servers of the broker")
@@ -76,15 +103,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> dict:
-    job, needs, _ = _JOBS[arguments.command]
-    given = {}
+    job, _ = _JOBS[arguments.command]
+    needs = signature(job).parameters
+    given = {name: getattr(arguments, name) for name in ("run_time", "table") if name in needs}
     if "topics" in needs:
         kafka = arguments.kafka
         given["topics"] = KafkaTopics(spark, kafka) if kafka else ArchivedTopics(spark, arguments.messages)
     if "registry" in needs:
         tables = (read_table(spark, arguments.registry, name) for name in ("object_fields", "source_mappings"))
         given["registry"] = Registry.load(*tables)
-    return job(Lake(spark, arguments.lake, arguments.tenants), arguments.run_time, **given)
+    return job(Lake(spark, arguments.lake, arguments.tenants), **given)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tallylake.session import portable
+from tallylake.session import MAX_TENANTS, collect_at_most, portable
 from tallylake.sources.tables import local_table
 
 _MAX_NEWTON_STEPS = 25
@@ -87,8 +87,9 @@ def _summed(
         partial(_task_sums, weights=dict(weights), prior=prior, logistic=logistic),
         "tenant_id string, cell int, value double",
     )
-    cells = by_task.groupBy("tenant_id", "cell").agg(F.sum("value").alias("value")).toArrow().to_pandas()
-    return {tenant: own.sort_values("cell")["value"].to_numpy() for tenant, own in cells.groupby("tenant_id")}
+    cells = by_task.groupBy("tenant_id", "cell").agg(F.sum("value").alias("value"))
+    in_order = cells.groupBy("tenant_id").agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"])
+    return {tenant: np.array(sums) for tenant, sums in collect_at_most(in_order, MAX_TENANTS, "tenants")}
 
 
 @portable

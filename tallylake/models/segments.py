@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, functions as F
 
 from tallylake.functions.coverage import CRITICAL, HEALTHY, LOW, OUT_OF_STOCK, OVERSTOCKED, has_status
-from tallylake.session import materialize
+from tallylake.session import MAX_TENANTS, collect_at_most, materialize
 from tallylake.sources.tables import local_table
 
 # Column of a warehouse's profile -> the status whose share it holds.
@@ -45,7 +45,7 @@ def warehouse_segments(health: DataFrame, segments: int = 3, min_positions: int
     assigned = profiles.withColumn("segment", F.lit(0))
     while True:
         moved = {}
-        for tenant, members in _described(assigned).items():
+        for tenant, members in _described(assigned, segments).items():
             old, new = centres.get(tenant, []), _next_centres(members, segments)
             if not len(old) == len(members) == len(new) or max(map(math.dist, old, new)) > _SETTLED:
                 moved[tenant] = new
@@ -67,7 +67,7 @@ def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def _described(assigned: DataFrame) -> dict[str, list[Row]]:
+def _described(assigned: DataFrame, segments: int) -> dict[str, list[Row]]:
     """The size, mean and spread of each tenant's non-empty segments, in the order of their numbers."""
     statistics = assigned.groupBy("tenant_id", "segment").agg(
         F.count("*").alias("size"),
@@ -75,7 +75,7 @@ def _described(assigned: DataFrame) -> dict[str, list[Row]]:
         F.array(*map(F.stddev_pop, SHARES)).alias("spread"),
     )
     by_tenant = defaultdict(list)
-    for row in sorted(statistics.collect()):
+    for row in sorted(collect_at_most(statistics, MAX_TENANTS * segments, "segments")):
         by_tenant[row.tenant_id].append(row)
     return by_tenant
 

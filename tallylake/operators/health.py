@@ -18,7 +18,7 @@ from tallylake.functions.coverage import (
 )
 from tallylake.operators.conform import current_versions
 from tallylake.operators.keyed import lookup
-from tallylake.sources.objects import FORECAST, MARKET
+from tallylake.sources.objects import FORECAST, MARKET, POSITION
 
 # Demand is planned for months of this many days.
 MONTH_DAYS = 30
@@ -82,6 +82,20 @@ def forecast_coverage(
     return with_coverage(shared, units, days, thresholds)
 
 
+def under_both_demands(coverage: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Each position of :func:`forecast_coverage` twice, judged on the ``basis`` of default and of forecast demand."""
+    demands = {
+        "default": (_stock_on_hand(), F.lit(MONTH_DAYS)),
+        "forecast": (F.col("demand_units"), F.col("demand_days")),
+    }
+    bases = [
+        F.struct(F.lit(basis).alias("basis"), units.alias("units"), days.alias("days"))
+        for basis, (units, days) in demands.items()
+    ]
+    both = coverage.select(*POSITION, "_region", "_country", "quantity", F.inline(F.array(*bases)))
+    return with_coverage(both, F.col("units"), F.col("days"), thresholds).drop("units", "days")
+
+
 def _summary_measures() -> list[Column]:
     return [
         F.sum("quantity").alias("total_quantity"),

@@ -86,6 +86,10 @@ def row_number() -> Scan:
     return running_sum(F.lit(1))
 
 
+def _whole_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(WHOLE_GROUP_SETTING, str(_WHOLE_GROUP_ROWS)))
+
+
 def _attach(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a table of at most one row per slice. Null is a key like any other, as in a window."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -112,15 +116,15 @@ class OrderedGroups:
         A group is cut if it would fill more than half of an average shuffle partition. That bounds
         the cuts, and all that is broadcast, to about 16 per shuffle partition at any data size.
         """
-        settings = rows.sparkSession.conf
-        whole_rows = int(settings.get(WHOLE_GROUP_SETTING, str(_WHOLE_GROUP_ROWS)))
+        whole_rows = _whole_group_rows(rows)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / whole_rows)
         groups = cls(tuple(keys), tuple(order))
         sample = rows.sample(fraction, seed=1).select(*keys, F.struct(*order).alias("point")).persist()
         try:
             sizes = sample.groupBy(*keys).count()
             sampled, largest = sizes.agg(total("count"), F.max("count")).first()
-            limit = max(whole_rows * fraction, sampled / (2 * int(settings.get("spark.sql.shuffle.partitions"))))
+            limit = max(whole_rows * fraction, sampled / (2 * partitions))
             if (largest or 0) <= limit:
                 return groups
             points = sample.sample(min(0.5, _CUTS_AT_LIMIT / limit), seed=2)
@@ -131,6 +135,16 @@ class OrderedGroups:
         finally:
             sample.unpersist()
 
+    @classmethod
+    def store(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> tuple[DataFrame, "OrderedGroups"]:
+        """Store derived rows, so that they are computed only once, and measure them unless they are too few to cut."""
+        stored, size = materialize_measuring(rows, F.count("*"))
+        if size <= _whole_group_rows(rows):
+            return stored, cls(tuple(keys), tuple(order))
+        return stored, cls.measure(stored, keys, order)
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Store costly rows if groups are cut, because a scan then reads its input twice."""
         return rows if self.cuts is None else materialize(rows)
@@ -186,15 +200,15 @@ class OrderedGroups:
 
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan) -> DataFrame:
-    """Measure and scan derived rows, storing them first so that they are computed only once."""
-    stored = materialize(rows)
-    return OrderedGroups.measure(stored, keys, order).scan(stored, **scans)
+    """Store, measure and scan derived rows."""
+    stored, groups = OrderedGroups.store(rows, keys, order)
+    return groups.scan(stored, **scans)
 
 
 def _medians_by_counting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Median and size of a few large groups: count each value, then find the middle of the running count."""
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
-    counted = OrderedGroups.measure(counts, keys, [value]).scan(counts, reached=running_sum("copies"))
+    counts, by_value = OrderedGroups.store(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")), keys, [value])
+    counted = by_value.scan(counts, reached=running_sum("copies"))
     sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("_size"))
     holds_middle = F.col("_size").between((F.col("reached") - F.col("copies")) * 2, F.col("reached") * 2)
     return materialize(

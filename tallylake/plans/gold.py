@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -11,7 +13,7 @@ from tallylake.functions.coverage import OVERSTOCKED, STANDARD_THRESHOLDS, Thres
 from tallylake.functions.times import instant
 from tallylake.operators.health import GoldViews, inventory_health
 from tallylake.operators.reports import is_critical
-from tallylake.plans.reports import GoldReport
+from tallylake.plans.run_reports import GoldReport
 from tallylake.plans.silver import silver_table
 from tallylake.session import concurrently
 from tallylake.sources.lake import GOLD, Lake, TenantLake, filed_by_tenant, gathered_by_place, run_date
@@ -44,10 +46,11 @@ def publish_views(
         REGIONAL_SUMMARY: gathered_by_place(derived.regional_summary).withColumns(lineage),
         STOCK_RISK: derived.stock_risk,
     }
-    rows = concurrently(tenant.spark, lambda view: tenant.table(GOLD, view).replace(contents[view]), views)
     overstock_group = F.when(has_status(OVERSTOCKED), F.struct("product_sku", "_region"))
-    headlines = health.agg(F.count_if(is_critical()), F.count_distinct(overstock_group), total("quantity")).first()
-    report = GoldReport(dict(zip(views, rows)), *headlines)
+    headlines = health.agg(F.count_if(is_critical()), F.count_distinct(overstock_group), total("quantity"))
+    writes = [partial(tenant.table(GOLD, view).replace, contents[view]) for view in views]
+    figures, *rows = concurrently(tenant.spark, call, [headlines.first, *writes])
+    report = GoldReport(dict(zip(views, rows)), *figures)
     log.info("Gold of %s: %s", tenant.name, report)
     return report
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tallylake.functions.payloads import topic_part
 from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import with_reject_reason
-from tallylake.plans.reports import RawReport
+from tallylake.plans.run_reports import RawReport, counts
 from tallylake.session import concurrently
 from tallylake.sources.lake import QUARANTINE, RAW, UNSAFE_IN_NAME, Lake, Table, TenantLake, filed_by_tenant, run_date
 from tallylake.sources.topics import ENVELOPE, Topics
@@ -47,8 +47,7 @@ def run_raw_landing(lake: Lake, run_time: datetime, topics: Topics) -> dict[str,
 def _land(tenant: TenantLake, run_time: datetime, messages: DataFrame) -> RawReport:
     reason = F.col("_reject_reason")
     accepted, rejected, rows_of = {}, Counter(), {}
-    # One row per topic and outcome.
-    for source, name, why, count in messages.groupBy("source", "object", reason).count().collect():
+    for source, name, why, count in counts(messages, "source", "object", "_reject_reason"):
         if why:
             rejected[why] += count
             rows_of[tenant.table(QUARANTINE, REJECTS)] = messages.where(reason.isNotNull())

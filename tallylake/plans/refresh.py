@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.times import in_utc
 from tallylake.plans.bronze import land_inventory
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, publish_views
-from tallylake.plans.reports import GoldReport, LayerReport, RefreshReport
+from tallylake.plans.run_reports import GoldReport, LayerReport, RefreshReport
 from tallylake.plans.silver import rebuild_inventory, registered_inventory
 from tallylake.sources import storage
 from tallylake.sources.lake import BRONZE, GOLD, SILVER, Lake, TenantLake

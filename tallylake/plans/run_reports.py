@@ -3,7 +3,12 @@
 from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from tallylake.session import collect_at_most
+
+# Reports count per country or topic. Those are folders of the lake, so there are few of them.
+_MAX_REPORT_LINES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,10 @@ class RefreshReport:
     gold: GoldReport
 
 
+def counts(rows: DataFrame, *columns: str) -> list[Row]:
+    """The number of rows per value of a few columns, for a report."""
+    return collect_at_most(rows.groupBy(*columns).count(), _MAX_REPORT_LINES, "lines in a report")
+
+
 def rows_by_country(stored: DataFrame | None) -> Counter[str]:
-    """Count stored rows. Countries are folders of the lake, so there are few of them."""
-    return Counter() if stored is None else Counter(dict(stored.groupBy("_country").count().collect()))
+    return Counter() if stored is None else Counter(dict(counts(stored, "_country")))

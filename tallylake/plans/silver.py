@@ -12,7 +12,7 @@ from tallylake.operators.landing import landed_readings
 from tallylake.operators.mapping import current_objects
 from tallylake.operators.positions import QUANTITIES, changed_positions, current_positions, merge_positions
 from tallylake.plans.bronze import inventory_topic, read_bronze
-from tallylake.plans.reports import LayerReport, rows_by_country
+from tallylake.plans.run_reports import LayerReport, rows_by_country
 from tallylake.session import concurrently, materialize
 from tallylake.sources.lake import SILVER, Lake, Scope, Table, TenantLake, filed_by_tenant, run_date
 from tallylake.sources.objects import INVENTORY, POSITION, inventory_as_registered

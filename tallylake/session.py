@@ -8,13 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
+# Bounds whatever is held in memory or broadcast per tenant.
+MAX_TENANTS = 10_000
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,6 +71,14 @@ def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
     return stored, *(values[str(index)] for index in range(len(aggregates)))
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Bring a table that has to be small into memory. One that is not fails the job, and is never cut short."""
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"Expected at most {limit} {what}")
+    return collected
+
+
 def portable(task: Item) -> Item:
     """Decorate a function that runs in tasks, so that its code travels with them and executors need not install us."""
     cloudpickle.register_pickle_by_value(sys.modules[task.__module__])

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallylake.functions.columns import quoted
 from tallylake.functions.times import in_utc
 from tallylake.operators.keyed import union_all
-from tallylake.session import Result, concurrently, materialize
+from tallylake.session import MAX_TENANTS, Result, collect_at_most, concurrently, materialize
 from tallylake.sources import storage
 from tallylake.sources.tables import Schema, as_struct, no_rows
 
@@ -30,7 +30,6 @@ DATE_FOLDERS = ("year", "month", "day")
 # States of a snapshot.
 WRITING, COMPLETE = "writing", "complete"
 
-MAX_TENANTS = 10_000
 # At four bytes per character, a folder name of this length still fits every common file system.
 _PLACE_NAME_LENGTH = 60
 # Separators and glob characters, and the leading dot or underscore of relative and hidden names.
@@ -164,23 +163,22 @@ class Table:
         """Make ``rows`` the whole snapshot of the date; other dates stay. ``rows`` must not be read from it."""
         earlier = storage.matching(self.spark, self.path + Scope.on(day).pattern(PLACE_FOLDERS + DATE_FOLDERS))
         old_file_in = {folder: storage.last_matching(self.spark, f"{folder}/*.parquet") for folder in earlier}
-        storage.write_note(self.spark, self._note_path(day), {"state": state_meanwhile})
+        self._mark(day, state_meanwhile)
         # Where there is nothing to replace, appending spares Spark moving every folder on its own.
         self._write(gathered_by_place(rows), day, "append" if _has_place(rows) and not earlier else "overwrite")
         # Spark replaces only the places that the new rows mention. The snapshot of the others is now empty.
         for folder, old_file in old_file_in.items():
             if old_file and storage.exists(self.spark, old_file):
                 rows.limit(0).write.mode("overwrite").parquet(folder)
-        storage.write_note(self.spark, self._note_path(day), {"state": COMPLETE})
+        self._mark(day, COMPLETE)
 
     def latest_snapshot(self, until: date) -> tuple[date, str] | None:
         """Date and state of the newest snapshot that is not after ``until``."""
-        notes = storage.matching(self.spark, self._note_path("*"))
-        days = [date.fromisoformat(note.rpartition("/")[2].removesuffix(".json")) for note in notes]
-        day = max((day for day in days if day <= until), default=None)
-        if day is None:
-            return None
-        return day, (storage.read_note(self.spark, self._note_path(day)) or {}).get("state", WRITING)
+        for marker in storage.matching(self.spark, f"{self.path}/_snapshots/[0-9]*"):
+            day, _, state = marker.rpartition("/")[2].split(".")
+            if day <= until.isoformat():
+                return date.fromisoformat(day), state
+        return None
 
     def read_snapshot(self, until: date, schema: Schema | None = None) -> DataFrame | None:
         """The rows of the newest snapshot that is not after ``until``. One that is half written is an error."""
@@ -192,8 +190,10 @@ class Table:
             raise RuntimeError(f"The snapshot of {day} in {self.path} is not complete; run its job again")
         return self.read(Scope.on(day), schema)
 
-    def _note_path(self, day: date | str) -> str:
-        return f"{self.path}/_snapshots/{day}.json"
+    def _mark(self, day: date, state: str) -> None:
+        """Record a snapshot's new state. Markers are numbered, and the last of a date counts."""
+        number = len(list(storage.matching(self.spark, f"{self.path}/_snapshots/{day}.*")))
+        storage.mark(self.spark, f"{self.path}/_snapshots/{day}.{number:06}.{state}")
 
     def _write(self, rows: DataFrame, day: date | Column, mode: str) -> None:
         if _has_place(rows):
@@ -298,7 +298,4 @@ def filed_by_tenant(rows: DataFrame, *also_by: str) -> DataFrame:
 
 def tenants_in(rows: DataFrame) -> list[str]:
     """The distinct values of ``tenant_id``."""
-    names = [row.tenant_id for row in rows.select("tenant_id").distinct().limit(MAX_TENANTS + 1).collect()]
-    if len(names) > MAX_TENANTS:
-        raise ValueError(f"More than {MAX_TENANTS} tenants; is tenant_id the right column?")
-    return sorted(names)
+    return sorted(name for (name,) in collect_at_most(rows.select("tenant_id").distinct(), MAX_TENANTS, "tenants"))

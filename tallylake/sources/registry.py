@@ -6,6 +6,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
 
+from tallylake.session import collect_at_most
+
 # The registry is configuration and is read into memory; a table larger than this is a mistake.
 MAX_REGISTRY_ROWS = 1_000_000
 
@@ -99,10 +101,7 @@ class Registry:
 
 
 def _in_order(table: DataFrame, sequence: str) -> list[Row]:
-    rows = table.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"A registry table has more than {MAX_REGISTRY_ROWS} rows")
-    return sorted(rows, key=lambda row: row[sequence])
+    return sorted(collect_at_most(table, MAX_REGISTRY_ROWS, "registry rows"), key=lambda row: row[sequence])
 
 
 def _by_object(rows: Iterable[Row]) -> dict[tuple[str, str], list[Row]]:

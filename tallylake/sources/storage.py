@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, on whatever storage Spark is configured for."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,17 +22,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the last in name order to the first."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or ()))
 
 
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the paths that match a glob pattern; None if there is none."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[-1].getPath().toString() if found else None
+    return next(matching(spark, pattern), None)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which is either there or not, wherever a job stops. It must not exist yet."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
 
 
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:

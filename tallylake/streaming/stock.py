@@ -15,6 +15,7 @@ from tallylake.operators.ordered import OrderedGroups
 from tallylake.operators.positions import MESSAGE_ORDER, PLACED_QUANTITIES, QUANTITIES, current_positions
 from tallylake.session import materialize
 from tallylake.sources.objects import MARKET, POSITION
+from tallylake.sources.tables import no_rows
 from tallylake.streaming.stored import StreamJob, UpsertTable, checkpointed
 
 
@@ -42,11 +43,12 @@ def live_regional_summary(messages: DataFrame, folder: str, thresholds: Threshol
     def summarise(rows: DataFrame) -> DataFrame:
         return regional_summary(inventory_health(rows, thresholds), thresholds)
 
-    summary = UpsertTable(spark, f"{folder}/table", MARKET, summarise(positions.read()).schema)
+    summary = UpsertTable(spark, f"{folder}/table", MARKET, summarise(no_rows(spark, updates.schema)).schema)
 
     def revise(changed: DataFrame, batch: int) -> None:
         products = positions.upsert(changed, batch).select("tenant_id", "product_sku").distinct()
-        summary.upsert(summarise(positions.read(products)), batch, instead_of=summary.read(products, before=batch))
+        current = positions.read(products, before=batch + 1)
+        summary.upsert(summarise(current), batch, instead_of=summary.read(products, before=batch))
 
     return StreamJob(checkpointed(updates, folder).outputMode("update").foreachBatch(revise), summary)
 
@@ -60,20 +62,21 @@ def live_stockout_alerts(messages: DataFrame, folder: str) -> StreamJob:
     spark, entry_key = messages.sparkSession, (*POSITION, "extracted_at")
     timed = timed_readings(_readings(messages))
     entries = UpsertTable(spark, f"{folder}/entries", entry_key, timed.schema, order=READING_ORDER[1:])
-
-    def alerts_in(rows: DataFrame) -> DataFrame:
-        return stockout_alerts(Series(rows, OrderedGroups.measure(rows, POSITION, ["extracted_at"])))
-
-    alerts = UpsertTable(spark, f"{folder}/table", (*POSITION, "ran_out_at"), alerts_in(entries.read().limit(0)).schema)
+    no_series = Series(no_rows(spark, timed.schema), OrderedGroups(POSITION, ("extracted_at",)))
+    alerts = UpsertTable(spark, f"{folder}/table", (*POSITION, "ran_out_at"), stockout_alerts(no_series).schema)
 
     def revise(arrived: DataFrame, batch: int) -> None:
+        moment, since = F.col("extracted_at"), F.col("since")
         added = entries.upsert(newest(arrived, entry_key, entries.order), batch)
-        touched = added.groupBy(*POSITION).agg(F.min("extracted_at").alias("since"))
-        series = lookup(entries.read(touched.select(*POSITION)), touched, POSITION)
-        series = series.withColumn("entry", F.when(F.col("extracted_at") >= F.col("since"), F.col("extracted_at")))
-        tails = materialize(newest(series, [*POSITION, "entry"], ["extracted_at"]).select(*entry_key, "quantity"))
+        touched = added.groupBy(*POSITION).agg(F.min(moment).alias("since"))
+        known = lookup(entries.read(touched.select(*POSITION), before=batch + 1), touched, POSITION)
+        # Of the entries before the earliest new one, only the last matters.
+        tails = newest(
+            known.withColumn("entry", F.when(moment >= since, moment)), [*POSITION, "entry"], ["extracted_at"]
+        )
+        series = Series(*OrderedGroups.store(tails.select(*entry_key, "quantity"), POSITION, ["extracted_at"]))
         raised = lookup(alerts.read(touched.select(*POSITION), before=batch), touched, POSITION)
-        alerts.upsert(alerts_in(tails), batch, instead_of=raised.where(F.col("ran_out_at") >= F.col("since")))
+        alerts.upsert(stockout_alerts(series), batch, instead_of=raised.where(F.col("ran_out_at") >= since))
 
     return StreamJob(checkpointed(timed, folder).foreachBatch(revise), alerts)
 

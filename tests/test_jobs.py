@@ -1,20 +1,18 @@
 """The batch jobs on a small lake: reruns, empty input, failures and restarts."""
 
-import json
 from datetime import date
 
 import pytest
 
-from tallylake import cli
 from tallylake.functions.times import utc
 from tallylake.operators.health import inventory_health
 from tallylake.operators.positions import current_positions
 from tallylake.plans import refresh
-from tallylake.plans.bronze import read_bronze, run_bronze
+from tallylake.plans.bronze import land_records, read_bronze, run_bronze
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, run_gold
 from tallylake.plans.raw import UNNAMED, read_all_messages, run_raw_landing
 from tallylake.plans.refresh import Refresh
-from tallylake.plans.reports import GoldReport, LayerReport, RawReport, RefreshReport
+from tallylake.plans.run_reports import GoldReport, LayerReport, RawReport, RefreshReport
 from tallylake.plans.serve import DISPLAY_COLUMNS, dashboard_page, read_as_user, read_view
 from tallylake.plans.silver import merge_inventory, run_conform, silver_table
 from tallylake.sources.lake import GOLD, Lake, Table
@@ -54,6 +52,14 @@ def test_landing_again_appends_and_changes_no_file(lake, topics_of, tmp_path):
     assert read_bronze(lake.tenant("acme")).count() == 4
 
 
+def test_many_tenants_each_get_their_own_records(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), [f"{number:03}" for number in range(9)])
+    history = table(spark, "stock_readings", [reading(sku=tenant, tenant_id=tenant) for tenant in lake.tenants])
+    land_records(lake, MONDAY, INVENTORY, "erp", history)
+    landed = lake.each(lambda tenant: tuples(read_bronze(tenant), "tenant_id", "matnr"))
+    assert landed == {tenant: [(tenant, tenant)] for tenant in lake.tenants}
+
+
 def test_empty_input_writes_no_table(lake, topics_of, tmp_path):
     reports = Refresh(MONDAY, topics_of(message(None)), REGISTRY).run(lake)
     assert reports == {"acme": RefreshReport(LayerReport(1), LayerReport(), GoldReport())}
@@ -170,18 +176,3 @@ def test_a_new_object_needs_registry_rows_only(lake, topics_of):
     topics = topics_of(*(message(payload, f"acme.iot.{name}") for name in ("dockdoor", "ping", "unregistered")))
     (conformed,) = run_conform(lake, MONDAY, topics, Registry({("acme", "dockdoor"): door, ("acme", "ping"): keyless}))
     assert [row[:3] for row in tuples(conformed.rows)] == [(4, "Monday", True)]
-
-
-def test_command_line(spark, data_root, tmp_path, capsys):
-    data = data_root / "sf0.001"
-    sources = ["--messages", str(data / "topic_messages.parquet"), "--registry", str(data)]
-    cli.main(
-        ["refresh", "--lake", str(tmp_path / "lake"), "--tenants", "tarnwick", "--run-time", "2026-06-03", *sources]
-    )
-    assert json.loads(capsys.readouterr().out)["tarnwick"]["gold"]["rows_by_view"][INVENTORY_HEALTH] > 0
-
-    cli.main(["query", "question_routing", "--data", str(data), "--output", str(tmp_path / "routes")])
-    assert spark.read.parquet(str(tmp_path / "routes")).count() > 0
-
-    cli.main(["list"])
-    assert "transfer_plan" in capsys.readouterr().out

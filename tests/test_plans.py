@@ -9,7 +9,7 @@ from tallylake.operators.keyed import lookup, top_per_group
 from tallylake.operators.landing import landed_readings
 from tallylake.queries.catalog import QUERIES
 from tallylake.queries.inputs import Inputs
-from tallylake.session import SCRATCH_SETTING, scratch_folder
+from tallylake.session import SCRATCH_SETTING, collect_at_most, scratch_folder
 from tests.helpers import settings
 
 
@@ -55,6 +55,12 @@ def test_a_payload_is_parsed_once(spark, data_dir, final_plan):
     assert plan.count("from_json") == 1
 
 
+def test_a_table_that_should_be_small_is_never_cut_short(spark):
+    assert len(collect_at_most(spark.range(3), 3, "numbers")) == 3
+    with pytest.raises(ValueError, match="at most 2 numbers"):
+        collect_at_most(spark.range(3), 2, "numbers")
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     assert first != second

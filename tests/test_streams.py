@@ -128,6 +128,19 @@ def test_a_late_message_withdraws_an_alert(spark, tmp_path):
     assert seen == [[(3, 0)], [(2, -1)], [(2, -1)]]
 
 
+def test_a_running_stream_takes_one_delivery_after_the_other(spark, tmp_path, deliveries, all_at_once):
+    for number, delivery in enumerate(reversed(deliveries)):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "topic_messages", delivery)
+    topics = ArchivedTopics(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    job = stock.latest_positions(topics.stream(), str(tmp_path / "job"))
+    running = job.keep_running("0 seconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.table.read(), "stream_latest_positions", all_at_once)
+
+
 def test_coverage_alerts_are_appended_once(spark, tmp_path, deliveries, all_at_once):
     coverage = Inputs(spark, all_at_once).coverage()
 
