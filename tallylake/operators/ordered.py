@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from tallylake.functions.columns import all_of, total
-from tallylake.operators.keyed import key_hash
+from tallylake.operators.keyed import key_hash, newest
 from tallylake.session import materialize, materialize_measuring
 
 # A group of up to this many rows is never cut.
@@ -108,6 +108,8 @@ class OrderedGroups:
     order: tuple[Column | str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    many_copies: bool = False
+    """Whether more of the measured rows than fit a slice agree in both key and order."""
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
@@ -131,7 +133,8 @@ class OrderedGroups:
             of_large = _attach(points, sizes.where(F.col("count") > limit), keys, "left_semi")
             cuts = of_large.groupBy(*keys).agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
             cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
-            return replace(groups, cuts=cuts, most_cuts=most_cuts or 0)
+            copies = sample.groupBy(*keys, "point").count().where(F.col("count") > limit)
+            return replace(groups, cuts=cuts, most_cuts=most_cuts or 0, many_copies=not copies.isEmpty())
         finally:
             sample.unpersist()
 
@@ -145,58 +148,75 @@ class OrderedGroups:
             return stored, cls(tuple(keys), tuple(order))
         return stored, cls.measure(stored, keys, order)
 
+    def without_copies(self, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        """Of the measured rows that agree in key and order columns, the newest.
+
+        The rows go straight to their slices, so that a scan of the result needs no second shuffle. Only
+        when copies alone could swamp a slice are they reduced first, at the price of that shuffle.
+        """
+        if self.many_copies:
+            return newest(rows, [*self.keys, *self.order], newest_by)
+        # Sorting by every column settles ties, and lets both passes of a scan share this very shuffle.
+        others = [name for name in rows.columns if name not in (*self.keys, *self.order, *newest_by)]
+        point, oldest_first = F.struct(*self.order), self._slice_window().orderBy(*self.order, *newest_by, *others)
+        is_newest = ~F.lead(point).over(oldest_first).eqNullSafe(point)
+        return self._sliced(rows).withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Store costly rows if groups are cut, because a scan then reads its input twice."""
         return rows if self.cuts is None else materialize(rows)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column per scan."""
-        sliced, slice_keys = self._sliced(rows, "left")
+        window = self._slice_window().orderBy(*self.order)
+        scanned = self._sliced(rows).withColumns({name: scan.inside(window) for name, scan in scans.items()})
         carried = dict.fromkeys(scans, F.lit(None))
         if self.cuts is not None:
-            sliced = _attach(sliced, self._carried(rows, scans), slice_keys, "left")
-            carried = {name: F.col(f"_carried_{name}") for name in scans}
-        window = Window.partitionBy("_slice_hash", *slice_keys).orderBy(*self.order)
-        return sliced.withColumn("_slice_hash", key_hash(slice_keys)).select(
-            *rows.columns,
-            *(scan.merged(scan.inside(window), carried[name]).alias(name) for name, scan in scans.items()),
-        )
+            scanned = _attach(scanned, self._carried(rows, scans), [*self.keys, "_slice"], "left")
+            carried = {name: F.col("_carried")[name] for name in scans}
+        merged = {name: scan.merged(F.col(name), carried[name]) for name, scan in scans.items()}
+        return scanned.withColumns(merged).drop("_slice", "_slice_hash", "_carried")
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """``rows`` with their group's exact median of the non-null column ``value``, and its ``group_rows``."""
         rows = self.reusable(rows)
-        sliced, slice_keys = self._sliced(rows, "left")
-        window = Window.partitionBy(*slice_keys)
+        sliced, window = self._sliced(rows), self._slice_window()
         median, size = F.median(value).over(window), F.count("*").over(window)
         if self.cuts is not None:
-            large = _attach(rows, self.cuts.select(*self.keys), self.keys, "left_semi")
-            sliced = _attach(sliced, _medians_by_counting(large, self.keys, value), self.keys, "left")
+            medians = _medians_by_counting(self._of_cut_groups(rows), self.keys, value)
+            sliced = _attach(sliced, medians, self.keys, "left")
             median, size = F.coalesce("_median", median), F.coalesce("_size", size)
-        kept = [column for column in rows.columns if column != "group_rows"]
-        return sliced.select(*kept, median.alias(name), size.alias("group_rows"))
-
-    def _sliced(self, rows: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
-        """Number each row's slice by binary search in its group's cuts; also name the columns that identify it."""
-        if self.cuts is None:
-            return rows, list(self.keys)
-        sliced = _attach(rows, self.cuts, self.keys, how)
-        sliced = sliced.withColumns({"_point": F.struct(*self.order), "_slice": F.lit(0)})
-        for power in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_slice") + 2**power
-            reached = F.get("_cuts", further - 1) <= F.col("_point")
-            sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return sliced.drop("_cuts", "_point"), [*self.keys, "_slice"]
+        return sliced.withColumns({name: median, "group_rows": size}).drop("_median", "_size")
+
+    def _slice_keys(self) -> list[str]:
+        return list(self.keys) if self.cuts is None else [*self.keys, "_slice"]
+
+    def _slice_window(self) -> WindowSpec:
+        return Window.partitionBy("_slice_hash", *self._slice_keys())
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by binary search in its group's cuts. Rows that know theirs stay where they are."""
+        if "_slice_hash" in rows.columns:
+            return rows
+        if self.cuts is not None:
+            rows = _attach(rows, self.cuts, self.keys, "left")
+            rows = rows.withColumns({"_point": F.struct(*self.order), "_slice": F.lit(0)})
+            for power in reversed(range(self.most_cuts.bit_length())):
+                further = F.col("_slice") + 2**power
+                reached = F.get("_cuts", further - 1) <= F.col("_point")
+                rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        return rows.drop("_cuts", "_point").withColumn("_slice_hash", key_hash(self._slice_keys()))
+
+    def _of_cut_groups(self, rows: DataFrame) -> DataFrame:
+        return _attach(rows, self.cuts.select(*self.keys), self.keys, "inner")
 
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a cut group, with what each scan inherits from the other slices."""
-        sliced, slice_keys = self._sliced(rows, "inner")
-        summaries = sliced.groupBy(*slice_keys).agg(
-            *(scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items())
-        )
+        by_slice = self._sliced(self._of_cut_groups(rows)).groupBy(*self._slice_keys())
+        summaries = by_slice.agg(*(scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()))
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        return summaries.select(
-            *slice_keys, *(scan.carried(F.col(name), slices).alias(f"_carried_{name}") for name, scan in scans.items())
-        )
+        inherited = (scan.carried(F.col(name), slices).alias(name) for name, scan in scans.items())
+        return summaries.select(*self._slice_keys(), F.struct(*inherited).alias("_carried"))
 
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.coverage import STANDARD_THRESHOLDS, Thresholds
 from tallylake.operators.health import inventory_health, regional_summary, with_coverage
-from tallylake.operators.history import Series, stockout_alerts, timed_readings
+from tallylake.operators.history import Series, entries_since, stockout_alerts, timed_readings
 from tallylake.operators.keyed import lookup, newest
 from tallylake.operators.landing import READING_ORDER, landed_readings
 from tallylake.operators.ordered import OrderedGroups
@@ -66,15 +66,12 @@ def live_stockout_alerts(messages: DataFrame, folder: str) -> StreamJob:
     alerts = UpsertTable(spark, f"{folder}/table", (*POSITION, "ran_out_at"), stockout_alerts(no_series).schema)
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        moment, since = F.col("extracted_at"), F.col("since")
+        since = F.col("since")
         added = entries.upsert(newest(arrived, entry_key, entries.order), batch)
-        touched = added.groupBy(*POSITION).agg(F.min(moment).alias("since"))
+        touched = added.groupBy(*POSITION).agg(F.min("extracted_at").alias("since"))
         known = lookup(entries.read(touched.select(*POSITION), before=batch + 1), touched, POSITION)
-        # Of the entries before the earliest new one, only the last matters.
-        tails = newest(
-            known.withColumn("entry", F.when(moment >= since, moment)), [*POSITION, "entry"], ["extracted_at"]
-        )
-        series = Series(*OrderedGroups.store(tails.select(*entry_key, "quantity"), POSITION, ["extracted_at"]))
+        tails = entries_since(known, since).select(*entry_key, "quantity")
+        series = Series(*OrderedGroups.store(tails, POSITION, ["extracted_at"]))
         raised = lookup(alerts.read(touched.select(*POSITION), before=batch), touched, POSITION)
         alerts.upsert(stockout_alerts(series), batch, instead_of=raised.where(F.col("ran_out_at") >= since))
 

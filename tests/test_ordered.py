@@ -91,6 +91,15 @@ def test_medians_of_cut_groups_are_exact(rows, cut_small_groups, last):
     }
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_copies_are_reduced_before_the_shuffle_only_if_they_are_many(spark, cut_small_groups, copies):
+    rows = spark.range(600).select(F.lit("hot").alias("key"), F.greatest("id", F.lit(copies - 1)).alias("at"), "id")
+    groups = OrderedGroups.measure(rows, ["key"], ["at"])
+    assert groups.many_copies == (copies > 2)
+    numbered = groups.scan(groups.without_copies(rows, ["id"]), number=row_number())
+    assert tuples(numbered) == [("hot", at, at, number) for number, at in enumerate(range(copies - 1, 600), 1)]
+
+
 def test_a_group_with_a_third_of_all_rows_is_spread_over_many_tasks(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9973))
     spread = {

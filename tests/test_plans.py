@@ -50,6 +50,10 @@ def test_the_readings_are_scanned_once_and_reduced_before_the_shuffle(spark, dat
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
 
 
+def test_a_series_is_built_and_scanned_in_one_shuffle(spark, data_dir, final_plan):
+    assert final_plan(QUERIES["stock_movements"](spark, data_dir)).count("Exchange") == 1
+
+
 def test_a_payload_is_parsed_once(spark, data_dir, final_plan):
     plan = final_plan(landed_readings(Inputs(spark, data_dir).topics().read(), F.col("msg_time")))
     assert plan.count("from_json") == 1
