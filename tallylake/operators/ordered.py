@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from tallylake.functions.columns import all_of, total
-from tallylake.operators.keyed import key_hash, newest
+from tallylake.operators.keyed import key_hash, newest, with_computed_once
 from tallylake.session import materialize, materialize_measuring
 
 # A group of up to this many rows is never cut.
@@ -204,7 +204,8 @@ class OrderedGroups:
             for power in reversed(range(self.most_cuts.bit_length())):
                 further = F.col("_slice") + 2**power
                 reached = F.get("_cuts", further - 1) <= F.col("_point")
-                rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+                # As a chain of plain projections, these steps would take the planner exponential time.
+                rows = with_computed_once(rows, "_slice", F.when(reached, further).otherwise(F.col("_slice")))
         return rows.drop("_cuts", "_point").withColumn("_slice_hash", key_hash(self._slice_keys()))
 
     def _of_cut_groups(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Positions: the current stock of each product in each warehouse, from full-state readings."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -10,7 +10,7 @@ from tallylake.operators.conform import current_versions, default_values, field_
 from tallylake.operators.keyed import newest, with_computed_once
 from tallylake.operators.landing import READING_ORDER
 from tallylake.sources.objects import INVENTORY, POSITION
-from tallylake.sources.registry import ObjectDefinition
+from tallylake.sources.registry import ObjectDefinition, shared_definitions
 
 PLACED_QUANTITY = ("_region", "_country", "quantity")
 QUANTITIES = ("quantity", "reserved_qty", "available_qty")
@@ -30,19 +30,19 @@ def current_positions(
     return _with_available(current_versions(readings, definition, READING_ORDER, columns))
 
 
-def positions_with_defaults(readings: DataFrame, definitions: Mapping[str, ObjectDefinition]) -> DataFrame:
+def positions_with_defaults(readings: DataFrame, definitions: dict[str, ObjectDefinition]) -> DataFrame:
     """The positions of several tenants, each by its own definition, with its defaults in the gaps.
 
     Defaults apply after conversion and before a reading is judged valid; ``defaults_used`` counts them.
     """
-    names, tenant = INVENTORY.field_names, F.col("tenant_id")
-    sent = {owner: field_values(readings, definition) for owner, definition in definitions.items()}
-    defaults = {owner: default_values(definition) for owner, definition in definitions.items()}
+    names, shared = INVENTORY.field_names, shared_definitions(definitions)
+    applies = [F.col("tenant_id").isin(tenants) for _, tenants in shared]
+    sent = [field_values(readings, definition) for definition, _ in shared]
+    defaults = [default_values(definition) for definition, _ in shared]
     typed_nulls = default_values(INVENTORY)
 
-    def own(values: Mapping[str, Mapping[str, Column]], name: str) -> Column:
-        of_each_tenant = (F.when(tenant == owner, values[owner][name]) for owner in values)
-        return F.coalesce(*of_each_tenant, typed_nulls[name])
+    def own(values: list[dict[str, Column]], name: str) -> Column:
+        return F.coalesce(*(F.when(test, fields[name]) for test, fields in zip(applies, values)), typed_nulls[name])
 
     converted = with_computed_once(readings, "sent", F.struct(*(own(sent, name).alias(name) for name in names)))
     filled = {name: F.coalesce(f"sent.{name}", own(defaults, name)) for name in names}

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallylake.functions.payloads import topic_name
+from tallylake.functions.payloads import topic_name, topic_part
 from tallylake.functions.times import instant
 from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import landed_readings
@@ -13,7 +13,7 @@ from tallylake.operators.positions import PLACED_QUANTITIES, positions_with_defa
 from tallylake.plans import silver
 from tallylake.plans.bronze import land_records
 from tallylake.queries.inputs import HISTORY_END, LATEST_LANDING, Inputs, new_lake
-from tallylake.session import scratch_folder
+from tallylake.session import concurrently, scratch_folder
 from tallylake.sources.lake import Lake, TenantLake, tenants_in
 from tallylake.sources.objects import (
     ERP,
@@ -120,12 +120,19 @@ def mapping_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse system's stock messages as Inventory, by each tenant's mappings and transforms."""
     inputs = Inputs(spark, data_dir)
     registry, topics = inputs.registry(), inputs.topics()
-    parts = [no_rows(spark, _MAPPED_MESSAGES)]
-    for tenant in tenants_in(inputs.senders(WMS)):
-        definition = replace(INVENTORY, mappings=registry.definition(tenant, INVENTORY.name).mappings)
-        rows = map_payloads(topics.read([topic_name(tenant, WMS, INVENTORY.name)]), definition, WMS)
-        parts.append(rows.withColumnsRenamed(_ORIGIN_NAMES).withColumn("tenant_id", F.lit(tenant)).drop("topic"))
-    return union_all(parts)
+    definitions = {
+        tenant: replace(INVENTORY, mappings=registry.definition(tenant, INVENTORY.name).mappings)
+        for tenant in tenants_in(inputs.senders(WMS))
+    }
+
+    def map_topics(shared: tuple[ObjectDefinition, list[str]]) -> DataFrame:
+        definition, tenants = shared
+        messages = topics.read([topic_name(tenant, WMS, INVENTORY.name) for tenant in tenants])
+        rows = map_payloads(messages, definition, WMS).withColumnsRenamed(_ORIGIN_NAMES)
+        return rows.withColumn("tenant_id", topic_part("topic", "tenant")).drop("topic")
+
+    parts = concurrently(spark, map_topics, shared_definitions(definitions))
+    return union_all([no_rows(spark, _MAPPED_MESSAGES), *parts])
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,15 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tallylake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Streams keep a state store per partition, and Spark's default of 200 overwhelms one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -44,7 +52,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="tallylake-")
         spark.sparkContext.setCheckpointDir(shared)

@@ -100,6 +100,14 @@ class Registry:
         return [definition for (owner, _), definition in self.definitions.items() if owner == tenant]
 
 
+def shared_definitions(by_tenant: dict[str, ObjectDefinition]) -> list[tuple[ObjectDefinition, list[str]]]:
+    """Each distinct definition with the tenants that use it, so that a plan for all tenants states it only once."""
+    distinct: dict[str, tuple[ObjectDefinition, list[str]]] = {}
+    for tenant, definition in by_tenant.items():
+        distinct.setdefault(repr(definition), (definition, []))[1].append(tenant)
+    return list(distinct.values())
+
+
 def _in_order(table: DataFrame, sequence: str) -> list[Row]:
     return sorted(collect_at_most(table, MAX_REGISTRY_ROWS, "registry rows"), key=lambda row: row[sequence])
 

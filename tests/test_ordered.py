@@ -100,6 +100,14 @@ def test_copies_are_reduced_before_the_shuffle_only_if_they_are_many(spark, cut_
     assert tuples(numbered) == [("hot", at, at, number) for number, at in enumerate(range(copies - 1, 600), 1)]
 
 
+def test_as_many_cuts_as_a_large_cluster_needs(spark):
+    rows = spark.range(60_000).withColumn("key", F.lit("hot"))
+    with settings(spark, {WHOLE_GROUP_SETTING: "6", "spark.sql.shuffle.partitions": "2000"}):
+        groups = OrderedGroups.measure(rows, ["key"], ["id"])
+    assert 20_000 < groups.most_cuts < 16 * 2000
+    assert groups.scan(rows, number=row_number()).where("number = id + 1").count() == 60_000
+
+
 def test_a_group_with_a_third_of_all_rows_is_spread_over_many_tasks(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9973))
     spread = {
