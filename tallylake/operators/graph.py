@@ -72,15 +72,20 @@ def _least_linked_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         )
         numbers = ends.groupby(["hash", "tenant_id", "node"]).ngroup().to_numpy()
         nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-        left, right = np.split(numbers, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = least_linked(*np.split(numbers, 2), len(nodes))
         yield nodes.assign(hash=nodes["hash"].to_numpy()[root], component=nodes["node"].to_numpy()[root])
 
 
+def least_linked(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the least that the edges between ``left`` and ``right`` link it to."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def all_distances(edges: DataFrame, graph: Sequence[str] = ("tenant_id",)) -> DataFrame:
     """The fewest ``hops`` from every node to every other that it reaches, for edges with ``hops``.
 
