@@ -76,7 +76,8 @@ def article_blocks(placed: list[Placed]) -> list[str]:
         is_title = each.is_heading and not (each.in_header and not marked)
         return varying_pages > 0 and not (each.term.slot.varies or is_title) and each.term.slot.pages >= least_pages
 
-    return [block.text for block in sorted(block for each in inside if not is_fixed(each) for block in each.term.blocks)]
+    blocks = sorted(block for each in inside if not is_fixed(each) for block in each.term.blocks)
+    return [block.text for block in blocks]
 
 
 def _placed(element: Term, path: tuple[Term, ...], container: Term, in_header: bool) -> Iterator[Placed]:
@@ -158,4 +159,5 @@ def _opening(placed: list[Placed], path: tuple[Term, ...], start: int) -> list[P
     ]
     if not headlines:
         return []
-    return [headlines[-1], *(each for each in placed if headlines[-1].position < each.position < start and not each.in_header)]
+    between = (each for each in placed if headlines[-1].position < each.position < start and not each.in_header)
+    return [headlines[-1], *between]

@@ -15,6 +15,7 @@ from tallylake.functions.columns import named
 from tallylake.llm.articles import article_blocks, measured_slots
 from tallylake.llm.markup import tokens
 from tallylake.llm.rows import carried
+from tallylake.llm.text import structs
 from tallylake.llm.wrappers import Slot, Term, bind, expression_of, from_shape, generalise, shape_of
 from tallylake.operators.keyed import lookup, union_all
 from tallylake.session import materialize, materialize_measuring
@@ -49,7 +50,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2_000, url: str = "url", h
             measured_slots(page)
             shapes.append(shape_of(page) if _size(page) <= max_terms else None)
             slots.append([term.slot for term in page.slots()] if shapes[-1] else [])
-        return pa.StructArray.from_arrays([pa.array(shapes, "string"), pa.array(slots, _ARROW_SLOTS)], ["shape", "slots"])
+        return structs(shape=pa.array(shapes, pa.string()), slots=pa.array(slots, _ARROW_SLOTS))
 
     def aligned(group: pa.Table) -> pa.Table:
         rows = sorted(group.to_pylist(), key=lambda row: (-max(slot["pages"] for slot in row["slots"]), row["shape"]))

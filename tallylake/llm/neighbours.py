@@ -84,8 +84,8 @@ def nearest_neighbours(
 
     indexed = indexed.withColumn("cell", home_cell("point"))
     parts = materialize(_shares(indexed, "parts", search))
-    asked = _projected(queries, key, vector, search).withColumns({"cell": home_cell("point"), "floor": F.lit(-math.inf)})
-    asked = materialize(asked)
+    asked = _projected(queries, key, vector, search)
+    asked = materialize(asked.withColumns({"cell": home_cell("point"), "floor": F.lit(-math.inf)}))
     at_home = materialize(_best(_visit(asked, indexed, parts, search, stretch), search))
 
     # What a query found at home sets the score to beat, and with it the other cells that the test lets it skip.

@@ -42,9 +42,9 @@ def assign_shards(
     the largest record. End the keys with an id, so that a value with very many records can be divided; only
     records that agree in all keys, such as repeated rows, always stay together, in consecutive slots.
 
-    Null keys come first, and a size that is null or below 1 counts as 1. With fewer distinct keys than
-    shards the last shards stay empty, and an empty table gives no rows. Input columns with the results'
-    names are replaced.
+    Null keys come first, and a size that is null or below 1 counts as 1. If nearly all bytes lie in
+    fewer records than there are shards, the last shards stay empty. An empty table gives no rows, and input
+    columns with the results' names are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -63,7 +63,7 @@ class Templates:
         self._slots_before = np.append(0, np.cumsum(self.types != LITERAL))
 
     def window_keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the windows' templates. One that is mostly slots says too little, so it must match word for word."""
+        """Hashes of the windows' templates. One that is mostly slots says too little, and must match word for word."""
         keys = self._canonical.between(starts, ends)
         vague = np.flatnonzero(2 * (self._slots_before[ends] - self._slots_before[starts]) > ends - starts)
         keys[vague] = self.verbatim.between(starts[vague], ends[vague])

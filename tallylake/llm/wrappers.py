@@ -39,7 +39,7 @@ class Slot(NamedTuple):
 
 
 class Term:
-    """In a single page's expression, a term also knows its ``tag``, how many ``times`` it occurs, and its ``blocks``."""
+    """In a single page's expression, a term also knows its ``tag``, its ``blocks`` and how many ``times`` it occurs."""
 
     is_optional = is_repeated = False
     slot: Slot | None = None
