@@ -1,6 +1,7 @@
 """Reading JSON payloads and topic names."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -9,7 +10,16 @@ from tallylake.functions.columns import with_value
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_OBJECT = MapType(StringType(), StringType())
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_END_MARK = "end of the payload"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_JSON_STRING = f'"({_STRING_BODY})"'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+# An object or array of up to 32 levels. Past a deeper one, fractions are left to Spark's spelling.
+_NESTED = reduce(lambda inner, _: rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}"|{inner})*+[}}\]]', range(32), "(?!)")
+_NEXT_FRACTION = (
+    rf'\G((?:^\s*\{{)?(?:"{_STRING_BODY}"|{_NESTED}|[^"{{\[:]++|:(?!\s*{_FRACTION}))*+:\s*)({_FRACTION})'
+)
 
 
 def topic_name(tenant: str, source: str, object_name: str) -> str:
@@ -22,14 +32,33 @@ def topic_part(topic: Column | str, part: str) -> Column:
 
 
 def decode_object(payload: Column, schema: StructType | MapType) -> Column:
-    """The payload's fields, or null unless its bytes are exactly one JSON object in UTF-8.
+    """The payload's text and integer fields, or null unless its bytes are exactly one JSON object in UTF-8.
 
-    A field of the wrong JSON type is null on its own. ``from_json`` stops at the first closing
-    brace, so the payload is parsed as the head of a two-element array to expose what trails it.
+    A field of the wrong JSON type is null on its own, and a number in a text field keeps its digits.
+    ``from_json`` stops where its value ends, so the payload is parsed as the head of an array whose second
+    element must be reached. That one holds the payload's hash, which the payload itself cannot.
     """
-    text = F.try_validate_utf8(payload.cast("string"))
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STANDARD_JSON)
-    return with_value(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    is_struct = isinstance(schema, StructType)
+    element = StructType([*schema, StructField(_END_MARK, StringType())]) if is_struct else schema
+    mark = F.xxhash64(payload).cast("string")
+    text = with_value(F.try_validate_utf8(payload.cast("string")), _with_fractions_quoted)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+
+    def head(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == mark)
+        return F.when(is_whole, with_value(parsed[0], without_mark) if is_struct else parsed[0])
+
+    def without_mark(record: Column) -> Column:
+        # By position, because JSON names may differ by case alone.
+        numbered = record.cast(StructType([StructField(str(at), each.dataType) for at, each in enumerate(element)]))
+        return with_value(numbered, lambda fields: fields.dropFields(f"`{len(schema)}`").cast(schema))
+
+    return with_value(F.from_json(wrapped, ArrayType(element), _STANDARD_JSON), head)
+
+
+def _with_fractions_quoted(text: Column) -> Column:
+    """Spark would spell a top-level ``12345678.5`` as ``1.23456785E7``; as a string it stays as it was sent."""
+    return F.when(text.rlike(r'"\s*:\s*-?\d+[.eE]'), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
 
 
 def is_object(payload: Column) -> Column:
@@ -82,3 +111,20 @@ def json_kind(quoted_text: Column) -> Column:
         .when(first.isin("{", "["), "nested")
         .otherwise("number")
     )
+
+
+def plain_text_sql(quoted_text: str) -> str:
+    """SQL that takes the added opening quotes out of a value of :func:`quoted_field_texts` again."""
+    nested = rf"""regexp_replace({quoted_text}, r'"\\"({_STRING_BODY})"', '"$1"')"""
+    return (
+        f"""CASE WHEN startswith({quoted_text}, '"') THEN substring({quoted_text}, 2) """
+        f"WHEN left({quoted_text}, 1) IN ('{{', '[') THEN {nested} ELSE {quoted_text} END"
+    )
+
+
+def nested_text_sql(quoted_text: str, names: Sequence[str]) -> str:
+    """SQL for the value that these names lead to inside a value of :func:`quoted_field_texts`, in the same form."""
+    for name in names:
+        key = ('"' + name).encode().hex()
+        quoted_text = f"from_json({quoted_text}, 'map<string,string>')[CAST(X'{key}' AS string)]"
+    return quoted_text
