@@ -1,21 +1,15 @@
 """Mapping JSON payloads of any source onto a declared object, by the registry alone."""
 
-import logging
-import re
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import all_present, quoted
 from tallylake.functions.parsing import convert, parse_time, spark_type
-from tallylake.functions.payloads import field_texts, json_kind, quoted_field_texts
+from tallylake.functions.payloads import field_texts, plain_text_sql, quoted_field_texts
 from tallylake.operators.keyed import newest, union_all, with_computed_once
-from tallylake.sources.registry import Field, ObjectDefinition
-
-log = logging.getLogger(__name__)
+from tallylake.operators.transforms import compile_transform
+from tallylake.sources.registry import Field, Mapping, ObjectDefinition
 
 # Where a mapped row came from. Of two rows, the one that is greater in these columns is the newer.
 ORIGIN = ("_extracted_time", "_topic", "_partition", "_offset")
@@ -29,119 +23,69 @@ VALUE_COLUMNS = {
     "boolean": "bool_value",
 }
 
-# Skips string literals; captures a name in backticks, or a bare name that is not a function's.
-_NAMES = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`([^`]+)`|\b([^\W\d]\w*)\b(?!\s*\()""")
-_ANSI_SETTING = "spark.sql.ansi.enabled"
-_ansi_lock = threading.Lock()
-
 
-def map_payloads(messages: DataFrame, definition: ObjectDefinition, source: str) -> DataFrame:
-    """One row per message that holds a JSON object: the declared fields, typed, and the ``ORIGIN`` columns.
+def map_payloads(
+    messages: DataFrame, definition: ObjectDefinition, source: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per message that holds a JSON object: the declared fields, typed, then ``ORIGIN`` and ``carried``.
 
     Mappings apply at once and never chain. A field is null if nothing maps to it, if its source is
-    missing, if its transform fails, or if the value's text does not fit its type.
+    missing, if its transform fails, or if the value's text does not fit its type. A payload is parsed once.
     """
     in_force = definition.mappings_by_target(source)
     mappings = [in_force[name] for name in definition.field_names if name in in_force]
-    transforms = list(dict.fromkeys(mapping.transform for mapping in mappings if mapping.transform))
-    operands = list(dict.fromkeys(name for transform in transforms for name in _names_in(transform)))
+    transforms = {each: compile_transform(messages.sparkSession, each.transform) for each in mappings if each.transform}
+    operands = (path[0] for transform in transforms.values() for path in transform.paths)
     names = list(dict.fromkeys(["_extracted_at", *(mapping.source for mapping in mappings), *operands]))
-    text_of = {name: F.col("_texts")[str(index)] for index, name in enumerate(names)}
-
-    rows = (
-        with_computed_once(messages, "_texts", field_texts(F.col("msg_value"), names))
-        .where(F.col("_texts").isNotNull())
-        .select(F.struct("topic", "msg_partition", "msg_offset", "msg_value").alias("_message"), "_texts")
-    )
-    if transforms:
-        rows = _with_transforms(rows, transforms, {name: text_of[name] for name in operands})
-    values = {
-        each.target: F.col(f"_result{transforms.index(each.transform)}") if each.transform else text_of[each.source]
-        for each in mappings
-    }
-    origin = [parse_time(text_of["_extracted_at"])]
-    origin += [F.col("_message")[name] for name in ("topic", "msg_partition", "msg_offset")]
-    return rows.select(
-        *(convert(values.get(each.name, F.lit(None)), each.data_type).alias(each.name) for each in definition.fields),
+    sent = {name: f"_texts.`{index}`" for index, name in enumerate(names)}
+    # Only transforms need to tell "1" from 1.
+    decode, plain = (quoted_field_texts, plain_text_sql) if transforms else (field_texts, str)
+
+    def text_of(mapping: Mapping | None) -> str:
+        if mapping is None:
+            return "CAST(NULL AS string)"
+        return transforms[mapping].sql(sent) if mapping.transform else plain(sent[mapping.source])
+
+    texts = [plain(sent["_extracted_at"]), *(text_of(in_force.get(name)) for name in definition.field_names)]
+    objects = with_computed_once(messages, "_texts", decode(F.col("msg_value"), names)).where("_texts IS NOT NULL")
+    values, columns = F.col("_values"), definition.columns
+    origin = [parse_time(values[0]), *map(F.col, ("topic", "msg_partition", "msg_offset"))]
+    fields = (convert(values[at], each.data_type) for at, each in enumerate(definition.fields, 1))
+    return with_computed_once(objects, "_values", F.expr(f"array({', '.join(texts)})")).select(
+        *(value.alias(name) for name, value in zip(columns.values(), fields)),
         *(value.alias(name) for name, value in zip(ORIGIN, origin)),
+        *carried,
     )
 
 
-def current_objects(messages_by_source: dict[str, DataFrame], definition: ObjectDefinition) -> DataFrame:
+def current_objects(
+    messages_by_source: dict[str, DataFrame], definition: ObjectDefinition, carried: Sequence[str] = ()
+) -> DataFrame:
     """One tenant's newest valid message per key of the object, across all its sources."""
-    rows = union_all(map_payloads(messages, definition, source) for source, messages in messages_by_source.items())
-    return newest(rows.where(all_present(definition.mandatory)), definition.keys, ORIGIN)
+    rows = union_all(map_payloads(sent, definition, source, carried) for source, sent in messages_by_source.items())
+    columns = definition.columns
+    valid = rows.where(all_present(columns[name] for name in definition.mandatory))
+    return newest(valid, [columns[name] for name in definition.keys], ORIGIN)
 
 
-def one_row_per_field(objects: DataFrame, definition: ObjectDefinition) -> DataFrame:
+def with_change(objects: DataFrame, earlier: DataFrame, definition: ObjectDefinition) -> DataFrame:
+    """Add whether each record's key was ``added``, ``unchanged`` or ``replaced`` since an earlier snapshot."""
+    keys, message = [definition.columns[name] for name in definition.keys], F.struct(*ORIGIN[1:])
+    before = earlier.select(*map(quoted, keys), message.alias("_before"))
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_before") == message, "unchanged")
+    return objects.join(before, keys, "left").withColumn("_change", change.otherwise("replaced")).drop("_before")
+
+
+def one_row_per_field(objects: DataFrame, definition: ObjectDefinition, carried: Sequence[str] = ()) -> DataFrame:
     """List a typed table field by field, so that objects of different shapes fit into one table."""
 
     def cell(field: Field) -> Column:
+        stored = quoted(definition.columns[field.name])
         values = (
-            f"CAST({quoted(field.name) if kind == spark_type(field.data_type) else 'NULL'} AS {kind}) AS {column}"
+            f"CAST({stored if kind == spark_type(field.data_type) else 'NULL'} AS {kind}) AS {column}"
             for kind, column in VALUE_COLUMNS.items()
         )
         return F.struct(F.lit(field.name).alias("field_name"), F.expr(f"struct({', '.join(values)})").alias("value"))
 
-    cells = objects.select(*ORIGIN, F.inline(F.array(*map(cell, definition.fields))))
-    return cells.select(*ORIGIN, F.lit(definition.name).alias("object_name"), "field_name", "value.*")
-
-
-def _names_in(transform: str) -> list[str]:
-    """The payload fields that an expression may read. SQL keywords among them are harmless: nothing uses them."""
-    return list(dict.fromkeys(quoted or bare for quoted, bare in _NAMES.findall(transform) if quoted or bare))
-
-
-def _sql_type(text: Column, quoted_text: Column) -> Column:
-    """The SQL type of a JSON value. Whole numbers are decimals, which turn null on overflow and never wrap."""
-    kind = json_kind(quoted_text)
-    return (
-        F.when(text.isNull(), "void")
-        .when(kind == "number", F.when(text.rlike(r"^-?\d{1,38}\z"), "decimal(38,0)").otherwise("double"))
-        .when(kind == "boolean", "boolean")
-        .otherwise("string")
-    )
-
-
-def _with_transforms(rows: DataFrame, transforms: list[str], text_of: dict[str, Column]) -> DataFrame:
-    """Add the text of each transform's value as ``_result<n>``.
-
-    SQL is typed once per query, JSON anew in every message. So this first finds which combinations
-    of operand types occur, a handful at most, and then binds the expression once for each of them.
-    """
-    quoted = quoted_field_texts(F.col("_message.msg_value"), list(text_of)) if text_of else F.lit(None)
-    type_of = {name: _sql_type(text, F.col("_quoted")[str(at)]) for at, (name, text) in enumerate(text_of.items())}
-    signatures = {
-        f"_types{number}": F.concat_ws(" ", *(type_of[name] for name in _names_in(transform)))
-        for number, transform in enumerate(transforms)
-    }
-    rows = with_computed_once(rows, "_quoted", quoted).withColumns(signatures)
-    occurring = rows.agg(*map(F.collect_set, signatures)).first()
-
-    with _errors_as_nulls(rows.sparkSession):
-        for number, transform in enumerate(transforms):
-            result, names = f"_result{number}", _names_in(transform)
-            rows = rows.withColumn(result, F.lit(None).cast("string"))
-            for signature in sorted(occurring[number]):
-                operands = {
-                    name: F.lit(None) if sql_type == "void" else text_of[name].try_cast(sql_type)
-                    for name, sql_type in zip(names, signature.split())
-                }
-                try:
-                    value = F.when(F.col(f"_types{number}") == signature, F.expr(transform).cast("string"))
-                    rows = rows.withColumns(operands).withColumn(result, value.otherwise(F.col(result))).drop(*names)
-                except AnalysisException:
-                    log.warning("The transform %r gives null for operands of the types: %s", transform, signature)
-    return rows
-
-
-@contextmanager
-def _errors_as_nulls(spark: SparkSession) -> Iterator[None]:
-    """Expressions analysed in here give null for a bad cast, an overflow or a division by zero, also afterwards."""
-    with _ansi_lock:
-        before = spark.conf.get(_ANSI_SETTING)
-        spark.conf.set(_ANSI_SETTING, "false")
-        try:
-            yield
-        finally:
-            spark.conf.set(_ANSI_SETTING, before)
+    cells = objects.select(*ORIGIN, *carried, F.inline(F.array(*map(cell, definition.fields))))
+    return cells.select(*ORIGIN, *carried, F.lit(definition.name).alias("object_name"), "field_name", "value.*")

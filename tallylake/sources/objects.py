@@ -128,5 +128,7 @@ def inventory_as_registered(registered: ObjectDefinition) -> ObjectDefinition:
             log.warning("Inventory.%s is declared as %s but stays %s", each.name, own.data_type, each.data_type)
         standard.append(replace(each, default=own.default))
     further = [replace(each, key=False, required=False) for each in declared.values() if each.name in renames]
-    mappings = tuple(replace(mapping, transform=None) for mapping in renames.values())
-    return ObjectDefinition(INVENTORY.name, (*standard, *further), {ERP: mappings})
+    columns = ObjectDefinition(INVENTORY.name, (*standard, *further)).columns
+    fields = tuple(replace(each, name=columns[each.name]) for each in (*standard, *further))
+    mappings = tuple(Mapping(each.source, columns.get(each.target, each.target)) for each in renames.values())
+    return ObjectDefinition(INVENTORY.name, fields, {ERP: mappings})

@@ -11,6 +11,9 @@ from tallylake.session import collect_at_most
 # The registry is configuration and is read into memory; a table larger than this is a mistake.
 MAX_REGISTRY_ROWS = 1_000_000
 
+# The columns that jobs put beside an object's fields.
+_OUR_COLUMNS = ("tenant_id", "extracted_at", "_extracted_time", "_topic", "_partition", "_offset", "_landed_on")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -42,6 +45,15 @@ class ObjectDefinition:
     def field_names(self) -> list[str]:
         return [each.name for each in self.fields]
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """Each field's column. Columns ignore case, so a name that is taken gets the field's position added."""
+        columns, taken = {}, set(_OUR_COLUMNS)
+        for position, name in enumerate(self.field_names, 1):
+            columns[name] = f"{name}~{position}" if name.lower() in taken else name
+            taken.add(columns[name].lower())
+        return columns
+
     @property
     def keys(self) -> list[str]:
         return [each.name for each in self.fields if each.key]

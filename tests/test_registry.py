@@ -130,6 +130,16 @@ def test_order_milestones_come_from_all_valid_versions(spark):
             [({"a": 2, "the unit": "b"}, 24), ({"a": 2}, 2)],
         ),
         ("upper(trim(topic))", "string", [({"topic": " x "}, "X"), ({"topic": 12}, "12"), ({}, None)]),
+        ("a / b", "string", [({"a": 1, "b": 3}, "0.3333333333333333"), ({"a": 1, "b": 4_000_000}, "2.5E-7")]),
+        ("CAST(a AS int) + cast(b as int)", "integer", [({"a": 1, "b": 2}, 3), ({"a": "1", "b": 2.7}, 3)]),
+        ("a + A", "integer", [({"a": 1, "A": 20}, 21), ({"a": "3", "A": "4"}, 7), ({"a": 1}, None)]),
+        ("dims.w * 2", "integer", [({"dims": {"w": 4, "W": 9, "unit": "cm"}}, 8), ({"dims": 4}, None)]),
+        ("size(a)", "integer", [({"a": [5, 6, 7]}, 3), ({"a": ["x", {"y": 1}]}, 2), ({"a": "text"}, None)]),
+        ("aggregate(a, 0L, (sum, x) -> sum + x) + b[0].n", "integer", [({"a": [1, 2], "b": [{"n": 10}]}, 13)]),
+        ("to_number(a, '999')", "integer", [({"a": "12"}, 12), ({"a": "many"}, None)]),
+        ("if(ok, a, raise_error('bad'))", "integer", [({"ok": True, "a": 5}, 5), ({"ok": False, "a": 5}, None)]),
+        ("a > b AND c > d", "boolean", [({"a": 10, "b": 9, "c": "9", "d": "10"}, True)]),
+        ("concat(user, '/user/', a)", "string", [({"user": "kim", "a": 12345678.5}, "kim/user/12345678.5")]),
         ("'fixed'", "string", [({}, "fixed")]),
         ("no_such_function(a", "string", [({"a": 1}, None)]),
     ],
@@ -155,3 +165,11 @@ def test_sources_compete_for_a_key_and_mappings_do_not_chain(spark):
         for source, payloads in sent.items()
     }
     assert tuples(current_objects(messages, definition), "a", "b") == [("x", 1), ("y", 4)]
+
+
+def test_mapping_reads_no_data_to_plan_and_parses_a_payload_once(spark, capsys):
+    definition = ObjectDefinition("Thing", (Field("a", "integer"),), {"wms": (Mapping("a", "a", "a * b + c"),)})
+    unreadable = spark.range(1).selectExpr("'t'", "0", "id", "CAST(raise_error('read') AS binary)")
+    unreadable = unreadable.toDF("topic", "msg_partition", "msg_offset", "msg_value")
+    map_payloads(unreadable, definition, "wms").explain()
+    assert capsys.readouterr().out.count("from_json") == 1
