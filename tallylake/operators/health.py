@@ -51,13 +51,16 @@ def inventory_health(positions: DataFrame, thresholds: Thresholds = STANDARD_THR
 
 
 def market_demand(forecast_records: DataFrame, period: str) -> DataFrame:
-    """The current ``predicted_demand`` per market for one month. A negative forecast counts as none."""
+    """:func:`monthly_demand` straight from the log of forecast versions."""
     for_period = forecast_records.where(F.col("forecast_period") == period)
-    return (
-        current_versions(for_period, FORECAST, columns=["predicted_demand"])
-        .where(F.col("predicted_demand") >= 0)
-        .withColumnsRenamed({"region": "_region", "country": "_country"})
-        .select(*MARKET, "predicted_demand")
+    return monthly_demand(current_versions(for_period, FORECAST, columns=["predicted_demand"]), period)
+
+
+def monthly_demand(forecasts: DataFrame, period: str) -> DataFrame:
+    """The ``predicted_demand`` per market for one month, from current forecasts. A negative one counts as none."""
+    usable = forecasts.where((F.col("forecast_period") == period) & (F.col("predicted_demand") >= 0))
+    return usable.withColumns({"_region": F.col("region"), "_country": F.col("country")}).select(
+        *MARKET, "predicted_demand"
     )
 
 

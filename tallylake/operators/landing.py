@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tallylake.functions.columns import all_of
+from tallylake.functions.columns import all_of, all_present
 from tallylake.functions.parsing import parse_time
 from tallylake.functions.payloads import decode_object, is_object, topic_part
 from tallylake.functions.times import utc_date
 from tallylake.operators.keyed import newest, with_computed_once
+from tallylake.sources.folders import PLACE_FOLDERS, place_folder
 from tallylake.sources.objects import ERP
 
 LANDING_JOB = "bronze_landing"
@@ -42,26 +43,34 @@ def _has(record: Column, fields: tuple[str, ...]) -> Column:
     return all_of(record[name].isNotNull() for name in fields)
 
 
+def decoded_readings(messages: DataFrame, landed_at: Column) -> DataFrame:
+    """A Bronze row for every ERP stock message. The topic decides the owner, whatever the payload claims."""
+    record = decode_object(F.col("msg_value"), STOCK_RECORD)
+    return with_computed_once(messages.where(is_inventory_topic()), "record", record).select(
+        topic_part("topic", "tenant").alias("tenant_id"),
+        *(F.col("record")[name].alias(name.lower()) for name in STOCK_RECORD.names),
+        landed_at.alias("_landed_at"),
+        F.lit(LANDING_JOB).alias("_job_name"),
+        F.col("msg_partition").alias("_partition"),
+        F.col("msg_offset").alias("_offset"),
+    )
+
+
+def is_landable() -> Column:
+    """Whether a decoded message names a product, a warehouse and a place."""
+    return all_present(name.lower() for name in _KEY_FIELDS + _PLACE_FIELDS)
+
+
 def landed_readings(messages: DataFrame, landed_at: Column) -> DataFrame:
-    """The Bronze rows for the ERP stock messages that name a product, a warehouse and a place.
+    """The rows that land in Bronze. Works on streams too."""
+    return decoded_readings(messages, landed_at).where(is_landable())
 
-    The topic decides the owner, whatever the payload claims. Works on streams too.
-    """
-    record = F.col("record")
-    return (
-        with_computed_once(
-            messages.where(is_inventory_topic()), "record", decode_object(F.col("msg_value"), STOCK_RECORD)
-        )
-        .where(_has(record, _KEY_FIELDS + _PLACE_FIELDS))
-        .select(
-            topic_part("topic", "tenant").alias("tenant_id"),
-            *(record[name].alias(name.lower()) for name in STOCK_RECORD.names),
-            landed_at.alias("_landed_at"),
-            F.lit(LANDING_JOB).alias("_job_name"),
-            F.col("msg_partition").alias("_partition"),
-            F.col("msg_offset").alias("_offset"),
-        )
-    )
+
+def each_message_once(readings: DataFrame) -> DataFrame:
+    """The latest landing of each message, with when it was ``first_landed_at`` and its number of ``copies``."""
+    landing = ["_landed_at", "_job_name"]
+    message = [name for name in readings.columns if name not in landing]
+    return newest(readings, message, landing, first_landed_at=F.min("_landed_at"), copies=F.count("*"))
 
 
 def with_reject_reason(messages: DataFrame) -> DataFrame:
@@ -96,7 +105,8 @@ def current_stock_messages(readings: DataFrame) -> DataFrame:
 def partition_manifest(readings: DataFrame) -> DataFrame:
     """The Bronze folder of each tenant, place and landing date, with its rows and its spellings of the place.
 
-    ``path`` is the folder's readable name: unescaped, and without the segment of an empty place.
+    ``path`` is the folder's readable name: unescaped, and without the segment of an empty place. A place
+    whose name storage cannot hold appears as the digest that it is filed under.
     """
     spellings = readings.groupBy("tenant_id", "_region", "_country", utc_date("_landed_at").alias("landed_on")).count()
     folders = spellings.groupBy(
@@ -105,7 +115,7 @@ def partition_manifest(readings: DataFrame) -> DataFrame:
     path = F.concat_ws(
         "/",
         F.format_string("bronze/tenants/%s/erp/inventory", "tenant_id"),
-        *(F.when(F.col(place) != "", F.concat(F.lit(f"{place}="), place)) for place in ("region", "country")),
+        *(F.when(F.col(place) != "", F.concat(F.lit(f"{place}="), place_folder(place))) for place in PLACE_FOLDERS),
         F.format_string(
             "year=%04d/month=%02d/day=%02d/", F.year("landed_on"), F.month("landed_on"), F.day("landed_on")
         ),

@@ -1,13 +1,15 @@
 """Positions: the current stock of each product in each warehouse, from full-state readings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import all_present, named
 from tallylake.functions.parsing import parse_time
-from tallylake.operators.conform import current_versions, default_values, field_values
-from tallylake.operators.keyed import newest, with_computed_once
+from tallylake.functions.times import instant
+from tallylake.operators.conform import current_versions, default_values, field_values, valid_versions
+from tallylake.operators.keyed import key_hash, newest, with_computed_once
 from tallylake.operators.landing import READING_ORDER
 from tallylake.sources.objects import INVENTORY, POSITION
 from tallylake.sources.registry import ObjectDefinition, shared_definitions
@@ -30,6 +32,18 @@ def current_positions(
     return _with_available(current_versions(readings, definition, READING_ORDER, columns))
 
 
+def positions_as_known(readings: DataFrame, closings: Mapping[str, datetime]) -> DataFrame:
+    """For each named ``closing``, the positions by the readings that had landed before it; all in one shuffle."""
+    state = F.struct(*READING_ORDER, *PLACED_QUANTITIES)
+    known = [
+        F.struct(F.lit(name).alias("closing"), F.max(F.when(F.col("_landed_at") < instant(end), state)).alias("state"))
+        for name, end in closings.items()
+    ]
+    positions = valid_versions(readings, INVENTORY).groupBy(key_hash(POSITION), *POSITION)
+    closed = positions.agg(F.array(*known).alias("known")).select(*POSITION, F.inline("known"))
+    return _with_available(closed.where("state IS NOT NULL").select("closing", *POSITION, "state.*"))
+
+
 def positions_with_defaults(readings: DataFrame, definitions: dict[str, ObjectDefinition]) -> DataFrame:
     """The positions of several tenants, each by its own definition, with its defaults in the gaps.
 

@@ -15,13 +15,15 @@ from tallylake.sources.objects import POSITION
 
 REPORT_ROWS = 10
 
+_TENANT = ("tenant_id",)
+
 
 def is_critical() -> Column:
     """Whether a position is empty or about to be."""
     return has_status(CRITICAL, OUT_OF_STOCK)
 
 
-def critical_positions(health: DataFrame, per: Sequence[str] = ("tenant_id",)) -> DataFrame:
+def critical_positions(health: DataFrame, per: Sequence[str] = _TENANT) -> DataFrame:
     """Every critical position, with its ``urgency_rank`` among those that agree in the columns ``per``."""
     critical = health.where(is_critical()).select(
         *per, "product_sku", "warehouse_code", "_country", "quantity", "coverage_days", "stock_status"
@@ -29,11 +31,11 @@ def critical_positions(health: DataFrame, per: Sequence[str] = ("tenant_id",)) -
     return scan_groups(critical, per, ["coverage_days", "product_sku", "warehouse_code"], urgency_rank=row_number())
 
 
-def overstock_groups(health: DataFrame) -> DataFrame:
+def overstock_groups(health: DataFrame, per: Sequence[str] = _TENANT) -> DataFrame:
     """The overstocked positions, summed up per product and region."""
     return (
         health.where(has_status(OVERSTOCKED))
-        .groupBy("tenant_id", "product_sku", "_region")
+        .groupBy(*per, "product_sku", "_region")
         .agg(
             F.sum("quantity").alias("total_qty"),
             mean_coverage_days().alias("avg_coverage_days"),
@@ -47,10 +49,10 @@ def _highest_first(coverage: Column) -> Column:
     return F.coalesce(-coverage, F.lit(float("inf")))
 
 
-def overstock_report(health: DataFrame) -> DataFrame:
-    """Every overstock group, with its ``overstock_rank`` in the tenant: highest average coverage first."""
+def overstock_report(health: DataFrame, per: Sequence[str] = _TENANT) -> DataFrame:
+    """Every overstock group, with its ``overstock_rank`` within ``per``: highest average coverage first."""
     order = [_highest_first(F.col("avg_coverage_days")), "product_sku", "_region"]
-    return scan_groups(overstock_groups(health), ["tenant_id"], order, overstock_rank=row_number())
+    return scan_groups(overstock_groups(health, per), per, order, overstock_rank=row_number())
 
 
 def risk_report(health: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
@@ -76,7 +78,7 @@ def risk_report(health: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
     )
 
 
-def status_counts(health: DataFrame, per: Sequence[str] = ("tenant_id",)) -> DataFrame:
+def status_counts(health: DataFrame, per: Sequence[str] = _TENANT) -> DataFrame:
     """The number of positions in each status that occurs."""
     return health.groupBy(*per, "stock_status").agg(F.count("*").alias("positions"))
 
@@ -101,10 +103,10 @@ def status_changes(positions: DataFrame, new_readings: DataFrame, demand: DataFr
     )
 
 
-def lowest_coverage_products(health: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
-    """Each tenant's products with the lowest minimum coverage, then the lowest mean."""
+def lowest_coverage_products(health: DataFrame, rows: int = REPORT_ROWS, per: Sequence[str] = _TENANT) -> DataFrame:
+    """The products with the lowest minimum coverage within ``per``, then the lowest mean."""
     products = (
-        health.groupBy("tenant_id", "product_sku")
+        health.groupBy(*per, "product_sku")
         .agg(
             F.min("coverage_days").alias("min_coverage_days"),
             mean_coverage_days().alias("avg_coverage_days"),
@@ -113,16 +115,16 @@ def lowest_coverage_products(health: DataFrame, rows: int = REPORT_ROWS) -> Data
         .where(F.col("min_coverage_days").isNotNull())
     )
     order = ["min_coverage_days", "avg_coverage_days", "product_sku"]
-    return top_per_group(products, ["tenant_id"], order, rows, "coverage_rank").select(
-        "tenant_id", "coverage_rank", "product_sku", "min_coverage_days", "avg_coverage_days", "positions"
+    return top_per_group(products, per, order, rows, "coverage_rank").select(
+        *per, "coverage_rank", "product_sku", "min_coverage_days", "avg_coverage_days", "positions"
     )
 
 
-def critical_by_country(health: DataFrame) -> DataFrame:
-    """Each tenant's countries, densely ranked by their number of critical positions."""
-    countries = health.groupBy("tenant_id", "_country").agg(
+def critical_by_country(health: DataFrame, per: Sequence[str] = _TENANT) -> DataFrame:
+    """The countries within ``per``, densely ranked by their number of critical positions."""
+    countries = health.groupBy(*per, "_country").agg(
         F.count("*").alias("positions"), F.count_if(is_critical()).alias("critical_positions")
     )
     # The window sees one row per country, not the positions.
-    worst_first = Window.partitionBy("tenant_id").orderBy(F.desc("critical_positions"))
+    worst_first = Window.partitionBy(*per).orderBy(F.desc("critical_positions"))
     return countries.withColumn("country_rank", F.dense_rank().over(worst_first))

@@ -1,27 +1,36 @@
 """Gold: the views that dashboards and questions read. Every run replaces them whole."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
-from operator import call
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.columns import total
 from tallylake.functions.coverage import OVERSTOCKED, STANDARD_THRESHOLDS, Thresholds, has_status
-from tallylake.functions.times import instant
-from tallylake.operators.health import GoldViews, inventory_health
-from tallylake.operators.reports import is_critical
+from tallylake.functions.times import instant, month_start
+from tallylake.operators.health import GoldViews, forecast_coverage, inventory_health, monthly_demand
+from tallylake.operators.positions import positions_as_known
+from tallylake.operators.reports import is_critical, overstock_groups
+from tallylake.plans.bronze import read_bronze
 from tallylake.plans.run_reports import GoldReport
 from tallylake.plans.silver import silver_table
-from tallylake.session import concurrently
-from tallylake.sources.lake import GOLD, Lake, TenantLake, filed_by_tenant, gathered_by_place, run_date
+from tallylake.session import concurrently, materialize
+from tallylake.sources.folders import Scope
+from tallylake.sources.lake import GOLD, Lake, Table, TenantLake, gathered_by_place, run_date
+from tallylake.sources.objects import FORECAST
+from tallylake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 GOLD_JOB = "gold_aggregate"
 INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK = VIEWS = ("inventory_health", "regional_summary", "stock_risk")
+# Put before a view's name, this names its counterpart under forecast demand.
+FORECAST_PREFIX = "forecast_"
+
+_FORECASTS = (
+    "tenant_id string, product_sku string, region string, country string, forecast_period string, predicted_demand int"
+)
 
 
 def run_gold(
@@ -38,24 +47,98 @@ def publish_views(
     positions = silver_table(tenant).read_snapshot(run_date(run_time))
     if positions is None:
         return GoldReport()
-    health = inventory_health(positions, thresholds)
+    tables = {view: tenant.table(GOLD, view) for view in views}
+    return _publish(inventory_health(positions, thresholds), tables, run_time, thresholds)
+
+
+def run_forecast_gold(
+    lake: Lake,
+    run_time: datetime,
+    period: str,
+    views: Sequence[str] = VIEWS,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+) -> dict[str, GoldReport]:
+    """Publish the views under the demand forecast for a month, as ``forecast_<view>`` beside the others.
+
+    They come from the newest snapshots of inventory and forecasts. Unforecast stock keeps the placeholder demand.
+    """
+
+    def publish(tenant: TenantLake) -> GoldReport:
+        positions = silver_table(tenant).read_snapshot(run_date(run_time))
+        if positions is None:
+            return GoldReport()
+        forecasts = silver_table(tenant, FORECAST).read_snapshot(run_date(run_time), _FORECASTS)
+        demand = monthly_demand(no_rows(tenant.spark, _FORECASTS) if forecasts is None else forecasts, period)
+        tables = {view: tenant.table(GOLD, FORECAST_PREFIX + view) for view in views}
+        coverage = gathered_by_place(forecast_coverage(positions, demand, thresholds))
+        return _publish(coverage, tables, run_time, thresholds)
+
+    return lake.each(publish)
+
+
+def run_monthly_gold(
+    lake: Lake, periods: Sequence[str], thresholds: Thresholds = STANDARD_THRESHOLDS
+) -> dict[str, dict[str, GoldReport]]:
+    """Publish the views of closed months (``yyyy-MM``), each from what had landed by its end. Other months stay.
+
+    A tenant's Bronze is read and shuffled once for all the months.
+    """
+
+    def publish(tenant: TenantLake) -> dict[str, GoldReport]:
+        readings, months = read_bronze(tenant), sorted(set(periods))
+        if readings is None or not months:
+            return {}
+        known = positions_as_known(readings, {period: month_start(period, 1) for period in months})
+        known = materialize(gathered_by_place(known), filed_by=["closing"])
+        tables = {view: tenant.table(GOLD, view).by_month() for view in VIEWS}
+
+        def publish_month(period: str) -> GoldReport:
+            health = inventory_health(known.where(F.col("closing") == period).drop("closing"), thresholds)
+            return _publish(health, tables, month_start(period, 1), thresholds, month_start(period).date())
+
+        # One after the other, as two writes to one table would share its work folder.
+        return {period: publish_month(period) for period in months}
+
+    return lake.each(publish)
+
+
+def _publish(
+    health: DataFrame,
+    tables: Mapping[str, Table],
+    run_time: datetime,
+    thresholds: Thresholds,
+    month: date | None = None,
+) -> GoldReport:
+    """Health is computed once: its write yields the headline figures, and the other views read what it stored."""
+    headlines = {
+        "critical": F.count_if(is_critical()),
+        "overstocked": F.count_if(has_status(OVERSTOCKED)),
+        "quantity": total("quantity"),
+    }
+    spark, rows = health.sparkSession, {}
+    if INVENTORY_HEALTH in tables:
+        figures = tables[INVENTORY_HEALTH].replace(health, month, **headlines)
+        rows[INVENTORY_HEALTH] = figures["rows"]
+        scope = Scope(year=month.year, month=month.month) if month else Scope()
+        health = tables[INVENTORY_HEALTH].read(scope, health.schema) if figures["rows"] else health.limit(0)
+    else:
+        figures = dict(zip(headlines, health.agg(*headlines.values()).first()))
+
     derived = GoldViews.of(health, thresholds)
     lineage = {"_gold_processed_at": instant(run_time), "_gold_job": F.lit(GOLD_JOB)}
     contents = {
-        INVENTORY_HEALTH: health,
         REGIONAL_SUMMARY: gathered_by_place(derived.regional_summary).withColumns(lineage),
         STOCK_RISK: derived.stock_risk,
     }
-    overstock_group = F.when(has_status(OVERSTOCKED), F.struct("product_sku", "_region"))
-    headlines = health.agg(F.count_if(is_critical()), F.count_distinct(overstock_group), total("quantity"))
-    writes = [partial(tenant.table(GOLD, view).replace, contents[view]) for view in views]
-    figures, *rows = concurrently(tenant.spark, call, [headlines.first, *writes])
-    report = GoldReport(dict(zip(views, rows)), *figures)
-    log.info("Gold of %s: %s", tenant.name, report)
+    wanted = [view for view in contents if view in tables]
+    rows |= zip(wanted, concurrently(spark, lambda view: tables[view].replace(contents[view], month)["rows"], wanted))
+    groups = overstock_groups(health).count() if figures["overstocked"] else 0
+    report = GoldReport(rows, figures["critical"], groups, figures["quantity"])
+    log.info("Published %s: %s", ", ".join(table.path for table in tables.values()), report)
     return report
 
 
 def publish_table(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Replace a further view of every tenant with its part of ``rows``, and return what was stored."""
-    lake.distribute(filed_by_tenant(rows), lambda tenant, own: tenant.table(GOLD, name).replace(gathered_by_place(own)))
+    lake.distribute(rows, lambda tenant, own: tenant.table(GOLD, name).replace(own))
     return lake.gather(lambda tenant: tenant.table(GOLD, name).read(schema=rows.schema), rows.schema)

@@ -6,17 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tallylake.functions.payloads import topic_part
+from tallylake.functions.payloads import topic_name, topic_part
 from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import with_reject_reason
 from tallylake.plans.run_reports import RawReport, counts
 from tallylake.session import concurrently
-from tallylake.sources.lake import QUARANTINE, RAW, UNSAFE_IN_NAME, Lake, Table, TenantLake, filed_by_tenant, run_date
+from tallylake.sources.folders import LEAVES_FOLDER, leaves_folder
+from tallylake.sources.lake import QUARANTINE, RAW, Lake, Table, TenantLake, filed_by_tenant, own_part, run_date
+from tallylake.sources.tables import no_rows
 from tallylake.sources.topics import ENVELOPE, Topics
 
 log = logging.getLogger(__name__)
 
-RAW_SCHEMA = f"{ENVELOPE}, _reject_reason string"
+RAW_SCHEMA = f"{ENVELOPE}, _reject_reason string, _landed_on date"
 REJECTS = "rejects"
 # The folder for a part of a topic's name that is missing or unfit for a folder. No topic's tenant has a dot.
 UNNAMED = "no.name"
@@ -25,7 +27,7 @@ UNNAMED = "no.name"
 def topic_folder(part: str) -> Column:
     """The folder for the ``tenant``, ``source`` or ``object`` of a message's topic."""
     name = topic_part("topic", part)
-    return F.when(~name.rlike(UNSAFE_IN_NAME), name).otherwise(UNNAMED)
+    return F.when(~name.rlike(LEAVES_FOLDER), name).otherwise(UNNAMED)
 
 
 def run_raw_landing(lake: Lake, run_time: datetime, topics: Topics) -> dict[str, RawReport]:
@@ -38,10 +40,11 @@ def run_raw_landing(lake: Lake, run_time: datetime, topics: Topics) -> dict[str,
             "tenant_id": topic_folder("tenant"),
             "source": topic_folder("source"),
             "object": F.lower(topic_folder("object")),
+            "_landed_on": F.lit(run_date(run_time)),
         }
     )
     filed = filed_by_tenant(judged, "source", "object")
-    return lake.distribute(filed, lambda tenant, own: _land(tenant, run_time, own))
+    return lake.each(lambda tenant: _land(tenant, run_time, own_part(filed, tenant)))
 
 
 def _land(tenant: TenantLake, run_time: datetime, messages: DataFrame) -> RawReport:
@@ -69,3 +72,12 @@ def read_all_messages(tenant: TenantLake) -> DataFrame | None:
     """Everything that was landed for the tenant, accepted or rejected."""
     parts = [rows for layer in (RAW, QUARANTINE) if (rows := tenant.scan(layer, schema=RAW_SCHEMA)) is not None]
     return union_all(parts) if parts else None
+
+
+def read_topic(tenant: TenantLake, source: str, object_name: str) -> DataFrame:
+    """Every message that was ever landed from one of the tenant's topics, accepted or rejected."""
+    name, folder = (UNNAMED if leaves_folder(part) else part for part in (object_name, source))
+    tables = (tenant.table(RAW, name, folder), tenant.table(QUARANTINE, REJECTS))
+    stored = (table.read(schema=RAW_SCHEMA) for table in tables)
+    messages = union_all([no_rows(tenant.spark, RAW_SCHEMA), *(rows for rows in stored if rows is not None)])
+    return messages.where(F.col("topic") == topic_name(tenant.name, source, object_name))

@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.times import in_utc
-from tallylake.plans.bronze import land_inventory
+from tallylake.plans.bronze import Landing
 from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, publish_views
 from tallylake.plans.run_reports import GoldReport, LayerReport, RefreshReport
 from tallylake.plans.silver import rebuild_inventory, registered_inventory
@@ -41,10 +41,13 @@ class Refresh:
 
     def run(self, lake: Lake) -> dict[str, RefreshReport]:
         """Refresh every tenant. One tenant's failure fails the run, but only after the others are done."""
-        return lake.each(lambda tenant: RefreshReport(self.bronze(tenant), self.silver(tenant), self.gold(tenant)))
+        bronze = self.bronze(lake)
+        return lake.each(lambda tenant: RefreshReport(bronze(tenant), self.silver(tenant), self.gold(tenant)))
 
-    def bronze(self, tenant: TenantLake) -> LayerReport:
-        return self._once(tenant, BRONZE, LayerReport, lambda: land_inventory(tenant, self.run_time, self.topics))
+    def bronze(self, lake: Lake) -> Callable[[TenantLake], LayerReport]:
+        """The Bronze stage for the lake's tenants, who share one reading of the topics."""
+        landing = Landing(lake.tenants, self.run_time, self.topics)
+        return lambda tenant: self._once(tenant, BRONZE, LayerReport, lambda: landing.land(tenant))
 
     def silver(self, tenant: TenantLake) -> LayerReport:
         definition = registered_inventory(tenant, self.registry)

@@ -1,9 +1,8 @@
 """What a job says about its run for one tenant."""
 
-from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 
 from tallylake.session import collect_at_most
 
@@ -48,10 +47,6 @@ class RefreshReport:
     gold: GoldReport
 
 
-def counts(rows: DataFrame, *columns: str) -> list[Row]:
+def counts(rows: DataFrame, *columns: Column | str) -> list[Row]:
     """The number of rows per value of a few columns, for a report."""
     return collect_at_most(rows.groupBy(*columns).count(), _MAX_REPORT_LINES, "lines in a report")
-
-
-def rows_by_country(stored: DataFrame | None) -> Counter[str]:
-    return Counter() if stored is None else Counter(dict(counts(stored, "_country")))

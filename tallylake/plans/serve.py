@@ -1,15 +1,19 @@
 """Reading the published Gold views for dashboards and questions."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.columns import all_of, named
 from tallylake.operators.access import ALLOWED, authorize, is_in_scope
 from tallylake.operators.health import GoldViews
-from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK
-from tallylake.sources.lake import EVERYTHING, GOLD, PLACE_FOLDERS, Lake, Scope, TenantLake
+from tallylake.operators.keyed import union_all
+from tallylake.plans.gold import FORECAST_PREFIX, INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, VIEWS
+from tallylake.plans.run_reports import counts
+from tallylake.sources.folders import EVERYTHING, PLACE_FOLDERS, Scope
+from tallylake.sources.lake import GOLD, Lake, TenantLake
 from tallylake.sources.tables import SCHEMAS, local_table, no_rows
 
 _HEALTH_SCHEMA = (
@@ -46,6 +50,13 @@ DISPLAY_COLUMNS = {
     STOCK_RISK: _POSITION_DISPLAY,
 }
 
+_FORECAST_DEMAND = "demand_source string, demand_units bigint, demand_days bigint, daily_demand double"
+VIEW_SCHEMAS |= {
+    FORECAST_PREFIX + view: schema.replace("daily_demand_estimate double", _FORECAST_DEMAND)
+    for view, schema in VIEW_SCHEMAS.items()
+}
+DISPLAY_COLUMNS |= {FORECAST_PREFIX + view: columns for view, columns in DISPLAY_COLUMNS.items()}
+
 _FILTER_ALIASES = {"region": "_region", "country": "_country"}
 
 Filters = Mapping[str, object]
@@ -93,13 +104,41 @@ def read_as_user(
     level, place, schema = decided.scope_level, decided.scope_value, VIEW_SCHEMAS[view]
     if decided.decision != ALLOWED:
         raise PermissionError(f"User {user_id} of {tenant.name} is refused: {decided.decision}")
-    if level == "warehouse" and view == REGIONAL_SUMMARY:
+    if level == "warehouse" and view.endswith(REGIONAL_SUMMARY):
         raise PermissionError(f"{view} sums up more than one warehouse")
     scope = Scope(**{level: place}) if level in PLACE_FOLDERS else EVERYTHING
     rows = tenant.table(GOLD, view).read(scope, schema)
     return no_rows(tenant.spark, schema) if rows is None else rows.where(is_in_scope(level, place))
 
 
+def read_for_requests(lake: Lake, view: str, authorized: DataFrame) -> DataFrame:
+    """The rows of a standard view from just those folders that the scope of some allowed request reaches into.
+
+    A warehouse is known by its code, whatever place its rows are filed under, so its scope reaches all folders.
+    """
+    level = F.when(F.col("scope_level").isin(*PLACE_FOLDERS), F.col("scope_level"))
+    allowed = authorized.where(F.col("decision") == ALLOWED)
+    scopes = defaultdict(set)
+    places = counts(allowed, "tenant_id", level, F.when(level.isNotNull(), F.lower("scope_value")))
+    for tenant, folder, place, _ in places:
+        scopes[tenant].add(Scope(**{folder: place}) if place else EVERYTHING)
+
+    def read(tenant: TenantLake) -> DataFrame | None:
+        own = {EVERYTHING} & scopes[tenant.name] or scopes[tenant.name]
+        read_with_region = F.lower("_region").isin([scope.region for scope in own if scope.region])
+        found = {scope: tenant.table(GOLD, view).read(scope, VIEW_SCHEMAS[view]) for scope in own}
+        parts = [rows.where(~read_with_region) if scope.country else rows for scope, rows in found.items() if rows]
+        return union_all(parts) if parts else None
+
+    return lake.gather(read, VIEW_SCHEMAS[view])
+
+
+def read_month(tenant: TenantLake, view: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The closed months of a standard view inside a scope of region, year and month; no rows if none was published."""
+    rows = tenant.table(GOLD, view).by_month().read(scope, VIEW_SCHEMAS[view])
+    return no_rows(tenant.spark, VIEW_SCHEMAS[view]) if rows is None else rows
+
+
 def gathered_view(lake: Lake, view: str) -> DataFrame:
     """One of the standard views of all the lake's tenants."""
     return lake.gather(lambda tenant: read_view(tenant, view, schema=VIEW_SCHEMAS[view]), VIEW_SCHEMAS[view])
@@ -107,4 +146,4 @@ def gathered_view(lake: Lake, view: str) -> DataFrame:
 
 def published_views(lake: Lake) -> GoldViews:
     """The standard views of all the lake's tenants. A request picks its rows by ``tenant_id``, never by path."""
-    return GoldViews(**{view: gathered_view(lake, view) for view in VIEW_SCHEMAS})
+    return GoldViews(**{view: gathered_view(lake, view) for view in VIEWS})

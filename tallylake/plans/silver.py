@@ -1,20 +1,25 @@
 """Silver: mapped, typed and validated objects, as one snapshot per run date with one row per key."""
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from tallylake.functions.payloads import topic_name
 from tallylake.functions.times import instant
+from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import landed_readings
 from tallylake.operators.mapping import current_objects
 from tallylake.operators.positions import QUANTITIES, changed_positions, current_positions, merge_positions
-from tallylake.plans.bronze import inventory_topic, read_bronze
-from tallylake.plans.run_reports import LayerReport, rows_by_country
+from tallylake.plans.bronze import inventory_topic
+from tallylake.plans.compaction import read_compacted
+from tallylake.plans.raw import read_topic
+from tallylake.plans.run_reports import LayerReport, counts
 from tallylake.session import concurrently, materialize
-from tallylake.sources.lake import SILVER, Lake, Scope, Table, TenantLake, filed_by_tenant, run_date
+from tallylake.sources.folders import Scope
+from tallylake.sources.lake import SILVER, Lake, Table, TenantLake, gathered_by_place, run_date
 from tallylake.sources.objects import INVENTORY, POSITION, inventory_as_registered
 from tallylake.sources.registry import ObjectDefinition, Registry
 from tallylake.sources.tables import Schema, no_rows
@@ -28,6 +33,9 @@ SILVER_JOB = "silver_transform"
 _MERGING = "merging"
 _MERGE_NOTES = ("action", "previous_quantity")
 
+# Spark's counter of frequent items is exact up to this many, so a write can count its own rows per country.
+_COUNTRIES_PER_WRITE = 10_000
+
 
 def silver_table(tenant: TenantLake, definition: ObjectDefinition = INVENTORY) -> Table:
     return tenant.table(SILVER, definition.name)
@@ -54,13 +62,18 @@ def registered_inventory(tenant: TenantLake, registry: Registry) -> ObjectDefini
 
 
 def rebuild_inventory(tenant: TenantLake, run_time: datetime, definition: ObjectDefinition) -> LayerReport:
-    """Replace the run date's snapshot with one built from all of the tenant's Bronze."""
-    readings, table, day = read_bronze(tenant), silver_table(tenant), run_date(run_time)
-    report = LayerReport()
-    if readings is not None:
-        positions = silver_inventory(readings, run_time, definition)
-        table.replace_snapshot(positions, day)
-        report = LayerReport(readings.count(), dict(rows_by_country(table.read(Scope.on(day), positions.schema))))
+    """Replace the run date's snapshot with one built from all of the tenant's Bronze, or from its compact copy."""
+    readings, table, day, seen = read_compacted(tenant), silver_table(tenant), run_date(run_time), Observation()
+    if readings is None:
+        return LayerReport()
+    positions = silver_inventory(readings.observe(seen, F.count("*").alias("rows")), run_time, definition)
+    countries = F.expr(f"approx_top_k(_country, {_COUNTRIES_PER_WRITE}, {_COUNTRIES_PER_WRITE})")
+    written = table.replace(gathered_by_place(positions), day, countries=countries)
+    by_country = dict(written["countries"])
+    if sum(by_country.values()) != written["rows"] or len(by_country) > _COUNTRIES_PER_WRITE / 2:
+        by_country = dict(counts(table.read(Scope.on(day)), "_country"))
+    # Spark drops a stage that yields no row from the plan, and its count with it.
+    report = LayerReport(seen.get["rows"] if written["rows"] else readings.count(), by_country)
     log.info("Silver of %s: %s", tenant.name, report)
     return report
 
@@ -90,7 +103,7 @@ def merge_inventory(
     outcome_path = f"{tenant.folder('merges')}/inventory"
 
     def publish(outcome: DataFrame, under: date) -> None:
-        table.replace_snapshot(outcome.drop(*_MERGE_NOTES), under, state_meanwhile=_MERGING)
+        table.replace(gathered_by_place(outcome.drop(*_MERGE_NOTES)), under, state_meanwhile=_MERGING)
 
     unfinished_day, state = table.latest_snapshot(date.max) or (None, None)
     if state == _MERGING:
@@ -108,8 +121,7 @@ def merge_inventory(
 
 def store_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, current: DataFrame) -> None:
     """Replace every tenant's snapshot of an object with its part of the conformed rows ``current``."""
-    filed, day = filed_by_tenant(current), run_date(run_time)
-    lake.distribute(filed, lambda tenant, own: silver_table(tenant, definition).replace_snapshot(own, day))
+    lake.distribute(current, lambda tenant, own: silver_table(tenant, definition).replace(own, run_date(run_time)))
 
 
 def read_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition, schema: Schema) -> DataFrame:
@@ -122,7 +134,10 @@ def read_snapshots(lake: Lake, run_time: datetime, definition: ObjectDefinition,
 class ConformedTable(NamedTuple):
     tenant: str
     definition: ObjectDefinition
+    messages: DataFrame
+    """What it was built from."""
     rows: DataFrame
+    rows_written: int
 
 
 def run_conform(lake: Lake, run_time: datetime, topics: Topics, registry: Registry) -> list[ConformedTable]:
@@ -131,16 +146,38 @@ def run_conform(lake: Lake, run_time: datetime, topics: Topics, registry: Regist
     The tables are named ``<object>_conformed``, apart from the snapshots that are built from landed records.
     """
 
+    def from_topic(tenant: TenantLake, source: str, object_name: str) -> DataFrame:
+        return topics.read([topic_name(tenant.name, source, object_name)])
+
+    return _conform(lake, run_time, registry, from_topic)
+
+
+def run_conform_from_raw(lake: Lake, run_time: datetime, registry: Registry) -> list[ConformedTable]:
+    """:func:`run_conform` from all that the raw layer holds, with the date that each row was ``_landed_on``.
+
+    Messages that have left their topics still count, also those of sources that were mapped only later.
+    """
+    tables = _conform(lake, run_time, registry, read_topic, ["_landed_on"])
+    for table, read in zip(tables, concurrently(lake.spark, lambda table: table.messages.count(), tables)):
+        log.info("%s of %s: %d rows read, %d written", table.definition.name, table.tenant, read, table.rows_written)
+    return tables
+
+
+def _conform(
+    lake: Lake,
+    run_time: datetime,
+    registry: Registry,
+    messages_of: Callable[[TenantLake, str, str], DataFrame],
+    carried: Sequence[str] = (),
+) -> list[ConformedTable]:
     def conform(job: tuple[str, ObjectDefinition]) -> ConformedTable:
-        tenant, definition = job
-        messages = {
-            source: topics.read([topic_name(tenant, source, definition.name)]) for source in definition.mappings
-        }
-        current, day = current_objects(messages, definition), run_date(run_time)
-        table = lake.tenant(tenant).table(SILVER, f"{definition.name}_conformed")
-        table.replace_snapshot(current, day)
-        stored = table.read(Scope.on(day), current.schema)
-        return ConformedTable(tenant, definition, current.limit(0) if stored is None else stored)
+        tenant, definition, day = lake.tenant(job[0]), job[1], run_date(run_time)
+        messages = {source: messages_of(tenant, source, definition.name) for source in definition.mappings}
+        current = current_objects(messages, definition, carried)
+        table = tenant.table(SILVER, f"{definition.name}_conformed")
+        written = table.replace(gathered_by_place(current), day)["rows"]
+        stored = table.read(Scope.on(day), current.schema) if written else no_rows(lake.spark, current.schema)
+        return ConformedTable(tenant.name, definition, union_all(messages.values()), stored, written)
 
     jobs = [
         (tenant, each) for tenant in lake.tenants for each in registry.objects(tenant) if each.keys and each.mappings

@@ -10,18 +10,53 @@ from tallylake.functions.columns import total
 from tallylake.operators.keyed import union_all
 from tallylake.operators.valuation import PRODUCT_DETAILS, WAREHOUSE_DETAILS, with_master_data
 from tallylake.plans.bronze import read_bronze
-from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, VIEWS, publish_table, run_gold
+from tallylake.plans.gold import (
+    FORECAST_PREFIX,
+    INVENTORY_HEALTH,
+    REGIONAL_SUMMARY,
+    STOCK_RISK,
+    VIEWS,
+    publish_table,
+    run_forecast_gold,
+    run_gold,
+    run_monthly_gold,
+)
 from tallylake.plans.refresh import Refresh, layer_counts
-from tallylake.plans.serve import DISPLAY_COLUMNS, VIEW_SCHEMAS, Filters, dashboard_page, gathered_view
-from tallylake.plans.silver import read_snapshots, run_silver
-from tallylake.queries.inputs import FIRST_LANDING, HISTORY_END, LATEST_LANDING, Inputs, new_lake
+from tallylake.plans.serve import DISPLAY_COLUMNS, VIEW_SCHEMAS, Filters, dashboard_page, gathered_view, read_month
+from tallylake.plans.silver import read_snapshots, run_silver, store_snapshots
+from tallylake.queries.inputs import (
+    CLOSED_PERIODS,
+    FIRST_LANDING,
+    HISTORY_END,
+    LATEST_LANDING,
+    PLANNED_PERIOD,
+    Inputs,
+    new_lake,
+)
 from tallylake.queries.silver import lake_with_bronze, lake_with_silver
+from tallylake.session import concurrently
+from tallylake.sources.folders import Scope
 from tallylake.sources.lake import Lake, TenantLake
-from tallylake.sources.objects import INVENTORY, POSITION
+from tallylake.sources.objects import FORECAST, INVENTORY, POSITION
 from tallylake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
+_ROW_OF_ANY_VIEW = (
+    "tenant_id string, view_name string, product_sku string, warehouse_code string, _region string, _country string, "
+    "quantity bigint, reserved_qty bigint, available_qty bigint, demand_source string, daily_demand double, "
+    "coverage_days double, stock_status string, risk_flag boolean, min_coverage_days double, "
+    "max_coverage_days double, warehouse_count bigint, critical_warehouses bigint, overstocked_warehouses bigint"
+)
+# Column of the regional summary -> its counterpart for a single position.
+_AS_POSITION = {
+    "total_quantity": "quantity",
+    "total_reserved": "reserved_qty",
+    "total_available": "available_qty",
+    "avg_coverage_days": "coverage_days",
+    "region_stock_status": "stock_status",
+}
+
 
 def lake_with_gold(inputs: Inputs, views: Sequence[str] = VIEWS) -> Lake:
     """A new lake with the given views published from the Silver inventory."""
@@ -45,6 +80,35 @@ def gold_stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return gathered_view(lake_with_gold(Inputs(spark, data_dir), [STOCK_RISK]), STOCK_RISK)
 
 
+def lake_with_forecast_gold(inputs: Inputs, views: Sequence[str] = VIEWS) -> Lake:
+    """A new lake with the given views published under the coming month's forecast."""
+    lake = lake_with_silver(inputs)
+    store_snapshots(lake, HISTORY_END, FORECAST, inputs.forecasts())
+    run_forecast_gold(lake, HISTORY_END, PLANNED_PERIOD, views)
+    return lake
+
+
+def gold_forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three views under forecast demand, which shows low stock and overstock, and read them all back."""
+    lake, empty = lake_with_forecast_gold(Inputs(spark, data_dir)), no_rows(spark, _ROW_OF_ANY_VIEW)
+    stored = (gathered_view(lake, FORECAST_PREFIX + view).withColumn("view_name", F.lit(view)) for view in VIEWS)
+    return union_all([empty, *(rows.withColumnsRenamed(_AS_POSITION) for rows in stored)]).select(empty.columns)
+
+
+def gold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-fill Gold for every closed month as it was known at its end, and read each month's health back by date."""
+    lake = lake_with_bronze(Inputs(spark, data_dir))
+    run_monthly_gold(lake, CLOSED_PERIODS)
+
+    def read_back(period: str) -> DataFrame:
+        scope = Scope(None, None, *period.split("-"))
+        rows = lake.gather(lambda tenant: read_month(tenant, INVENTORY_HEALTH, scope), VIEW_SCHEMAS[INVENTORY_HEALTH])
+        dated = [F.lit(scope.year).alias("gold_year"), F.lit(scope.month).alias("gold_month")]
+        return rows.select("tenant_id", *dated, F.lower("_region").alias("region"), *rows.columns[1:])
+
+    return union_all(concurrently(spark, read_back, CLOSED_PERIODS))
+
+
 def dimension_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read back inventory health with each position's warehouse and product details."""
     inputs = Inputs(spark, data_dir)
@@ -68,7 +132,7 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The interrupted run has finished Bronze, and has written Silver without recording that it did.
     second = Refresh(LATEST_LANDING, topics, registry)
-    lake.each(second.bronze)
+    lake.each(second.bronze(lake))
     run_silver(lake, LATEST_LANDING, registry)
     second.run(lake)
 

@@ -13,7 +13,7 @@ from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import is_inventory_topic
 from tallylake.operators.positions import PLACED_QUANTITY, current_positions
 from tallylake.session import scratch_folder
-from tallylake.sources.lake import Lake, tenants_in
+from tallylake.sources.lake import Lake, tenants_in, with_folders
 from tallylake.sources.objects import ERP, FORECAST, PRODUCT, WAREHOUSE
 from tallylake.sources.registry import Registry
 from tallylake.sources.tables import read_table, table_path
@@ -80,5 +80,8 @@ class Inputs:
 
 def new_lake(*owned: DataFrame) -> Lake:
     """An empty lake for the tenants that occur in the given tables."""
-    spark = owned[0].sparkSession
-    return Lake(spark, scratch_folder(spark, "lake"), tenants_in(union_all(rows.select("tenant_id") for rows in owned)))
+    return lake_for(owned[0].sparkSession, tenants_in(union_all(rows.select("tenant_id") for rows in owned)))
+
+
+def lake_for(spark: SparkSession, tenants: Sequence[str]) -> Lake:
+    return Lake(spark, scratch_folder(spark, "lake"), with_folders(tenants))

@@ -1,5 +1,6 @@
 """Queries that build Silver: the inventory, the other business objects, and objects that tenants declare."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -8,12 +9,14 @@ from tallylake.functions.payloads import topic_name, topic_part
 from tallylake.functions.times import instant
 from tallylake.operators.keyed import union_all
 from tallylake.operators.landing import landed_readings
-from tallylake.operators.mapping import map_payloads, one_row_per_field
+from tallylake.operators.mapping import map_payloads, one_row_per_field, with_change
 from tallylake.operators.positions import PLACED_QUANTITIES, positions_with_defaults, reconcile_sources
 from tallylake.plans import silver
 from tallylake.plans.bronze import land_records
-from tallylake.queries.inputs import HISTORY_END, LATEST_LANDING, Inputs, new_lake
-from tallylake.session import concurrently, scratch_folder
+from tallylake.plans.compaction import COMPACT_SCHEMA, compact_table, run_compaction
+from tallylake.plans.raw import run_raw_landing, topic_folder
+from tallylake.queries.inputs import FIRST_LANDING, HISTORY_END, LATEST_LANDING, Inputs, lake_for, new_lake
+from tallylake.session import concurrently
 from tallylake.sources.lake import Lake, TenantLake, tenants_in
 from tallylake.sources.objects import (
     ERP,
@@ -27,7 +30,7 @@ from tallylake.sources.objects import (
     WMS,
     inventory_as_registered,
 )
-from tallylake.sources.registry import ObjectDefinition, shared_definitions
+from tallylake.sources.registry import ObjectDefinition, Registry, shared_definitions
 from tallylake.sources.tables import no_rows
 
 _INVENTORY_FIELDS = (
@@ -80,6 +83,13 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read_snapshots(lake, HISTORY_END, INVENTORY, _SILVER_INVENTORY)
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and read back a compact copy of Bronze that holds each message once, so that Silver reads less."""
+    lake = lake_with_bronze(Inputs(spark, data_dir))
+    run_compaction(lake)
+    return lake.gather(lambda tenant: compact_table(tenant).read(schema=COMPACT_SCHEMA), COMPACT_SCHEMA)
+
+
 def default_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver inventory with each tenant's default values in place of missing fields."""
     inputs = Inputs(spark, data_dir)
@@ -145,12 +155,41 @@ def conform_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a Silver table for every declared object from the registry alone, and list them field by field."""
     inputs = Inputs(spark, data_dir)
     registry = inputs.registry()
-    lake = Lake(spark, scratch_folder(spark, "lake"), registry.tenants)
-    parts = [
-        one_row_per_field(rows, definition).withColumnsRenamed(_ORIGIN_NAMES).withColumn("tenant_id", F.lit(tenant))
-        for tenant, definition, rows in silver.run_conform(lake, LATEST_LANDING, inputs.topics(), registry)
-    ]
-    return union_all([no_rows(spark, _OBJECT_FIELDS), *parts]).drop("extracted_at")
+    tables = silver.run_conform(lake_for(spark, registry.tenants), LATEST_LANDING, inputs.topics(), registry)
+    return _field_by_field(spark, tables, _OBJECT_FIELDS)
+
+
+def conform_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every object from the raw layer on two days, and list the second day's fields with what changed.
+
+    On the first day only the ERP is mapped. By the second, all sources are, and the first day's messages have expired.
+    """
+    inputs = Inputs(spark, data_dir)
+    topics, mappings = inputs.topics(), inputs.table("source_mappings")
+    lake = new_lake(topics.read().select(topic_folder("tenant").alias("tenant_id")))
+
+    run_raw_landing(lake, FIRST_LANDING, replace(topics, sent_before=FIRST_LANDING))
+    erp_only = Registry.load(inputs.table("object_fields"), mappings.where(F.col("source_system") == ERP))
+    first = silver.run_conform_from_raw(lake, FIRST_LANDING, erp_only)
+    earlier = {(table.tenant, table.definition.name): table.rows for table in first}
+
+    def compared(table: silver.ConformedTable) -> silver.ConformedTable:
+        before = earlier.get((table.tenant, table.definition.name), table.rows.limit(0))
+        return table._replace(rows=with_change(table.rows, before, table.definition))
+
+    run_raw_landing(lake, LATEST_LANDING, replace(topics, retained_since=FIRST_LANDING))
+    second = map(compared, silver.run_conform_from_raw(lake, LATEST_LANDING, inputs.registry()))
+    return _field_by_field(spark, second, f"{_OBJECT_FIELDS}, landed_on date, change string", "_landed_on", "_change")
+
+
+def _field_by_field(
+    spark: SparkSession, tables: Iterable[silver.ConformedTable], schema: str, *carried: str
+) -> DataFrame:
+    def listed(table: silver.ConformedTable) -> DataFrame:
+        fields = one_row_per_field(table.rows, table.definition, carried).withColumn("tenant_id", F.lit(table.tenant))
+        return fields.withColumnsRenamed(_ORIGIN_NAMES | {name: name.lstrip("_") for name in carried})
+
+    return union_all([no_rows(spark, schema), *concurrently(spark, listed, tables)]).drop("extracted_at")
 
 
 def _stored(log: DataFrame, definition: ObjectDefinition, current: DataFrame, *further: str) -> DataFrame:

@@ -1,33 +1,9 @@
-WITH cells AS (
-    SELECT
-        m.topic, m.msg_partition, m.msg_offset, field_name, tenant_id, object_name,
-        CASE WHEN data_type NOT IN ('integer', 'float', 'timestamp', 'boolean') THEN sent END AS text_value,
-        CASE WHEN data_type = 'integer' THEN int_text(sent) END AS int_value,
-        CASE WHEN data_type = 'float' THEN float_text(sent) END AS float_value,
-        CASE WHEN data_type = 'timestamp' THEN time_text(sent) END AS time_value,
-        CASE WHEN data_type = 'boolean' AND lower(sent) IN ('true', 'false') THEN lower(sent) = 'true' END
-            AS bool_value,
-        coalesce(text_value, int_value::VARCHAR, float_value::VARCHAR, time_value::VARCHAR, bool_value::VARCHAR)
-            AS typed,
-        is_required, is_unique_key, payload ->> '_extracted_at' AS extracted
-    FROM decoded_messages m
-    JOIN declared_fields USING (tenant_id)
-    LEFT JOIN mapped_values v
-        ON (v.topic, v.msg_partition, v.msg_offset, target_field) = (m.topic, m.msg_partition, m.msg_offset, field_name)
-    WHERE payload IS NOT NULL AND split_part(m.topic, '.', 3) = lower(object_name)
-), valid AS (
-    SELECT
-        topic, msg_partition, msg_offset, tenant_id, object_name, extracted,
-        list(typed ORDER BY field_name) FILTER (is_unique_key) AS key_values
-    FROM cells
-    GROUP BY topic, msg_partition, msg_offset, tenant_id, object_name, extracted
-    HAVING bool_or(is_unique_key) AND count(*) FILTER ((is_required OR is_unique_key) AND typed IS NULL) = 0
-), kept AS (
-    SELECT topic, msg_partition, msg_offset FROM valid
+WITH kept AS (
+    SELECT topic, msg_partition, msg_offset FROM valid_objects
     QUALIFY row_number() OVER (
         PARTITION BY tenant_id, object_name, key_values
         ORDER BY time_text(extracted) DESC NULLS LAST, topic DESC, msg_partition DESC, msg_offset DESC
     ) = 1
 )
 SELECT * EXCLUDE (typed, is_required, is_unique_key, extracted)
-FROM cells JOIN kept USING (topic, msg_partition, msg_offset)
+FROM object_cells JOIN kept USING (topic, msg_partition, msg_offset)

@@ -2,14 +2,15 @@
 
     <root>/<layer>/tenants/<tenant>/[<source>/]<object>/[region=../country=../][year=../month=../day=../]
 
-Tables whose rows carry the place tags ``_region`` and ``_country`` are filed by place. Every layer
-but Gold is filed by the UTC date of the run that wrote the rows. Jobs reach storage only through a
+Tables whose rows carry the place tags ``_region`` and ``_country`` are filed by place. Every layer but
+Gold is filed by the UTC date of the run that wrote the rows; a Gold view holds its latest run, and beside
+it any closed months under ``region=../year=../month=..``. Jobs reach storage only through a
 :class:`TenantLake`, which cannot name a path of another tenant.
 """
 
-import re
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
@@ -20,127 +21,95 @@ from tallylake.functions.times import in_utc
 from tallylake.operators.keyed import union_all
 from tallylake.session import MAX_TENANTS, Result, collect_at_most, concurrently, materialize
 from tallylake.sources import storage
+from tallylake.sources.folders import (
+    DATE_FOLDERS,
+    EVERYTHING,
+    PLACE_FOLDERS,
+    Scope,
+    date_folders,
+    folder_name,
+    leaves_folder,
+    place_folder,
+    place_folders,
+)
 from tallylake.sources.tables import Schema, as_struct, no_rows
 
-RAW, QUARANTINE, BRONZE, SILVER, GOLD = LAYERS = ("raw", "quarantine", "bronze", "silver", "gold")
+log = logging.getLogger(__name__)
 
-PLACE_FOLDERS = ("region", "country")
-DATE_FOLDERS = ("year", "month", "day")
+RAW, QUARANTINE, BRONZE, SILVER, GOLD = LAYERS = ("raw", "quarantine", "bronze", "silver", "gold")
 
-# States of a snapshot.
+# States of what is replaced as a whole: a snapshot, a month or a view.
 WRITING, COMPLETE = "writing", "complete"
 
-# At four bytes per character, a folder name of this length still fits every common file system.
-_PLACE_NAME_LENGTH = 60
-# Separators and glob characters, and the leading dot or underscore of relative and hidden names.
-UNSAFE_IN_NAME = r"[/\\:*?\[\]{}=\x00-\x1f]|^[._]|^$"
-
-
-def _checked(name: str | None) -> str:
-    """``name``, provided that it stands for exactly one visible folder."""
-    if name is None or re.search(UNSAFE_IN_NAME, name):
-        raise ValueError(f"{name!r} cannot name a folder of the lake")
-    return name
-
-
-def _place_folder(tag: Column) -> Column:
-    return F.substring(F.lower(tag), 1, _PLACE_NAME_LENGTH)
-
-
-def place_folders() -> dict[str, Column]:
-    """The folder columns for rows with place tags."""
-    return {folder: _place_folder(F.col(f"_{folder}")) for folder in PLACE_FOLDERS}
-
-
-def date_folders(day: Column) -> dict[str, Column]:
-    """The zero-padded folder columns for a date."""
-    parts = F.split(day.cast("string"), "-")
-    return {folder: parts[index] for index, folder in enumerate(DATE_FOLDERS)}
+# Added in the files to a column that is named like a folder level.
+_OWN_COLUMN = "~field"
 
 
 def run_date(run_time: datetime) -> date:
     return in_utc(run_time).date()
 
 
-@dataclass(frozen=True)
-class Scope:
-    """A part of a table. What is left out or empty does not narrow it; places match ignoring case."""
-
-    region: str | None = None
-    country: str | None = None
-    year: int | str | None = None
-    month: int | str | None = None
-    day: int | str | None = None
-
-    @classmethod
-    def on(cls, day: date) -> "Scope":
-        return cls(year=day.year, month=day.month, day=day.day)
-
-    def values(self) -> dict[str, str]:
-        """The given parts, dates spelled as in folder names."""
-        given = {folder: value for folder, value in asdict(self).items() if value}
-        return {folder: f"{int(value):02}" if folder in DATE_FOLDERS else value for folder, value in given.items()}
-
-    def pattern(self, folders: Sequence[str]) -> str:
-        """A glob for the scope's folders. A wildcard stands for characters that Spark may have escaped."""
-        values = self.values()
-        names = (re.sub(r"[^a-z0-9 -]+", "*", values.get(each, "*").lower()[:_PLACE_NAME_LENGTH]) for each in folders)
-        return "".join(f"/{folder}={name}" for folder, name in zip(folders, names))
-
-
-EVERYTHING = Scope()
-
-
 @dataclass(frozen=True)
 class Table:
-    """One tenant's table."""
+    """One tenant's table, with the folder levels of its ``dates`` and, for rows with place tags, its ``places``."""
 
     spark: SparkSession
     path: str
-    dated: bool
+    dates: tuple[str, ...] = DATE_FOLDERS
+    places: tuple[str, ...] = PLACE_FOLDERS
+
+    def by_month(self) -> "Table":
+        """The closed months of a view. They share its folder, but none of its files."""
+        return replace(self, dates=DATE_FOLDERS[:2], places=PLACE_FOLDERS[:1])
 
     def read(self, scope: Scope = EVERYTHING, schema: Schema | None = None) -> DataFrame | None:
-        """The rows in the scope, or None if nothing was ever written there.
+        """The rows in the scope, or None if nothing was ever written there. A view that is half replaced is an error.
 
-        No folder outside the scope is listed or read. Without ``schema``, a file in the scope provides it.
+        No folder outside the scope is read. Without ``schema``, a file in the scope provides it.
         """
         wanted = scope.values()
-        if not self.dated and wanted.keys() & set(DATE_FOLDERS):
-            raise ValueError(f"{self.path} holds only its latest run and cannot be read by date")
+        if not self.dates and wanted.keys() & set(DATE_FOLDERS):
+            return self.by_month().read(scope, schema)
+        if self.dates != DATE_FOLDERS:
+            if "day" in wanted:
+                raise ValueError(f"{self.path} is kept by month and cannot be read by day")
+            self._require_complete(self._states(scope))
         by_place = storage.last_matching(self.spark, f"{self.path}/region=*") is not None
         rows = self._read_by_place(scope, schema) if by_place else self._read_unplaced(scope, schema)
         for place in PLACE_FOLDERS:
-            if rows is not None and place in wanted:
+            if rows is not None and place in wanted and not (by_place and place in self.places):
                 # A table without place folders may still have fields of the same names.
                 rows = rows.where(F.lower(f"_{place}" if by_place else place) == F.lower(F.lit(wanted[place])))
         return rows
 
     def _read_unplaced(self, scope: Scope, schema: Schema | None) -> DataFrame | None:
-        pattern = self.path + scope.pattern(DATE_FOLDERS if self.dated else ())
+        pattern = self.path + scope.pattern(self.dates)
         one_folder = storage.last_matching(self.spark, pattern)
-        if one_folder is None or storage.last_matching(self.spark, f"{one_folder}/*.parquet") is None:
+        if one_folder is None or not storage.first_file(self.spark, one_folder):
             return None
         reader = self.spark.read.schema(schema or self.spark.read.parquet(one_folder).schema)
         return reader.parquet(pattern, recursiveFileLookup=True)
 
     def _read_by_place(self, scope: Scope, schema: Schema | None) -> DataFrame | None:
-        folders = PLACE_FOLDERS + (DATE_FOLDERS if self.dated else ())
-        pattern, wanted = self.path + scope.pattern(folders), scope.values()
-        if wanted or schema is None:
+        folders = self.places + self.dates
+        pattern = self.path + scope.pattern(folders)
+        wanted = {folder: value for folder, value in scope.values().items() if folder in folders}
+        by_pattern = wanted or (self.dates != DATE_FOLDERS and self.by_month()._states(EVERYTHING))
+        if by_pattern or schema is None:
             one_folder = storage.last_matching(self.spark, pattern)
             if one_folder is None:
                 return None
-            schema = schema or self.spark.read.parquet(one_folder).schema
+            schema = schema or self.spark.read.parquet(one_folder.replace("}", r"\}")).schema
+        stored = [StructField(_stored_name(field.name), field.dataType) for field in as_struct(schema)]
         # Declared as text, the folder names keep their leading zeros.
-        columns = StructType([*as_struct(schema), *(StructField(name, StringType()) for name in folders)])
-        reader = self.spark.read.schema(columns)
-        if wanted and not self.is_streamed():
+        reader = self.spark.read.schema(StructType([*stored, *(StructField(name, StringType()) for name in folders)]))
+        if by_pattern and not self.is_streamed():
             rows = reader.option("basePath", self.path).parquet(pattern)
         else:
             rows = reader.parquet(self.path)
         for folder, value in wanted.items():
-            rows = rows.where(F.col(folder) == (_place_folder(F.lit(value)) if folder in PLACE_FOLDERS else value))
-        return rows.drop(*folders)
+            rows = rows.where(F.col(folder) == (place_folder(F.lit(value)) if folder in PLACE_FOLDERS else value))
+        return _renamed(rows.drop(*folders), lambda name: name.removesuffix(_OWN_COLUMN))
 
     def is_streamed(self) -> bool:
         """Whether a stream writes this table. Its log then decides which files count."""
@@ -152,29 +121,32 @@ class Table:
             raise ValueError(f"{self.path} is written by a stream, whose readers would not see appended files")
         self._write(rows, day, "append")
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of an undated table, and return their number."""
-        folders, seen = place_folders() if _has_place(rows) else {}, Observation()
-        counted = rows.withColumns(folders).observe(seen, F.count("*").alias("rows"))
-        counted.write.save(self.path, "parquet", "overwrite", list(folders), partitionOverwriteMode="static")
-        return seen.get["rows"]
-
-    def replace_snapshot(self, rows: DataFrame, day: date, state_meanwhile: str = WRITING) -> None:
-        """Make ``rows`` the whole snapshot of the date; other dates stay. ``rows`` must not be read from it."""
-        earlier = storage.matching(self.spark, self.path + Scope.on(day).pattern(PLACE_FOLDERS + DATE_FOLDERS))
-        old_file_in = {folder: storage.last_matching(self.spark, f"{folder}/*.parquet") for folder in earlier}
-        self._mark(day, state_meanwhile)
+    def replace(
+        self, rows: DataFrame, day: date | None = None, *, state_meanwhile: str = WRITING, **measures: Column
+    ) -> dict:
+        """Make ``rows`` the whole content of an undated table, or of the date or month of ``day``; others stay.
+
+        Returns the number of ``rows`` and the aggregates ``measures``, all taken during the write. The rows are
+        not shuffled (see :func:`gathered_by_place`), and must not be read from what they replace.
+        """
+        scope, seen = Scope.on(day), Observation()
+        earlier = storage.matching(self.spark, self.path + scope.pattern(self.places + self.dates))
+        old_file_in = {folder: storage.first_file(self.spark, folder) for folder in earlier}
+        measures["rows"] = F.count("*")
+        measured = rows.observe(seen, *(each.alias(name) for name, each in measures.items()))
+        self._mark(scope, state_meanwhile)
         # Where there is nothing to replace, appending spares Spark moving every folder on its own.
-        self._write(gathered_by_place(rows), day, "append" if _has_place(rows) and not earlier else "overwrite")
-        # Spark replaces only the places that the new rows mention. The snapshot of the others is now empty.
+        self._write(measured, day, "append" if _has_place(rows) and not old_file_in else "overwrite")
+        # Spark replaces only the places that the new rows mention. The others are now empty.
         for folder, old_file in old_file_in.items():
             if old_file and storage.exists(self.spark, old_file):
-                rows.limit(0).write.mode("overwrite").parquet(folder)
-        self._mark(day, COMPLETE)
+                _renamed(rows.limit(0), _stored_name).write.mode("overwrite").parquet(folder)
+        self._mark(scope, COMPLETE)
+        return seen.get
 
     def latest_snapshot(self, until: date) -> tuple[date, str] | None:
         """Date and state of the newest snapshot that is not after ``until``."""
-        for marker in storage.matching(self.spark, f"{self.path}/_snapshots/[0-9]*"):
+        for marker in storage.matching(self.spark, f"{self._marker(EVERYTHING)}.*"):
             day, _, state = marker.rpartition("/")[2].split(".")
             if day <= until.isoformat():
                 return date.fromisoformat(day), state
@@ -185,34 +157,59 @@ class Table:
         latest = self.latest_snapshot(until)
         if latest is None:
             return None
-        day, state = latest
-        if state != COMPLETE:
-            raise RuntimeError(f"The snapshot of {day} in {self.path} is not complete; run its job again")
-        return self.read(Scope.on(day), schema)
-
-    def _mark(self, day: date, state: str) -> None:
-        """Record a snapshot's new state. Markers are numbered, and the last of a date counts."""
-        number = len(list(storage.matching(self.spark, f"{self.path}/_snapshots/{day}.*")))
-        storage.mark(self.spark, f"{self.path}/_snapshots/{day}.{number:06}.{state}")
-
-    def _write(self, rows: DataFrame, day: date | Column, mode: str) -> None:
+        self._require_complete(dict([latest]))
+        return self.read(Scope.on(latest[0]), schema)
+
+    def _marker(self, scope: Scope) -> str:
+        """How the markers of a scope's dates begin. A view's lie beside it, where replacing it cannot reach them."""
+        dates = "-".join(scope.values().get(folder, "[0-9]*") for folder in self.dates)
+        if self.dates == DATE_FOLDERS:
+            return f"{self.path}/_snapshots/{dates}"
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/_states/{name}/{dates or 'latest'}"
+
+    def _mark(self, scope: Scope, state: str) -> None:
+        """Record a new state. Markers are numbered, and the last of a date counts."""
+        number = len(list(storage.matching(self.spark, f"{self._marker(scope)}.*")))
+        storage.mark(self.spark, f"{self._marker(scope)}.{number:06}.{state}")
+
+    def _states(self, scope: Scope) -> dict[str, str]:
+        markers = reversed(list(storage.matching(self.spark, f"{self._marker(scope)}.*")))
+        return dict(marker.rpartition("/")[2].split(".")[::2] for marker in markers)
+
+    def _require_complete(self, states: dict) -> None:
+        for part, state in states.items():
+            if state != COMPLETE:
+                raise RuntimeError(f"{self.path} ({part}) is not complete; run its job again")
+
+    def _write(self, rows: DataFrame, day: date | Column | None, mode: str) -> None:
         if _has_place(rows):
-            folders = place_folders() | date_folders(F.lit(day))
-            writer = rows.withColumns(folders).write.partitionBy(*folders)
+            folders = place_folders(self.places) | date_folders(F.lit(day), self.dates)
+            writer = _renamed(rows, _stored_name).withColumns(folders).write.partitionBy(*folders)
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
         else:
-            rows.write.mode(mode).parquet(self.path + Scope.on(day).pattern(DATE_FOLDERS))
+            rows.write.mode(mode).parquet(self.path + Scope.on(day).pattern(self.dates))
 
 
 def _has_place(rows: DataFrame) -> bool:
     return {"_region", "_country"} <= set(rows.columns)
 
 
-def gathered_by_place(rows: DataFrame) -> DataFrame:
+def _stored_name(name: str) -> str:
+    return name + _OWN_COLUMN if name.lower() in PLACE_FOLDERS + DATE_FOLDERS else name
+
+
+def _renamed(rows: DataFrame, new_name: Callable[[str], str]) -> DataFrame:
+    names = list(map(new_name, rows.columns))
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def gathered_by_place(rows: DataFrame, *also_by: str) -> DataFrame:
     """Prepare scattered rows for writing: a small country goes into one file, a large one is still spread out."""
     if not _has_place(rows):
         return rows
-    return rows.withColumns(place_folders()).hint("rebalance", *PLACE_FOLDERS).drop(*PLACE_FOLDERS)
+    folder = F.xxhash64(*also_by, F.lower("_region"), F.lower("_country"))
+    return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
 
 
 @dataclass(frozen=True)
@@ -225,18 +222,18 @@ class TenantLake:
 
     def folder(self, area: str) -> str:
         """The tenant's folder in a layer, or in another top-level area such as the run records."""
-        return f"{self.root.rstrip('/')}/{area}/tenants/{_checked(self.name)}"
+        return f"{self.root.rstrip('/')}/{area}/tenants/{folder_name(self.name)}"
 
     def table(self, layer: str, name: str, source: str | None = None) -> Table:
         parts = [source, name.lower()] if _filed_by_source(layer) else [name.lower()]
-        return Table(self.spark, "/".join([self.folder(layer), *map(_checked, parts)]), dated=layer != GOLD)
+        return self._table(layer, list(map(folder_name, parts)))
 
     def tables(self, layer: str, name: str | None = None, source: str | None = None) -> list[Table]:
         """The tables that exist in a layer, of any object and source unless they are named."""
         wanted = [source, name and name.lower()] if _filed_by_source(layer) else [name and name.lower()]
-        pattern = "/".join(_checked(part) if part else "*" for part in wanted)
-        found = [path.split("/") for path in storage.matching(self.spark, f"{self.folder(layer)}/{pattern}")]
-        return [self.table(layer, name=parts[-1], source=parts[-2]) for parts in found]
+        pattern = "/".join(folder_name(part) if part else "[^._]*" for part in wanted)
+        found = storage.matching(self.spark, f"{self.folder(layer)}/{pattern}")
+        return [self._table(layer, path.split("/")[-len(wanted) :]) for path in found]
 
     def scan(
         self,
@@ -251,6 +248,9 @@ class TenantLake:
         parts = [rows for table in tables if (rows := table.read(scope, schema)) is not None]
         return union_all(parts) if parts else None
 
+    def _table(self, layer: str, folders: Sequence[str]) -> Table:
+        return Table(self.spark, "/".join([self.folder(layer), *folders]), () if layer == GOLD else DATE_FOLDERS)
+
 
 def _filed_by_source(layer: str) -> bool:
     if layer not in LAYERS:
@@ -266,23 +266,22 @@ class Lake:
     root: str
     tenants: Sequence[str]
 
-    def __post_init__(self):
-        for name in self.tenants:
-            _checked(name)
-
     def tenant(self, name: str) -> TenantLake:
-        if _checked(name) not in self.tenants:
+        if leaves_folder(name):
+            raise ValueError(f"{name!r} cannot name a folder of the lake")
+        if name not in self.tenants:
             raise ValueError(f"Unknown tenant {name!r}")
         return TenantLake(self.spark, self.root, name)
 
     def each(self, job: Callable[[TenantLake], Result]) -> dict[str, Result]:
-        """Run a job for every tenant, side by side."""
+        """Run a job for every tenant, side by side. One that fails or is refused stops none of the others."""
         names = sorted(set(self.tenants))
-        return dict(zip(names, concurrently(self.spark, job, map(self.tenant, names))))
+        return dict(zip(names, concurrently(self.spark, lambda name: job(self.tenant(name)), names)))
 
     def distribute(self, rows: DataFrame, store: Callable[[TenantLake, DataFrame], Result]) -> dict[str, Result]:
-        """Hand every tenant its own part of a table of all tenants. See :func:`filed_by_tenant` for costly tables."""
-        return self.each(lambda tenant: store(tenant, rows.where(F.col("tenant_id") == tenant.name)))
+        """Hand every tenant its own part of a table of all tenants, which is computed only once."""
+        filed = filed_by_tenant(rows)
+        return self.each(lambda tenant: store(tenant, own_part(filed, tenant)))
 
     def gather(self, read: Callable[[TenantLake], DataFrame | None], schema: Schema) -> DataFrame:
         """The columns of ``schema`` from what ``read`` finds for each tenant, as one table."""
@@ -292,10 +291,23 @@ class Lake:
 
 
 def filed_by_tenant(rows: DataFrame, *also_by: str) -> DataFrame:
-    """Compute a table of all tenants once, in such a way that each can read its part without the others'."""
-    return materialize(rows, filed_by=["tenant_id", *also_by])
+    """Store a table of all tenants so that each can read its :func:`own_part` alone, gathered by place."""
+    filed = gathered_by_place(rows, "tenant_id").withColumn("_owner", F.md5("tenant_id"))
+    return materialize(filed, filed_by=["_owner", *also_by])
+
+
+def own_part(filed: DataFrame, tenant: TenantLake) -> DataFrame:
+    name = F.lit(tenant.name)
+    return filed.where((F.col("_owner") == F.md5(name)) & (F.col("tenant_id") == name)).drop("_owner")
 
 
 def tenants_in(rows: DataFrame) -> list[str]:
     """The distinct values of ``tenant_id``."""
     return sorted(name for (name,) in collect_at_most(rows.select("tenant_id").distinct(), MAX_TENANTS, "tenants"))
+
+
+def with_folders(tenants: Sequence[str]) -> list[str]:
+    """Those of the names found in data that can have a folder. The others are refused with a warning."""
+    for name in filter(leaves_folder, tenants):
+        log.warning("Refusing the tenant %r, whose name would leave its folder", name)
+    return [name for name in tenants if not leaves_folder(name)]

@@ -32,6 +32,13 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return next(matching(spark, pattern), None)
 
 
+def first_file(spark: SparkSession, folder: str) -> str | None:
+    """One of the Parquet files in a folder."""
+    file_system, location = _locate(spark, folder)
+    paths = (status.getPath().toString() for status in file_system.listStatus(location))
+    return next((path for path in paths if path.endswith(".parquet")), None)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is either there or not, wherever a job stops. It must not exist yet."""
     file_system, location = _locate(spark, path)

@@ -59,14 +59,16 @@ class KafkaTopics:
 class ArchivedTopics:
     """Messages in a Parquet file or folder. As a stream, each new file of a folder is a delivery.
 
-    ``sent_before`` shows the topics as they were at an earlier moment. File a large archive in one
-    folder per topic, as :meth:`publish` does, so that reading a topic skips the others.
+    ``sent_before`` shows the topics as they were at an earlier moment, and ``retained_since`` without the
+    messages that have expired. File a large archive in one folder per topic, as :meth:`publish` does, so
+    that reading a topic skips the others.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
     sent_before: datetime | None = None
+    retained_since: datetime | None = None
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Every message of the given topics, or of all."""
@@ -88,6 +90,8 @@ class ArchivedTopics:
     def _only(self, messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
         if self.sent_before:
             messages = messages.where(F.col("msg_time") < instant(self.sent_before))
+        if self.retained_since:
+            messages = messages.where(F.col("msg_time") >= instant(self.retained_since))
         return messages if topics is None else messages.where(F.col("topic").isin(list(topics)))
 
 

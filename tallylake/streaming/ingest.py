@@ -3,8 +3,10 @@
 None of them has a watermark, because sources resend and back-fill weeks later and every message must count.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tallylake.functions.parsing import parse_time
@@ -12,12 +14,13 @@ from tallylake.functions.times import elapsed, slot_number, slot_start, utc_date
 from tallylake.operators.landing import landed_readings
 from tallylake.operators.quality import EXTRACTION_INTERVAL
 from tallylake.plans.bronze import bronze_table, inventory_topic, read_bronze
-from tallylake.sources.lake import TenantLake, date_folders, place_folders
+from tallylake.session import portable
+from tallylake.sources.folders import date_folders, place_folders
+from tallylake.sources.lake import TenantLake
 from tallylake.sources.topics import Topics
 from tallylake.streaming.stored import AppendTable, StreamJob, checkpointed
 
-# Over how many tasks the copies of one payload are thinned out before they meet.
-_COPY_SPREAD = 256
+_PAYLOAD = ["topic", "payload_sha256"]
 
 
 def landing_stream(tenant: TenantLake, topics: Topics) -> StreamJob:
@@ -34,20 +37,21 @@ def landing_stream(tenant: TenantLake, topics: Topics) -> StreamJob:
 
 
 def distinct_payloads(messages: DataFrame, folder: str) -> StreamJob:
-    """Pass on the first message of each topic and payload; the state holds digests, not payloads.
+    """Pass on one message of each topic and payload; the state holds one digest for each, and no payloads.
 
-    A sender stuck in a retry loop must not flood one task, so copies are first dropped within shares.
+    A sender stuck in a retry loop must not flood one task, so the copies that a task sees together are dropped
+    before the shuffle, which needs no state.
     """
-    payload = ["topic", "payload_sha256"]
     digested = messages.where(F.col("msg_value").isNotNull()).withColumns(
-        {
-            "payload_sha256": F.sha2("msg_value", 256),
-            "payload_bytes": F.length("msg_value"),
-            "share": F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(_COPY_SPREAD)),
-        }
+        {"payload_sha256": F.sha2("msg_value", 256), "payload_bytes": F.length("msg_value")}
     )
-    thinned = digested.dropDuplicates([*payload, "share"]).drop("share")
-    return StreamJob.appending(thinned.dropDuplicates(payload), folder)
+    return StreamJob.appending(digested.mapInArrow(_thinned, digested.schema).dropDuplicates(_PAYLOAD), folder)
+
+
+@portable
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(~batch.select(_PAYLOAD).to_pandas().duplicated().to_numpy())
 
 
 def feed_windows(messages: DataFrame, folder: str, length: timedelta = EXTRACTION_INTERVAL) -> StreamJob:

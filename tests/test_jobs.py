@@ -9,15 +9,25 @@ from tallylake.operators.health import inventory_health
 from tallylake.operators.positions import current_positions
 from tallylake.plans import refresh
 from tallylake.plans.bronze import land_records, read_bronze, run_bronze
-from tallylake.plans.gold import INVENTORY_HEALTH, REGIONAL_SUMMARY, STOCK_RISK, run_gold
+from tallylake.plans.compaction import CompactionReport, read_compacted, run_compaction
+from tallylake.plans.gold import (
+    FORECAST_PREFIX,
+    INVENTORY_HEALTH,
+    REGIONAL_SUMMARY,
+    STOCK_RISK,
+    run_forecast_gold,
+    run_gold,
+    run_monthly_gold,
+)
 from tallylake.plans.raw import UNNAMED, read_all_messages, run_raw_landing
 from tallylake.plans.refresh import Refresh
 from tallylake.plans.run_reports import GoldReport, LayerReport, RawReport, RefreshReport
-from tallylake.plans.serve import DISPLAY_COLUMNS, dashboard_page, read_as_user, read_view
-from tallylake.plans.silver import merge_inventory, run_conform, silver_table
+from tallylake.plans.serve import DISPLAY_COLUMNS, dashboard_page, read_as_user, read_for_requests, read_view
+from tallylake.plans.silver import merge_inventory, run_conform, run_silver, silver_table
 from tallylake.sources.lake import GOLD, Lake, Table
-from tallylake.sources.objects import INVENTORY
+from tallylake.sources.objects import FORECAST, INVENTORY
 from tallylake.sources.registry import Field, Mapping, ObjectDefinition, Registry
+from tallylake.sources.tables import local_table
 from tallylake.sources.topics import ArchivedTopics
 from tests.helpers import message, reading, stock_message, table, tuples, write_rows
 
@@ -63,6 +73,8 @@ def test_many_tenants_each_get_their_own_records(spark, tmp_path):
 def test_empty_input_writes_no_table(lake, topics_of, tmp_path):
     reports = Refresh(MONDAY, topics_of(message(None)), REGISTRY).run(lake)
     assert reports == {"acme": RefreshReport(LayerReport(1), LayerReport(), GoldReport())}
+    assert run_forecast_gold(lake, MONDAY, "2026-06") == {"acme": GoldReport()}
+    assert run_monthly_gold(lake, ["2026-05"]) == {"acme": {}} and run_compaction(lake) == {"acme": CompactionReport()}
     assert [area.name for area in (tmp_path / "lake").iterdir()] == ["runs"]
 
 
@@ -169,10 +181,74 @@ def test_raw_landing_loses_no_message_of_any_topic(spark, tmp_path, topics_of):
 
 
 def test_a_new_object_needs_registry_rows_only(lake, topics_of):
-    fields = (Field("door no", "integer", key=True), Field("day"), Field("is.open", "boolean"))
-    mappings = {"iot": (Mapping("door", "door no"), Mapping("day", "day"), Mapping("open", "is.open"))}
-    door, keyless = ObjectDefinition("DockDoor", fields, mappings), ObjectDefinition("Ping", fields[1:], mappings)
-    payload = {"door": 4, "day": "Monday", "open": "TRUE"}
+    fields = (Field("door no", "integer", key=True), Field("day"), Field("is.open", "boolean"), Field("Day", key=True))
+    renames = {"door": "door no", "day": "day", "open": "is.open", "Day": "Day"}
+    mappings = {"iot": tuple(Mapping(*names) for names in renames.items())}
+    door, keyless = ObjectDefinition("DockDoor", fields, mappings), ObjectDefinition("Ping", fields[1:3], mappings)
+    payload = {"door": 4, "day": "Monday", "open": "TRUE", "Day": 1}
     topics = topics_of(*(message(payload, f"acme.iot.{name}") for name in ("dockdoor", "ping", "unregistered")))
     (conformed,) = run_conform(lake, MONDAY, topics, Registry({("acme", "dockdoor"): door, ("acme", "ping"): keyless}))
-    assert [row[:3] for row in tuples(conformed.rows)] == [(4, "Monday", True)]
+    assert [row[:4] for row in tuples(conformed.rows)] == [(4, "Monday", True, "1")]
+
+
+def test_a_landing_that_is_retried_lands_once(lake, topics_of, monkeypatch):
+    append, attempts = Table.append, []
+
+    def fail_at_first(stored, rows, day):
+        attempts.append(day)
+        append(stored, rows.where("raise_error(matnr) IS NULL") if len(attempts) == 1 else rows, day)
+
+    monkeypatch.setattr(Table, "append", fail_at_first)
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "read")
+        reports = lake.each(Refresh(MONDAY, topics_of(stock_message()), REGISTRY).bronze(lake))
+    assert len(attempts) == 2 and reports == {"acme": LayerReport(1, {"arden": 1})}
+    assert read_bronze(lake.tenant("acme")).count() == 1
+
+
+def test_silver_reads_the_compact_copy_and_what_was_landed_since(lake, topics_of, tmp_path):
+    acme, topics = lake.tenant("acme"), topics_of(stock_message("A"), stock_message("B", _country="belmar"))
+    for run_time in (MONDAY, TUESDAY, TUESDAY):
+        run_bronze(lake, run_time, topics)
+    landed = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    assert run_compaction(lake) == run_compaction(lake) == {"acme": CompactionReport(6, 2, 2)}
+    assert all(file.read_bytes() == content for file, content in landed.items())
+    run_bronze(lake, TUESDAY, topics_of(stock_message("A", quantity=3)))
+    assert tuples(read_compacted(acme), "matnr", "labst") == [("A", 3), ("A", 10), ("B", 10)]
+    assert run_silver(lake, TUESDAY, REGISTRY) == {"acme": LayerReport(3, {"arden": 1, "belmar": 1})}
+
+
+def test_compaction_cuts_only_large_countries_into_several_files(spark, lake, tmp_path):
+    readings = [*(reading(str(number)) for number in range(3000)), reading(_country="belmar")]
+    land_records(lake, MONDAY, INVENTORY, "erp", table(spark, "stock_readings", readings))
+    run_compaction(lake, file_bytes=10_000)
+    files = [file.parent.name for file in (tmp_path / "lake" / "compact").rglob("*.parquet")]
+    assert files.count("country=belmar") == 1 < files.count("country=arden")
+
+
+def test_readings_that_are_all_invalid_are_still_counted(lake, topics_of):
+    run_bronze(lake, MONDAY, topics_of(stock_message(quantity=None)))
+    assert run_silver(lake, MONDAY, REGISTRY) == {"acme": LayerReport(1, {})}
+
+
+def test_forecast_views_are_served_beside_the_others_and_only_inside_allowed_scopes(spark, lake, topics_of):
+    acme, health = lake.tenant("acme"), FORECAST_PREFIX + INVENTORY_HEALTH
+    north = [stock_message("A", quantity=900), stock_message("B", _country="belmar")]
+    south = [stock_message("C", _region="south"), stock_message("D", _region="south", _country="corin")]
+    Refresh(MONDAY, topics_of(*north, *south), REGISTRY).run(lake)
+    forecast = {"tenant_id": "acme", "product_sku": "A", "region": "north", "country": "arden", "predicted_demand": 30}
+    forecasts = table(spark, "forecast_records", [forecast | {"forecast_period": "2026-06"}])
+    silver_table(acme, FORECAST).replace(forecasts, MONDAY)
+    report = GoldReport({INVENTORY_HEALTH: 4, REGIONAL_SUMMARY: 4, STOCK_RISK: 1}, 0, 1, 930)
+    assert run_forecast_gold(lake, MONDAY, "2026-06") == {"acme": report}
+    assert dashboard_page(acme, STOCK_RISK).count == 0
+    page = dashboard_page(acme, FORECAST_PREFIX + STOCK_RISK, {"country": "arden"})
+    assert tuples(page.records) == [("acme", "A", "W1", "arden", 900, 900.0, "OVERSTOCKED")]
+
+    names = ("tenant_id", "decision", "scope_level", "scope_value")
+    requests = [("acme", "allowed", "region", "North"), ("acme", "allowed", "country", "arden")]
+    requests += [("acme", "too_wide", None, None), ("../acme", "allowed", "global", None)]
+    authorized = local_table(spark, [dict(zip(names, each)) for each in requests], " string, ".join(names) + " string")
+    visible = read_for_requests(lake, health, authorized)
+    assert tuples(visible, "product_sku") == [("A",), ("B",), ("C",)]
+    assert not any("corin" in file for file in visible.inputFiles())

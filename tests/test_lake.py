@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallylake.sources.lake import BRONZE, GOLD, SILVER, Lake, Scope
+from tallylake.sources.folders import Scope
+from tallylake.sources.lake import BRONZE, GOLD, SILVER, Lake
 from tests.helpers import reading, table, tuples
 
 MONDAY, TUESDAY = date(2026, 6, 1), date(2026, 6, 2)
@@ -26,9 +28,9 @@ def folders_with_data(root):
 def test_layout(spark, lake, tmp_path):
     acme, rows = lake.tenant("acme"), rows_in(spark, "Arden", "ARDEN", _region="North")
     acme.table(BRONZE, "Inventory", "erp").append(rows, MONDAY)
-    acme.table(SILVER, "Inventory").replace_snapshot(rows, MONDAY)
-    acme.table(SILVER, "Product").replace_snapshot(rows.select("matnr"), MONDAY)
-    assert acme.table(GOLD, "health").replace(rows) == 2
+    acme.table(SILVER, "Inventory").replace(rows, MONDAY)
+    acme.table(SILVER, "Product").replace(rows.select("matnr"), MONDAY)
+    assert acme.table(GOLD, "health").replace(rows) == {"rows": 2}
     assert folders_with_data(tmp_path) == [
         "bronze/tenants/acme/erp/inventory/region=north/country=arden/year=2026/month=06/day=01",
         "gold/tenants/acme/health/region=north/country=arden",
@@ -55,22 +57,43 @@ def test_a_scope_touches_no_other_folder(spark, lake):
 
 def test_awkward_places_stay_inside_the_table_and_can_be_found(spark, lake, tmp_path):
     countries = ["007", "../../acme2", "a=b %41*", "Österreich", "x" * 300, "x" * 301, " "]
+    countries += ["y" * 100, "y" * 101, "z" * 247, "%" * 83, "日本", "中国", "{a,b}", "nul\0"]
     stored = lake.tenant("acme").table(GOLD, "health")
     stored.replace(rows_in(spark, "", *countries))
     assert all(folder.startswith("gold/tenants/acme/health/region=north/") for folder in folders_with_data(tmp_path))
     assert stored.read().count() == len(countries) + 1
     for country in countries:
-        assert tuples(stored.read(Scope(country=country)), "_country") == [(country,)]
+        scoped = stored.read(Scope(country=country))
+        assert tuples(scoped, "_country") == [(country,)] and len(scoped.inputFiles()) == 1
+    assert f"gold/tenants/acme/health/region=north/country={'y' * 101}" in folders_with_data(tmp_path)
 
 
-@pytest.mark.parametrize("name", ["../acme2", "a/b", "..", "", "acme*", "{acme,acme2}"])
-def test_names_that_leave_their_folder_are_refused(spark, lake, name):
+@pytest.mark.parametrize("name", ["../acme2", "a/b", "..", ""])
+def test_names_that_leave_their_folder_are_refused_and_stop_nobody_else(spark, lake, name):
+    served = []
     with pytest.raises(ValueError):
-        Lake(spark, lake.root, [name])
+        Lake(spark, lake.root, [name, "acme"]).each(lambda tenant: served.append(tenant.name))
+    assert served == ["acme"]
     with pytest.raises(ValueError):
         lake.tenant("acme").table(BRONZE, "inventory", name)
 
 
+def test_tenants_with_odd_names_get_visible_folders_of_their_own(spark, tmp_path):
+    names = ["acme", "acme*", "{acme,acme2}", "_staging", "~5Fstaging", "a=b", "t" * 400]
+    lake = Lake(spark, str(tmp_path), names)
+    rows = table(spark, "stock_readings", [reading(tenant_id=name) for name in names])
+    lake.distribute(rows, lambda tenant, own: tenant.table(BRONZE, "_stock", "erp*").append(own, MONDAY))
+    assert lake.each(lambda tenant: tuples(tenant.scan(BRONZE), "tenant_id")) == {name: [(name,)] for name in names}
+
+
+def test_fields_that_are_named_like_folders_survive(spark, lake):
+    stored = lake.tenant("acme").table(SILVER, "inventory")
+    rows = rows_in(spark, "arden").withColumns({"day": F.lit("Monday"), "Region": F.lit(7)})
+    stored.replace(rows, MONDAY)
+    for schema in (None, rows.schema):
+        assert stored.read_snapshot(MONDAY, schema).collect()[0].asDict() == rows.first().asDict()
+
+
 def test_unknown_tenants_and_layers_are_errors(lake):
     with pytest.raises(ValueError, match="Unknown tenant"):
         lake.tenant("ACME")
@@ -82,9 +105,9 @@ def test_unknown_tenants_and_layers_are_errors(lake):
 
 def test_a_snapshot_is_replaced_whole_and_other_dates_stay(spark, lake):
     stored = lake.tenant("acme").table(SILVER, "inventory")
-    stored.replace_snapshot(rows_in(spark, "arden"), MONDAY)
-    stored.replace_snapshot(rows_in(spark, "arden", "ko'ru va"), TUESDAY)
-    stored.replace_snapshot(rows_in(spark, "ARDEN", "belmar"), TUESDAY)
+    stored.replace(rows_in(spark, "arden"), MONDAY)
+    stored.replace(rows_in(spark, "arden", "ko'ru va"), TUESDAY)
+    stored.replace(rows_in(spark, "ARDEN", "belmar"), TUESDAY)
     assert tuples(stored.read_snapshot(MONDAY), "_country") == [("arden",)]
     assert tuples(stored.read_snapshot(date(2027, 1, 1)), "_country") == [("ARDEN",), ("belmar",)]
     assert spark.read.parquet(stored.path).count() == 3
@@ -95,6 +118,31 @@ def test_a_half_written_snapshot_is_not_read(spark, lake):
     stored = lake.tenant("acme").table(SILVER, "inventory")
     failing = spark.range(1).selectExpr("'north' AS _region", "CAST(raise_error('made to fail') AS string) AS _country")
     with pytest.raises(Exception, match="made to fail"):
-        stored.replace_snapshot(failing, MONDAY)
+        stored.replace(failing, MONDAY)
     with pytest.raises(RuntimeError, match="not complete"):
         stored.read_snapshot(MONDAY)
+
+
+def test_a_view_whose_write_failed_is_an_error_until_it_is_published_again(spark, lake):
+    view = lake.tenant("acme").table(GOLD, "health")
+    view.replace(rows_in(spark, "arden"))
+    with pytest.raises(Exception, match="made to fail"):
+        view.replace(rows_in(spark, "belmar").withColumn("labst", F.raise_error("made to fail").cast("int")))
+    with pytest.raises(RuntimeError, match="not complete"):
+        view.read()
+    view.replace(rows_in(spark, "belmar"))
+    assert tuples(view.read(), "_country") == [("belmar",)]
+
+
+def test_the_months_of_a_view_and_its_latest_run_replace_only_themselves(spark, lake):
+    view = lake.tenant("acme").table(GOLD, "health")
+    view.by_month().replace(rows_in(spark, "april"), date(2026, 4, 1))
+    view.by_month().replace(rows_in(spark, "early may", _region="south"), date(2026, 5, 1))
+    view.replace(rows_in(spark, "earlier"))
+    view.replace(rows_in(spark, "latest"))
+    view.by_month().replace(rows_in(spark, "may", _region="NORTH"), date(2026, 5, 1))
+    assert tuples(view.read(), "_country") == [("latest",)]
+    assert tuples(view.read(Scope(year=2026)), "_country") == [("april",), ("may",)]
+    (file,) = view.read(Scope("North", None, 2026, 5)).inputFiles()
+    assert "/health/region=north/year=2026/month=05/" in file
+    assert view.read(Scope(year=2026, month=3)) is None

@@ -10,7 +10,8 @@ from tallylake.operators.landing import (
     with_reject_reason,
 )
 from tallylake.operators.quality import schema_drift, tenant_isolation_audit
-from tests.helpers import message, reading, stock_message, table, tuples
+from tallylake.queries.landing import bronze_landing
+from tests.helpers import message, reading, stock_message, table, tuples, write_tables
 
 WHOLE = '{"MATNR": "A", "LGORT": "W1", "_region": "north", "_country": "arden"}'
 
@@ -34,6 +35,21 @@ def test_the_topic_decides_the_owner_and_numbers_become_text(spark):
     assert tuples(land(spark, messages), "tenant_id", "matnr", "lgort", "_tenant_id") == [("acme", "4711", "", "other")]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    payload = '''{"x": [{"y": 0.5}], "MATNR": 12345678.5, "LGORT" : -1.50e+3, "LABST": 2.0, "EINME": 3,
+        "DLINL": {"at":1.5}, "_region": "a\\": 1.5", "_country": 123456789012345678901234567890}'''
+    landed = land(spark, [message(payload)])
+    assert tuples(landed, "matnr", "lgort", "labst", "einme", "dlinl", "_region", "_country") == [
+        ("12345678.5", "-1.50e+3", None, 3, '{"at":1.5}', 'a": 1.5', "123456789012345678901234567890")
+    ]
+
+
+def test_an_odd_tenant_name_stops_no_landing(spark, tmp_path):
+    messages = [stock_message(tenant=name) for name in ("acme", "_staging", "a*", "up/down")]
+    landed = bronze_landing(spark, write_tables(tmp_path, topic_messages=messages))
+    assert tuples(landed, "tenant_id") == [("_staging",), ("a*",), ("acme",)]
+
+
 def test_reject_reasons_agree_with_what_lands(spark):
     reasons = {
         WHOLE: None,
@@ -45,6 +61,9 @@ def test_reject_reasons_agree_with_what_lands(spark):
         f"[{WHOLE}]": "not_json_object",
         WHOLE[:-1]: "not_json_object",
         WHOLE + " junk": "not_json_object",
+        WHOLE + ",{}] junk": "not_json_object",
+        WHOLE + ",null]": "not_json_object",
+        WHOLE[:-1] + ', "a": 1.5, 2.5: 1}': "not_json_object",
         WHOLE + "," + WHOLE: "not_json_object",
         WHOLE.replace('"', "'"): "not_json_object",
         WHOLE.encode().replace(b"W1", b"\xff"): "not_json_object",
