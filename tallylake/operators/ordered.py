@@ -132,9 +132,11 @@ class OrderedGroups:
             points = sample.sample(min(0.5, _CUTS_AT_LIMIT / limit), seed=2)
             of_large = _attach(points, sizes.where(F.col("count") > limit), keys, "left_semi")
             cuts = of_large.groupBy(*keys).agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
-            cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+            held = cuts.toArrow()
+            most_cuts = max(map(len, held["_cuts"]), default=0)
+            cuts = rows.sparkSession.createDataFrame(held, cuts.schema)
             copies = sample.groupBy(*keys, "point").count().where(F.col("count") > limit)
-            return replace(groups, cuts=cuts, most_cuts=most_cuts or 0, many_copies=not copies.isEmpty())
+            return replace(groups, cuts=cuts, most_cuts=most_cuts, many_copies=not copies.isEmpty())
         finally:
             sample.unpersist()
 

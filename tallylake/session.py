@@ -18,6 +18,8 @@ CONCURRENT_JOBS = 12
 # Bounds whatever is held in memory or broadcast per tenant.
 MAX_TENANTS = 10_000
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the following step has to shuffle again for it.
@@ -26,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams accept any lateness, so their state only grows. It belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

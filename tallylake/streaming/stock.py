@@ -18,6 +18,8 @@ from tallylake.sources.objects import MARKET, POSITION
 from tallylake.sources.tables import no_rows
 from tallylake.streaming.stored import StreamJob, UpsertTable, checkpointed
 
+_PRODUCT = ("tenant_id", "product_sku")
+
 
 def _readings(messages: DataFrame) -> DataFrame:
     return landed_readings(messages, landed_at=F.col("msg_time"))
@@ -38,15 +40,16 @@ def live_regional_summary(messages: DataFrame, folder: str, thresholds: Threshol
     """
     spark = messages.sparkSession
     updates = current_positions(_readings(messages), PLACED_QUANTITIES).select(*POSITION, *PLACED_QUANTITIES)
-    positions = UpsertTable(spark, f"{folder}/positions", POSITION, updates.schema)
+    positions = UpsertTable(spark, f"{folder}/positions", POSITION, updates.schema, bucketed_by=_PRODUCT)
 
     def summarise(rows: DataFrame) -> DataFrame:
         return regional_summary(inventory_health(rows, thresholds), thresholds)
 
-    summary = UpsertTable(spark, f"{folder}/table", MARKET, summarise(no_rows(spark, updates.schema)).schema)
+    schema = summarise(no_rows(spark, updates.schema)).schema
+    summary = UpsertTable(spark, f"{folder}/table", MARKET, schema, bucketed_by=_PRODUCT)
 
     def revise(changed: DataFrame, batch: int) -> None:
-        products = positions.upsert(changed, batch).select("tenant_id", "product_sku").distinct()
+        products = positions.upsert(changed, batch).select(*_PRODUCT).distinct()
         current = positions.read(products, before=batch + 1)
         summary.upsert(summarise(current), batch, instead_of=summary.read(products, before=batch))
 
@@ -61,19 +64,23 @@ def live_stockout_alerts(messages: DataFrame, folder: str) -> StreamJob:
     """
     spark, entry_key = messages.sparkSession, (*POSITION, "extracted_at")
     timed = timed_readings(_readings(messages))
-    entries = UpsertTable(spark, f"{folder}/entries", entry_key, timed.schema, order=READING_ORDER[1:])
+    entries = UpsertTable(spark, f"{folder}/entries", entry_key, timed.schema, READING_ORDER[1:], bucketed_by=POSITION)
     no_series = Series(no_rows(spark, timed.schema), OrderedGroups(POSITION, ("extracted_at",)))
-    alerts = UpsertTable(spark, f"{folder}/table", (*POSITION, "ran_out_at"), stockout_alerts(no_series).schema)
+    schema = stockout_alerts(no_series).schema
+    alerts = UpsertTable(spark, f"{folder}/table", (*POSITION, "ran_out_at"), schema, bucketed_by=POSITION)
 
     def revise(arrived: DataFrame, batch: int) -> None:
         since = F.col("since")
         added = entries.upsert(newest(arrived, entry_key, entries.order), batch)
         touched = added.groupBy(*POSITION).agg(F.min("extracted_at").alias("since"))
         known = lookup(entries.read(touched.select(*POSITION), before=batch + 1), touched, POSITION)
-        tails = entries_since(known, since).select(*entry_key, "quantity")
-        series = Series(*OrderedGroups.store(tails, POSITION, ["extracted_at"]))
         raised = lookup(alerts.read(touched.select(*POSITION), before=batch), touched, POSITION)
-        alerts.upsert(stockout_alerts(series), batch, instead_of=raised.where(F.col("ran_out_at") >= since))
+        tails = entries_since(known, since).select(*entry_key, "quantity").persist()
+        try:
+            series = Series(tails, OrderedGroups.measure(tails, POSITION, ["extracted_at"]))
+            alerts.upsert(stockout_alerts(series), batch, instead_of=raised.where(F.col("ran_out_at") >= since))
+        finally:
+            tails.unpersist()
 
     return StreamJob(checkpointed(timed, folder).foreachBatch(revise), alerts)
 

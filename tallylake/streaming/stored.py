@@ -1,26 +1,33 @@
 """The stored tables that streams keep current, and running a stream."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tallylake.operators.keyed import lookup, newest
+from tallylake.operators.keyed import key_hash, lookup, newest
 from tallylake.sources import storage
 from tallylake.sources.tables import no_rows
 
+# The number of buckets of a new table; by default, that of the shuffle partitions. A table keeps its number.
+BUCKETS_SETTING = "spark.tallylake.streamBuckets"
+
 _BOOKKEEPING = [StructField("_batch", LongType()), StructField("_present", BooleanType())]
 
+# For each bucket, the names of the writes that hold its rows.
+Manifest = list[list[str]]
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A Parquet table with one row per key that micro-batches revise.
+    """A Parquet table with one row per key that micro-batches revise, at a cost that follows the batch.
 
-    A batch writes only its changes, into a folder named after it, so a retried batch rewrites the same
-    folder and changes nothing. Every ``compact_every`` batches the whole table is written out, and
-    readers skip all that came before. Of a key's rows, the greatest in ``order`` counts: by default
-    that of the latest batch.
+    Rows are filed in buckets by a hash of ``bucketed_by``, some or by default all of the keys. A batch writes
+    only its changes, and compacts only those buckets that it brings to ``compact_every`` writes. It commits by
+    storing a manifest, so a retried batch rewrites the same folders and changes nothing. Of a key's rows, the
+    greatest in ``order`` counts: by default that of the latest batch.
     """
 
     spark: SparkSession
@@ -28,52 +35,70 @@ class UpsertTable:
     keys: tuple[str, ...]
     schema: StructType
     order: tuple[str, ...] = ("_batch",)
+    bucketed_by: tuple[str, ...] = ()
     compact_every: int = 20
 
     def upsert(self, rows: DataFrame, batch: int, instead_of: DataFrame | None = None) -> DataFrame:
         """Store a batch's rows and return them. Those keys of ``instead_of`` that are not among them are removed."""
-        changes = rows.withColumn("_present", F.lit(True))
+        manifest, changes = self._manifest(before=batch), rows.withColumn("_present", F.lit(True))
         if instead_of is not None:
             changes = changes.join(instead_of.select(*self.keys), list(self.keys), "full")
-        folder = self._write(changes, batch, "changes")
-        if (batch + 1) % self.compact_every == 0:
-            everything = self._current([*self._folders(before=batch), folder])
-            self._write(everything.withColumn("_present", F.lit(True)), batch, "whole")
-        return self._current([folder])
+        changed, compacted = f"{batch:012}-changes", f"{batch:012}-whole"
+        touched = self._write(changes, batch, changed, len(manifest))
+        for bucket in touched:
+            manifest[bucket].append(changed)
+        if crowded := [bucket for bucket in touched if len(manifest[bucket]) >= self.compact_every]:
+            whole = self._current(manifest, crowded).withColumn("_present", F.lit(True))
+            filled = self._write(whole, batch, compacted, len(manifest))
+            for bucket in crowded:
+                manifest[bucket] = [compacted] if bucket in filled else []
+        storage.write_note(self.spark, self._commit(batch), {"buckets": manifest})
+        return self._current([[changed]] * len(manifest), touched)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The rows, as of now or ``before`` a batch; with ``matching``, those that agree with it in its key columns."""
-        return self._current(self._folders(before), matching)
+        """The rows, as of now or ``before`` a batch.
+
+        With ``matching``, those that agree with it in its columns, which include ``bucketed_by``. Only their
+        buckets are read.
+        """
+        manifest = self._manifest(before)
+        buckets = range(len(manifest))
+        if matching is not None and any(manifest):
+            buckets = [bucket for (bucket,) in matching.select(self._bucket(len(manifest))).distinct().collect()]
+        return self._current(manifest, buckets, matching)
 
-    def _folder(self, batch: int, kind: str) -> str:
-        return f"{self.path}/{batch:012}-{kind}"
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(key_hash(self.bucketed_by or self.keys), F.lit(buckets))
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> str:
-        folder = self._folder(batch, kind)
-        rows.withColumn("_batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(folder)
-        return folder
+    def _commit(self, batch: int) -> str:
+        return f"{self.path}/commits/{batch:012}.json"
 
-    def _folders(self, before: int | None) -> list[str]:
-        """The finished folders, back to the last whole copy."""
+    def _manifest(self, before: int | None) -> Manifest:
         if before is None:
-            latest = storage.last_matching(self.spark, f"{self.path}/*-changes")
-            before = int(latest.rpartition("/")[2].removesuffix("-changes")) + 1 if latest else 0
-        folders = []
+            latest = storage.last_matching(self.spark, f"{self.path}/commits/[0-9]*.json")
+            before = int(latest.rpartition("/")[2].removesuffix(".json")) + 1 if latest else 0
         for batch in reversed(range(before)):
-            whole, changes = self._folder(batch, "whole"), self._folder(batch, "changes")
-            if storage.exists(self.spark, f"{whole}/_SUCCESS"):
-                return [*folders, whole]
-            if storage.exists(self.spark, f"{changes}/_SUCCESS"):
-                folders.append(changes)
-        return folders
-
-    def _current(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+            if commit := storage.read_note(self.spark, self._commit(batch)):
+                return commit["buckets"]
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
+        return [[] for _ in range(int(buckets))]
+
+    def _write(self, rows: DataFrame, batch: int, name: str, buckets: int) -> set[int]:
+        """Write rows by bucket, and return the buckets that got any."""
+        seen = Observation()
+        filed = rows.withColumns({"_batch": F.lit(batch).cast("long"), "bucket": self._bucket(buckets)})
+        watched = filed.hint("rebalance", "bucket").observe(seen, F.collect_set("bucket").alias("buckets"))
+        watched.write.save(f"{self.path}/{name}", "parquet", "overwrite", "bucket", partitionOverwriteMode="static")
+        return set(seen.get["buckets"])
+
+    def _current(self, manifest: Manifest, buckets: Iterable[int], matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self.path}/{name}/bucket={bucket}" for bucket in buckets for name in manifest[bucket]]
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*folders)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+        if any(len(manifest[bucket]) > 1 for bucket in buckets):
             rows = newest(rows, self.keys, self.order)
         return rows.where("_present").select(*self.schema.names)
 

@@ -11,11 +11,14 @@ from tallylake.functions.times import instant
 from tallylake.plans.bronze import BRONZE_SCHEMA, bronze_table, read_bronze
 from tallylake.queries import streams
 from tallylake.queries.inputs import LATEST_LANDING, Inputs
-from tallylake.sources.lake import Lake, Scope
+from tallylake.session import scratch_folder
+from tallylake.sources import storage
+from tallylake.sources.folders import Scope
+from tallylake.sources.lake import Lake
 from tallylake.sources.tables import local_table
 from tallylake.sources.topics import ArchivedTopics
 from tallylake.streaming import ingest, stock
-from tallylake.streaming.stored import UpsertTable
+from tallylake.streaming.stored import BUCKETS_SETTING, UpsertTable
 from tests.helpers import (
     assert_matches_sql,
     database,
@@ -197,12 +200,37 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, tmp_path):
     def rows(**values):
         return local_table(spark, [{"key": key, "value": value} for key, value in values.items()], schema)
 
-    stored.upsert(rows(a=1, b=1, c=1), 0)
+    with settings(spark, {BUCKETS_SETTING: "1"}):
+        stored.upsert(rows(a=1, b=1, c=1), 0)
     stored.upsert(rows(a=2), 1, instead_of=rows(a=1, b=1))
     stored.upsert(rows(d=3), 2)
     assert tuples(stored.read()) == [("a", 2), ("c", 1), ("d", 3)]
     assert tuples(stored.read(before=1)) == [("a", 1), ("b", 1), ("c", 1)]
-    assert {file.split("/")[-2].lstrip("0") for file in stored.read().inputFiles()} == {"1-whole", "2-changes"}
+    assert {file.split("/")[-3].lstrip("0") for file in stored.read().inputFiles()} == {"1-whole", "2-changes"}
+
+
+def test_a_batch_reads_and_compacts_only_its_own_bucket_and_needs_no_success_files(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id % 50 AS product", "id AS site", "1 AS value")
+    keys = ("product", "site")
+    stored = UpsertTable(spark, str(tmp_path), keys, rows.schema, bucketed_by=keys[:1], compact_every=2)
+    with settings(spark, {BUCKETS_SETTING: "8", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        stored.upsert(rows, 0)
+        touched = stored.upsert(rows.where("site = 7").replace(1, 2, "value"), 1).select("product")
+    assert not list(tmp_path.rglob("_SUCCESS")) and len(list(tmp_path.glob("*-whole/bucket=*"))) == 1
+    assert len(stored.read().inputFiles()) == 8 and stored.read().count() == 200
+    of_product = stored.read(touched)
+    assert len(set(of_product.inputFiles()) - set(touched.inputFiles())) == 1
+    assert tuples(of_product, "site", "value") == [(7, 2), (57, 1), (107, 1), (157, 1)]
+
+
+def test_batches_leave_no_scratch_tables(spark, tmp_path, deliveries):
+    def catch_up(topics):
+        return stock.live_stockout_alerts(topics.stream(), str(tmp_path / "job")).catch_up()
+
+    everything_in_scratch = scratch_folder(spark, "any").rpartition("/")[0] + "/*"
+    before = list(storage.matching(spark, everything_in_scratch))
+    run_with_restarts(spark, tmp_path / "inbox", deliveries[:1], catch_up)
+    assert list(storage.matching(spark, everything_in_scratch)) == before
 
 
 def test_stream_landing_query(spark, data_dir):
