@@ -1,13 +1,11 @@
-"""Algorithms on each tenant's directed graph, given as rows of ``tenant_id``, ``origin`` and ``destination``.
+"""Components and subtree sums of each tenant's graph.
 
-Supply lanes form long chains and have hubs, so nothing here walks a chain hop by hop or pairs up a
-hub's neighbours. Every pass is stored in the shared scratch folder and so survives lost executors.
+Supply lanes and organisations form long chains and have hubs, so nothing here walks a chain hop by hop or pairs
+up a hub's neighbours. Every pass is stored in the shared scratch folder and so survives lost executors.
 """
 
-import random
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count, product
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,14 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from tallylake.operators.keyed import lookup, union_all
 from tallylake.session import materialize, materialize_measuring, portable
 
-# About how many edges one task simplifies at a time.
-SHARE_EDGES = 50_000
-
 _ENDS = ("origin", "destination")
-# A node with more edges than this is not bypassed, which limits its shortcuts to sixteen.
-_BYPASS_DEGREE = 8
-# Enough to reduce a chain of billions of nodes. Whatever is left over is searched as part of the core.
-_BYPASS_PASSES = 60
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -86,139 +77,44 @@ def least_linked(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def all_distances(edges: DataFrame, graph: Sequence[str] = ("tenant_id",)) -> DataFrame:
-    """The fewest ``hops`` from every node to every other that it reaches, for edges with ``hops``.
+def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """For rows of ``tenant_id``, ``node`` and ``parent``, the sums of ``values`` over each node and all below it.
 
-    Every pass doubles the length of the paths found. Meant for hierarchies, in which a node reaches
-    only its few ancestors. The columns ``graph`` tell separate graphs apart.
+    By pointer doubling: after k passes a node has summed 2^k levels and points at its 2^k-th ancestor, to which it
+    hands its sums next. There is one row per node throughout. Pointers that never run out end up on a cycle, and
+    every node of a cycle has all that hangs on it below itself, once.
     """
-    paths, state = edges.select(*graph, "origin", "destination", "hops"), None
-    while True:
-        onward = paths.select(
-            *graph, F.col("origin").alias("destination"), F.struct("destination", "hops").alias("onward")
-        )
-        longer = lookup(paths, onward, [*graph, "destination"], "inner").select(
-            *graph, "origin", "onward.destination", (F.col("hops") + F.col("onward.hops")).alias("hops")
+    key, sums = ["tenant_id", "node"], [f"sum_{name}" for name in values]
+    parents = nodes.select("tenant_id", F.col("node").alias("parent"), F.col("node").alias("ancestor"))
+    state = materialize(
+        lookup(nodes, parents, ["tenant_id", "parent"]).select(
+            *key, "ancestor", F.col("node").alias("least"), *values, *(F.col(v).alias(s) for v, s in zip(values, sums))
         )
-        earlier = state
-        paths, *state = materialize_measuring(_shortest(paths.unionByName(longer), graph), F.count("*"), F.sum("hops"))
-        if state == earlier:
-            return paths
-
-
-def _shortest(paths: DataFrame, graph: Sequence[str]) -> DataFrame:
-    between_others = paths.where(F.col("origin") != F.col("destination"))
-    return between_others.groupBy(*graph, "origin", "destination").agg(F.min("hops").alias("hops"))
-
-
-def nearest_sources(edges: DataFrame, sources: DataFrame, targets: DataFrame, item: str) -> DataFrame:
-    """For each target, the ``source`` of the same item that reaches it in the fewest ``hops``; ties go to the least.
-
-    Sources and targets are rows of ``tenant_id``, ``item`` and ``node``. Unreachable targets are left out.
-
-    The graph is prepared once for all items as a contraction hierarchy (Geisberger et al., 2008): a
-    shortest path climbs from its source to a hub, may cross the densely linked core, and descends to
-    its target. Sources and targets therefore meet at a few hubs each, and not in pairs.
-    """
-    climbs, core = _hierarchy(edges)
-    hubs = all_distances(climbs, ["tenant_id", "forward"])
-
-    def at_hubs(rows: DataFrame, forward: bool) -> DataFrame:
-        above = hubs.where(F.col("forward") == forward).select(
-            "tenant_id", F.col("origin").alias("node"), F.col("destination").alias("hub"), "hops"
+    )
+    pointed_at = None
+    for passes in count(1):
+        above = state.select("tenant_id", F.col("node").alias("ancestor"), F.struct("ancestor", "least").alias("above"))
+        handed = state.groupBy("tenant_id", F.col("ancestor").alias("node")).agg(
+            F.struct(*(F.try_sum(name).alias(name) for name in sums)).alias("handed")
         )
-        itself = rows.withColumns({"hub": F.col("node"), "hops": F.lit(0)})
-        return itself.unionByName(lookup(rows, above, ["tenant_id", "node"], "inner"))
-
-    at_hub = ["tenant_id", item, "hub"]
-    offers = _nearest(at_hubs(sources, forward=True).withColumnRenamed("node", "source"), at_hub)
-    if not core.isEmpty():
-        offers = _spread(materialize(offers), core, at_hub)
-    descents = at_hubs(targets, forward=False).withColumnRenamed("hops", "descent")
-    arrivals = lookup(descents, offers, at_hub, "inner").withColumn("hops", F.col("hops") + F.col("descent"))
-    return _nearest(arrivals, ["tenant_id", item, "node"])
-
-
-def _nearest(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return offers.groupBy(*keys).agg(F.min(F.struct("hops", "source")).alias("best")).select(*keys, "best.*")
-
-
-def _hierarchy(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bypass thinly linked nodes with shortcuts until none is left.
-
-    Returns the climbs, which lead from each bypassed node to the neighbours that outlasted it, along
-    an edge (``forward``) or against it, and the edges of the core that remains.
-    """
-    is_climb = F.col("forward").isNotNull()
-    edges = edges.select("tenant_id", "origin", "destination", F.lit(1).alias("hops"))
-    remaining, size = materialize_measuring(edges, F.count("*"))
-    climbs = []
-    for seed in range(_BYPASS_PASSES):
-        outcome, climbed, size = materialize_measuring(
-            _bypass(remaining, seed, shares=size // SHARE_EDGES + 1), F.count_if(is_climb), F.count_if(~is_climb)
+        doubled = lookup(state, above, ["tenant_id", "ancestor"]).join(handed, key, "left").select(
+            *key,
+            "above.ancestor",
+            F.least("least", "above.least").alias("least"),
+            *values,
+            *(F.try_add(name, F.zeroifnull(f"handed.{name}")).alias(name) for name in sums),
+            F.col("handed").isNotNull().alias("is_pointed_at"),
         )
-        climbs.append(outcome.where(is_climb))
-        remaining = outcome.where(~is_climb).drop("forward")
-        if not (climbed and size):
+        before = pointed_at
+        state, pointing, pointed_at = materialize_measuring(doubled, F.count("ancestor"), F.count_if("is_pointed_at"))
+        if not pointing:
+            return state.select(*key, *sums).toDF(*key, *values)
+        if pointed_at == before and 2**passes >= pointed_at:
             break
-    return union_all(climbs), remaining
-
-
-def _bypass(edges: DataFrame, seed: int, shares: int) -> DataFrame:
-    """One pass of :func:`_hierarchy`: the new climbs, and with null ``forward`` the edges that remain.
 
-    Each edge goes to the share of its less linked end. A node whose edges all meet in one share can be
-    bypassed there, and that holds at least for every thin node that is less linked than its neighbours.
-    """
-    degrees = edges.unpivot("tenant_id", _ENDS, "end", "node").groupBy("tenant_id", "node").count()
-    for end in _ENDS:
-        edges = lookup(edges, degrees.toDF("tenant_id", end, f"{end}_degree"), ["tenant_id", end], "inner")
-    owner = F.least(
-        *(F.struct(F.col(f"{end}_degree").alias("degree"), F.xxhash64(end, F.lit(seed)).alias("hash")) for end in _ENDS)
-    )
-    # An edge between two hubs only passes through, so those are spread evenly.
-    spread_by = F.when(owner["degree"] <= _BYPASS_DEGREE, owner["hash"]).otherwise(F.xxhash64(*_ENDS))
-    by_share = edges.withColumn("share", F.pmod(spread_by, F.lit(shares))).groupBy("tenant_id", "share")
-    schema = "tenant_id string, origin string, destination string, hops int, forward boolean"
-    return _shortest(by_share.applyInPandas(_bypass_in_share, schema), ["tenant_id", "forward"])
-
-
-@portable
-def _bypass_in_share(edges: pd.DataFrame) -> pd.DataFrame:
-    """Bypass the thin nodes whose edges all lie in this share. A shuffled order keeps the climbs short."""
-    outbound, inbound, degree = defaultdict(dict), defaultdict(dict), {}
-    for edge in edges.itertuples():
-        outbound[edge.origin][edge.destination] = inbound[edge.destination][edge.origin] = edge.hops
-        degree[edge.origin], degree[edge.destination] = edge.origin_degree, edge.destination_degree
-    waiting = sorted(node for node in degree if len(outbound[node]) + len(inbound[node]) == degree[node])
-    random.Random(0).shuffle(waiting)
-    rows, rows_before = [], None
-    while len(rows) != rows_before:
-        rows_before = len(rows)
-        for node in waiting:
-            if len(outbound[node]) + len(inbound[node]) > _BYPASS_DEGREE:
-                continue
-            after, before = outbound.pop(node), inbound.pop(node)
-            rows += [(node, other, inbound[other].pop(node), True) for other in after]
-            rows += [(node, other, outbound[other].pop(node), False) for other in before]
-            for start, end in product(before, after):
-                if start != end and before[start] + after[end] < outbound[start].get(end, np.inf):
-                    outbound[start][end] = inbound[end][start] = before[start] + after[end]
-    rows += [(start, end, hops, None) for start, ends in outbound.items() for end, hops in ends.items()]
-    outcome = pd.DataFrame(rows, columns=["origin", "destination", "hops", "forward"])
-    return outcome.assign(tenant_id=edges["tenant_id"].iloc[0])
-
-
-def _spread(offers: DataFrame, core: DataFrame, at_hub: Sequence[str]) -> DataFrame:
-    """Pass the best offer per item and hub along the core's edges until no hub hears of a better one."""
-    onward = core.select("tenant_id", F.col("origin").alias("hub"), "destination", F.col("hops").alias("step"))
-    news = offers
-    while not news.isEmpty():
-        passed_on = lookup(news, onward, ["tenant_id", "hub"], "inner").withColumns(
-            {"hub": F.col("destination"), "hops": F.col("hops") + F.col("step")}
-        )
-        known = offers.select(*at_hub, F.struct("hops", "source").alias("known"))
-        better = F.col("known").isNull() | (F.struct("hops", "source") < F.col("known"))
-        news = materialize(_nearest(passed_on, at_hub).join(known, list(at_hub), "left").where(better).drop("known"))
-        offers = materialize(_nearest(offers.unionByName(news), at_hub))
-    return offers
+    # Only the nodes of cycles are still pointed at, and each has seen the least node of its cycle.
+    on_cycles = state.where("is_pointed_at").select(*key, F.col("least").alias("cycle"))
+    hanging = lookup(state, on_cycles.withColumnRenamed("node", "ancestor"), ["tenant_id", "ancestor"], "inner")
+    totals = hanging.groupBy("tenant_id", "cycle").agg(*(F.sum(name).alias(name) for name in values))
+    others = state.where(~F.col("is_pointed_at")).select(*key, *sums).toDF(*key, *values)
+    return union_all([others, lookup(on_cycles, totals, ["tenant_id", "cycle"]).drop("cycle")])

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, functions as F
 
-from tallylake.functions.columns import total
 from tallylake.functions.coverage import OVERSTOCKED, has_status
 from tallylake.functions.parsing import status_is
-from tallylake.operators.graph import all_distances, connected_components, nearest_sources
+from tallylake.operators.graph import connected_components, subtree_sums
 from tallylake.operators.keyed import lookup
+from tallylake.operators.routes import nearest_sources
 from tallylake.session import materialize
 from tallylake.sources.objects import POSITION
 
@@ -27,22 +27,17 @@ def org_tree_stock(org_units: DataFrame, positions: DataFrame) -> DataFrame:
     for level, place in (("warehouse", F.col("warehouse_code")), ("country", F.lower("country"))):
         units = org_units.where(F.col("unit_level") == level).groupBy("tenant_id", place.alias(level))
         stock = lookup(stock, units.agg(F.min("unit_id").alias(f"{level}_unit")), ["tenant_id", level])
-    own_stock = stock.groupBy(F.coalesce("warehouse_unit", "country_unit").alias("origin")).agg(
+    own_stock = stock.groupBy(F.coalesce("warehouse_unit", "country_unit").alias("unit_id")).agg(
         *(F.sum(name).alias(name) for name in measures)
     )
-
-    def links_to(column: str) -> DataFrame:
-        return org_units.select(
-            "tenant_id", F.col("unit_id").alias("origin"), F.col(column).alias("destination"), F.lit(1).alias("hops")
-        )
-
-    subtrees = (
-        all_distances(links_to("parent_id").dropna())
-        .unionByName(links_to("unit_id"))
-        .join(own_stock, "origin", "left")
-        .groupBy("tenant_id", F.col("destination").alias("unit_id"))
-        .agg(F.count("*").alias("subtree_units"), *(total(name).alias(name) for name in measures))
+    units = org_units.join(own_stock, "unit_id", "left").select(
+        "tenant_id",
+        F.col("unit_id").alias("node"),
+        F.col("parent_id").alias("parent"),
+        F.lit(1).cast("long").alias("subtree_units"),
+        *(F.zeroifnull(name).alias(name) for name in measures),
     )
+    subtrees = subtree_sums(materialize(units), ["subtree_units", *measures]).withColumnRenamed("node", "unit_id")
     return org_units.join(subtrees, ["tenant_id", "unit_id"]).select(
         "unit_id", "tenant_id", "unit_level", "subtree_units", *measures
     )

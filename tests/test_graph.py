@@ -3,11 +3,12 @@
 import random
 from collections import defaultdict
 
-import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.operators import graph
 from tallylake.operators.network import org_tree_stock
 from tallylake.operators.positions import current_positions
+from tallylake.operators.routes import nearest_sources
 from tallylake.sources.tables import local_table
 from tests.helpers import reading, settings, table, tuples
 
@@ -64,14 +65,12 @@ def test_components_merge_across_batches(spark):
     assert len(labelled) == sum(len(nodes) for _, nodes in expected)
 
 
-@pytest.mark.parametrize("share_edges", [graph.SHARE_EDGES, 400])
-def test_nearest_sources(spark, monkeypatch, share_edges):
-    monkeypatch.setattr(graph, "SHARE_EDGES", share_edges)
-    graphs, pick = shapes(), random.Random(7)
+def assert_nearest_sources(spark, graphs, source_counts):
+    pick = random.Random(7)
     sources, targets, expected = [], [], []
     for tenant, pairs in graphs.items():
         nodes = sorted({node for pair in pairs for node in pair} | {"isolated"})
-        for item, source_count in (("rare", 1), ("common", 9), ("absent", 0)):
+        for item, source_count in source_counts.items():
             chosen = pick.sample(nodes, source_count + 25)
             reach = {node: distances_from(node, pairs) for node in chosen[:source_count]}
             sources += [{"tenant_id": tenant, "item": item, "node": node} for node in reach]
@@ -80,12 +79,42 @@ def test_nearest_sources(spark, monkeypatch, share_edges):
                 offers = [(hops[node], source) for source, hops in reach.items() if node in hops]
                 expected += [(tenant, item, node, *min(offers))] if offers else []
     schema = "tenant_id string, item string, node string"
-    nearest = graph.nearest_sources(
+    nearest = nearest_sources(
         edge_table(spark, graphs), local_table(spark, sources, schema), local_table(spark, targets, schema), "item"
     )
     assert tuples(nearest, "tenant_id", "item", "node", "hops", "source") == sorted(expected)
 
 
+def test_nearest_sources(spark):
+    assert_nearest_sources(spark, shapes(), {"rare": 1, "common": 9, "absent": 0})
+
+
+def test_a_long_and_densely_linked_ring_is_crossed_in_few_passes(spark, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given, **named: writes.append(write(*given, **named)))
+    ring = {(f"n{at}", f"n{(at + step) % 400}") for at in range(400) for step in range(1, 6)}
+    assert_nearest_sources(spark, {"ring": ring}, {f"item{number}": 1 + number % 2 for number in range(60)})
+    # The longest route has 80 hops.
+    assert len(writes) < 25
+
+
+def test_subtree_sums_count_each_node_once_on_chains_and_cycles_of_any_length(spark):
+    pick = random.Random(8)
+    parents = {"ring": {n: (n + 1) % 37 for n in range(37)}, "random": {n: pick.randrange(130) for n in range(120)}}
+    parents["ring"] |= {n: n - 1 for n in range(37, 60)}
+    rows = [
+        {"tenant_id": tenant, "node": node, "parent": parent, "value": node}
+        for tenant, links in parents.items()
+        for node, parent in links.items()
+    ]
+    nodes = local_table(spark, rows, "tenant_id string, node long, parent long, value long")
+    assert tuples(graph.subtree_sums(nodes, ["value"])) == sorted(
+        (tenant, node, sum(distances_from(node, [link[::-1] for link in links.items()])))
+        for tenant, links in parents.items()
+        for node in links
+    )
+
+
 def test_the_org_tree_may_be_deep_and_have_cycles(spark):
     def unit(name, parent, level="area", tenant="acme", **places):
         return {"unit_id": name, "tenant_id": tenant, "unit_level": level, "parent_id": parent, **places}
