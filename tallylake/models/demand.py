@@ -1,11 +1,9 @@
 """Forecasting a month's demand per product and country from the usage seen in stock readings."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallylake.functions.columns import total
-from tallylake.functions.times import DAY, elapsed, instant, month_start
+from tallylake.functions.times import DAY, elapsed, month_start, utc_date
 from tallylake.models.linear import Feature, fit_per_tenant
 from tallylake.operators.health import MONTH_DAYS
 from tallylake.operators.history import Series, stock_movements
@@ -13,30 +11,49 @@ from tallylake.operators.ordered import previous
 from tallylake.session import materialize
 from tallylake.sources.objects import MARKET
 
-MODEL_VERSION = "log-ridge-1"
+MODEL_VERSION = "log-ridge-2"
 
-_LARGEST_DEMAND = 2**31 - 1
 
+def _monthly_examples(movements: DataFrame, period: str) -> DataFrame:
+    """Per market and ``month`` after its first, up to the period: what was known by then, and the ``actual`` usage.
 
-def _history_before(previous_start: datetime, start: datetime, end: datetime) -> Column:
-    """Aggregate over a market's movements: what was known when a month began, and its ``actual`` usage."""
+    The windows see one row per month in which a market reported.
+    """
     moment, used, days = F.col("extracted_at"), F.col("used"), F.col("days_since_previous")
-    known = moment < instant(start)
-    fell = known & (used > 0)
-    return F.struct(
-        instant(start).alias("month"),
-        total(F.when(~known & (moment < instant(end)), used)).alias("actual"),
-        total(F.when(known & (moment >= instant(previous_start)), used)).alias("last_month"),
-        total(F.when(known, used)).alias("used_so_far"),
-        F.count_if(known).alias("entries"),
-        F.count_if(known & days.isNull()).alias("positions"),
-        F.count_if(known & F.col("stayed")).alias("follow_ups"),
-        total(F.when(known, days)).alias("days_observed"),
-        total(F.when(fell, days)).alias("days_falling"),
-        total(F.when(fell, F.log(F.try_divide(used, days)) * days)).alias("log_pace_days"),
-        F.avg(F.when(known, F.log1p(F.greatest("quantity", F.lit(0))))).alias("log_stock"),
-        elapsed(F.min(moment), instant(start), DAY).alias("age_days"),
-        elapsed(F.max(F.when(known, moment)), instant(start), DAY).alias("silent_days"),
+    sums = {
+        "used_so_far": total(used),
+        "entries": F.count("*"),
+        "positions": F.count_if(days.isNull()),
+        "follow_ups": F.count_if("stayed"),
+        "days_observed": total(days),
+        "days_falling": total(F.when(used > 0, days)),
+        "log_pace_days": total(F.when(used > 0, F.log(F.try_divide(used, days)) * days)),
+        "log_stock": total(F.log1p(F.greatest("quantity", F.lit(0)))),
+    }
+    monthly = movements.groupBy(*MARKET, F.trunc(utc_date(moment), "month").alias("reported")).agg(
+        *(value.alias(name) for name, value in sums.items()), F.min(moment).alias("first"), F.max(moment).alias("last")
+    )
+    by_month, month = Window.partitionBy(*MARKET).orderBy("reported"), F.col("month")
+    known = monthly.select(
+        *MARKET,
+        "last",
+        F.add_months("reported", 1).alias("next_month"),
+        F.col("used_so_far").alias("used_then"),
+        F.min("first").over(by_month).alias("first"),
+        F.lead(F.struct("reported", "used_so_far")).over(by_month).alias("later"),
+        *(F.sum(name).over(by_month).alias(name) for name in sums),
+    ).where(F.col("next_month") <= month_start(period).date())
+    until = F.coalesce("later.reported", F.lit(month_start(period).date()))
+    start = F.timestamp_seconds(F.unix_date(month) * DAY.total_seconds())
+    months = F.sequence("next_month", until, F.expr("INTERVAL 1 MONTH"))
+    return known.withColumn("month", F.explode(months)).withColumns(
+        {
+            "actual": F.when(month == F.col("later.reported"), F.col("later.used_so_far")).otherwise(0),
+            "last_month": F.when(month == F.col("next_month"), F.col("used_then")).otherwise(0),
+            "log_stock": F.col("log_stock") / F.col("entries"),
+            "age_days": elapsed("first", start, DAY),
+            "silent_days": elapsed("last", start, DAY),
+        }
     )
 
 
@@ -67,30 +84,22 @@ def _features() -> dict[str, Feature]:
     }
 
 
-def forecast_demand(readings: DataFrame, period: str, training_months: int = 1) -> DataFrame:
+def forecast_demand(readings: DataFrame, period: str) -> DataFrame:
     """Predict each market's usage in ``period``, beside that of the month before and what was really used.
 
     The model regresses the logarithm of a month's usage on what was known when that month began. It is
-    trained on the ``training_months`` before the period, and nothing from the period on can reach it.
+    trained on all months before the period, and nothing from the period on can reach it.
     """
-    start, place = month_start(period), F.struct("_region", "_country")
+    place = F.struct("_region", "_country")
     series = Series.of(readings, ["_region", "_country"], until=month_start(period, 1))
-    movements = stock_movements(series, previous_at=previous("extracted_at"), previous_place=previous(place))
-    months = [
-        _history_before(*(month_start(period, first + step) for step in (-1, 0, 1)))
-        for first in range(-training_months, 1)
-    ]
-    examples = materialize(
-        movements.withColumn("days_since_previous", elapsed("previous_at", "extracted_at", DAY))
-        .withColumn("stayed", F.col("previous_place") == place)
-        .groupBy(*MARKET)
-        .agg(F.array(*months).alias("months"))
-        .select(*MARKET, F.inline("months"))
-        .where(F.col("entries") > 0)
+    before = {"previous_at": previous("extracted_at"), "previous_place": previous(place)}
+    movements = stock_movements(series, **before).withColumns(
+        {"days_since_previous": elapsed("previous_at", "extracted_at", DAY), "stayed": F.col("previous_place") == place}
     )
-    is_past = F.col("month") < instant(start)
+    examples = materialize(_monthly_examples(movements, period))
+    is_past = F.col("month") < month_start(period).date()
     models = fit_per_tenant(examples.where(is_past), _features(), F.log1p("actual"), ridge=20.0)
-    predicted = F.least(F.greatest(F.round(F.expm1("log_demand")), F.lit(0)), F.lit(_LARGEST_DEMAND))
+    predicted = F.greatest(F.round(F.expm1("log_demand")), F.lit(0))
     return models.predict(examples.where(~is_past), "log_demand").select(
         "tenant_id",
         "product_sku",
@@ -103,18 +112,26 @@ def forecast_demand(readings: DataFrame, period: str, training_months: int = 1)
 
 
 def forecast_errors(predictions: DataFrame) -> DataFrame:
-    """The root mean square error, in logarithms, of the model and of repeating last month."""
+    """The root mean square error, in logarithms, of the model and of repeating last month.
+
+    ``too_large_to_record`` counts the predictions that :func:`as_forecast_records` cannot hold.
+    """
 
     def error(forecast: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.log1p(forecast) - F.log1p("actual_demand"), 2)))
 
     return predictions.agg(
-        error("predicted_demand").alias("model_error"), error("baseline_demand").alias("baseline_error")
+        error("predicted_demand").alias("model_error"),
+        error("baseline_demand").alias("baseline_error"),
+        F.count_if(F.col("predicted_demand").try_cast("int").isNull()).alias("too_large_to_record"),
     )
 
 
 def as_forecast_records(predictions: DataFrame, period: str) -> DataFrame:
-    """The predictions as records of the Forecast log, issued in the last second before their month."""
+    """The predictions as records of the Forecast log, issued in the last second before their month.
+
+    The object's demand is a 32-bit integer. A larger prediction is recorded without one, never as a smaller number.
+    """
     return predictions.select(
         F.xxhash64(*MARKET, F.lit(period), F.lit(MODEL_VERSION)).alias("record_id"),
         "tenant_id",
@@ -122,7 +139,7 @@ def as_forecast_records(predictions: DataFrame, period: str) -> DataFrame:
         F.col("_region").alias("region"),
         F.col("_country").alias("country"),
         F.lit(period).alias("forecast_period"),
-        F.col("predicted_demand").cast("int"),
+        F.col("predicted_demand").try_cast("int"),
         F.lit(None).cast("double").alias("confidence"),
         F.lit(MODEL_VERSION).alias("model_version"),
         F.lit(f"{month_start(period) - DAY:%Y-%m-%d}T23:59:59").alias("_extracted_at"),

@@ -10,10 +10,10 @@ from tallylake.operators.keyed import lookup
 from tallylake.session import materialize
 from tallylake.sources.objects import PURCHASE_ORDER
 
-# The tenant's average weighs as much in a supplier's estimate as this many of the supplier's own orders.
+# The tenant's median weighs as much in a supplier's estimate as this many of the supplier's own orders.
 _PRIOR_ORDERS = 1.5
-# One order shifts an estimate by at most this factor in either direction, as dates are sometimes mistyped.
-_LARGEST_RATIO = 3.0
+# A median keeps a count per distinct value. At this precision, logarithms have few, however many orders there are.
+_LOG_DECIMALS = 3
 
 
 def _as_first_placed(records: DataFrame) -> DataFrame:
@@ -38,30 +38,24 @@ def _as_first_placed(records: DataFrame) -> DataFrame:
 def predict_lead_times(records: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the days until receipt of the orders placed from the cutoff on.
 
-    Suppliers tend to miss their quotes by a factor of their own. It is learned in logarithms from the
-    orders received before the cutoff, and drawn towards the tenant's for a supplier with few of them.
+    Suppliers tend to miss their quotes by a factor of their own. It is the median over the orders received
+    before the cutoff, which a mistyped date cannot move, drawn towards the tenant's for a supplier with few.
     An order without a usable quote gets the supplier's usual duration, which is learned the same way.
     """
     orders = materialize(_as_first_placed(records))
     quoted, actual = F.col("quoted_days"), F.col("actual_days")
-    ratio = F.least(F.greatest(F.try_divide(actual, quoted), F.lit(1 / _LARGEST_RATIO)), F.lit(_LARGEST_RATIO))
-    # Summed as decimals, so that the order of the rows cannot show in the result.
-    lessons = {"ratio": F.when(quoted > 0, F.log(ratio)), "days": F.log(actual)}
-    lessons = {name: value.cast("decimal(12,9)") for name, value in lessons.items()}
+    lessons = {"ratio": F.when(quoted > 0, F.log(actual / quoted)), "days": F.log(actual)}
+    medians = {name: F.median(F.round(value, _LOG_DECIMALS)) for name, value in lessons.items()}
     received = orders.where((F.col("received_at") < instant(cutoff)) & (actual > 0))
-    of_tenants = received.groupBy("tenant_id").agg(
-        *(F.avg(value).alias(f"usual_{name}") for name, value in lessons.items())
-    )
+    of_tenants = received.groupBy("tenant_id").agg(*(value.alias(f"usual_{name}") for name, value in medians.items()))
     of_suppliers = received.groupBy("tenant_id", "supplier_id").agg(
-        *(F.sum(value).alias(f"summed_{name}") for name, value in lessons.items()),
+        *(value.alias(f"own_{name}") for name, value in medians.items()),
         *(F.count(value).alias(f"counted_{name}") for name, value in lessons.items()),
     )
 
     def learned(name: str) -> Column:
-        usual, summed, counted = (
-            F.zeroifnull(f"{part}_{name}").cast("double") for part in ("usual", "summed", "counted")
-        )
-        return F.exp((summed + usual * _PRIOR_ORDERS) / (counted + _PRIOR_ORDERS))
+        usual, own, counted = (F.zeroifnull(f"{part}_{name}") for part in ("usual", "own", "counted"))
+        return F.exp((own * counted + usual * _PRIOR_ORDERS) / (counted + _PRIOR_ORDERS))
 
     predicted = F.when(quoted > 0, quoted * learned("ratio")).otherwise(learned("days"))
     placed = lookup(orders.where(F.col("ordered_at") >= instant(cutoff)), of_suppliers, ["tenant_id", "supplier_id"])

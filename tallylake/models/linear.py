@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tallylake.session import MAX_TENANTS, collect_at_most, portable
 from tallylake.sources.tables import local_table
 
-_MAX_NEWTON_STEPS = 25
+# A fit needs fewer than ten steps. One that has not converged after this many fails.
+_MAX_NEWTON_STEPS = 100
 # A tenant is done when a step promises less than this gain in log-likelihood per example.
 _NEGLIGIBLE_GAIN = 1e-3
 # Weights are cut to this precision, so that the order in which tasks finish does not show in the results.
@@ -74,9 +75,9 @@ def fit_per_tenant(
             if logistic and gain > _NEGLIGIBLE_GAIN:
                 unfinished.append(tenant)
         if not unfinished:
-            break
+            return TenantModels(features, weights, logistic)
         table = table.where(F.col("tenant_id").isin(unfinished))
-    return TenantModels(features, weights, logistic)
+    raise ArithmeticError(f"The models of {', '.join(unfinished)} did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def _summed(

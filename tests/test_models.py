@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.parsing import parse_time
 from tallylake.functions.times import instant, utc
-from tallylake.models import demand, lead_time, segments, stockout
+from tallylake.models import demand, lead_time, linear, segments, stockout
 from tallylake.models.linear import Feature, fit_per_tenant
 from tallylake.operators.health import market_demand
 from tallylake.queries import learning, sql
@@ -39,6 +39,22 @@ def test_regressions_recover_each_tenants_weights(spark):
         assert [*weights["a"], *weights["b"]] == pytest.approx([-1, 2, -1, -1], abs=tolerance)
 
 
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_NEWTON_STEPS", 1)
+    examples = spark.range(100).withColumn("tenant_id", F.lit("acme"))
+    with pytest.raises(ArithmeticError, match="acme did not converge"):
+        fit_per_tenant(examples, {"constant": Feature(F.lit(1))}, F.col("id") > 5, logistic=True)
+
+
+def test_demand_beyond_32_bits_is_predicted_and_recorded_as_missing(spark):
+    days = [f"2026-{month:02}-{day:02}" for month in (2, 3, 4) for day in range(1, 29)]
+    readings = [reading(quantity=2 * 10**9 * (number % 2), at=day) for number, day in enumerate(days)]
+    predictions = demand.forecast_demand(table(spark, "stock_readings", readings), "2026-05")
+    assert predictions.first().predicted_demand > 10**10
+    assert demand.forecast_errors(predictions).first().too_large_to_record == 1
+    assert demand.as_forecast_records(predictions, "2026-05").first().predicted_demand is None
+
+
 def test_demand_forecast(spark, large_dir):
     predictions = learning.demand_forecast_model(spark, large_dir)
     observed = database(large_dir).execute(
@@ -53,7 +69,7 @@ def test_demand_forecast(spark, large_dir):
     ).T
     errors = [np.sqrt(np.mean((forecast - actual) ** 2)) for forecast in (predicted, baseline)]
     assert predicted.min() >= 0 and errors[0] <= 0.95 * errors[1]
-    assert list(demand.forecast_errors(predictions).first()) == pytest.approx(errors)
+    assert list(demand.forecast_errors(predictions).first()) == pytest.approx([*errors, 0])
 
     alone = demand.forecast_demand(own_past(Inputs(spark, large_dir).readings(), MAY), "2026-05")
     assert tuples(alone.drop("actual_demand")) == tuples(
@@ -132,14 +148,17 @@ def test_lead_times_ignore_later_receipts_and_other_tenants(spark):
         return [first, {**first, "record_id": 2, "status": "received", "_extracted_at": received}]
 
     versions = [
-        *order("twice as long", "2026-04-01", "2026-04-06", "2026-04-11"),
+        *order("five times as long", "2026-04-01", "2026-04-03", "2026-04-11"),
+        *order("likewise", "2026-04-02", "2026-04-04", "2026-04-12"),
+        *order("mistyped year", "2026-04-02", "2062-04-04", "2026-04-12"),
         *order("received too late to learn from", "2026-04-01", "2026-04-06", "2026-05-20"),
         *order("foreign", "2026-04-01", "2026-04-06", "2026-04-02", tenant="other"),
         *order("new", "2026-05-01", "2026-05-04", "2026-05-02"),
         *order("unquoted", "2026-05-01", None),
     ]
     predicted = lead_time.predict_lead_times(table(spark, "purchase_order_records", versions), MAY)
-    assert dict(tuples(predicted, "po_number", "predicted_days")) == pytest.approx({"new": 6, "unquoted": 10})
+    days = dict(tuples(predicted, "po_number", "predicted_days"))
+    assert days == pytest.approx({"new": 15, "unquoted": 10}, rel=1e-3)
 
 
 def test_segments_are_compact_and_settled(spark, large_dir):
