@@ -84,6 +84,13 @@ def is_in_scope(level: str, place: str | None) -> Column:
     return _own_scope_key(level) == _scope_key(F.lit(level), F.lit(place))
 
 
+def is_in_own_scope() -> Column:
+    """Whether a row of stock lies inside the scope in its ``scope_level`` and ``scope_value``."""
+    level = F.col("scope_level")
+    own_key = F.coalesce(*(F.when(level == name, _own_scope_key(name)) for name in LEVELS))
+    return own_key == _scope_key(level, F.col("scope_value"))
+
+
 def _in_each_scope(positions: DataFrame) -> DataFrame:
     """Each position once for every one of the four scopes that contain it."""
     scopes = [F.struct(F.lit(level).alias("scope_level"), _own_scope_key(level).alias("scope_key")) for level in LEVELS]

@@ -1,175 +1,189 @@
-"""Answers in prose, written from templates so that every figure in them comes from Gold.
-
-An answer first speaks of the positions, products and places that the question names, and then of the
-sections that it was routed to. Each passage is written once per tenant, however often it is asked for.
-"""
+"""Answers in prose. Each says which stock it covers, gives that stock's figures, and says what it could not answer."""
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tallylake.functions.coverage import OVERSTOCKED, has_status
-from tallylake.operators.health import GoldViews
-from tallylake.operators.interpretation import named_in, with_words
+from tallylake.functions.columns import all_of
+from tallylake.functions.coverage import CRITICAL, HEALTHY, LOW, OUT_OF_STOCK, OVERSTOCKED, has_status
+from tallylake.operators import phrases
+from tallylake.operators.access import ALLOWED
+from tallylake.operators.dashboard import TRANSFERS
+from tallylake.operators.interpretation import LIMITS, read_questions
 from tallylake.operators.keyed import lookup
-from tallylake.operators.reports import is_critical
-from tallylake.operators.retrieval import (
-    OVERSTOCK,
-    REGIONAL,
-    STOCK_RISK,
-    in_rank_order,
-    one_decimal,
-    section_heads,
-    with_section_values,
-)
-from tallylake.session import materialize
+from tallylake.operators.mentions import exactly_named, vocabulary_of
+from tallylake.operators.retrieval import OVERSTOCK, REGIONAL, asks_for, in_rank_order
+from tallylake.operators.selections import Selection, select_stock, summed
+from tallylake.session import materialize, materialize_measuring
 
 NO_DATA = "No inventory data is available for this tenant, so the question cannot be answered."
+NOTHING_MATCHED = "Nothing matched: no such stock is recorded."
+NO_HISTORY = "Gold holds only the current stock, so what happened earlier, and why, is not answered here."
 
-_EXAMPLES = 3
+_ABOUT_HISTORY = r"(?i)\b(?:why|again|ago|changed?|since|overnight|yesterday|shrinking|growing|trend|was|were|did)\b"
 
-# Kind of subject -> its column in Gold and how a sentence about it begins.
-_SUBJECTS = {
-    "product": ("product_sku", "Product"),
-    "warehouse": ("warehouse_code", "Warehouse"),
-    "country": ("_country", "The country"),
-    "region": ("_region", "The region"),
+# Decision -> why a request is refused.
+_REFUSALS = {
+    "no_grant": "you have no valid role in this tenant",
+    "bad_scope": "the scope that you asked for does not exist",
+    "too_wide": "the scope that you asked for is wider than your role allows",
+    "no_place": "your role has no place at the level that you asked for",
 }
+# Column of positions -> the kind of name in it.
+_KINDS = {"product_sku": "product", "warehouse_code": "warehouse", "_region": "region", "_country": "country"}
+
+
+def question_answers(questions: DataFrame, health: DataFrame, products: DataFrame, examples: int = 3) -> DataFrame:
+    """Each question with its ``answer``, from the positions that its structured read selects in the whole tenant.
+
+    Totals cover all of them. ``examples`` of them are named, in the read's order, unless it asks for another number.
+    """
+    positions = _with_donor(_with_details(health, products))
+    vocabulary = vocabulary_of(health.withColumnsRenamed(_KINDS), products.withColumnRenamed("sku", "product"))
+    statuses, is_transfer = F.col("stock_statuses"), F.col("report").eqNullSafe(TRANSFERS)
+    is_about_overstock = statuses == F.lit([OVERSTOCKED])
+    usual_order = F.when(is_about_overstock, "coverage_days DESC").otherwise("coverage_days ASC")
+    reads, longest = materialize_measuring(
+        read_questions(questions, vocabulary)
+        .withColumn("stock_statuses", F.when(is_transfer, F.lit([OUT_OF_STOCK, CRITICAL, LOW])).otherwise(statuses))
+        .withColumns({"order_by": F.coalesce("order_by", usual_order), "needs_donor": is_transfer}),
+        F.max("row_limit"),
+    )
+    terms = F.struct(statuses, *LIMITS, "exclusive_limits", "order_by", "needs_donor")
+    requests = reads.withColumns({"terms": terms, "scope_level": F.lit("global"), "scope_value": F.lit("")})
+    selection = select_stock(requests, positions, _meets_limits(), _read_order(), max(examples, longest or 0))
+
+    conditions = [
+        *phrases.names_in_words(),
+        phrases.alternatives("status", F.transform(statuses, phrases.status_in_words)),
+        *phrases.limits_in_words(),
+        F.when(is_transfer, "stock to draw on in the same region"),
+    ]
+    covered = F.nullif(F.concat_ws("; ", *conditions), F.lit(""))
+    shown = F.slice("leaders", 1, F.greatest(F.coalesce("row_limit", F.lit(examples)), F.lit(1)))
+    answer = F.concat_ws(
+        "\n",
+        F.concat(F.lit("No stock is filed under "), "unknown_place", F.lit(", so this covers all places.")),
+        F.coalesce(F.concat(F.lit("For "), covered, F.lit(":")), F.lit("No filter was recognised. For all stock:")),
+        *_findings(F.transform(shown, _position_and_donor)),
+        phrases.advice(is_about_overstock),
+        F.when(F.col("question").rlike(_ABOUT_HISTORY), NO_HISTORY),
+    )
+    stocked = materialize(health.select("tenant_id", F.lit(True).alias("has_stock")).distinct())
+    return lookup(_with_findings(reads, selection), stocked, ["tenant_id"]).select(
+        "question_id",
+        "tenant_id",
+        F.col("gold_view").alias("data_used"),
+        F.when(F.col("has_stock"), answer).otherwise(NO_DATA).alias("answer"),
+    )
 
 
-def _counted(number: Column | str, noun: str) -> Column:
-    """Such as ``1 unit`` or ``18,500 units``."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.concat(F.format_number(number, 0), F.when(number == 1, f" {noun}").otherwise(f" {noun}s"))
-
+def scoped_answers(
+    authorized: DataFrame, coverage: DataFrame, org_units: DataFrame, products: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """Answer each authorised question from the stock inside its scope that it names, and refuse the others.
 
-def _described(row: Column, where: Column | None = None) -> Column:
-    place = F.concat(F.lit("at "), row["warehouse_code"]) if where is None else where
-    return F.format_string(
-        "%s %s (%s, %s days of coverage)",
-        row["product_sku"],
-        place,
-        _counted(row["quantity"], "unit"),
-        one_decimal(row["coverage_days"]),
+    The lead is the position with the lowest coverage, or with the highest if the question is about overstock.
+    """
+    vocabulary = vocabulary_of(
+        org_units.select("tenant_id", "region", "country"),
+        products.select("tenant_id", F.col("sku").alias("product"), "category"),
+        warehouses.select("tenant_id", F.col("code").alias("warehouse")),
+    )
+    is_allowed, is_about_overstock = F.col("decision") == ALLOWED, asks_for(OVERSTOCK)
+    order_by = F.when(is_about_overstock, "coverage_days DESC").otherwise("coverage_days ASC")
+    by_country = F.when(asks_for(REGIONAL) | (F.size("regions") > 0), "_country")
+    named = exactly_named(authorized, vocabulary)
+    reads = materialize(named.withColumns({"order_by": order_by, "group_by": by_country}))
+
+    is_one_site = (F.col("scope_level") == "warehouse") & (F.size("warehouse_codes") == 0)
+    sites = F.when(is_one_site, F.array("scope_value")).otherwise(F.col("warehouse_codes"))
+    requests = reads.where(is_allowed).withColumns({"terms": F.struct("order_by"), "warehouse_codes": sites})
+    positions = _with_details(coverage, products.select("tenant_id", "sku", "category"))
+    selection = select_stock(requests, positions, F.lit(True), _read_order()[:1], leaders=1)
+
+    scope = F.coalesce(F.concat("scope_level", F.lit(" "), "scope_value"), F.lit("all of your organisation"))
+    covered = F.concat_ws("; ", F.concat(F.lit("Scope: "), scope), *phrases.names_in_words())
+    findings = _findings(F.transform("leaders", phrases.position_in_words))
+    answer = F.concat_ws("\n", F.concat(covered, F.lit(".")), *findings, phrases.advice(is_about_overstock))
+    refusal = F.coalesce(*(F.when(F.col("decision") == name, f"Refused: {why}.") for name, why in _REFUSALS.items()))
+    totals = ("positions", "total_quantity", "risk_positions", "overstocked_positions")
+    return _with_findings(reads, selection).select(
+        "question_id",
+        "decision",
+        *(F.when(is_allowed, F.zeroifnull(name)).alias(name) for name in totals),
+        F.get("leaders.product_sku", 0).alias("lead_sku"),
+        F.get("leaders.warehouse_code", 0).alias("lead_warehouse"),
+        F.coalesce(refusal, answer).alias("answer"),
     )
 
 
-def _by_urgency() -> Column:
-    return F.struct("coverage_days", "quantity", "product_sku", "warehouse_code")
+def _with_details(health: DataFrame, products: DataFrame) -> DataFrame:
+    details = [name for name in ("product_name", "category", "brand") if name in products.columns]
+    shown = health.select("tenant_id", *_KINDS, "quantity", "coverage_days", "stock_status", "risk_flag")
+    catalogue = products.select("tenant_id", F.col("sku").alias("product_sku"), *details)
+    return lookup(shown, catalogue, ["tenant_id", "product_sku"])
 
 
-def _section_passages(views: GoldViews) -> DataFrame:
-    """A ``passage`` per tenant and section: its size, its most urgent rows, and what to do about them."""
-    section = F.col("section")
-    in_country = _described(_by_urgency(), F.concat(F.lit("in "), "_country"))
-    sections = (
-        section_heads(views, _EXAMPLES)
-        .groupBy("tenant_id", section, "section_rows", "is_fallback")
-        .agg(
-            in_rank_order(
-                F.when(section == REGIONAL, in_country).otherwise(_described(_by_urgency()))
-            ).alias("examples"),
-            F.bool_or(is_critical()).alias("urgent"),
-        )
-    )
-    positions, examples = _counted("section_rows", "position"), F.array_join("examples", "; ")
-    advice = F.when(F.col("urgent"), "Replenish these first.").otherwise("Nothing needs urgent action.")
-    passage = (
-        F.when(
-            F.col("is_fallback") & (section == OVERSTOCK), "No position is overstocked, so there is no surplus to move."
-        )
-        .when(F.col("is_fallback"), F.format_string("No position is at risk. Keep an eye on the lowest: %s.", examples))
-        .when(section == STOCK_RISK, F.format_string("At risk overall: %s, led by %s. %s", positions, examples, advice))
-        .when(
-            section == OVERSTOCK,
-            F.format_string(
-                "Overstocked overall: %s, such as %s. Pause orders and move the surplus.", positions, examples
-            ),
-        )
-        .when(section == REGIONAL, F.format_string("Of all markets, the weakest are %s. %s", examples, advice))
-        .otherwise(F.format_string("Among %s in all, the lowest are %s. %s", positions, examples, advice))
-    )
-    return sections.select("tenant_id", section, passage.alias("passage"))
+def _with_donor(positions: DataFrame) -> DataFrame:
+    """For a position that is short, the ``donor``: the fullest well-stocked one of its product and region."""
+    keys, is_stocked = ["tenant_id", "product_sku", "_region"], has_status(HEALTHY, OVERSTOCKED)
+    donor = F.max(F.struct("quantity", "warehouse_code")).alias("donor")
+    fullest = positions.where(is_stocked).groupBy(keys).agg(donor)
+    return lookup(positions, fullest, keys).withColumn("donor", F.when(~is_stocked, F.col("donor")))
 
 
-def _subjects(health: DataFrame) -> DataFrame:
-    """The facts on every product, warehouse, country and region of every tenant."""
-    subjects = [
-        F.struct(
-            F.lit(kind).alias("kind"), (F.lower(column) if column.startswith("_") else F.col(column)).alias("value")
-        )
-        for kind, (column, _) in _SUBJECTS.items()
-    ]
-    return (
-        health.select("*", F.inline(F.array(*subjects)))
-        .groupBy("tenant_id", "kind", "value")
-        .agg(
-            F.count("*").alias("positions"),
-            F.sum("quantity").alias("units"),
-            F.count_if(is_critical()).alias("critical"),
-            F.count_if(has_status(OVERSTOCKED)).alias("overstocked"),
-            F.min(_by_urgency()).alias("lowest"),
-            F.max(F.struct("quantity", "warehouse_code")).alias("fullest"),
-        )
-    )
+def _position_and_donor(position: Column) -> Column:
+    donor = position["donor"]
+    stock = phrases.counted(donor["quantity"], "unit")
+    source = [F.lit(", which "), donor["warehouse_code"], F.lit(" can restock from its "), stock]
+    return F.concat_ws("", phrases.position_in_words(position), F.concat(*source))
 
 
-def _subject_passage() -> Column:
-    kind, lowest, fullest = F.col("kind"), F.col("lowest"), F.col("fullest")
-    transfer = F.format_string(
-        "Restock it from %s, which holds %s.", fullest["warehouse_code"], _counted(fullest["quantity"], "unit")
-    )
-    stocked = F.format_string(
-        "%s %s has %s in %s, %d of them critical or empty and %d overstocked. The lowest is %s. %s",
-        F.coalesce(*(F.when(kind == name, opening) for name, (_, opening) in _SUBJECTS.items())),
-        "value",
-        _counted("units", "unit"),
-        _counted("positions", "position"),
-        "critical",
-        "overstocked",
-        _described(lowest),
-        F.when(F.col("critical") == 0, "It needs no restocking now.")
-        .when((kind == "product") & (fullest["quantity"] > F.greatest(lowest["quantity"], F.lit(0))), transfer)
-        .otherwise("Reorder it now."),
-    )
-    unknown = F.format_string("No stock is recorded for the %s %s.", kind, "value")
-    return F.when(F.col("positions").isNull(), unknown).otherwise(stocked)
+def _meets_limits() -> Column:
+    terms = F.col("terms")
 
+    def within(limit: str) -> Column:
+        side, _, column = limit.partition("_")
+        value = F.coalesce(F.col(column).cast("double"), F.lit(float("inf")))
+        margin = value - terms[limit] if side == "min" else terms[limit] - value
+        return margin.isNull() | (margin > 0) | ((margin == 0) & ~F.array_contains(terms["exclusive_limits"], limit))
 
-def _position_passages(mentions: DataFrame, health: DataFrame) -> DataFrame:
-    """For a question that names exactly one product and one warehouse, a ``passage`` on that position."""
-    named = {column: F.when(F.col("kind") == kind, F.col("value")) for kind, (column, _) in _SUBJECTS.items()}
-    keys = ["product_sku", "warehouse_code"]
-    asked = mentions.groupBy("question_id", "tenant_id").agg(
-        *(F.when(F.count(named[key]) == 1, F.max(named[key])).alias(key) for key in keys)
-    )
-    status = F.lower(F.replace("stock_status", F.lit("_"), F.lit(" ")))
-    passage = F.when(status.isNull(), F.format_string("%s is not stocked at %s.", *keys)).otherwise(
-        F.format_string("%s is %s.", _described(_by_urgency()), status)
-    )
-    return lookup(asked.dropna(), health, ["tenant_id", *keys]).select("question_id", passage.alias("passage"))
+    statuses = terms["stock_statuses"]
+    has_asked_status = (F.size(statuses) == 0) | F.array_contains(statuses, F.col("stock_status"))
+    return all_of([has_asked_status, ~terms["needs_donor"] | F.col("donor").isNotNull(), *map(within, LIMITS)])
 
 
-def question_answers(questions: DataFrame, views: GoldViews) -> DataFrame:
-    """Each question with its ``answer`` and the sections that this draws on."""
-    subjects = materialize(_subjects(views.inventory_health))
-    # Questions are read ignoring case, so of a code's spellings the one with the most positions is meant.
-    spellings = subjects.groupBy("tenant_id", "kind", F.lower(F.trim("value")).alias("name"))
-    vocabulary = spellings.agg(F.max(F.struct("positions", "value"))["value"].alias("value"))
-    mentions = materialize(named_in(with_words(questions), vocabulary))
+def _read_order() -> list[Column]:
+    """Ascending sort keys for the order in the terms. Stock without demand lasts longest."""
+    order, quantity = F.col("terms.order_by"), F.col("quantity").cast("double")
+    sign = F.when(order.isin("coverage_days DESC", "quantity DESC"), -1).otherwise(1)
+    first = F.when(order.startswith("quantity"), quantity).otherwise(F.coalesce("coverage_days", F.lit(float("inf"))))
+    return [sign * first, sign * quantity]
 
-    on_subjects = lookup(mentions, subjects, ["tenant_id", "kind", "value"]).select(
-        "question_id",
-        _subject_passage().alias("passage"),
-        F.array_position(F.lit(list(_SUBJECTS)), F.col("kind")).alias("row_rank"),
-    )
-    on_positions = _position_passages(mentions, views.inventory_health).withColumn("row_rank", F.lit(0))
-    openings = on_positions.unionByName(on_subjects).groupBy("question_id").agg(
-        in_rank_order(F.col("passage")).alias("opening")
-    )
 
-    on_sections = F.transform("sections", lambda section: F.try_element_at("by_section", section))
-    answer = F.when(F.col("by_section").isNull(), NO_DATA).otherwise(F.concat_ws("\n\n", "opening", on_sections))
-    return (
-        with_section_values(questions, _section_passages(views), F.col("passage"))
-        .join(openings, "question_id", "left")
-        .select("question_id", "tenant_id", F.array_join("sections", ",").alias("data_used"), answer.alias("answer"))
+def _with_findings(reads: DataFrame, selection: Selection) -> DataFrame:
+    """Add each read's totals, its ``leaders``, and the ``breakdown`` by country or region if it asks for one."""
+    grouping = F.col("group_by")
+    grouped = selection.by_place.join(reads.where(grouping.isin("_country", "_region")), "question_id")
+    place = F.lower(F.when(grouping == "_region", F.col("_region")).otherwise(F.col("_country"))).alias("place")
+    size = F.when(F.col("order_by").isin("coverage_days DESC", "quantity DESC"), F.col("total_quantity"))
+    line = F.concat_ws(": ", F.coalesce(F.nullif("place", F.lit("")), F.lit("no place")), phrases.totals_in_words())
+    breakdowns = (
+        grouped.groupBy("question_id", "order_by", place)
+        .agg(*summed())
+        .withColumn("row_rank", -size.otherwise(F.col("positions")))
+        .groupBy("question_id")
+        .agg(in_rank_order(line).alias("breakdown"))
     )
+    totals = selection.by_place.groupBy("question_id").agg(*summed())
+    leaders = selection.leaders.groupBy("question_id").agg(in_rank_order(F.col("position")).alias("leaders"))
+    for findings in (totals, leaders, breakdowns):
+        reads = reads.join(findings, "question_id", "left")
+    return reads
+
+
+def _findings(leaders_in_words: Column) -> list[Column]:
+    return [
+        F.when(F.col("positions") > 0, F.concat(phrases.totals_in_words(), F.lit("."))).otherwise(NOTHING_MATCHED),
+        F.concat(F.lit("By place, largest first:\n- "), F.array_join("breakdown", "\n- ")),
+        F.concat(F.lit("Led by "), F.array_join(leaders_in_words, "; "), F.lit(".")),
+    ]

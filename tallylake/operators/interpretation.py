@@ -1,147 +1,78 @@
-"""Reading a question: which products and places it names, and which read of Gold it asks for."""
+"""Reading a question in English: which read of Gold it asks for."""
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.coverage import CRITICAL, HEALTHY, LOW, OUT_OF_STOCK, OVERSTOCKED
+from tallylake.operators.dashboard import AT_RISK, HEALTH, LOWEST_COVERAGE, OVERSTOCK, TRANSFERS, WORST_COUNTRY
 from tallylake.operators.health import RISK_STATUSES
-from tallylake.operators.keyed import lookup, union_all, with_computed_once
-from tallylake.session import materialize
+from tallylake.operators.keyed import with_computed_once
+from tallylake.operators.mentions import NAME_LISTS, loosely_named, plain_text, vocabulary_of
 
-_ASCII = "".join(map(chr, range(0x21, 0x7F)))
-_FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
-# Scripts that are written without spaces count every character as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
-_LETTERS = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++"
-_WORD = rf"{_LETTERS}(?:-{_LETTERS})*+|[{_UNSPACED}]"
+LIMITS = ("min_coverage_days", "max_coverage_days", "min_quantity", "max_quantity")
 
-# Names are joined on this many leading words; the rest is checked against the question afterwards.
-_LEADING_WORDS = 3
+_STATUSES = [OUT_OF_STOCK, CRITICAL, LOW, HEALTHY, OVERSTOCKED]
 
 # Wording -> the statuses that it asks about.
 _STATUS_WORDING = {
-    "empty|zero|out of stock|stock(?:ed)? out|sold out": (OUT_OF_STOCK,),
-    "risks?|critical|shortages?|short of|stock-?outs?|stocking out|r[ua]n(?:s|ning)? out": (OUT_OF_STOCK, CRITICAL),
-    "low on|running low|low stock": (OUT_OF_STOCK, CRITICAL, LOW),
-    "healthy": (HEALTHY,),
-    "overstock(?:ed)?|excess|surplus|too much|too many|holding more": (OVERSTOCKED,),
+    "empty|zero|out of stock|stock(?:ed)? out|sold out": [OUT_OF_STOCK],
+    "risks?|critical|shortages?|short of|stock-?outs?|stocking out|r[ua]n(?:s|ning)? out": [OUT_OF_STOCK, CRITICAL],
+    "low on|running low|low stock": [OUT_OF_STOCK, CRITICAL, LOW],
+    "healthy": [HEALTHY],
+    "overstock(?:ed)?|excess|surplus|too much|too many|holding more|spare": [OVERSTOCKED],
 }
+_DENIAL = (
+    r"(?:\b(?:not|no|never|without|except|excluding|neither|nor)|n['’]t) "
+    r"(?:(?:a|an|any|at|be|currently|danger|going|in|longer|of|risk|the|to|yet) )*"
+)
 
-# Column to group by -> the wording that asks for it.
+# Value of a column of the read -> the wording that asks for it. The first that matches counts.
 _GROUPING_WORDING = {
     "_country": "(?:by|each|per|which) country|countries",
     "_region": "(?:by|each|per|which) region|regions",
     "warehouse_code": "(?:by|each|per|which) warehouses?",
     "product_sku": "(?:by|each|per|which) (?:product|sku)s?",
 }
-
-_AT_LEAST = "more than|longer than|over|above|at least"
-_AT_MOST = "less than|fewer than|under|below|at most|up to"
-_DAYS_IN = {"day": 1, "week": 7, "month": 30}
-
-# Kind of name -> the column that lists a question's mentions of it.
-_FILTER_COLUMNS = {
-    "product": "product_skus",
-    "product_name": "product_names",
-    "category": "categories",
-    "brand": "brands",
-    "region": "regions",
-    "country": "countries",
-    "warehouse": "warehouse_codes",
+_ORDER_WORDING = {
+    "coverage_days ASC": r"(?:lowest|least|shortest|worst|fewest) (?:\w+ ){0,2}(?:coverage|cover|days)|out first",
+    "coverage_days DESC": r"(?:highest|most|longest|best) (?:\w+ ){0,2}(?:coverage|cover|days)|lasts? (?:the )?longest",
+    "positions DESC": r"most (?:\w+ ){0,2}(?:positions|shortages|stock-?outs)|worst country",
+    "quantity ASC": "(?:lowest|least|smallest|fewest) (?:stock|quantity|quantities|units|inventory)",
+    "quantity DESC": "(?:highest|most|largest|biggest) (?:stock|quantity|quantities|units|inventory|surplus|excess)",
 }
 
-
-def words(text: Column | str) -> Column:
-    """The lower-cased words of a text. Hyphens stay inside a word, so that a code is one word."""
-    return F.regexp_extract_all(F.lower(F.translate(text, _FULL_WIDTH, _ASCII)), F.lit(_WORD), 0)
-
-
-def _padded(word_list: Column | str) -> Column:
-    """Words between single spaces, so that a phrase is found as whole words only."""
-    return F.concat(F.lit(" "), F.array_join(word_list, " "), F.lit(" "))
-
-
-def with_words(questions: DataFrame) -> DataFrame:
-    """The questions with their ``words``, stored, as several steps read them."""
-    return materialize(questions.select("question_id", "tenant_id", "question", words("question").alias("words")))
-
-
-def named_in(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The ``kind`` and ``value`` of everything that a question names.
-
-    That is every ``name`` of the tenant's vocabulary in it, and every other word that looks like one of its codes.
-    """
-    return _known_names(worded, vocabulary).unionByName(_unknown_codes(worded, vocabulary))
-
-
-def _known_names(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Phrases are matched by an equi-join, so no question is compared with the whole catalogue."""
-    text = F.col("words")
-    phrases = F.transform(
-        text, lambda _, at: F.array(*(F.array_join(F.slice(text, at + 1, n + 1), " ") for n in range(_LEADING_WORDS)))
-    )
-    used = worded.select("question_id", "tenant_id", F.explode(F.array_distinct(F.flatten(phrases))).alias("phrase"))
-    names = with_computed_once(vocabulary, "words", words("name")).select(
-        "tenant_id",
-        F.array_join(F.slice(text, 1, _LEADING_WORDS), " ").alias("phrase"),
-        _padded(text).alias("whole_name"),
-        "kind",
-        "value",
-    )
-    return (
-        lookup(used, names, ["tenant_id", "phrase"], "inner")
-        .join(worded.select("question_id", text), "question_id")
-        .where(_padded(text).contains(F.col("whole_name")))
-        .select("question_id", "tenant_id", "kind", "value")
-    )
-
-
-def _unknown_codes(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Words that are built like the tenant's product or warehouse codes but are none of them."""
-
-    def shape(code: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(code, r"\p{L}", "a"), r"\d+", "9")
-
-    codes = vocabulary.where(F.col("kind").isin("product", "warehouse")).withColumn("word", F.lower("name"))
-    shapes = codes.select("tenant_id", "kind", shape(F.col("word")).alias("shape")).where("shape LIKE '%a%'").distinct()
-    with_digits = F.filter(F.array_distinct("words"), lambda word: word.rlike(r"\d"))
-    candidates = worded.select("question_id", "tenant_id", F.explode(with_digits).alias("word"))
-    unknown = lookup(candidates, codes.select("tenant_id", "word"), ["tenant_id", "word"], "left_anti")
-    matched = lookup(unknown.withColumn("shape", shape(F.col("word"))), shapes, ["tenant_id", "shape"], "inner")
-    return matched.select("question_id", "tenant_id", "kind", F.upper("word").alias("value"))
+# How a comparison is worded before its number -> which limit it sets, and whether the number itself is excluded.
+_COMPARISONS = {
+    "(?:no|not) (?:more|longer) than|not (?:over|above)|at most|up to|<=": ("max", False),
+    "(?:no|not) (?:less|fewer) than|not (?:under|below)|at least|>=": ("min", False),
+    "(?:less|fewer|shorter) than|under|below|<": ("max", True),
+    "(?:more|longer|greater) than|over|above|beyond|>": ("min", True),
+}
+_NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
+_NUMBER = rf"\d{{1,3}}(?:,\d{{3}})+(?:\.\d+)?|\d*\.\d+|\d+|(?:{'|'.join(_NUMBER_WORDS)}|a|next)(?= )"
+_DAYS_IN = {"day": 1, "week": 7, "month": 30, "year": 365}
+# The groups are: a word that looks back, a comparison, a range's start, the number, its unit, and what follows.
+_AMOUNT = (
+    rf"(?<![\w.,-])((?:the last|the past|the previous) )?(?:({'|'.join(_COMPARISONS)}) ?)?"
+    rf"(?:(?:between |from )?({_NUMBER})(?: and | to |-))?(-?(?:{_NUMBER}))[ -]?"
+    rf"({'|'.join(_DAYS_IN)}|unit|piece|item)s?\b(?: (ago|or more|or longer))?"
+)
 
 
-def _vocabulary(org_units: DataFrame, products: DataFrame) -> DataFrame:
+def structured_reads(questions: DataFrame, org_units: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`read_questions` with the names of the organisation's places and of the catalogue."""
     places = org_units.withColumnRenamed("warehouse_code", "warehouse")
     goods = products.withColumnRenamed("sku", "product")
-    values = union_all(
-        rows.unpivot("tenant_id", [kind for kind in _FILTER_COLUMNS if kind in rows.columns], "kind", "value")
-        for rows in (places, goods)
-    )
-    singular = F.when(F.col("kind") == "category", F.regexp_replace("value", "s$", ""))
-    return values.withColumn("name", F.explode(F.array("value", singular))).dropna().distinct()
+    return read_questions(questions, vocabulary_of(places, goods)).drop("question")
 
 
-def structured_reads(questions: DataFrame, org_units: DataFrame, products: DataFrame) -> DataFrame:
-    """For each question, the ``gold_view`` that it means and the filters to read it with.
+def read_questions(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each question, the ``gold_view`` that it means and the filters, grouping and order to read it with.
 
-    List columns hold alternatives and an empty list does not filter; limits are inclusive. A place
-    that the question names but the tenant does not have is given as ``unknown_place``.
+    List columns hold alternatives and an empty list does not filter. Limits include their number unless they
+    are named in ``exclusive_limits``. ``report`` names the dashboard report that answers the question, if one
+    does. A place that the question names but the tenant does not have is given as ``unknown_place``.
     """
-    worded, vocabulary = with_words(questions), materialize(_vocabulary(org_units, products))
-    filters = named_in(worded, vocabulary).groupBy("question_id").agg(
-        *(
-            F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("value")))).alias(column)
-            for kind, column in _FILTER_COLUMNS.items()
-        )
-    )
-    nothing = F.array().cast("array<string>")
-    read = (
-        worded.join(filters, "question_id", "left")
-        .withColumns({column: F.coalesce(column, nothing) for column in _FILTER_COLUMNS.values()})
-        .withColumn("text", _padded("words"))
-        .withColumns(_limits(F.col("text")))
-        .withColumns({"stock_statuses": _statuses(F.col("text")), "group_by": _grouping(F.col("text"))})
-    )
+    read = with_wording(loosely_named(questions.select("question_id", "tenant_id", "question"), vocabulary))
     names_area = F.size("regions") + F.size("countries") > 0
     about_areas = (names_area | F.col("group_by").isin("_country", "_region")) & (F.size("warehouse_codes") == 0)
     statuses = F.col("stock_statuses")
@@ -150,49 +81,104 @@ def structured_reads(questions: DataFrame, org_units: DataFrame, products: DataF
         .when(F.forall(statuses, lambda status: status.isin(*RISK_STATUSES)), "stock_risk")
         .otherwise("inventory_health")
     )
-    place = F.regexp_extract("question", r"\b(?:in|across) (?:the )?(\p{Lu}\p{L}++)(?!-)", 1)
+    place = F.regexp_extract("question", r"\b(?:in|across) (?:the )?(\p{Lu}\p{Ll}++)(?![\w-])", 1)
+    is_known = names_area | F.lower(F.concat_ws(" ", *NAME_LISTS.values())).contains(F.lower(place))
     return read.select(
         "question_id",
         "tenant_id",
+        "question",
         view.alias("gold_view"),
         statuses,
-        *_FILTER_COLUMNS.values(),
-        *_limits(F.col("text")),
+        *NAME_LISTS.values(),
+        *LIMITS,
+        "exclusive_limits",
+        "row_limit",
         "group_by",
-        F.when(~names_area & (place != ""), place).alias("unknown_place"),
+        "order_by",
+        "report",
+        F.when(~is_known, place).alias("unknown_place"),
     )
 
 
-def _limits(text: Column) -> dict[str, Column]:
-    """The numbers in a question, as limits on coverage, quantity and the number of rows."""
+def with_wording(questions: DataFrame) -> DataFrame:
+    """Add the parts of a read that follow from the wording of ``question`` alone, without the tenant's names."""
+    text = F.col("_text")
+    read = with_computed_once(questions, "_text", F.regexp_replace(plain_text("question"), r"[\s\h]+", " "))
+    read = with_computed_once(read, "_bounds", _bounds(text))
+    stated = {name: F.get(F.filter("_bounds", lambda bound: bound["limit"] == name), 0) for name in LIMITS}
+    read = read.withColumns(
+        {
+            **{name: bound["value"] for name, bound in stated.items()},
+            "exclusive_limits": F.array_compact(F.array(*(F.when(b["is_strict"], n) for n, b in stated.items()))),
+            "row_limit": F.regexp_extract(text, r"\b(?:top|first|worst) (\d+)\b", 1).try_cast("int"),
+            "group_by": _first_worded(text, _GROUPING_WORDING),
+            "order_by": _first_worded(F.regexp_replace(text, r"\bat (?:least|most)\b", ""), _ORDER_WORDING),
+        }
+    )
+    read = with_computed_once(read, "stock_statuses", _statuses(text))
+    return read.withColumn("report", _report(text)).drop("_text", "_bounds")
+
+
+def _says(text: Column, wording: str) -> Column:
+    return text.rlike(rf"\b(?:{wording})\b")
+
+
+def _first_worded(text: Column, wordings: dict[str, str]) -> Column:
+    return F.coalesce(*(F.when(_says(text, wording), value) for value, wording in wordings.items()))
+
 
-    def number(pattern: str) -> Column:
-        return F.regexp_extract(text, pattern, 1).try_cast("int")
+def _bounds(text: Column) -> Column:
+    """The amounts in a text as structs of ``limit``, ``value`` and ``is_strict``.
 
-    def days(before: str) -> Column:
-        return F.coalesce(*(number(rf"{before} (\d+) {unit}s? ") * float(length) for unit, length in _DAYS_IN.items()))
+    A span of time without a comparison is a horizon which the stock has to outlast, and one that looks
+    back is no limit at all. A number of units without a comparison is none either.
+    """
+
+    def bounds_of(amount: Column) -> Column:
+        past, comparison, start, number, unit, after = (F.regexp_extract(amount, _AMOUNT, at) for at in range(1, 7))
+        days = F.coalesce(*(F.when(unit == name, length) for name, length in _DAYS_IN.items()))
+
+        def bound(side: str, digits: Column, is_strict: bool = False) -> Column:
+            spelled = F.greatest(F.array_position(F.lit(_NUMBER_WORDS), digits), F.lit(1))
+            value = F.coalesce(F.replace(digits, F.lit(",")).try_cast("double"), spelled) * F.coalesce(days, F.lit(1))
+            limit = F.when(days.isNull(), f"{side}_quantity").otherwise(f"{side}_coverage_days")
+            return F.struct(limit.alias("limit"), F.round(value, 6).alias("value"), F.lit(is_strict).alias("is_strict"))
 
-    return {
-        "min_coverage_days": days(f" (?:{_AT_LEAST})"),
-        # Any other span that does not look back is a horizon which the stock has to outlast.
-        "max_coverage_days": days(f"(?<! (?:{_AT_LEAST}|the last|the past))"),
-        "min_quantity": number(rf" (?:{_AT_LEAST}) (\d+) (?:unit|piece)s? "),
-        "max_quantity": number(rf" (?:{_AT_MOST}) (\d+) (?:unit|piece)s? "),
-        "row_limit": number(r" (?:top|first|worst) (\d+) "),
-    }
+        bounds = F.when((past != "") | (after == "ago"), F.array())
+        bounds = bounds.when(start != "", F.array(bound("min", start), bound("max", number)))
+        for wording, (side, is_strict) in _COMPARISONS.items():
+            bounds = bounds.when(comparison.rlike(f"^(?:{wording})$"), F.array(bound(side, number, is_strict)))
+        bounds = bounds.when(after != "", F.array(bound("min", number)))
+        return bounds.when(days.isNotNull(), F.array(bound("max", number))).otherwise(F.array())
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_AMOUNT), 0), bounds_of))
 
 
 def _statuses(text: Column) -> Column:
-    """The statuses asked about. A stated coverage says more exactly what is meant and takes their place."""
-    stated = F.coalesce("min_coverage_days", "max_coverage_days").isNotNull()
-    asked = [
-        F.when(text.rlike(f" (?:{wording}) ") & ~stated, F.lit(list(statuses))).otherwise(F.array())
-        for wording, statuses in _STATUS_WORDING.items()
-    ]
-    return F.array_distinct(F.concat(*asked))
-
-
-def _grouping(text: Column) -> Column:
-    return F.coalesce(
-        *(F.when(text.rlike(f" (?:{wording}) "), column) for column, wording in _GROUPING_WORDING.items())
+    """The statuses asked about, less those denied. A stated coverage says more exactly what is meant."""
+
+    def worded(passage: Column, before: str = "") -> Column:
+        lists = (
+            F.when(passage.rlike(rf"{before}\b(?:{wording})\b"), F.lit(statuses)).otherwise(F.array())
+            for wording, statuses in _STATUS_WORDING.items()
+        )
+        return F.array_distinct(F.concat(*lists))
+
+    asked = worded(F.regexp_replace(text, rf"{_DENIAL}(?:{'|'.join(_STATUS_WORDING)})\b", ""))
+    denied = worded(text, _DENIAL)
+    meant = F.when((F.size(asked) == 0) & (F.size(denied) > 0), F.lit(_STATUSES)).otherwise(asked)
+    has_no_coverage = F.coalesce("min_coverage_days", "max_coverage_days").isNull()
+    return F.when(has_no_coverage, F.array_except(meant, denied)).otherwise(F.array())
+
+
+def _report(text: Column) -> Column:
+    statuses = F.col("stock_statuses")
+    is_about_shortage = (F.size(statuses) > 0) & ~F.arrays_overlap(statuses, F.lit([HEALTHY, OVERSTOCKED]))
+    return (
+        F.when(_says(text, "transfers?|rebalanc(?:e|ing)|balance (?:the )?(?:inventory|stock)"), TRANSFERS)
+        .when(is_about_shortage & (F.col("group_by") == "_country"), WORST_COUNTRY)
+        .when(F.col("order_by") == "coverage_days ASC", LOWEST_COVERAGE)
+        .when(statuses == F.lit([OVERSTOCKED]), OVERSTOCK)
+        .when(is_about_shortage | F.col("max_coverage_days").isNotNull(), AT_RISK)
+        .when(_says(text, "health|overall status"), HEALTH)
     )

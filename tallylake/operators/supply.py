@@ -1,5 +1,6 @@
 """Supply planning: transfers, run-out dates, replenishment, suppliers and containers."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -13,14 +14,14 @@ from tallylake.operators.ordered import following, running_min, running_sum, sca
 from tallylake.sources.objects import POSITION
 
 
-def transfer_plan(coverage: DataFrame, target_days: int = MONTH_DAYS) -> DataFrame:
+def transfer_plan(coverage: DataFrame, target_days: int = MONTH_DAYS, per: Sequence[str] = ("tenant_id",)) -> DataFrame:
     """Move overstock to short warehouses of the same product and region, until they cover ``target_days``.
 
     The largest surplus gives first and the lowest coverage takes first. Laid end to end, surpluses and
     needs each divide the same line of units; every stretch between two ends is one transfer. So donors
     are never paired with all receivers, and a group yields fewer transfers than it has positions.
     """
-    group = ["tenant_id", "product_sku", "_region"]
+    group = [*per, "product_sku", "_region"]
     gives, reach = F.col("gives"), F.col("reach")
     target = quotient(F.col("demand_units") * target_days + F.col("demand_days") - 1, F.col("demand_days"))
     surplus = F.col("quantity") - target
@@ -49,7 +50,7 @@ def transfer_plan(coverage: DataFrame, target_days: int = MONTH_DAYS) -> DataFra
         start=following(reach),
     )
     transfers = stretches.select(
-        "tenant_id",
+        *per,
         "product_sku",
         F.col("donor.warehouse_code").alias("from_warehouse"),
         F.col("receiver.warehouse_code").alias("to_warehouse"),

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.operators import access, answers, interpretation, retrieval
+from tallylake.operators import access, answers, dashboard, interpretation, retrieval
 from tallylake.operators.health import GoldViews
 from tallylake.operators.positions import PLACED_QUANTITIES
-from tallylake.plans.serve import published_views
-from tallylake.queries.gold import lake_with_gold
+from tallylake.plans.gold import FORECAST_PREFIX, INVENTORY_HEALTH
+from tallylake.plans.serve import gathered_view, published_views, read_for_requests
+from tallylake.queries.gold import lake_with_forecast_gold, lake_with_gold
 from tallylake.queries.inputs import Inputs
 from tallylake.session import materialize
 from tallylake.sources.objects import POSITION
 
+_PRODUCT_NAMES = ("product_name", "category", "brand")
+
 
 def _views(inputs: Inputs) -> GoldViews:
     health = inputs.health(PLACED_QUANTITIES).select(*POSITION, *PLACED_QUANTITIES, "coverage_days", "stock_status")
@@ -41,13 +44,29 @@ def question_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer in prose to every question, with products, warehouses, quantities and what to do."""
     inputs = Inputs(spark, data_dir)
-    return answers.question_answers(inputs.table("questions"), _views(inputs))
+    products = materialize(inputs.products(_PRODUCT_NAMES))
+    return answers.question_answers(inputs.table("questions"), materialize(inputs.health()), products)
+
+
+def scoped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question from the forecast Gold that its asker may see, and refuse what the role does not allow."""
+    inputs = Inputs(spark, data_dir)
+    lake, authorized = lake_with_forecast_gold(inputs, [INVENTORY_HEALTH]), materialize(_authorized(inputs))
+    visible = read_for_requests(lake, FORECAST_PREFIX + INVENTORY_HEALTH, authorized)
+    products = materialize(inputs.products(["category"]))
+    return answers.scoped_answers(authorized, visible, inputs.table("org_units"), products, inputs.warehouses([]))
+
+
+def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's six reports from forecast Gold, for every tenant as a whole and for each region and country."""
+    lake = lake_with_forecast_gold(Inputs(spark, data_dir), [INVENTORY_HEALTH])
+    return dashboard.dashboard_answers(gathered_view(lake, FORECAST_PREFIX + INVENTORY_HEALTH))
 
 
 def question_to_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question as a structured read: a Gold view, and the products, places and limits to filter on."""
     inputs = Inputs(spark, data_dir)
-    products = inputs.products(["product_name", "category", "brand"])
+    products = inputs.products(_PRODUCT_NAMES)
     return interpretation.structured_reads(inputs.table("questions"), inputs.table("org_units"), products)
 
 

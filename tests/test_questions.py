@@ -1,16 +1,19 @@
 """Routing, authorising, interpreting and answering questions. The questions are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.operators.access import authorize
-from tallylake.operators.answers import NO_DATA, question_answers
-from tallylake.operators.health import GoldViews, inventory_health
-from tallylake.operators.interpretation import structured_reads
+from tallylake.operators.answers import NO_DATA, NO_HISTORY, NOTHING_MATCHED, question_answers, scoped_answers
+from tallylake.operators.dashboard import answers_to, dashboard_answers
+from tallylake.operators.health import GoldViews, forecast_coverage, inventory_health
+from tallylake.operators.interpretation import structured_reads, with_wording
 from tallylake.operators.positions import current_positions
 from tallylake.operators.retrieval import question_context, route_questions
 from tallylake.queries import questions as queries
 from tallylake.session import materialize
-from tests.helpers import database, reading, records, table, tuples
+from tallylake.sources.tables import local_table
+from tests.helpers import assert_matches_sql, database, reading, records, table, tuples
 
 
 def asked(spark, *texts, tenants=None):
@@ -126,37 +129,154 @@ def test_questions_become_structured_reads(spark):
             "countries": ["ko'ruva"],
             "row_limit": 5,
         },
-        "What runs out within 2 weeks and has under 40 units?": {"max_coverage_days": 14.0, "max_quantity": 40},
-        "What lasts more than 120 days in Peru?": {"min_coverage_days": 120.0, "unknown_place": "Peru"},
+        "What runs out within 2 weeks and has under 40 units?": {
+            "max_coverage_days": 14.0,
+            "max_quantity": 40,
+            "exclusive_limits": ["max_quantity"],
+        },
+        "What lasts at least 120 days in Peru?": {"min_coverage_days": 120.0, "unknown_place": "Peru"},
         "filler " * 3000 + "and the long grey garden extension lead?": {"product_names": [products[0]["product_name"]]},
     }
     reads = structured_reads(
         asked(spark, *cases), table(spark, "org_units", units), table(spark, "product_records", products)
     )
-    for read, expected in zip(in_order(reads), cases.values(), strict=True):
+    for read, expected in zip(in_order(reads.drop("report")), cases.values(), strict=True):
         stated = {name: value for name, value in read.items() if value and name not in ("question_id", "tenant_id")}
         assert stated == {"gold_view": "inventory_health", **expected}
 
 
-def test_answers_speak_of_what_the_question_names(spark, views):
-    texts = [
-        "How much lmp-1 sits at AR-DC-01?",
-        "Is FAN-2 at AR-DC-01?",
-        "Any surplus in Belmar?",
-        "TNT-9 at risk?",
-        "risk",
+def test_numbers_strictness_negation_and_order_are_read_from_the_wording(spark):
+    def strict(limit, value):
+        return {limit: value, "exclusive_limits": [limit]}
+
+    cases = {
+        "less than 2.5 days": strict("max_coverage_days", 2.5),
+        "more than 1.5 months": strict("min_coverage_days", 45),
+        "More  than 1,000 units?": strict("min_quantity", 1000),
+        "fewer than 40 units": strict("max_quantity", 40),
+        "no more than 40 units": {"max_quantity": 40},
+        "between 10 and 20 days": {"min_coverage_days": 10, "max_coverage_days": 20},
+        "gone in the next two weeks": {"max_coverage_days": 14},
+        "50 units or more of A-7": {"min_quantity": 50},
+        "empty 3 days ago": {"stock_statuses": ["OUT_OF_STOCK"]},
+        "sold in the last 3 days": {},
+        "not at risk": {"stock_statuses": ["LOW", "HEALTHY", "OVERSTOCKED"]},
+        "critical but not yet empty": {"stock_statuses": ["CRITICAL"]},
+        "lowest stock coverage": {"order_by": "coverage_days ASC"},
+        "who holds the most units": {"order_by": "quantity DESC"},
+    }
+    reads = records(with_wording(asked(spark, *cases).select("question")).drop("report"))
+    assert {read.pop("question"): {name: value for name, value in read.items() if value} for read in reads} == cases
+
+
+@pytest.fixture(scope="module")
+def coverage(spark):
+    """Every position uses 10 units a day."""
+    stock = [
+        reading("LMP-1", "AR-DC-01", 18_500),
+        reading("LMP-1", "AR-RE-0002", 0),
+        reading("FAN-2", "BE-DC-01", 25, _country="belmar"),
+        reading("FAN-3", "BE-DC-01", 70, _country="belmar"),
+        reading("FAN-4", "BE-DC-01", 300, _country="belmar"),
     ]
-    questions = asked(spark, *texts, tenants=["acme"] * 4 + ["nobody"])
-    held, absent, surplus, foreign, unknown = (row["answer"] for row in in_order(question_answers(questions, views)))
-    assert held.startswith("LMP-1 at AR-DC-01 (18,500 units, 30.0 days of coverage) is healthy.")
-    assert "Product LMP-1 has 18,500 units in 2 positions" in held and "Restock it from AR-DC-01" in held
-    assert absent.startswith("FAN-2 is not stocked at AR-DC-01.")
-    assert "belmar has 1 unit in 1 position" in surplus and "No position is overstocked" in surplus
-    assert foreign.startswith("No stock is recorded for the product TNT-9.")
-    assert "1 position, led by LMP-1 at AR-RE-0002 (0 units, 0.0 days of coverage)." in foreign
+    positions = current_positions(table(spark, "stock_readings", [*stock, reading("TNT-9", tenant_id="acme2")]))
+    markets = positions.groupBy("tenant_id", "_region", "_country", "product_sku")
+    return materialize(forecast_coverage(positions, markets.agg((F.count("*") * 300).alias("predicted_demand"))))
+
+
+@pytest.fixture(scope="module")
+def products(spark):
+    categories = {"LMP-1": "Lamps", "FAN-2": "Fans", "FAN-3": "Fans", "FAN-4": "Fans"}
+    rows = [{"tenant_id": "acme", "sku": sku, "category": category} for sku, category in categories.items()]
+    return table(spark, "product_records", rows)
+
+
+# The dashboard's quick questions -> their reports.
+QUICK_QUESTIONS = {
+    "Which warehouses are at risk of stocking out in the next 7 days?": "at_risk",
+    "Which products are overstocked across Europe?": "overstocked",
+    "Which products have the lowest stock coverage?": "lowest_coverage",
+    "Recommend stock transfers to balance inventory across Europe": "transfers",
+    "What is the overall inventory health status?": "health",
+    "Which country has the most critical stock positions?": "worst_country",
+}
+
+
+def test_answers_come_from_the_stock_that_the_question_selects(spark, coverage, products):
+    at_risk, overstocked, lowest, transfers, health, worst = QUICK_QUESTIONS
+    empty = "LMP-1 at AR-RE-0002 (0 units, 0.0 days of coverage, out of stock)"
+    # Question -> what its answer says, and what it must not.
+    cases = {
+        "How much lmp-1 sits at AR-DC-01?": (["LMP-1 at AR-DC-01 (18,500 units, 1850.0 days"], ["AR-RE-0002"]),
+        "Is FAN-2 at AR-DC-01?": (["For product FAN-2; warehouse AR-DC-01:", NOTHING_MATCHED], ["Led by"]),
+        "TNT-9 at risk?": (["product TNT-9", NOTHING_MATCHED], ["W1"]),
+        "Where is a stockout likely for lamps?": (["category Lamps", "1 position with 0 units", empty], ["FAN"]),
+        "Set shortage against surplus for each country.": (
+            ["- arden: 2 positions with 18,500 units; 1 critical or empty, 1 overstocked", "- belmar: 2 positions"],
+            [],
+        ),
+        "Is the overstock at AR-DC-01 shrinking?": (["Pause orders", NO_HISTORY], ["Replenish"]),
+        "Any surplus in Belmar?": (["country belmar", "There is no surplus to move."], ["LMP"]),
+        "Which fans last less than 7 days?": (["less than 7 days of coverage", "FAN-2"], ["FAN-3"]),
+        "Top 4 by the most units": (["Led by LMP-1 at AR-DC-01", "FAN-2"], ["AR-RE-0002"]),
+        at_risk: (["3 positions with 95 units", empty, "FAN-3 at BE-DC-01", "Replenish"], ["FAN-4"]),
+        overstocked: (["No stock is filed under Europe", "Led by LMP-1 at AR-DC-01"], ["FAN"]),
+        lowest: ([f"Led by {empty}", "FAN-2 at BE-DC-01"], ["FAN-4"]),
+        transfers: ([f"{empty}, which AR-DC-01 can restock from its 18,500 units"], ["FAN"]),
+        health: (["5 positions with 18,895 units; 3 critical or empty, 1 overstocked"], []),
+        worst: (["largest first:\n- belmar: 2 positions", "- arden: 1 position"], []),
+    }
+    questions = asked(spark, *cases, "risk", tenants=["acme"] * len(cases) + ["nobody"])
+    *answers, unknown = (row["answer"] for row in in_order(question_answers(questions, coverage, products)))
+    for answer, (said, unsaid) in zip(answers, cases.values(), strict=True):
+        assert all(part in answer for part in said) and not any(part in answer for part in unsaid), answer
     assert unknown == NO_DATA
 
 
+def test_each_quick_question_reaches_its_report_in_its_scope(spark, coverage):
+    scope = {"scope_level": F.lit("country"), "scope_value": F.lit("Arden")}
+    requests = with_wording(asked(spark, *QUICK_QUESTIONS)).withColumns(scope)
+    found = answers_to(requests, dashboard_answers(coverage))
+    assert tuples(found, "question_id", "question", "subject", "place", "to_place", "amount") == [
+        (0, "at_risk", "LMP-1", "AR-RE-0002", None, 0),
+        (1, "overstocked", "LMP-1", "north", None, 18_500),
+        (2, "lowest_coverage", "LMP-1", None, None, 2),
+        (3, "transfers", "LMP-1", "AR-DC-01", "AR-RE-0002", 300),
+        (4, "health", "OUT_OF_STOCK", None, None, 1),
+        (4, "health", "OVERSTOCKED", None, None, 1),
+        (5, "worst_country", None, "arden", None, 1),
+    ]
+
+
+def test_scoped_answers_reveal_nothing_outside_the_scope(spark, coverage, products):
+    cases = [
+        ("Any LAMPS left?", "allowed", "warehouse", "AR-RE-0002"),
+        ("lamps or fan-2 by country", "allowed", "country", "BELMAR"),
+        ("Surplus in arden or belmar, by country? Not FAN-2x.", "allowed", "global", None),
+        ("lamps", "too_wide", None, None),
+    ]
+    names = ("question", "decision", "scope_level", "scope_value")
+    rows = [dict(zip(names, case), question_id=number, tenant_id="acme") for number, case in enumerate(cases)]
+    authorized = local_table(spark, rows, " string, ".join([*names, "tenant_id", "question_id long"]))
+    units = table(spark, "org_units", [{"tenant_id": "acme", "country": name} for name in ("arden", "belmar")])
+    warehouses = local_table(spark, [], "tenant_id string, code string")
+    found = tuples(scoped_answers(authorized, coverage, units, products, warehouses))
+    assert [row[2:-1] for row in found] == [
+        (1, 0, 1, 0, "LMP-1", "AR-RE-0002"),
+        (0, 0, 0, 0, None, None),
+        (5, 18_895, 3, 1, "LMP-1", "AR-DC-01"),
+        (None,) * 6,
+    ]
+    site, nothing, regional, refused = (row[-1] for row in found)
+    assert site.startswith("Scope: warehouse AR-RE-0002; category Lamps.") and "AR-DC-01" not in site
+    assert NOTHING_MATCHED in nothing and "- belmar: 3 positions with 395 units" in regional
+    assert refused == "Refused: the scope that you asked for is wider than your role allows."
+
+
+def test_the_figures_of_scoped_answers_match_their_statement(spark, data_dir):
+    assert_matches_sql(queries.scoped_answers(spark, data_dir).drop("answer"), "scoped_answer_totals", data_dir)
+
+
 @pytest.mark.parametrize(
     ("query", "column"), [(queries.question_answers, "answer"), (queries.question_to_query, "gold_view")]
 )
