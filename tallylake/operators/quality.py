@@ -101,15 +101,20 @@ def layer_reconciliation(readings: DataFrame) -> DataFrame:
 
 
 def landing_backlog(readings: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per partition of each inventory topic, how far Bronze has landed it and which messages wait beyond that."""
+    """Per partition of each inventory topic, how far Bronze has landed it and which messages wait beyond that.
+
+    A partition that was landed before but retains no message has no ``latest_offset``, and nothing waits in it.
+    """
     partition, offset = ["tenant_id", "msg_partition"], F.col("msg_offset")
-    landed = readings.groupBy("tenant_id", F.col("_partition").alias("msg_partition")).agg(
-        F.max("_offset").alias("landed_offset"), F.max("_landed_at").alias("last_landed_at")
+    landed = materialize(
+        readings.groupBy("tenant_id", F.col("_partition").alias("msg_partition")).agg(
+            F.max("_offset").alias("landed_offset"), F.max("_landed_at").alias("last_landed_at")
+        )
     )
     sent = messages.where(is_inventory_topic()).withColumn("tenant_id", topic_part("topic", "tenant"))
-    waiting = F.coalesce(offset > F.col("landed_offset"), F.lit(True))
+    waiting = F.coalesce(offset > F.col("landed_offset"), offset.isNotNull())
     return (
-        lookup(sent, materialize(landed), partition)
+        union_all([lookup(sent, landed, partition), landed])
         .groupBy(*partition, "landed_offset", "last_landed_at")
         .agg(
             F.max(offset).alias("latest_offset"),

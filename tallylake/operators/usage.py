@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, functions as F
 from tallylake.functions.columns import any_of, total, wide
 from tallylake.functions.coverage import STANDARD_THRESHOLDS, Thresholds
 from tallylake.functions.parsing import parse_time
-from tallylake.functions.times import DAY, instant, month_start, utc_month
+from tallylake.functions.times import DAY, elapsed, instant, month_start, utc_month
 from tallylake.operators.conform import current_versions
 from tallylake.operators.health import MONTH_DAYS, with_coverage
 from tallylake.operators.history import Series, stock_movements
+from tallylake.operators.keyed import lookup
+from tallylake.session import materialize
 from tallylake.sources.objects import FORECAST, MARKET, POSITION
 
+_WEEK_DAYS = 7
+
 
 def usage_coverage(
     positions: DataFrame,
@@ -87,3 +91,46 @@ def forecast_accuracy(forecast_records: DataFrame, readings: DataFrame, periods:
         )
         .withColumn("relative_error", F.try_divide("total_abs_error", "total_actual"))
     )
+
+
+def reorder_points(
+    positions: DataFrame, readings: DataFrame, orders: DataFrame, as_of: datetime, service_factor: float = 1.645
+) -> DataFrame:
+    """Safety stock and reorder point per product and country, from weekly usage and the time that orders really take.
+
+    Weeks are counted back from ``as_of`` to the first reading, and one without readings used nothing. The lead time
+    is the mean of the product's orders for that country, or else of all the tenant's. ``service_factor`` is the
+    normal quantile of the share of lead times that the stock should outlast; 1.645 is 95 percent.
+    """
+    keys = ["tenant_id", "product_sku", "_country"]
+    weeks_back = F.ceil(elapsed("extracted_at", instant(as_of), _WEEK_DAYS * DAY)).cast("int").alias("weeks_back")
+    weekly = stock_movements(Series.of(readings, until=as_of)).groupBy(*POSITION, weeks_back).sum("used")
+    positions, used = materialize(positions.select(*POSITION, "_country", "quantity")), wide(F.col("used"))
+    usage = (
+        weekly.join(positions, list(POSITION))
+        .groupBy(*keys, "weeks_back")
+        .agg(total("sum(used)").alias("used"))
+        .groupBy(*keys)
+        .agg(F.max("weeks_back").alias("weeks"), F.sum(used).alias("used"), F.sum(used * used).alias("squares"))
+    )
+    on_hand = positions.groupBy(*keys).agg(F.sum("quantity").alias("on_hand"))
+
+    timed = orders.withColumns({"_country": F.col("country"), "days": elapsed("ordered_at", "received_at", DAY)})
+    timed = materialize(timed.where(F.col("days") > 0).select(*keys, "days"))
+    own, usual = (timed.groupBy(by).agg(F.avg("days").alias(name)) for by, name in ((keys, "own"), (keys[:1], "usual")))
+
+    weeks, lead_weeks = F.col("weeks"), F.col("lead_days") / _WEEK_DAYS
+    return (
+        lookup(on_hand.join(usage, keys).join(own, keys, "left"), usual, keys[:1])
+        .select(
+            *keys,
+            "on_hand",
+            weeks,
+            (used.cast("double") / weeks).alias("mean_weekly"),
+            (F.sqrt(weeks * F.col("squares") - used * used) / weeks).alias("sd_weekly"),
+            F.coalesce("own", "usual").alias("lead_days"),
+        )
+        .withColumn("safety_stock", service_factor * F.col("sd_weekly") * F.sqrt(lead_weeks))
+        .withColumn("reorder_point", F.col("mean_weekly") * lead_weeks + F.col("safety_stock"))
+        .withColumn("needs_order", F.col("on_hand") < F.col("reorder_point"))
+    )

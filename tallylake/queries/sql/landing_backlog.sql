@@ -4,8 +4,8 @@ WITH landed AS (
     GROUP BY ALL
 ), sent AS (
     SELECT *, landed_offset IS NULL OR msg_offset > landed_offset AS waits
-    FROM decoded_messages LEFT JOIN landed USING (tenant_id, msg_partition)
-    WHERE topic = tenant_id || '.erp.inventory'
+    FROM (FROM decoded_messages WHERE topic = tenant_id || '.erp.inventory')
+    FULL JOIN landed USING (tenant_id, msg_partition)
 )
 SELECT
     tenant_id, msg_partition, landed_offset, last_landed_at, max(msg_offset) AS latest_offset,

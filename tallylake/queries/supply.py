@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.operators import network, supply
+from tallylake.operators import network, supply, usage
 from tallylake.queries.inputs import HISTORY_END, PLANNED_PERIOD, Inputs
 
 
@@ -24,6 +24,13 @@ def replenishment_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.replenishment_needs(inputs.demand(), positions, inputs.orders(), inputs.shipments(), warehouses)
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's safety stock and reorder point per country, and whether its stock has fallen below that."""
+    inputs = Inputs(spark, data_dir)
+    positions = inputs.positions(["_country", "quantity"])
+    return usage.reorder_points(positions, inputs.readings(), inputs.orders(), HISTORY_END)
+
+
 def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's punctuality, lead time and overdue orders."""
     return supply.supplier_performance(Inputs(spark, data_dir).orders(), HISTORY_END)
