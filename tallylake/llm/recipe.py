@@ -30,5 +30,5 @@ def record_bytes() -> Column:
 
 
 def training_shards(documents: DataFrame) -> DataFrame:
-    """Shards of equal bytes. Ordering by a hash of the text gives each an even blend of sources and languages."""
-    return assign_shards(documents, [F.xxhash64("text"), "doc_id"], record_bytes(), SHARDS)
+    """Shards of equal bytes. The text's hash as key keeps copies together and blends sources and languages evenly."""
+    return assign_shards(documents, F.xxhash64("text"), record_bytes(), SHARDS)

@@ -8,8 +8,9 @@ themselves are shuffled once, in parts of bounded size, so a large shard is buil
 
 import json
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -24,46 +25,52 @@ _LEAST_RANGE_SHARE = 1 / 50_000
 # A range is cut into at most this many at once, which bounds the sample that one task sorts.
 _FAN_OUT = 256
 _SAMPLED_PER_PIECE = 24
+# Pieces aim at this share of the limit, so that few come out overfull by chance.
+_FILL = 0.6
+
+# A point is a key, one of these sides of it, and an id. Records lie within their key; splitters may lie beside it.
+_BEFORE, _WITHIN, _AFTER = range(3)
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def assign_shards(
     records: DataFrame,
-    keys: Sequence[Column | str],
+    key: Column,
     size: Column,
     shards: int,
+    record_id: str = "doc_id",
     tolerance: float = 0.02,
     part_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Every record with its ``shard`` and its ``slot`` there, both from 0 and both ascending with ``keys``.
+    """Every record with its ``shard``, a range of ``key``, and its ``slot`` there by key and id. Both count from 0.
 
     Shards hold nearly equal sums of ``size``: they miss the mean by no more than about ``tolerance`` of it plus
-    the largest record. End the keys with an id, so that a value with very many records can be divided; only
-    records that agree in all keys, such as repeated rows, always stay together, in consecutive slots.
+    the largest record. Records with equal keys form a group and share a shard; a group that would straddle the
+    end of one waits for the next. It is divided, by id, only if the balance cannot be kept otherwise, as when
+    it exceeds a shard. Records that agree in id too, such as repeated rows, always get consecutive slots.
 
-    Null keys come first, and a size that is null or below 1 counts as 1. If nearly all bytes lie in
-    fewer records than there are shards, the last shards stay empty. An empty table gives no rows, and input
-    columns with the results' names are replaced.
+    Null keys and ids come first, and a size that is null or below 1 counts as 1. With fewer records than shards,
+    or nearly all bytes in so few, the last shards stay empty. An empty table gives no rows, and input columns
+    with the results' names are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    fields = ((named(key) if isinstance(key, str) else key).alias(f"k{number}") for number, key in enumerate(keys))
     rows = records.select(
         carried(records, ("shard", "slot")),
-        F.struct(*fields).alias("key"),
+        F.struct(key.alias("key"), F.lit(_WITHIN).alias("side"), named(record_id).alias("id")).alias("point"),
         F.greatest(size.cast("long"), F.lit(1)).alias("bytes"),
     )
     sizes, all_bytes = materialize_measuring(
-        rows.groupBy("key").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("records")), total("bytes")
+        rows.groupBy("point").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("records")), total("bytes")
     )
     limit = max(min(tolerance * all_bytes / shards, part_bytes), _LEAST_RANGE_SHARE * all_bytes)
     splitters, ranges = _split(sizes, limit)
 
-    places = list(_places(ranges, shards, part_bytes))
+    places = list(_places(_by_shard(ranges, shards, limit), part_bytes))
     place = _by_range(places, "part int, shard int, first_slot long")
-    placed = _with_range(rows, splitters).select("row", "key", F.inline(F.array(place)))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("part").orderBy("key")) - 1
+    placed = _with_range(rows, splitters).select("row", "point", F.inline(F.array(place)))
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("part").orderBy("point")) - 1
     parts = places[-1]["part"] + 1 if places else 1
     return placed.repartitionById(parts, "part").select("row.*", "shard", slot.alias("slot"))
 
@@ -80,31 +87,33 @@ def _constants(texts: Iterable[str], element: DataType) -> Column:
 
 
 def _by_range(entries: Sequence[dict], fields: str) -> Column:
-    """The entry for a row's ``range`` as a struct of these fields; null if there is none."""
+    """The entry for a row's ``range`` as a struct of these fields, which are null if there is none."""
     texts = {entry["range"]: json.dumps(entry) for entry in entries}
     table = (texts.get(number, "{}") for number in range(max(texts, default=0) + 1))
     return F.get(_constants(table, DataType.fromDDL(fields)), "range")
 
 
 def _with_range(rows: DataFrame, splitters: set[str]) -> DataFrame:
-    """Add ``range``, the number of splitters that are not above the key, found by binary search."""
-    ordered = F.sort_array(_constants(sorted(splitters), rows.schema["key"].dataType))
+    """Add ``range``, the number of splitters that are not above the row's point, found by binary search."""
+    ordered = F.sort_array(_constants(sorted(splitters), rows.schema["point"].dataType))
     strides = F.lit([1 << power for power in range(len(splitters).bit_length(), -1, -1)])
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, passed + stride - 1) <= F.col("key"), passed + stride).otherwise(passed)
+        return F.when(F.get(ordered, passed + stride - 1) <= F.col("point"), passed + stride).otherwise(passed)
 
     return with_computed_once(rows, "range", F.aggregate(strides, F.lit(0), advance))
 
 
 def _split(sizes: DataFrame, limit: float) -> tuple[set[str], list[Row]]:
-    """Splitters, as JSON, under which no range exceeds its largest key by over ``limit``; and those ranges in order."""
+    """Splitters, as JSON, under which only a range of a single point exceeds ``limit``; and those ranges in order."""
     splitters: set[str] = set()
+    key_hash = F.xxhash64("point.key")
+    measures = [F.sum("bytes").alias("bytes"), F.sum("records").alias("records"), F.count("*").alias("points")]
+    measures.append(F.when(F.min(key_hash) == F.max(key_hash), F.min(key_hash)).alias("only_key"))
     for seed in count():
         ranged = _with_range(sizes, splitters)
-        measures = [F.sum("bytes").alias("bytes"), F.sum("records").alias("records"), F.max("bytes").alias("largest")]
         ranges = sorted(ranged.groupBy("range").agg(*measures).collect())
-        overfull = [each for each in ranges if each.bytes - each.largest > limit]
+        overfull = [each for each in ranges if each.bytes > limit and each.points > 1]
         added = _quantiles(ranged, overfull, limit, seed) - splitters if overfull else None
         if not added:
             return splitters, ranges
@@ -112,30 +121,70 @@ def _split(sizes: DataFrame, limit: float) -> tuple[set[str], list[Row]]:
 
 
 def _quantiles(ranged: DataFrame, overfull: Sequence[Row], limit: float, seed: int) -> set[str]:
-    """Keys that cut each overfull range into pieces of about half the limit, from a size-weighted sample."""
-    pieces = {each.range: min(_FAN_OUT, math.ceil(2 * each.bytes / limit)) for each in overfull}
-    steps = [{"range": each.range, "step": each.bytes / pieces[each.range]} for each in overfull]
-    spacing = F.col("step") / _SAMPLED_PER_PIECE
-    sample = with_computed_once(ranged, "step", _by_range(steps, "step double")["step"]).where(
-        unit_draw(seed, "key") * spacing < F.col("bytes")
-    )
-    # A sampled key stands for the bytes between two samples, or for its own if they are more.
-    weight = F.greatest("bytes", spacing)
-    middle = F.sum(weight).over(Window.partitionBy("range").orderBy("key")) - weight / 2
-    firsts = sample.withColumn("piece", F.floor(middle / F.col("step"))).where("piece > 0").groupBy("range", "piece")
-    return {row.splitter for row in firsts.agg(F.to_json(F.min("key"), _EXACT_TIMES).alias("splitter")).collect()}
+    """Splitters that cut each overfull range into pieces below the limit, from a size-weighted sample.
 
+    They go on both sides of the key that holds a quantile, and within a key only in a range that has no other.
+    """
 
-def _places(ranges: Sequence[Row], shards: int, part_bytes: int) -> Iterator[dict]:
+    def plan(each: Row) -> dict:
+        pieces = min(_FAN_OUT, math.ceil(each.bytes / (_FILL * limit)))
+        spacing = each.bytes / (pieces * _SAMPLED_PER_PIECE)
+        return {"range": each.range, "pieces": pieces, "spacing": spacing, "is_one_key": each.only_key is not None}
+
+    point = F.col("point")
+    own_plan = _by_range([*map(plan, overfull)], "pieces int, spacing double, is_one_key boolean")
+    planned = ranged.select("*", F.inline(F.array(own_plan)))
+    sample = planned.where(unit_draw(seed, point) * F.col("spacing") < F.col("bytes"))
+    # A sampled point stands for the bytes between two samples, or for its own if they are more.
+    weight, in_order = F.greatest("bytes", "spacing"), Window.partitionBy("range").orderBy(point)
+    whole = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    sample = sample.withColumns({"reached": F.sum(weight).over(in_order), "step": whole / F.col("pieces")})
+    next_quantile = F.floor((F.col("reached") - weight) / F.col("step")) + 1
+    holders = sample.where((next_quantile * F.col("step") <= F.col("reached")) & (next_quantile < F.col("pieces")))
+
+    beside = (point.withField("side", F.lit(side)).dropFields("id") for side in (_BEFORE, _AFTER))
+    as_json = [F.to_json(each, _EXACT_TIMES) for each in (point, *beside)]
+    chosen = F.when(F.col("is_one_key"), F.array(as_json[:1])).otherwise(F.array(as_json[1:]))
+    return {splitter for (splitter,) in holders.select(F.explode(chosen)).collect()}
+
+
+def _by_shard(ranges: Sequence[Row], shards: int, limit: float) -> Iterator[list[Row]]:
     """Deal the ranges out in order. A shard ends where it comes closest to an equal share of what is left."""
-    bytes_left = sum(each.bytes for each in ranges)
-    shard = part = in_shard = in_part = slots = first_slot = 0
-    for ranges_left, each in zip(range(len(ranges), 0, -1), ranges):
-        is_full = in_shard + each.bytes / 2 > bytes_left / (shards - shard)
-        if in_shard and (is_full or ranges_left < shards - shard):
-            shard, part, bytes_left = shard + 1, part + 1, bytes_left - in_shard
-            in_shard = in_part = slots = first_slot = 0
-        elif in_part and in_part + each.bytes > part_bytes:
-            part, in_part, first_slot = part + 1, 0, slots
-        yield {"range": each.range, "part": part, "shard": shard, "first_slot": first_slot}
-        in_shard, in_part, slots = in_shard + each.bytes, in_part + each.bytes, slots + each.records
+
+    def size(run: Iterable[Row]) -> int:
+        return sum(each.bytes for each in run)
+
+    def identity(each: Row) -> tuple:
+        return ("range", each.range) if each.only_key is None else ("key", each.only_key)
+
+    waiting, bytes_left = deque(list(run) for _, run in groupby(ranges, identity)), size(ranges)
+    for shards_left in range(shards, 0, -1):
+        room = share = bytes_left / shards_left
+        taken, postponed = [], deque()
+        while waiting or postponed:
+            may_wait, run = bool(waiting), (waiting or postponed).popleft()
+            if size(run) <= room + limit / 2 or (len(run) == 1 and (size(run) <= 2 * room or not taken)):
+                taken += run
+                room -= size(run)
+            elif len(run) == 1 or room <= limit / 2:
+                (waiting if may_wait else postponed).appendleft(run)
+                break
+            elif may_wait and size(run) <= share:
+                postponed.append(run)
+            else:
+                waiting.extendleft([each] for each in reversed(run))
+        waiting.extendleft(reversed(postponed))
+        bytes_left -= size(taken)
+        yield sorted(taken)
+
+
+def _places(by_shard: Iterable[list[Row]], part_bytes: int) -> Iterator[dict]:
+    """Cut the shards into parts, one for each task, and tell each range its part's ``first_slot``."""
+    part = -1
+    for shard, ranges in enumerate(by_shard):
+        in_part, slots = math.inf, 0
+        for each in ranges:
+            if in_part + each.bytes > part_bytes:
+                part, in_part, first_slot = part + 1, 0, slots
+            yield {"range": each.range, "part": part, "shard": shard, "first_slot": first_slot}
+            in_part, slots = in_part + each.bytes, slots + each.records

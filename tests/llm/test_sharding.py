@@ -27,7 +27,7 @@ def test_a_key_with_a_third_of_the_rows_is_divided_and_shards_are_built_in_parts
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.md5(F.col("id").cast("string")))
     size = F.when(key < "2", 400).otherwise(1 + F.col("id") % 50)
     records = spark.range(0, 30_000, 1, 6).withColumns({"key": key, "size": size})
-    sharded = assign_shards(records, ["key", "id"], F.col("size"), 7, part_bytes=100_000)
+    sharded = assign_shards(records, F.col("key"), F.col("size"), 7, "id", part_bytes=100_000)
     assert_ranges_of_equal_bytes(tuples(sharded, "shard", "slot", "size", "key", "id"), 7)
     assert sharded.groupBy(F.spark_partition_id()).sum("size").agg(F.max("sum(size)")).first()[0] <= 100_000
     sharded.explain()
@@ -35,6 +35,17 @@ def test_a_key_with_a_third_of_the_rows_is_divided_and_shards_are_built_in_parts
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("single_rows, divided", [(4000, 0), (0, 2)])
+def test_groups_stay_whole_unless_the_balance_needs_them_divided(spark, single_rows, divided):
+    """Seven equal groups in five shards. Without other rows, no shard can hold two whole groups."""
+    group = F.when(F.col("id") < 4200, F.col("id") % 7).otherwise(F.col("id"))
+    records = spark.range(4200 + single_rows).withColumns({"key": F.xxhash64(group), "size": F.lit(10)})
+    sharded = assign_shards(records, F.col("key"), F.col("size"), 5, "id")
+    assert_ranges_of_equal_bytes(tuples(sharded, "shard", "slot", "size"), 5)
+    spreads = Counter(key for key, _ in set(tuples(sharded, "key", "shard")))
+    assert sum(shards > 1 for shards in spreads.values()) == divided
+
+
 def test_the_written_shards_hold_every_text_once(spark, data_dir):
     texts = {key: text.encode() for key, text in by_id(read_corpus(spark, data_dir, "documents"), "text").items()}
     manifest = shard_manifest(spark, data_dir)
@@ -46,7 +57,7 @@ def test_the_written_shards_hold_every_text_once(spark, data_dir):
 
 def test_odd_rows_survive_and_fill_the_first_shards(spark, tmp_path):
     odd = odd_documents(spark)
-    written = write_shards(assign_shards(odd, ["doc_id"], F.length("text"), 40), str(tmp_path / "shards"))
+    written = write_shards(assign_shards(odd, F.col("doc_id"), F.length("text"), 40), str(tmp_path / "shards"))
     assert tuples(written, "doc_id", "text", "part") == tuples(odd, "doc_id", "text", "part")
     by_shard = [[None, 0, 1, 2, 3], [4], [5, 5, 6], [7], [8]]
     places = [(shard, slot, key) for shard, keys in enumerate(by_shard) for slot, key in enumerate(keys)]
@@ -54,7 +65,7 @@ def test_odd_rows_survive_and_fill_the_first_shards(spark, tmp_path):
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
-    sharded = assign_shards(documents(spark, []), ["doc_id"], F.length("text"), 4)
+    sharded = assign_shards(documents(spark, []), F.col("text"), F.length("text"), 4)
     assert write_shards(sharded, str(tmp_path / "shards")).isEmpty()
     with pytest.raises(ValueError, match="at least one shard"):
-        assign_shards(documents(spark, []), ["doc_id"], F.lit(1), 0)
+        assign_shards(documents(spark, []), F.col("text"), F.lit(1), 0)
