@@ -1,10 +1,20 @@
-"""Bounded samples of labelled texts for the classifiers. The corpus is scanned once and never shuffled."""
+"""Bounded samples to fit models on. They are chosen by hashes of keys, so only their own texts are shuffled."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import named
-from tallylake.session import materialize
+from tallylake.llm.rows import unit_draw
+from tallylake.session import materialize, materialize_measuring
+
+
+def sampling_order(key: str) -> Column:
+    return unit_draw(0, key)
+
+
+def is_shortlisted(key: str, wanted: int, rows: Column | int) -> Column:
+    """True for the first rows in sampling order, a safe margin more than ``wanted``, so that only those are sorted."""
+    return sampling_order(key) * rows < 2 * wanted + 100
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, count: int, key: str, text: str) -> DataFrame:
@@ -15,7 +25,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, count: i
     texts = documents.select(named(key).alias("key"), F.coalesce(named(text), F.lit("")).alias("text"))
     known = labels.select(named(key).alias("key"), named(label).try_cast("double").alias("label"))
     usable = known.where(F.col("label").isin(0, 1)).join(texts.select("key").distinct(), "key", "left_semi")
-    chosen = usable.groupBy("key").agg(F.max("label").alias("label")).orderBy(F.xxhash64("key"), "key").limit(count)
+    usable, rows = materialize_measuring(usable.groupBy("key").agg(F.max("label").alias("label")), F.count("*"))
+    chosen = usable.where(is_shortlisted("key", count, rows)).orderBy(sampling_order("key"), "key").limit(count)
     sample = texts.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.max("text").alias("text"))
     return materialize(sample)
 

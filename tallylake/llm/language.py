@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import named
+from tallylake.llm.examples import is_shortlisted, sampling_order
 from tallylake.llm.rows import with_fields
 from tallylake.llm.text import SLICE_BYTES, Characters, by_slices, folded, is_spelling, slices, structs
 from tallylake.operators.keyed import top_per_group
 from tallylake.session import collect_at_most, materialize
+from tallylake.sources.tables import local_table
 
 UNDETERMINED = "und"
 
@@ -152,10 +154,12 @@ def _has_letter(text: Column) -> Column:
 
 def _examples(rows: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
     """The sample, with each row's ``turn`` in its language. It is chosen on keys, so only its own texts move."""
-    languages = collect_at_most(rows.select("language").distinct(), max_languages, "languages, one per landmark")
-    allowance = max(1, max_examples // max(1, len(languages)))
-    keys = rows.select("language", "key").distinct()
-    chosen = top_per_group(keys, ["language"], [F.xxhash64("key"), "key"], allowance, "turn")
+    sizes = collect_at_most(rows.groupBy("language").count(), max_languages, "languages, one per landmark")
+    allowance = max(1, max_examples // max(1, len(sizes)))
+    sizes = local_table(rows.sparkSession, (row.asDict() for row in sizes), "language string, count long")
+    shortlist = rows.join(F.broadcast(sizes), "language").where(is_shortlisted("key", allowance, F.col("count")))
+    keys = shortlist.select("language", "key").distinct()
+    chosen = top_per_group(keys, ["language"], [sampling_order("key"), "key"], allowance, "turn")
     sample = rows.join(F.broadcast(chosen), ["language", "key"]).where(_has_letter(F.col("text")))
     return materialize(sample.groupBy("language", "key", "turn").agg(F.max("text").alias("text")))
 

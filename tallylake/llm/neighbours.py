@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import named
+from tallylake.llm.examples import is_shortlisted, sampling_order
 from tallylake.llm.kd_tree import KdCells, KdTree
 from tallylake.llm.text import lists
 from tallylake.operators.keyed import lookup, top_per_group
 from tallylake.session import materialize, materialize_measuring
 
-_SAMPLED_PER_CELL = 16
+# How many sampled points a cell needs at least, and how many are ample.
+_SAMPLED_PER_CELL, _AMPLE_PER_CELL = 16, 256
 _ROUTED_AT_ONCE = 128
 
 
@@ -137,11 +139,12 @@ def _projected(rows: DataFrame, key: str, vector: str, search: Search) -> DataFr
 
 def _top_levels(indexed: DataFrame, count: int, search: Search) -> KdCells:
     wanted = (max(1, math.ceil(count / search.part_rows)) - 1).bit_length()
-    depth = min(wanted, max(1, min(count, search.sample_rows) // _SAMPLED_PER_CELL).bit_length() - 1)
-    if not depth:
+    size = min(search.sample_rows, _AMPLE_PER_CELL << wanted)
+    shortlist = indexed.where(is_shortlisted("id", size, count))
+    sample = shortlist.orderBy(sampling_order("id"), "point").limit(size).select("point").toArrow()
+    if not len(sample):
         return KdCells(np.zeros((0, search.projections)), 0)
-    size = min(search.sample_rows, 16 * _SAMPLED_PER_CELL << depth)
-    sample = indexed.orderBy(F.xxhash64("id"), "point").select("point").limit(size).toArrow()
+    depth = min(wanted, max(1, len(sample) // _SAMPLED_PER_CELL).bit_length() - 1)
     return KdCells(_matrix(sample["point"].combine_chunks()), depth)
 
 
