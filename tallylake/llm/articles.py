@@ -5,6 +5,8 @@ on average over the host. The article is the marked element around the body or,
 sections beside it and its headline. Inside it, menus, named furniture and the host's fixed texts are left out.
 """
 
+import math
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,8 +17,9 @@ from tallylake.llm.wrappers import LINK, TEXT, Slot, Term
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of the running text of the container around them.
 _RUNNING_TEXT = frozenset("blockquote dl figure hgroup ol table tr ul".split())
-_MAY_BE_ALL_LINKS = frozenset("blockquote dd dt figcaption li p pre td th tr".split()) | _HEADINGS
+_PROSE = frozenset("blockquote dd dt figcaption li p pre td th tr".split()) | _HEADINGS
 _NEVER_AROUND_ARTICLE = frozenset("aside dialog footer header menu nav".split())
+_COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*(?:(?:readers?'? )?comments?|replies|leave a (?:comment|reply))[\W\d]*")
 # Fewer pages than this say nothing about which texts are fixed.
 _TELLING_PAGES = 3
 _MARKED_BONUS, _HEADLINE_BONUS = 10, 3
@@ -42,6 +45,10 @@ class Placed(NamedTuple):
     def position(self) -> int:
         return min(self.term.blocks).position
 
+    @property
+    def last_position(self) -> int:
+        return max(self.term.blocks).position
+
 
 def measured_slots(page: Term) -> list[Placed]:
     """Record in every slot what this page puts there, and return those that are not in furniture.
@@ -66,6 +73,9 @@ def article_blocks(placed: list[Placed]) -> list[str]:
     marked = next((term for term in path if term.tag.role == ARTICLE), None)
     regions = {marked} if marked else _with_sections(path)
     inside = [each for each in placed if not regions.isdisjoint(each.path) and (each.is_heading or not each.in_header)]
+    inside = _without_comments(inside, path)
+    if not marked:
+        inside = _from_headline(inside, path)
     if inside and not any(each.is_headline for each in inside):
         inside += _opening(placed, path, min(each.position for each in inside))
 
@@ -114,7 +124,7 @@ def _is_menu(element: Term) -> bool:
             elif part.tag.name not in _HEADINGS:
                 yield from labels(part)
 
-    return element.tag.name not in _MAY_BE_ALL_LINKS and set(labels(element)) == {LINK}
+    return element.tag.name not in _PROSE and set(labels(element)) == {LINK}
 
 
 def _body(placed: list[Placed]) -> Term | None:
@@ -148,15 +158,35 @@ def _with_sections(path: tuple[Term, ...]) -> set[Term]:
     return {body, *(term for term in siblings if term.label == body.label and _has_part(term, "p"))}
 
 
+def _without_comments(inside: list[Placed], path: tuple[Term, ...]) -> list[Placed]:
+    """Drop what no class names as reader comments: articles within the article, and containers under such a heading."""
+    headed = (each for each in inside if each.is_heading and _COMMENTS_HEADING.fullmatch(each.term.blocks[0].text))
+    comments = {each.container for each in headed}
+    for each in inside:
+        comments.update([term for term in each.path if term.tag.name == "article"][1:])
+    comments.difference_update(path)
+    return [each for each in inside if comments.isdisjoint(each.path)]
+
+
+def _from_headline(inside: list[Placed], path: tuple[Term, ...]) -> list[Placed]:
+    """An unmarked article begins with its headline. If nothing encloses it either, it ends with its running text."""
+    start = min((each.position for each in inside if each.is_headline), default=0)
+    running = [each.last_position for each in inside if each.term.label == TEXT and each.path[-1].tag.name in _PROSE]
+    has_open_end = len(path) == 1 and _has_part(path[0], "p")
+    end = max(running, default=math.inf) if has_open_end else math.inf
+    return [each for each in inside if start <= each.last_position and each.position <= end]
+
+
 def _opening(placed: list[Placed], path: tuple[Term, ...], start: int) -> list[Placed]:
-    """The headline that stands shortly before the body, with what lies between them."""
-    nearby = set(path[-3:])
-    headlines = [
+    """The headline that stands shortly before the body, with what lies between them; or a heading right before it."""
+    nearby, before = set(path[-3:]), [each for each in placed if each.position < start]
+    headings = [
         each
-        for each in placed
-        if each.is_headline and each.position < start and not nearby.isdisjoint(each.path[-3:])
-        if each.term.slot.varies or not each.in_header
+        for each in before
+        if each.is_heading and not nearby.isdisjoint(each.path[-3:])
+        if each.term.slot.varies or not (each.in_header or each.term.slot.pages >= _TELLING_PAGES)
     ]
+    headlines = [each for each in headings if each.is_headline] or [each for each in headings if each is before[-1]]
     if not headlines:
         return []
     between = (each for each in placed if headlines[-1].position < each.position < start and not each.in_header)

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from string import digits
 from typing import NamedTuple
 
 PLAIN, ARTICLE, HEADER, FURNITURE, UNSEEN = range(5)
@@ -36,13 +37,14 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_PART = re.compile(r"[A-Z]?[a-z][a-z\d]*|[A-Z][A-Z\d]*(?![a-z])")
 # Classes such as "has-sidebar" or "tag-cookies" tell of a page's layout or topic, not of the element.
 _DESCRIBES_PAGE = re.compile(r"^(?:has|no|tag|category)[-_]|(?:^|[-_])with(?:out)?[-_]")
 _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Tag(NamedTuple):
-    """The start of an element. Its label is its name with its classes, less the digits that vary by page."""
+    """The start of an element. Its label is its name with its classes, less the numbers that vary by page."""
 
     name: str
     label: str
@@ -60,9 +62,11 @@ Token = Tag | Block | None
 
 
 def _tag(name: str, attributes: str) -> Tag:
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    words = re.findall("[a-z]+", " ".join(each for each in names if not _DESCRIBES_PAGE.search(each)))
+    parts = [part.lower() for each in names if not _DESCRIBES_PAGE.search(each) for part in _NAME_PART.findall(each)]
+    words = {part.rstrip(digits) for part in parts}
+    is_article = name == "article" or values.get("role") == "article" or "articleBody" in names
     if name in _UNSEEN_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         role = UNSEEN
     elif name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
@@ -70,8 +74,8 @@ def _tag(name: str, attributes: str) -> Tag:
     elif name == "header" or not _HEADER_WORDS.isdisjoint(words):
         role = HEADER
     else:
-        role = ARTICLE if name == "article" or "articlebody" in words or values.get("role") == "article" else PLAIN
-    return Tag(name, ".".join([name, *words, *["hidden"] * (role == UNSEEN)]), role)
+        role = ARTICLE if is_article else PLAIN
+    return Tag(name, ".".join([name, *parts, *["hidden"] * (role == UNSEEN)]), role)
 
 
 _MAY_DESCRIBE = re.compile(r"(?:class|id|role|itemprop|style)\s*=|hidden", re.IGNORECASE)
@@ -79,7 +83,10 @@ _BARE_TAGS = {name: _tag(name, "") for name in (*_BLOCKS, *_UNSEEN_TAGS)}
 
 
 def tokens(page: str) -> list[Token]:
-    """Tags, blocks and ends in page order. Inline markup melts into its block; scripts, styles and controls go."""
+    """Tags, blocks and ends in page order. Inline markup melts into its block; scripts, styles and controls go.
+
+    One line break is a space, and two in a row end a block.
+    """
     reader = _Reader()
     pieces = _MARKUP.split(page)
     for text, name, attributes in zip(pieces[::4], [*pieces[2::4], "/html"], [*pieces[3::4], ""]):
@@ -97,7 +104,7 @@ class _Reader:
         self.muted_by: list[str] = []
         self._open_counts: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._link_length = 0
+        self._link_length, self._ends_in_line_break = 0, False
         # How many elements were open when the current link, or the inline element whose text is dropped, began.
         self._link_depth: int | None = None
         self._muted_depth = 0
@@ -106,15 +113,17 @@ class _Reader:
         if "&" in text:
             text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self._texts.append(text)
+        self._ends_in_line_break &= text.isspace()
         if self._link_depth is not None:
             self._link_length += len(text.strip())
 
     def start(self, name: str, attributes: str) -> None:
-        if name in _EMPTY:
-            self._texts += [" "] * (name == "br")
-        elif name in _BREAKS:
+        if name in _BREAKS or (name == "br" and self._ends_in_line_break):
             self._end_block()
-        else:
+        elif name == "br":
+            self._texts.append(" ")
+            self._ends_in_line_break = True
+        elif name not in _EMPTY:
             described = attributes and _MAY_DESCRIBE.search(attributes)
             tag = _tag(name, attributes) if described else _BARE_TAGS.get(name)
             self._start_element(tag) if name in _BLOCKS else self._start_inline(name, tag, attributes)

@@ -1,20 +1,18 @@
-"""The corpus tables, which lie in one folder as ``<name>.parquet``."""
+"""The corpus tables, which lie in one folder as ``<name>.parquet``.
+
+    documents    doc_id, text, lang, source, n_chars
+    labels       doc_id, quality, toxic; each 0 or 1, for some of the documents
+    benchmark    item_id, text
+    pages        page_id, url, html
+    embeddings   vec_id, embedding
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallylake.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the types that its files have; :data:`SCHEMAS` gives the usual ones."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from tallylake.llm.decontamination import decontaminate, find_leaks
 from tallylake.llm.queries import benchmark_leaks
-from tallylake.llm.tables import SCHEMAS, read_corpus
+from tallylake.llm.tables import read_corpus
 from tests.helpers import tuples
-from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents, prose, rows_of
+from tests.llm.corpus import ODD_ROWS, SCHEMAS, by_id, documents, odd_documents, prose, rows_of
 
 QUESTION = "{0} walks {2} {4} to school and {1} walks {3} {4} to work. How much farther does {0} walk than {1} does?"
 ORIGINAL = QUESTION.format("Alice", "Bob", 12, 5, "miles")

@@ -10,10 +10,10 @@ from tallylake.llm.articles import article_blocks, measured_slots
 from tallylake.llm.extraction import extract_main_text, infer_wrappers
 from tallylake.llm.markup import Block, tokens
 from tallylake.llm.queries import page_texts
-from tallylake.llm.tables import SCHEMAS, read_corpus
+from tallylake.llm.tables import read_corpus
 from tallylake.llm.wrappers import expression_of, generalise
 from tests.helpers import tuples
-from tests.llm.corpus import by_id, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import SCHEMAS, by_id, prose, rows_of, with_clashing_columns
 
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
 
@@ -33,6 +33,14 @@ LAYOUTS = {
         f"<div>{MENU}</div><div><p>{prose(90, 'notice')}</p></div><div><h1>{{title}}</h1>{{body}}"
         "<div>Tell your friends about this page</div></div><div>{comments}</div><div>{advert}</div>"
     ),
+    "flat": f"<p>{{advert}}<hr><h1>{{title}}</h1>{{body}}<div>{{advert}}</div><p><a href=/>Home</a>{MENU}",
+    "numbered": (
+        "<div class=c1><div class=c2><p>{advert}</div><div class=c3><h1>{title}</h1></div>"
+        "<div class=c4>{body}</div><div class=c5><p>{advert}</div></div><div class=cookieBar>{advert}</div>"
+    ),
+    "discussed": (
+        "<article><h1>{title}</h1>{body}<div><h3>3 Comments</h3>{comments}</div><article><p>{advert}</article>"
+    ),
     "table": f"<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{advert}}<tr><td>All rights</table>",
 }
 
@@ -59,6 +67,7 @@ def test_mismatches_become_optional_and_repeated_groups():
     [
         ("<p> a &amp; b&#233;&#x21;\n\t&lt;p&gt; </p>", ["a & bé! <p>"]),
         ("<P>un<B>broken<br>line<p>next <a href='x>y'>link</a> here", ["unbroken line", "next link here"]),
+        ("one<br>line<br> <br>another", ["one line", "another"]),
         ("<script>x='</p>'</script><!-- <p>no --><style>p{}</style>1 < 2", ["1 < 2"]),
         ("<article><p>same<p>same<ul><li>one<li>two</ul><p hidden>no</p>tail", ["same", "same", "one", "two", "tail"]),
         ("<article><p>text <span class=ad>buy <span>it</span></span><button>Go</button>goes on", ["text goes on"]),
@@ -67,7 +76,7 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("<div>" * 5000 + "deep<nav>menu</nav><p>deeper", ["deep", "deeper"]),
         ("<p>&#" + "9" * 5000 + "; cut <a href='", ["� cut"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_alone_gives_its_blocks(page, blocks):
     assert alone(page) == blocks
@@ -84,10 +93,10 @@ def test_folding_loses_no_block_of_any_tag_soup(pieces):
 
 def test_every_layout_gives_exactly_its_article(spark):
     pages, expected = [], {}
-    for number in range(80):
+    for number in range(105):
         host, layout = list(LAYOUTS.items())[number % len(LAYOUTS)]
         title, *paragraphs = (prose(4 + 9 * part, (number, part)) for part in range(2 + number % 5))
-        comments = "".join(f"<div><h4>Reader {at}</h4><p>{prose(25, (at, number))}</div>" for at in range(number % 7))
+        comments = "".join(f"<div><h4>Reader {at}</h4><p>{prose(25, (at, number))}</div>" for at in range(number % 6))
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         page = layout.format(title=title, body=body, comments=comments, advert=prose(8, -number))
         pages.append((number, f"https://{host}.example.org/{number}", page))

@@ -1,10 +1,9 @@
 import pytest
 
 import corpus_pipeline
-from tallylake.llm.tables import SCHEMAS
 from tallylake.session import materialize
 from tests.helpers import tuples
-from tests.llm.corpus import ODD_ROWS, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, SCHEMAS, prose, rows_of, with_clashing_columns
 
 ITEM = prose(30, "item", "bo")
 
