@@ -11,11 +11,12 @@ from inspect import signature
 from pyspark.sql import SparkSession
 
 from tallylake.plans.bronze import inventory_topic, run_bronze
-from tallylake.plans.gold import run_gold
+from tallylake.plans.compaction import FILE_BYTES, run_compaction
+from tallylake.plans.gold import run_forecast_gold, run_gold, run_monthly_gold
 from tallylake.plans.raw import run_raw_landing
 from tallylake.plans.refresh import Refresh
 from tallylake.plans.run_reports import counts
-from tallylake.plans.silver import merge_inventory, registered_inventory, run_conform, run_silver
+from tallylake.plans.silver import merge_inventory, registered_inventory, run_conform, run_conform_from_raw, run_silver
 from tallylake.queries.catalog import QUERIES
 from tallylake.session import build_session
 from tallylake.sources.lake import Lake, TenantLake
@@ -48,7 +49,12 @@ def _merge(lake: Lake, run_time: datetime, topics: Topics, registry: Registry) -
 
 def _conform(lake: Lake, run_time: datetime, topics: Topics, registry: Registry) -> dict:
     tables = run_conform(lake, run_time, topics, registry)
-    return {f"{table.tenant}.{table.definition.name}": table.rows.count() for table in tables}
+    return {f"{table.tenant}.{table.definition.name}": table.rows_written for table in tables}
+
+
+def _conform_raw(lake: Lake, run_time: datetime, registry: Registry) -> dict:
+    tables = run_conform_from_raw(lake, run_time, registry)
+    return {f"{table.tenant}.{table.definition.name}": table.rows_written for table in tables}
 
 
 def _land_new(lake: Lake, topics: Topics) -> dict:
@@ -69,14 +75,29 @@ _JOBS = {
     "bronze": (run_bronze, "land the inventory topics"),
     "silver": (run_silver, "rebuild the inventory snapshot from Bronze"),
     "gold": (run_gold, "publish the views from the newest snapshot"),
+    "gold-forecast": (run_forecast_gold, "publish the views under a month's demand forecast"),
+    "gold-months": (run_monthly_gold, "publish the views of closed months as they were known at their end"),
+    "compact": (run_compaction, "write a compact copy of Bronze for Silver to read"),
     "merge": (_merge, "merge the inventory topics into the newest snapshot"),
     "conform": (_conform, "build a typed table for every declared object"),
+    "conform-raw": (_conform_raw, "build the same tables from the raw layer, without any topic"),
     "raw": (run_raw_landing, "land every message untouched and quarantine the unusable ones"),
     "land-new": (_land_new, "land only the inventory messages that came since the last call"),
     "live": (_live, "bring a streamed table up to date with the messages that came since the last call"),
 }
 
 
+def _plain_options() -> dict[str, dict]:
+    """The options that go to a job's parameter of the same name as they are."""
+    return {
+        "table": {"required": True, "choices": _LIVE_TABLES},
+        "run_time": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "default: now"},
+        "period": {"required": True, "help": "the month, as yyyy-MM"},
+        "periods": {"required": True, "nargs": "+", "help": "the months, as yyyy-MM"},
+        "file_bytes": {"type": int, "default": FILE_BYTES, "help": "the size that files should have"},
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallylake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -84,10 +105,9 @@ def _parser() -> argparse.ArgumentParser:
         job, needs = commands.add_parser(name, help=purpose), signature(function).parameters
         job.add_argument("--lake", required=True, help="root folder of the lake")
         job.add_argument("--tenants", required=True, nargs="+")
-        if "table" in needs:
-            job.add_argument("--table", required=True, choices=_LIVE_TABLES)
-        if "run_time" in needs:
-            job.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+        for option, settings in _plain_options().items():
+            if option in needs:
+                job.add_argument(f"--{option.replace('_', '-')}", **settings)
         if "topics" in needs:
             source = job.add_mutually_exclusive_group(required=True)
             source.add_argument("--kafka", help="bootstrap servers of the broker")
@@ -105,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     job, _ = _JOBS[arguments.command]
     needs = signature(job).parameters
-    given = {name: getattr(arguments, name) for name in ("run_time", "table") if name in needs}
+    given = {name: getattr(arguments, name) for name in _plain_options() if name in needs}
     if "topics" in needs:
         kafka = arguments.kafka
         given["topics"] = KafkaTopics(spark, kafka) if kafka else ArchivedTopics(spark, arguments.messages)

@@ -25,6 +25,9 @@ def test_batch_jobs(run, data):
     assert run("merge", *sources) == {"tarnwick": {"stale": gold["rows_by_view"]["inventory_health"]}}
     assert run("gold", "--run-time", "2026-06-04") == {"tarnwick": gold}
     assert run("conform", *sources)["tarnwick.ReturnNote"] > 0
+    assert run("gold-forecast", "--run-time", "2026-06-04", "--period", "2026-06") == {"tarnwick": gold}
+    assert run("gold-months", "--periods", "2026-06") == {"tarnwick": {"2026-06": gold}}
+    assert run("compact")["tarnwick"]["rows_written"] > 0
 
 
 def test_streams(run, data):
