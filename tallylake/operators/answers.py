@@ -31,10 +31,13 @@ _REFUSALS = {
 _KINDS = {"product_sku": "product", "warehouse_code": "warehouse", "_region": "region", "_country": "country"}
 
 
-def question_answers(questions: DataFrame, health: DataFrame, products: DataFrame, examples: int = 3) -> DataFrame:
+def question_answers(
+    questions: DataFrame, health: DataFrame, products: DataFrame, examples: int = 3, most_examples: int = 100
+) -> DataFrame:
     """Each question with its ``answer``, from the positions that its structured read selects in the whole tenant.
 
-    Totals cover all of them. ``examples`` of them are named, in the read's order, unless it asks for another number.
+    Totals cover all of them. The first ``examples`` in the read's order are named, or as many as the question asks
+    for. If that is more than ``most_examples``, the answer names that many and says so.
     """
     positions = _with_donor(_with_details(health, products))
     vocabulary = vocabulary_of(health.withColumnsRenamed(_KINDS), products.withColumnRenamed("sku", "product"))
@@ -49,7 +52,8 @@ def question_answers(questions: DataFrame, health: DataFrame, products: DataFram
     )
     terms = F.struct(statuses, *LIMITS, "exclusive_limits", "order_by", "needs_donor")
     requests = reads.withColumns({"terms": terms, "scope_level": F.lit("global"), "scope_value": F.lit("")})
-    selection = select_stock(requests, positions, _meets_limits(), _read_order(), max(examples, longest or 0))
+    listed = max(examples, min(most_examples, longest or 0))
+    selection = select_stock(requests, positions, _meets_limits(), _read_order(), listed)
 
     conditions = [
         *phrases.names_in_words(),
@@ -59,11 +63,13 @@ def question_answers(questions: DataFrame, health: DataFrame, products: DataFram
     ]
     covered = F.nullif(F.concat_ws("; ", *conditions), F.lit(""))
     shown = F.slice("leaders", 1, F.greatest(F.coalesce("row_limit", F.lit(examples)), F.lit(1)))
+    is_cut_short = (F.col("row_limit") > most_examples) & (F.col("positions") > most_examples)
     answer = F.concat_ws(
         "\n",
         F.concat(F.lit("No stock is filed under "), "unknown_place", F.lit(", so this covers all places.")),
         F.coalesce(F.concat(F.lit("For "), covered, F.lit(":")), F.lit("No filter was recognised. For all stock:")),
         *_findings(F.transform(shown, _position_and_donor)),
+        F.when(is_cut_short, f"Only the first {most_examples} are named here."),
         phrases.advice(is_about_overstock),
         F.when(F.col("question").rlike(_ABOUT_HISTORY), NO_HISTORY),
     )

@@ -127,7 +127,8 @@ def read_for_requests(lake: Lake, view: str, authorized: DataFrame) -> DataFrame
         own = {EVERYTHING} & scopes[tenant.name] or scopes[tenant.name]
         read_with_region = F.lower("_region").isin([scope.region for scope in own if scope.region])
         found = {scope: tenant.table(GOLD, view).read(scope, VIEW_SCHEMAS[view]) for scope in own}
-        parts = [rows.where(~read_with_region) if scope.country else rows for scope, rows in found.items() if rows]
+        stored = [(scope, rows) for scope, rows in found.items() if rows is not None]
+        parts = [rows.where(~read_with_region) if scope.country else rows for scope, rows in stored]
         return union_all(parts) if parts else None
 
     return lake.gather(read, VIEW_SCHEMAS[view])

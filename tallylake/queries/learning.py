@@ -8,7 +8,7 @@ from tallylake.functions.times import DAY, month_start
 from tallylake.models import demand, lead_time, segments, stockout
 from tallylake.plans.bronze import land_records
 from tallylake.queries.inputs import CLOSED_PERIODS, HISTORY_END, Inputs, new_lake
-from tallylake.session import materialize
+from tallylake.session import MAX_TENANTS, collect_at_most, materialize
 from tallylake.sources.objects import FORECAST
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stocked position's chance of being reported empty in the history's last week."""
     scored = stockout.stockout_risk(Inputs(spark, data_dir).readings(), HISTORY_END - stockout.HORIZON_DAYS * DAY)
-    log.info("Area under the ROC curve per tenant: %s", dict(stockout.area_under_curve(scored).collect()))
+    areas = collect_at_most(stockout.area_under_curve(scored), MAX_TENANTS, "tenants")
+    log.info("Area under the ROC curve per tenant: %s", dict(areas))
     return scored
 
 
