@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import named
-from tallylake.llm.ngram_counts import TokenCounts, each_row, token_counts, unpacked
+from tallylake.llm.ngram_counts import TokenCounts, each_row, frugally, token_counts, unpacked
+from tallylake.session import materialize
 
 # Bucket b holds the context counts of b binary digits.
 _BUCKETS = 65
@@ -58,7 +59,9 @@ def score_texts(
     is_deleted = trains & (F.pmod(F.xxhash64(whole), F.lit(deleted_one_in)) == 0)
     texts = documents.select(named(key), whole, trains, is_deleted).toDF("key", "text", "is_training", "is_deleted")
     counts = token_counts(texts, order, block_bytes)
-    weights, tokens, vocabulary = _learn_weights(counts, order), counts.training_tokens, counts.vocabulary
+    tokens, vocabulary = counts.training_tokens, counts.vocabulary
+    with frugally(documents.sparkSession):
+        weights = _learn_weights(counts, order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
@@ -77,7 +80,8 @@ def score_texts(
     )
     train_tokens = F.lit(tokens).cast("long").alias("train_tokens")
     columns = [F.col("key").alias(key), "n_tokens", "n_known", train_tokens, "base_score", "score"]
-    return ScoredTexts(scores.select(columns), weights)
+    with frugally(documents.sparkSession):
+        return ScoredTexts(materialize(scores.select(columns)), weights)
 
 
 class _Evidence:
@@ -136,12 +140,13 @@ def _likelihood_ratios(counts: TokenCounts, weights: np.ndarray, level: int) ->
             yield pa.record_batch({"cell": used, "tokens": tokens[used], "ratios": sums[used]})
 
     pools = counts.blocks.where("is_deleted").drop("keys").mapInArrow(pool, "cell long, tokens long, ratios double")
-    pools = pools.groupBy("cell").agg(F.sum("tokens").alias("tokens"), (F.sum("ratios") / F.sum("tokens")).alias("ratio"))
+    tokens = F.sum("tokens")
+    pools = pools.groupBy("cell").agg(tokens.alias("tokens"), (F.sum("ratios") / tokens).alias("ratio"))
     return pools.withColumn("bucket", F.floor(F.col("cell") / _RATIO_STEPS)).where("bucket > 0").toArrow()
 
 
 def _expectation_maximisation(buckets: np.ndarray, tokens: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """One order's weights. Half a token on each side keeps them inside (0, 1); empty buckets follow their neighbours."""
+    """One order's weights. Half a token on each side keeps them in (0, 1); empty buckets follow their neighbours."""
     sizes = np.bincount(buckets, tokens, _BUCKETS)
     weights, change = np.full(_BUCKETS, 0.5), 1.0
     while change > 1e-7:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallylake.functions.columns import total
-from tallylake.llm.text import scrambled, slices, split_words
+from tallylake.llm.text import SLICE_BYTES, scrambled, slices, split_words
 from tallylake.session import materialize, materialize_measuring
 
 # No word holds white space, so these stand for nothing else.
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" start", b" end"))
 _TOKENS_PER_RANGE = 1_000_000
 _RANGES_PER_TASK = 4
+_TOKENS_PER_RESULT_BLOCK = 100_000
 
 # These only change when resources are freed, never a result: one order's shuffle files go before the next
 # order writes its own, and a task holds few of the large rows at a time.
@@ -65,7 +66,14 @@ def unpacked(cell: pa.BinaryScalar) -> np.ndarray:
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (row for batch in batches for row in batch.to_struct_array())
+    return (row for batch in _releasing(batches) for row in batch.to_struct_array())
+
+
+def _releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Have Arrow hand back what it has freed after every batch, as NumPy could not reuse it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def token_counts(texts: DataFrame, order: int, block_bytes: int) -> TokenCounts:
@@ -76,7 +84,7 @@ def token_counts(texts: DataFrame, order: int, block_bytes: int) -> TokenCounts:
     keys = f"keys array<{texts.schema['key'].dataType.simpleString()}>"
     schema = f"is_deleted boolean, {keys}, lengths binary, is_training binary, words binary, tokens binary"
     tokenised = texts.mapInArrow(partial(_blocks, block_bytes=block_bytes), f"{schema}, size long, training_size long")
-    with _frugally(texts.sparkSession):
+    with frugally(texts.sparkSession):
         blocks, size, training_tokens, deleted_tokens = materialize_measuring(
             tokenised.withColumn("block", F.monotonically_increasing_id()),
             total("size"),
@@ -95,7 +103,8 @@ def token_counts(texts: DataFrame, order: int, block_bytes: int) -> TokenCounts:
 
 
 @contextmanager
-def _frugally(spark: SparkSession) -> Iterator[None]:
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs inside with little memory and disk."""
     before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
         for name, value in _FRUGAL_SETTINGS.items():
@@ -111,7 +120,7 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _releasing(batches):
         for part in slices(batch["text"], block_bytes):
             yield _block(batch[part], is_deleted=False)
             if len(deleted := batch[part].filter(batch["is_deleted"][part])):
@@ -120,12 +129,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 def _block(texts: pa.RecordBatch, is_deleted: bool) -> pa.RecordBatch:
     """One row with the hashes of the texts' distinct ``words``, the end mark first, and their ``tokens`` as numbers."""
-    words, owners = split_words(texts["text"])
-    words = words.dictionary_encode()
+    pieces, lengths = [], np.ones(len(texts), np.int64)
+    for part in slices(texts["text"], SLICE_BYTES):
+        words, owners = split_words(texts["text"][part])
+        pieces.append(words.dictionary_encode())
+        lengths[part] += np.bincount(owners, minlength=part.stop - part.start)
+    words = pa.chunked_array(pieces).unify_dictionaries().combine_chunks()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    tokens = np.zeros(len(words) + len(texts), np.uint64)
-    tokens[np.arange(len(words)) + owners] = words.indices.to_numpy() + 1
-    lengths = np.bincount(owners, minlength=len(texts)) + 1
+    tokens = np.insert(words.indices.to_numpy() + 1, np.cumsum(lengths - 1), 0)
     is_training = texts["is_training"].to_numpy(zero_copy_only=False)
     arrays = {"lengths": lengths, "is_training": is_training, "words": np.append(_END, hashes), "tokens": tokens}
     return pa.record_batch(
@@ -172,18 +183,19 @@ def _exchange(blocks: DataFrame, length: int, tokens: int) -> DataFrame:
 
 def _questions(batches: Iterator[pa.RecordBatch], length: int, ranges: int) -> Iterator[pa.RecordBatch]:
     for block in each_row(batches):
-        *_, grams = _ngrams(block, length)
+        grams = next(islice(_ngrams(block, length), length - 1, None))
         is_unseen = np.repeat(unpacked(block["is_training"]) == 0, unpacked(block["lengths"]))
         distinct, counts = np.unique(grams, return_counts=True)
         unseen, unseen_counts = np.unique(grams[is_unseen], return_counts=True)
         counts[np.searchsorted(distinct, unseen)] -= unseen_counts
-        owners = ((distinct >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-        edges = np.flatnonzero(np.diff(owners, prepend=-1, append=-1)).astype(np.int32)
+        starts = np.searchsorted(distinct, np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges))
+        filled = np.flatnonzero(np.diff(starts, append=len(distinct)))
+        edges = np.append(starts[filled], len(distinct)).astype(np.int32)
         yield pa.record_batch(
             {
-                "range": owners[edges[:-1]],
-                "block": pa.repeat(block["block"], len(edges) - 1),
-                "is_deleted": pa.repeat(block["is_deleted"], len(edges) - 1),
+                "range": filled,
+                "block": pa.repeat(block["block"], len(filled)),
+                "is_deleted": pa.repeat(block["is_deleted"], len(filled)),
                 "grams": pa.ListArray.from_arrays(edges, distinct.view(np.int64)),
                 "counts": pa.ListArray.from_arrays(edges, counts.astype(np.int32)),
             }
@@ -244,10 +256,27 @@ def _in_asked_order(answers: pa.Table) -> pa.Table:
 
 
 def _per_token(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Hand each answer to all tokens of its n-gram. Large blocks have now served their purpose and are cut up."""
     for block in each_row(batches):
-        counts = [
-            packed(unpacked(block[f"answers_{length}"])[np.unique(grams, return_inverse=True)[1]])
-            for length, grams in enumerate(_ngrams(block, order), 1)
-        ]
-        kept = {name: pa.repeat(block[name], 1) for name in ("is_deleted", "keys", "lengths")}
-        yield pa.record_batch(kept | {"counts": _one_list(pa.array(counts))})
+        lengths = unpacked(block["lengths"])
+        firsts = np.append(0, np.cumsum(lengths))
+        runs = list(pairwise(np.flatnonzero(np.diff(firsts[:-1] // _TOKENS_PER_RESULT_BLOCK, prepend=-1, append=-1))))
+        by_order = []
+        for length, grams in enumerate(_ngrams(block, order), 1):
+            counts = _spread(unpacked(block[f"answers_{length}"]), grams)
+            by_order.append([packed(counts[firsts[start] : firsts[end]]) for start, end in runs])
+        for (start, end), *counts in zip(runs, *by_order):
+            yield pa.record_batch(
+                {
+                    "is_deleted": pa.repeat(block["is_deleted"], 1),
+                    "keys": _one_list(block["keys"].values[start:end]),
+                    "lengths": [packed(lengths[start:end])],
+                    "counts": _one_list(pa.array(counts)),
+                }
+            )
+
+
+def _spread(answers: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    by_hash, counts = np.argsort(grams), np.empty(len(grams), np.int64)
+    counts[by_hash] = answers[np.append(False, np.diff(grams[by_hash]) != 0).cumsum(dtype=np.int32)]
+    return counts
