@@ -7,12 +7,15 @@ are valid. No data is read for this, and the size of the plan depends on the exp
 
 import logging
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations, islice
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
 from tallylake.functions.payloads import nested_text_sql, plain_text_sql
@@ -20,10 +23,10 @@ from tallylake.functions.payloads import nested_text_sql, plain_text_sql
 log = logging.getLogger(__name__)
 
 _WHOLE, _FRACTIONAL, _TEXT, _BOOLEAN = "bigint", "double", "string", "boolean"
-_SCALAR = "{}"
+_SCALAR, _ARRAY, _MAP = "{}", "array<{}>", "map<string,{}>"
 # What an operand is tried as, in this order, where the analyser objects to it.
 _FORMS = [(_SCALAR, _WHOLE), (_SCALAR, _TEXT), (_SCALAR, _BOOLEAN)] + [
-    (shape, kind) for shape in ("array<{}>", "map<string,{}>", "array<map<string,{}>>") for kind in (_WHOLE, _TEXT)
+    (shape, kind) for shape in (_ARRAY, _MAP, _ARRAY.format(_MAP)) for kind in (_WHOLE, _TEXT)
 ]
 _MOST_ATTEMPTS = 200
 # Rows with yet another mix of numbers and strings have them all bound as text, which Spark converts where it must.
@@ -36,6 +39,10 @@ _USER_FIELD = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|(?<![\w.])((?:user|`user`)(?:\.\w+)*)(?![\w(])|`[^`]*`""", re.IGNORECASE
 )
 
+# Most typings are tried in order to be refused, and PySpark would log each refusal as an error.
+_probing = threading.local()
+PySparkLogger.getLogger("SQLQueryContextLogger").addFilter(lambda _: not getattr(_probing, "is_on", False))
+
 
 class Typed(NamedTuple):
     shape: str
@@ -47,6 +54,9 @@ class Typed(NamedTuple):
 
 Typing = tuple[Typed, ...]
 
+# What else a message may hold where a shape is expected, and how its text begins.
+_STAND_INS = {_SCALAR: (Typed(_SCALAR, _BOOLEAN), "[tf]"), _ARRAY: (Typed(_MAP, _TEXT), "[{]")}
+
 
 class Transform(NamedTuple):
     paths: tuple[tuple[str, ...], ...]
@@ -69,11 +79,27 @@ def compile_transform(spark: SparkSession, expression: str) -> Transform:
     """
     analysis = _Analysis(spark, expression)
     base = analysis.first_valid_typing()
-    if base is None:
-        log.warning("The transform %r is not valid for operands of any type, and gives null", expression)
-        return Transform((), "CAST(NULL AS string)")
-    cases = " ".join(f"WHEN {guard} THEN {analysis.bound(typing)}" for guard, typing in analysis.cases(base))
-    return Transform(tuple(analysis.paths), f"CASE {cases} END")
+    if base is not None:
+        cases = " ".join(f"WHEN {guard} THEN {analysis.bound(typing)}" for guard, typing in analysis.cases(base))
+        transform = Transform(tuple(analysis.paths), f"CASE {cases} END")
+        # Aggregates and subqueries are valid on their own, but not for one row.
+        for_one_row = transform.sql({name: "_text" for name, *_ in transform.paths})
+        if not _refusal(spark, f"SELECT _text, {for_one_row} FROM (SELECT '' AS _text)"):
+            return transform
+    log.warning("The transform %r is not valid for operands of any type, and gives null", expression)
+    return Transform((), "CAST(NULL AS string)")
+
+
+def _refusal(spark: SparkSession, query: str) -> PySparkException | Py4JJavaError | None:
+    """The analyser's error. Some functions meet an argument of the wrong type with an internal one."""
+    _probing.is_on = True
+    try:
+        spark.sql(query)
+    except (PySparkException, Py4JJavaError) as error:
+        return error
+    finally:
+        _probing.is_on = False
+    return None
 
 
 def _with_kind(typing: Typing, operands: Sequence[int] | set[int], kind: str) -> Typing:
@@ -107,6 +133,11 @@ class _Analysis:
         base, groups = self._text_or_number(base)
         as_text = (set().union(*chosen) for size in range(len(groups)) for chosen in combinations(groups, size))
         either = set().union(*groups)
+        for number, typed in enumerate(base):
+            if typed.shape == _ARRAY or (typed.shape == _SCALAR and number in either):
+                other, opening = _STAND_INS[typed.shape]
+                if self._is_valid(typing := (*base[:number], other, *base[number + 1 :])):
+                    yield f"_operands[{number}] RLIKE '^{opening}'", typing
         for texts in [*islice(as_text, _MOST_MIXES), either]:
             typing = _with_kind(base, texts, _TEXT)
             numbers = [number for number, each in enumerate(typing) if each.kind == _WHOLE]
@@ -120,15 +151,16 @@ class _Analysis:
 
         def value(found: re.Match) -> str:
             text, typed = plain_text_sql(f"_operands[{found[1]}]"), typing[int(found[1])]
-            parsed = text if typed.shape == _SCALAR else f"from_json({text}, '{typed._replace(kind=_TEXT)}')"
-            return f"(CAST({parsed} AS {typed}))"
+            if typed.shape == _SCALAR:
+                return f"(CAST({text} AS {typed}))"
+            return f"(TRY_CAST(from_json({text}, '{typed._replace(kind=_TEXT)}') AS {typed}))"
 
         return f"CAST(try_to_binary(CAST(({_OPERAND.sub(value, self._sql)}\n) AS string), 'utf-8') AS string)"
 
     def _text_or_number(self, base: Typing) -> tuple[Typing, list[set[int]]]:
         """Bind as text what is only ever read as text, and group the operands that may be either, but only together.
 
-        Nothing converts binary values or times to numbers implicitly, so they show where one is not required.
+        Nothing turns binary values, times or booleans into numbers implicitly, so they show where none is required.
         """
         groups: list[set[int]] = []
         for number, typed in enumerate(base):
@@ -141,15 +173,15 @@ class _Analysis:
                 base = _with_kind(base, group, _TEXT)
             elif blamed is None:
                 groups.append(group)
-            elif self._is_valid(_with_kind(base, [number], "timestamp")):
+            elif any(self._is_valid(_with_kind(base, [number], kind)) for kind in ("timestamp", _BOOLEAN)):
                 groups.append({number})
         return base, groups
 
     def _completed(self, typing: Typing) -> Typing:
         return (*typing, *[Typed(*_FORMS[0])] * (len(self.paths) - len(typing)))
 
-    def _operand(self, reference: str) -> str:
-        path = tuple(bare or quoted.replace("``", "`") for quoted, bare in _NAME_PART.findall(reference))
+    def _operand(self, field: str) -> str:
+        path = tuple(bare or quoted.replace("``", "`") for quoted, bare in _NAME_PART.findall(field))
         if path not in self.paths:
             self.paths.append(path)
         return f"_operand{self.paths.index(path)}"
@@ -162,12 +194,14 @@ class _Analysis:
         opening = "SELECT CAST(("
         while True:
             columns = (f"CAST(NULL AS {typed}) AS _operand{at}" for at, typed in enumerate(self._completed(typing)))
-            try:
-                self._spark.sql(f"{opening}{self._sql}\n) AS string) FROM (SELECT {', '.join(['0', *columns])})")
+            query = f"{opening}{self._sql}\n) AS string) FROM (SELECT {', '.join(['0', *columns])})"
+            error = _refusal(self._spark, query)
+            if error is None:
                 return None
-            except AnalysisException as error:
-                places = error.getQueryContext() if (error.getCondition() or "").startswith("UNRESOLVED_COLUMN") else []
-                if not places:
-                    return set(map(int, _OPERAND.findall(str(error.getMessageParameters()))))
-                start, stop = places[0].startIndex() - len(opening), places[0].stopIndex() + 1 - len(opening)
-                self._sql = self._sql[:start] + self._operand(self._sql[start:stop]) + self._sql[stop:]
+            if isinstance(error, Py4JJavaError):
+                return set(map(int, _OPERAND.findall(error.java_exception.getMessage() or "")))
+            places = error.getQueryContext() if (error.getCondition() or "").startswith("UNRESOLVED_COLUMN") else []
+            if not places:
+                return set(map(int, _OPERAND.findall(str(error.getMessageParameters()))))
+            start, stop = places[0].startIndex() - len(opening), places[0].stopIndex() + 1 - len(opening)
+            self._sql = self._sql[:start] + self._operand(self._sql[start:stop]) + self._sql[stop:]

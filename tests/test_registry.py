@@ -136,10 +136,14 @@ def test_order_milestones_come_from_all_valid_versions(spark):
         ("dims.w * 2", "integer", [({"dims": {"w": 4, "W": 9, "unit": "cm"}}, 8), ({"dims": 4}, None)]),
         ("size(a)", "integer", [({"a": [5, 6, 7]}, 3), ({"a": ["x", {"y": 1}]}, 2), ({"a": "text"}, None)]),
         ("aggregate(a, 0L, (sum, x) -> sum + x) + b[0].n", "integer", [({"a": [1, 2], "b": [{"n": 10}]}, 13)]),
+        ("size(a) + a['k']", "integer", [({"a": {"k": 5, "note": "text"}}, 7)]),
+        ("to_date(to_timestamp(a, 'dd.MM.yyyy'))", "string", [({"a": "01.02.2026"}, "2026-02-01"), ({"a": 5}, None)]),
+        ("CAST(a AS boolean)", "boolean", [({"a": "yes"}, True), ({"a": 0}, False), ({"a": True}, True)]),
         ("to_number(a, '999')", "integer", [({"a": "12"}, 12), ({"a": "many"}, None)]),
         ("if(ok, a, raise_error('bad'))", "integer", [({"ok": True, "a": 5}, 5), ({"ok": False, "a": 5}, None)]),
         ("a > b AND c > d", "boolean", [({"a": 10, "b": 9, "c": "9", "d": "10"}, True)]),
         ("concat(user, '/user/', a)", "string", [({"user": "kim", "a": 12345678.5}, "kim/user/12345678.5")]),
+        ("sum(a)", "integer", [({"a": 1}, None)]),
         ("'fixed'", "string", [({}, "fixed")]),
         ("no_such_function(a", "string", [({"a": 1}, None)]),
     ],
