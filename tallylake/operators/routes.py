@@ -130,7 +130,7 @@ def _bypass(edges: DataFrame, seed: int) -> DataFrame:
 def _whole_climbs(climbs: DataFrame) -> DataFrame:
     """The fewest hops from each node to the hubs above it, of which a node of a chain has about log n.
 
-    The longest climb has one step per pass of the hierarchy, and each round here doubles the steps covered.
+    The longest climb has one step per pass of the hierarchy, and each pass here doubles the steps covered.
     """
     paths, *state = materialize_measuring(climbs, F.count("*"), total("hops"))
     while True:
@@ -164,20 +164,20 @@ def _with_jumps(core: DataFrame) -> DataFrame:
 
 
 def _across_core(offers: DataFrame, core: DataFrame, descents: DataFrame) -> DataFrame:
-    """Pass offers on through the core until no target can hear of a better one. Each round stores only its news.
+    """Pass offers on through the core until no target can hear of a better one. Each wave stores only its news.
 
     Once all targets of a search that lie below the core have an offer, nothing longer than the worst is followed.
     """
-    at_hub, rounds = ["tenant_id", "search", "hub"], [offers]
+    at_hub, waves = ["tenant_id", "search", "hub"], [offers]
     steps = _with_jumps(core).select(*_EDGE, "hops").toDF("tenant_id", "hub", "destination", "step")
     entrances = core.select("tenant_id", F.col("destination").alias("hub")).distinct()
     descents = materialize(lookup(descents, entrances, ["tenant_id", "hub"], "left_semi"))
     while True:
-        known = union_all(rounds)
+        known = union_all(waves)
         reached = _arrivals(descents, known, "left").groupBy(*at_hub[:2], "node").agg(F.min("hops").alias("hops"))
         limits = reached.groupBy(*at_hub[:2]).agg(F.max(F.coalesce("hops", F.lit(float("inf")))).alias("limit"))
         passed_on = (
-            lookup(lookup(rounds[-1], limits, at_hub[:2], "inner"), steps, ["tenant_id", "hub"], "inner")
+            lookup(lookup(waves[-1], limits, at_hub[:2], "inner"), steps, ["tenant_id", "hub"], "inner")
             .withColumns({"hub": F.col("destination"), "hops": F.col("hops") + F.col("step")})
             .where(F.col("hops") <= F.col("limit"))
         )
@@ -188,4 +188,4 @@ def _across_core(offers: DataFrame, core: DataFrame, descents: DataFrame) -> Dat
         )
         if not size:
             return known
-        rounds.append(news)
+        waves.append(news)
