@@ -1,8 +1,8 @@
 """From raw documents to training shards: language, near duplicates, benchmark leaks, mixture, shards.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns of ``documents``. Every stage gives no rows for no rows; for other odd input, see
-the operator that it calls.
+last return the columns of ``documents``. Every stage reads whole texts of any length, gives no rows for no
+rows, and passes extra columns on unchanged whatever their names, except those that sharding adds.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,30 +22,46 @@ MIXTURE_SHARE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or like none of the corpus's languages. ``lang`` becomes the identified language."""
+    """Drop texts that are like none of the languages stated in the corpus. ``lang`` becomes the identified language.
+
+    Texts that are null, empty or without a letter go. A row with a null ``lang`` or id teaches nothing but is
+    judged like any other, and so are repeated rows. Ties go to the first language by name.
+    """
     identified = identify_language(docs.select(carried(docs, ()), "text"), fit_language_model(docs))
     known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return known.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the least id."""
+    """Of each class of near duplicates, keep the document with the least id.
+
+    Null and empty texts form one class. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows that share an id, null included, stay or go together.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the tokens at the recipe's weights. There is one epoch, so no copies come back."""
+    """Keep four fifths of the tokens at the recipe's weights. There is one epoch, so no copies come back.
+
+    Null and empty texts go. A null language or source is a branch of its own, and repeated rows stay or go together.
+    """
     rows = docs.select(carried(docs, ()), *map(named, ("doc_id", "text", "lang", "source")))
     return mix(rows, recipe.mixture_levels(), budget_share=MIXTURE_SHARE).select("row.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its ``shard`` and its ``slot`` there."""
+    """Give every row its ``shard`` and its ``slot`` there, in place of any columns of those names.
+
+    A null text weighs as much as an empty one. Equal texts are ordered by id, and repeated rows get a slot each.
+    """
     return recipe.training_shards(docs)
 
 
