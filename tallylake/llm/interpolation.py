@@ -25,7 +25,7 @@ _BUCKETS = 65
 _STEPS_PER_DOUBLING = 32
 _DOUBLINGS = 48
 _RATIO_STEPS = 2 * _DOUBLINGS * _STEPS_PER_DOUBLING + 1
-# EM ends when a round over all orders gains less log-likelihood per token than this.
+# EM ends when a sweep over all orders gains less log-likelihood per token than this.
 _LEAST_GAIN = 1e-3
 
 

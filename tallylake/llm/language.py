@@ -141,11 +141,11 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         outputs = spectrum.products(texts, columns)
         return structs(lang_pred=names.take(outputs.argmax(axis=1)), score=outputs.max(axis=1).clip(0, 1))
 
-    verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    result = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
         predicted = by_slices(predict, "lang_pred string, score double", named(text))
-        verdict = F.when(_has_letter(named(text)), predicted).otherwise(verdict)
-    return with_fields(documents, verdict)
+        result = F.when(_has_letter(named(text)), predicted).otherwise(result)
+    return with_fields(documents, result)
 
 
 def _has_letter(text: Column) -> Column:

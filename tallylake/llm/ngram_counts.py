@@ -6,6 +6,7 @@ hash ranges. Those add up the counts and answer in the order asked, so the way b
 is known by a 64-bit hash, and however frequent it is, it travels once per block.
 """
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -105,14 +107,15 @@ def token_counts(texts: DataFrame, order: int, block_bytes: int) -> TokenCounts:
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
     """Run the jobs inside with little memory and disk."""
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
-    try:
-        for name, value in _FRUGAL_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with _settings_lock:
+        before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+        try:
+            for name, value in _FRUGAL_SETTINGS.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:

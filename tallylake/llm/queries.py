@@ -78,7 +78,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents to shards of equal bytes, and list what the files hold, with a checksum of each text."""
+    """Write all documents to shards of equal bytes, and list what the files hold. A null text's checksum is 0."""
     shards = recipe.training_shards(read_corpus(spark, data_dir, "documents"))
     return write_shards(shards, scratch_folder(spark, "shards")).select(
         "doc_id",

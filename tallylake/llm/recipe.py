@@ -9,8 +9,8 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 # The domain of each curated source; every other source is web text.
-DOMAIN_SOURCES = {"reference": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7", "src8")}
-DOMAIN_WEIGHTS = {"web": 55, "news": 25, "reference": 20}
+DOMAIN_SOURCES = {"books": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7", "src8")}
+DOMAIN_WEIGHTS = {"web": 55, "news": 25, "books": 20}
 LANGUAGE_WEIGHTS = {"en": 52, "de": 16, "fr": 16, "es": 16}
 OTHER_LANGUAGE_WEIGHT = 8
 
