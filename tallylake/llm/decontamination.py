@@ -77,7 +77,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_leaks` finds clean."""
     rows = documents.select(F.struct(named(key).alias("key")).alias("document"), named(text).alias("text"))
-    leaking = materialize(_leaks(rows, benchmark, matching).select("document.key").distinct())
+    leaking = _leaks(rows, benchmark, matching).select("document.key").distinct()
     return joined_by_key(documents, key, leaking, "left_anti")
 
 

@@ -7,7 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tallylake.functions.columns import named, quoted
+from tallylake.functions.columns import named, quoted, total
+from tallylake.session import materialize_measuring
+
+_BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 def with_fields(rows: DataFrame, results: Column) -> DataFrame:
@@ -23,9 +27,14 @@ def carried(rows: DataFrame, results: Sequence[str]) -> Column:
 
 
 def joined_by_key(rows: DataFrame, key: str, table: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows whose ``key``, even null, is in a table of one column."""
-    listed = table.toDF("key")
-    return rows.join(listed, rows[quoted(key)].eqNullSafe(listed["key"]), how)
+    """Keep (``left_semi``) or drop (``left_anti``) the rows whose ``key``, even null, is in a table of one column.
+
+    If that table measures small enough it is broadcast, and the rows stay where they are.
+    """
+    key_bytes = F.zeroifnull(F.octet_length(F.col("key").cast("string"))) + _ROW_OVERHEAD_BYTES
+    listed, size = materialize_measuring(table.toDF("key"), total(key_bytes))
+    is_same = rows[quoted(key)].eqNullSafe(listed["key"])
+    return rows.join(F.broadcast(listed) if size <= _BROADCAST_BYTES else listed, is_same, how)
 
 
 def unit_draw(seed: int, *values: Column | str) -> Column:

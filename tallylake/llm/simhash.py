@@ -82,8 +82,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least key in each class, with all its columns. Of rows that share a key, one stays."""
     classes = near_duplicate_classes(documents.select(named(key).alias("doc_id"), named(text).alias("text")), method)
-    kept = materialize(classes.select("component_id").distinct())
-    return joined_by_key(documents, key, kept, "left_semi").dropDuplicates([key])
+    is_least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    keys = classes.groupBy("doc_id").agg(F.bool_or(is_least).alias("stays"), F.count("*").alias("rows"))
+    special, repeated = materialize_measuring(keys.where("NOT stays OR rows > 1"), F.count_if("stays"))
+    kept = joined_by_key(documents, key, special.select("doc_id"), "left_anti")
+    if not repeated:
+        return kept
+    # Only the texts of repeated keys need to meet.
+    sharing = joined_by_key(documents, key, special.where("stays").select("doc_id"), "left_semi")
+    return kept.union(sharing.dropDuplicates([key]))
 
 
 def _shingles(words: pa.Array, owners: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
