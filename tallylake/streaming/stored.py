@@ -25,7 +25,7 @@ class UpsertTable:
     """A Parquet table with one row per key that micro-batches revise, at a cost that follows the batch.
 
     Rows are filed in buckets by a hash of ``bucketed_by``, some or by default all of the keys. A batch writes
-    only its changes, and compacts only those buckets that it brings to ``compact_every`` writes. It commits by
+    only its changes, and compacts only those buckets that it brings to ``compact_every`` changes. It commits by
     storing a manifest, so a retried batch rewrites the same folders and changes nothing. Of a key's rows, the
     greatest in ``order`` counts: by default that of the latest batch.
     """
@@ -47,7 +47,8 @@ class UpsertTable:
         touched = self._write(changes, batch, changed, len(manifest))
         for bucket in touched:
             manifest[bucket].append(changed)
-        if crowded := [bucket for bucket in touched if len(manifest[bucket]) >= self.compact_every]:
+        pending = {bucket: sum(name.endswith("-changes") for name in manifest[bucket]) for bucket in touched}
+        if crowded := [bucket for bucket in touched if pending[bucket] >= self.compact_every]:
             whole = self._current(manifest, crowded).withColumn("_present", F.lit(True))
             filled = self._write(whole, batch, compacted, len(manifest))
             for bucket in crowded:
