@@ -114,7 +114,7 @@ class _Analysis:
     """The expression with ``_operand<n>`` in place of each field found so far."""
 
     def __init__(self, spark: SparkSession, expression: str):
-        self._spark, self.paths = spark, []
+        self._spark, self.paths, self._last_condition = spark, [], ""
         self._sql = _USER_FIELD.sub(lambda found: self._operand(found[1]) if found[1] else found[0], expression)
 
     def first_valid_typing(self) -> Typing | None:
@@ -163,8 +163,9 @@ class _Analysis:
         Nothing turns binary values, times or booleans into numbers implicitly, so they show where none is required.
         """
         groups: list[set[int]] = []
+        in_arithmetic: set[int] = set()
         for number, typed in enumerate(base):
-            if typed.kind != _WHOLE or any(number in group for group in groups):
+            if typed.kind != _WHOLE or number in in_arithmetic.union(*groups):
                 continue
             group = {number}
             while (blamed := self._objection(_with_kind(base, group, "binary"))) and not blamed <= group:
@@ -173,6 +174,8 @@ class _Analysis:
                 base = _with_kind(base, group, _TEXT)
             elif blamed is None:
                 groups.append(group)
+            elif self._last_condition == "DATATYPE_MISMATCH.BINARY_OP_WRONG_TYPE" and len(blamed) <= 2:
+                in_arithmetic |= blamed
             elif any(self._is_valid(_with_kind(base, [number], kind)) for kind in ("timestamp", _BOOLEAN)):
                 groups.append({number})
         return base, groups
@@ -196,11 +199,12 @@ class _Analysis:
             columns = (f"CAST(NULL AS {typed}) AS _operand{at}" for at, typed in enumerate(self._completed(typing)))
             query = f"{opening}{self._sql}\n) AS string) FROM (SELECT {', '.join(['0', *columns])})"
             error = _refusal(self._spark, query)
+            self._last_condition = isinstance(error, PySparkException) and error.getCondition() or ""
             if error is None:
                 return None
             if isinstance(error, Py4JJavaError):
                 return set(map(int, _OPERAND.findall(error.java_exception.getMessage() or "")))
-            places = error.getQueryContext() if (error.getCondition() or "").startswith("UNRESOLVED_COLUMN") else []
+            places = error.getQueryContext() if self._last_condition.startswith("UNRESOLVED_COLUMN") else []
             if not places:
                 return set(map(int, _OPERAND.findall(str(error.getMessageParameters()))))
             start, stop = places[0].startIndex() - len(opening), places[0].stopIndex() + 1 - len(opening)
