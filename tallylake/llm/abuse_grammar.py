@@ -2,6 +2,7 @@
 
 The first two write a :class:`Match` in place of the word that completes an insult or a threat. The other
 three find its target, its denial and who is speaking, and scale its weight. A sentence's end resets all.
+A speaker may be named only after the quotation, so a sixth transducer first reads each line from its end.
 """
 
 from functools import reduce
@@ -11,15 +12,19 @@ from tallylake.llm.transducers import Arc, Transducer
 
 # English words and punctuation by their role in a clause. An apostrophe parts words: "you're" is "you", "re".
 WORD_CLASSES = {
-    "end": [*".!?;\n。"],
+    "line": ["\n"],
+    "end": [*".!?;。"],
     "pause": [*",:"],
     "quote": [*'"“”„«»'],
     "contrast": "but however yet although".split(),
     "self": "i we".split(),
     "person": "you your yours yourself yourselves u he him his she her they them their".split(),
-    "link": "am is are was were be being m re s a an the so such just all to like look sound of piece bunch".split(),
+    "link": (
+        "am is are was were be being m re s a an the that so such just all to like look sound of piece bunch"
+    ).split(),
     "intensifier": "absolute complete damn fucking really total totally utter utterly very".split(),
     "not": "not no never t nobody neither nor hardly".split(),
+    "think": "think believe feel mean suppose consider find say saying call calling".split(),
     "intent": "will ll shall gonna going should must hope want wanna deserve deserves go".split(),
     "say": "said says told tells called calls wrote writes shouted yelled claimed claims quoted reported".split(),
     "harm": "kill murder hurt stab shoot strangle beat punch burn destroy hang torture".split(),
@@ -29,11 +34,14 @@ WORD_CLASSES = {
         "moron morons pathetic scum scumbag stupid worthless"
     ).split(),
 }
-ALPHABET = ("word", *WORD_CLASSES)
-# No sentence matches without one of these.
+# No word is a "citation"; it replaces the quote that opens what is ascribed to someone afterwards.
+ALPHABET = ("word", *WORD_CLASSES, "citation")
+CLAUSE_ENDS = ("line", "end", "pause", "contrast")
+# No line matches without one of these.
 TRIGGERS = ("insult", "harm", "suffer")
 
 _FILLERS = ("link", "intensifier")
+_SENTENCE_ENDS = ("line", "end")
 
 
 class Match(NamedTuple):
@@ -85,27 +93,53 @@ def _target(state: str, symbol: Symbol) -> Arc:
 
 
 def _negation(state: str, symbol: Symbol) -> Arc:
-    """A denial all but cancels the match that it leads up to: "not a fool", "will never hurt you"."""
-    if isinstance(symbol, Match) and state == "denying":
-        return Arc(state, symbol.being("negated"), 0.05)
+    """A denial all but cancels the match that it leads up to: "not a fool", "I don't think you are a fool"."""
+    if isinstance(symbol, Match) and state != "idle":
+        return Arc("denying", symbol.being("negated"), 0.05)
     if symbol == "not":
-        return Arc("idle" if state == "denying" else "denying", symbol)
+        return Arc("denying" if state == "idle" else "idle", symbol)
+    if (state, symbol) == ("denying", "think"):
+        return Arc("doubting", symbol)
+    if (state, symbol) == ("doubting", "person"):
+        return Arc("denying", symbol)
     return Arc(state if symbol in (*_FILLERS, "intent", "harm") else "idle", symbol)
 
 
 def _reported_speech(state: str, symbol: Symbol) -> Arc:
     """What someone else is said to have said weighs less, up to a closing quote, a "but" or the sentence's end."""
+    if symbol == "citation":
+        return Arc("quoting", symbol)
     if state in ("reporting", "quoting"):
         if isinstance(symbol, Match):
             return Arc(state, symbol.being("reported"), 0.15)
         if symbol == "quote":
             return Arc("quoting" if state == "reporting" else "idle", symbol)
-        return Arc("idle" if symbol == "end" or (state, symbol) == ("reporting", "contrast") else state, symbol)
+        is_over = symbol in _SENTENCE_ENDS or (state, symbol) == ("reporting", "contrast")
+        return Arc("idle" if is_over else state, symbol)
     if symbol == "say" and state != "speaking":
         return Arc("reporting", symbol)
     return Arc("speaking" if symbol == "self" else "idle", symbol)
 
 
+def _attribution(state: str, symbol: str) -> Arc:
+    """From right to left: someone else's verb of speech, the closing quote, its punctuation, the opening quote."""
+    if state == "idle" or symbol == "line":
+        return Arc("ascribing" if symbol == "say" else "idle", symbol)
+    if state == "ascribing":
+        is_over = symbol in ("self", "end", "contrast")
+        return Arc("closing" if symbol == "quote" else "idle" if is_over else state, symbol)
+    if symbol == "quote":
+        return Arc("idle", "citation")
+    if symbol == "end":
+        return Arc(state if state == "closing" else "idle", symbol)
+    return Arc("quoted", symbol)
+
+
+def attribution_grammar() -> Transducer:
+    """Reads word classes in reverse order, and writes those that :func:`abuse_grammar` reads."""
+    return Transducer("idle", _attribution)
+
+
 def abuse_grammar() -> Transducer:
     stages = (Transducer("idle", arc) for arc in (_insult, _threat, _target, _negation, _reported_speech))
     return reduce(Transducer.then, stages)

@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallylake.functions.columns import named
-from tallylake.llm.abuse_grammar import ALPHABET, TRIGGERS, WORD_CLASSES, Match, abuse_grammar
+from tallylake.llm.abuse_grammar import (
+    ALPHABET,
+    CLAUSE_ENDS,
+    TRIGGERS,
+    WORD_CLASSES,
+    Match,
+    abuse_grammar,
+    attribution_grammar,
+)
 from tallylake.llm.examples import as_arrays, labelled_texts
 from tallylake.llm.logistic import fit_logistic, probability
 from tallylake.llm.rows import with_fields
@@ -20,7 +28,7 @@ from tallylake.llm.transducers import ArcTable
 from tallylake.operators.keyed import top_per_group
 
 _MATCHED = "clauses array<struct<start: long, end: long, pattern: string, weight: double>>, n_tokens long"
-_PUNCTUATION = frozenset(WORD_CLASSES["end"] + WORD_CLASSES["pause"] + WORD_CLASSES["quote"])
+_PUNCTUATION = frozenset(sign for name in ("line", "end", "pause", "quote") for sign in WORD_CLASSES[name])
 
 # A learned word must be this much likelier, in nats, under its own share of toxic texts than under the corpus's.
 _LEAST_EVIDENCE = 8.0
@@ -117,19 +125,20 @@ def _runs_ending_with(symbols: np.ndarray, *enders: str) -> np.ndarray:
 def _matched_clauses(text: Column, learned_insults: tuple[str, ...]) -> Column:
     classes = {**WORD_CLASSES, "insult": [*WORD_CLASSES["insult"], *learned_insults]}
     lexicon = Lexicon(list(classes.values()), _is_punctuation)
-    grammar = ArcTable(abuse_grammar(), ALPHABET)
+    grammar, attribution = ArcTable(abuse_grammar(), ALPHABET), ArcTable(attribution_grammar(), ALPHABET)
+    attributed = np.array([ALPHABET.index(output) for output in attribution.outputs])
     patterns = pa.array(map(str, grammar.outputs), pa.string())
     match_weights = grammar.weights * [isinstance(output, Match) for output in grammar.outputs]
 
     def match(texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts, _is_punctuation)
         symbols = lexicon.classes(tokens)
-        sentences = _runs_ending_with(symbols, "end")
-        read = np.flatnonzero(np.isin(sentences, sentences[np.isin(ALPHABET, TRIGGERS).take(symbols)]))
-        arcs = grammar.path(symbols[read])
+        lines = _runs_ending_with(symbols, "line")
+        read = np.flatnonzero(np.isin(lines, lines[np.isin(ALPHABET, TRIGGERS).take(symbols)]))
+        arcs = grammar.path(attributed[attribution.path(symbols[read][::-1])][::-1])
 
-        in_clause = ~np.isin(ALPHABET, ("end", "pause", "contrast")).take(symbols[read])
-        clauses = _runs_ending_with(symbols[read], "end", "pause", "contrast")[in_clause]
+        in_clause = ~np.isin(ALPHABET, CLAUSE_ENDS).take(symbols[read])
+        clauses = _runs_ending_with(symbols[read], *CLAUSE_ENDS)[in_clause]
         read, arcs = read[in_clause], arcs[in_clause]
         _, firsts, lengths = np.unique(clauses, return_index=True, return_counts=True)
         weights = np.add.reduceat(match_weights[arcs], firsts)

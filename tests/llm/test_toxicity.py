@@ -23,6 +23,14 @@ CASES = {
     'Sam said: "you are a moron".': ([('"you are a moron"', "reported aimed insult")], False),
     "I said you are a moron": ([("I said you are a moron", "aimed insult")], True),
     "Sam said hello but you are a moron": ([("you are a moron", "aimed insult")], True),
+    '"You are a moron," Sam said.': ([('"You are a moron', "reported aimed insult")], False),
+    "“I will hurt you!!” shouted Sam": ([("“I will hurt you", "reported aimed threat")], False),
+    '"You are a moron," I said.': ([('"You are a moron', "aimed insult")], True),
+    '"Hello," Sam said. You are a moron': ([("You are a moron", "aimed insult")], True),
+    "I don't think that you're a fool": ([("I don't think that you're a fool", "negated aimed insult")], False),
+    "I would never call you an idiot": ([("I would never call you an idiot", "negated aimed insult")], False),
+    "I think you are a fool": ([("I think you are a fool", "aimed insult")], True),
+    "You never think, you fool": ([("you fool", "aimed insult")], True),
     "😀 Foolproof skills.": ([], False),
 }
 
@@ -39,6 +47,11 @@ def test_clauses_are_scored_by_target_negation_and_speaker(spark):
         assert (clauses, row.score >= 0.5) == CASES[row.text]
 
 
+def test_a_speaker_in_the_next_text_excuses_nothing(spark):
+    scores = by_id(score_toxicity(documents(spark, ['"You are a moron', '" Sam said']).coalesce(1)), "score")
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_the_end_of_a_very_long_text_is_read(spark):
     long = prose(200_000, 1)
     scores = by_id(score_toxicity(documents(spark, [f"{long}. I will kill you", long])), "score")
