@@ -43,16 +43,29 @@ def slot_lexicon() -> Lexicon:
     return Lexicon([_NUMBER_WORDS, units, _COMMON_WORDS, _PRONOUNS], _stands_alone)
 
 
+def _continuing_numbers(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
+    """The tokens that carry on a number: the last of "twenty-five", "2 million", "3/4" and "10:30"."""
+    later = np.flatnonzero((classes[:-1] == NUMBER) & (classes[1:] == NUMBER)) + 1
+    later = later[tokens.starts[later] == tokens.ends[later - 1] + 1]
+    between = tokens.characters.codes[tokens.starts[later] - 1]
+    joins_digits, joins_words = (np.isin(between, [*map(ord, signs)]) for signs in ("/:", " -"))
+    return later[np.where(tokens.kinds[later] == DIGIT, joins_digits, joins_words)]
+
+
 class Templates:
     """The tokens of several texts with their slot types.
 
     A name is a capitalised word that is nothing else. No token's type depends on its neighbours, so a passage
-    has the same template wherever it is pasted. All gendered pronouns read as one word.
+    has the same template wherever it is pasted. A number of several words is one slot, and all gendered
+    pronouns read as one word.
     """
 
     def __init__(self, texts: pa.Array, lexicon: Lexicon):
         self.tokens = tokens = Tokens(texts, _stands_alone)
         classes = np.where(tokens.kinds == DIGIT, np.int8(NUMBER), lexicon.classes(tokens))
+        if len(continuations := _continuing_numbers(tokens, classes)):
+            tokens.join(continuations)
+            classes = np.delete(classes, continuations)
         is_capitalised = tokens.characters.mapped(str.isupper, bool, tokens.starts)
         is_capitalised &= tokens.characters.mapped(str.islower, bool, tokens.starts + 1)
         self.types = np.where(classes == 0, is_capitalised * np.int8(NAME), classes * (classes < _COMMON))

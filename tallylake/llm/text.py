@@ -131,6 +131,16 @@ class Tokens:
         self.owners = self.characters.owners(self.starts)
         self.hashes = SpanHashes(self.characters.mapped(folded, np.uint64)).between(self.starts, self.ends)
 
+    def join(self, continuations: np.ndarray) -> None:
+        """Make each of these tokens, given by ascending numbers, part of the one before it."""
+        firsts = np.delete(np.arange(len(self.starts)), continuations)
+        wholes = continuations - np.arange(1, len(continuations) + 1)
+        tails, ends = scrambled(self.hashes[continuations]), self.ends[continuations]
+        self.starts, self.ends, self.kinds = self.starts[firsts], self.ends[firsts], self.kinds[firsts]
+        self.owners, self.hashes = self.owners[firsts], self.hashes[firsts]
+        np.add.at(self.hashes, wholes, tails)
+        np.maximum.at(self.ends, wholes, ends)
+
     def spans(self, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
         """Where runs of tokens ``start`` and ``end`` in their own text, in code points from 0, the end excluded."""
         origins = self.characters.starts[self.owners[first]]

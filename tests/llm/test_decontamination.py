@@ -31,6 +31,8 @@ PASSAGES = {
     ORIGINAL.upper().replace(" ", " \n"): (1, False),
     re.sub("[.?]", "", ORIGINAL.lower()): (1, False),
     QUESTION.format("Zoë", "Ravi", "1,250.5", "nine", "km"): (1, True),
+    QUESTION.format("Zoë", "Ravi", "one hundred twenty-five", "3/4", "km"): (1, True),
+    QUESTION.format("Zoë", "Ravi", "2 million", "forty two", "feet"): (1, True),
     "Zoë walks 3 km to school and Ravi walks 4 km to work. How much farther does Omar walk than Ravi does?": None,
     "Zoë walks 3 km to school and Ravi walks 4 days to work. How much farther does Zoë walk than Ravi does?": None,
     QUESTION.format("Zoë", "Zoë", 3, 4, "km"): None,
