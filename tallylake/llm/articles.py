@@ -11,13 +11,12 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from tallylake.llm.markup import ARTICLE, FURNITURE, HEADER, UNSEEN
+from tallylake.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, UNSEEN
 from tallylake.llm.wrappers import LINK, TEXT, Slot, Term
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of the running text of the container around them.
 _RUNNING_TEXT = frozenset("blockquote dl figure hgroup ol table tr ul".split())
-_PROSE = frozenset("blockquote dd dt figcaption li p pre td th tr".split()) | _HEADINGS
+_PROSE = frozenset("blockquote dd dt figcaption li p pre td th tr".split()) | HEADINGS
 _NEVER_AROUND_ARTICLE = frozenset("aside dialog footer header menu nav".split())
 _COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*(?:(?:readers?'? )?comments?|replies|leave a (?:comment|reply))[\W\d]*")
 # Fewer pages than this say nothing about which texts are fixed.
@@ -35,7 +34,7 @@ class Placed(NamedTuple):
 
     @property
     def is_heading(self) -> bool:
-        return self.path[-1].tag.name in _HEADINGS
+        return self.path[-1].tag.name in HEADINGS
 
     @property
     def is_headline(self) -> bool:
@@ -87,7 +86,8 @@ def article_blocks(placed: list[Placed]) -> list[str]:
         return varying_pages > 0 and not (each.term.slot.varies or is_title) and each.term.slot.pages >= least_pages
 
     blocks = sorted(block for each in inside if not is_fixed(each) for block in each.term.blocks)
-    return [block.text for block in blocks]
+    end = _start_of_discussion(inside)
+    return [block.text for block in blocks if block.position < end]
 
 
 def _placed(element: Term, path: tuple[Term, ...], container: Term, in_header: bool) -> Iterator[Placed]:
@@ -121,7 +121,7 @@ def _is_menu(element: Term) -> bool:
         for part in term.parts():
             if not part.terms or part.tag.name == "h1":
                 yield part.label
-            elif part.tag.name not in _HEADINGS:
+            elif part.tag.name not in HEADINGS:
                 yield from labels(part)
 
     return element.tag.name not in _PROSE and set(labels(element)) == {LINK}
@@ -168,6 +168,13 @@ def _without_comments(inside: list[Placed], path: tuple[Term, ...]) -> list[Plac
     return [each for each in inside if comments.isdisjoint(each.path)]
 
 
+def _start_of_discussion(inside: list[Placed]) -> float:
+    """Where a heading after the first running text opens reader comments that have no container of their own."""
+    opening = min((each.position for each in inside if not each.is_heading), default=math.inf)
+    later = (block for each in inside if each.is_heading for block in each.term.blocks if block.position > opening)
+    return min((block.position for block in later if _COMMENTS_HEADING.fullmatch(block.text)), default=math.inf)
+
+
 def _from_headline(inside: list[Placed], path: tuple[Term, ...]) -> list[Placed]:
     """An unmarked article begins with its headline. If nothing encloses it either, it ends with its running text."""
     start = min((each.position for each in inside if each.is_headline), default=0)

@@ -17,7 +17,8 @@ _BREAKS = frozenset("body head hr html tbody tfoot thead".split())
 _EMPTY = frozenset("area base br col embed img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_ENDED_BY_ANY_BLOCK = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_ANY_BLOCK = HEADINGS | {"p"}
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 # Words by which sites name, in a class, id or role, what surrounds an article.
@@ -63,6 +64,9 @@ Token = Tag | Block | None
 
 def _tag(name: str, attributes: str) -> Tag:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    if name in HEADINGS:
+        # Its id is an anchor made from its own words, such as "related-work".
+        values.pop("id", None)
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     parts = [part.lower() for each in names if not _DESCRIBES_PAGE.search(each) for part in _NAME_PART.findall(each)]
     words = {part.rstrip(digits) for part in parts}
@@ -140,9 +144,11 @@ class _Reader:
             self._link_depth = None
 
     def _start_inline(self, name: str, tag: Tag | None, attributes: str) -> None:
+        # In a listing, a class such as "comment" only colours the code.
+        least_muted = UNSEEN if self._open_counts["pre"] else FURNITURE
         if self.muted_by:
             self.muted_by += [name] * (name == self.muted_by[-1])
-        elif tag and tag.role >= FURNITURE and not attributes.endswith("/"):
+        elif tag and tag.role >= least_muted and not attributes.endswith("/"):
             self.muted_by, self._muted_depth = [name], len(self.open_names)
         elif name == "a" and "href" in attributes.lower():
             self._link_depth = len(self.open_names)

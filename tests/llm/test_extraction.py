@@ -41,6 +41,7 @@ LAYOUTS = {
     "discussed": (
         "<article><h1>{title}</h1>{body}<div><h3>3 Comments</h3>{comments}</div><article><p>{advert}</article>"
     ),
+    "discussed-inline": "<article><h1>{title}</h1>{body}<h2>Comments (3)</h2><p>{advert}</p>{comments}</article>",
     "table": f"<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{advert}}<tr><td>All rights</table>",
 }
 
@@ -75,8 +76,11 @@ def test_mismatches_become_optional_and_repeated_groups():
         (f"<nav>{MENU}</nav><footer>All rights</footer>", []),
         ("<div>" * 5000 + "deep<nav>menu</nav><p>deeper", ["deep", "deeper"]),
         ("<p>&#" + "9" * 5000 + "; cut <a href='", ["� cut"]),
+        ("<article><p>one<h2 id=related-work>Related work</h2><p>two", ["one", "Related work", "two"]),
+        ("<article><p>Run:<pre>x = 1 <span class=hljs-comment># why</span></pre>", ["Run:", "x = 1 # why"]),
+        ("<article><h1>Comments</h1><p>How to write them", ["Comments", "How to write them"]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_page_alone_gives_its_blocks(page, blocks):
     assert alone(page) == blocks
@@ -93,7 +97,7 @@ def test_folding_loses_no_block_of_any_tag_soup(pieces):
 
 def test_every_layout_gives_exactly_its_article(spark):
     pages, expected = [], {}
-    for number in range(105):
+    for number in range(15 * len(LAYOUTS)):
         host, layout = list(LAYOUTS.items())[number % len(LAYOUTS)]
         title, *paragraphs = (prose(4 + 9 * part, (number, part)) for part in range(2 + number % 5))
         comments = "".join(f"<div><h4>Reader {at}</h4><p>{prose(25, (at, number))}</div>" for at in range(number % 6))
