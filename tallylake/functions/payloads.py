@@ -1,10 +1,10 @@
 """Reading JSON payloads and topic names."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tallylake.functions.columns import with_value
 
@@ -17,6 +17,7 @@ _JSON_STRING = f'"({_STRING_BODY})"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
 # An object or array of up to 32 levels. Past a deeper one, fractions are left to Spark's spelling.
 _NESTED = reduce(lambda inner, _: rf'[{{\[](?:[^"{{}}\[\]]++|"{_STRING_BODY}"|{inner})*+[}}\]]', range(32), "(?!)")
+_RESPELLED_FRACTION = r'^(?:-?\d++[.E]|"?-?Infinity)'
 _NEXT_FRACTION = (
     rf'\G((?:^\s*\{{)?(?:"{_STRING_BODY}"|{_NESTED}|[^"{{\[:]++|:(?!\s*{_FRACTION}))*+:\s*)({_FRACTION})'
 )
@@ -38,27 +39,38 @@ def decode_object(payload: Column, schema: StructType | MapType) -> Column:
     ``from_json`` stops where its value ends, so the payload is parsed as the head of an array whose second
     element must be reached. That one holds the payload's hash, which the payload itself cannot.
     """
-    is_struct = isinstance(schema, StructType)
-    element = StructType([*schema, StructField(_END_MARK, StringType())]) if is_struct else schema
-    mark = F.xxhash64(payload).cast("string")
-    text = with_value(F.try_validate_utf8(payload.cast("string")), _with_fractions_quoted)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    if isinstance(schema, MapType):
+        return _whole_object(payload, schema, schema, F.map_values)
+    # By position, because JSON names may differ by case alone.
+    numbered = [StructField(str(at), each.dataType) for at, each in enumerate(schema)]
+    mark = StructField(_END_MARK, StringType())
+
+    def texts_of(record: Column) -> Column:
+        return F.array(*(record[each.name] for each in numbered if each.dataType == StringType()))
+
+    marked = _whole_object(payload, StructType([*schema, mark]), StructType([*numbered, mark]), texts_of)
+    return with_value(marked, lambda record: record.dropFields(f"`{_END_MARK}`").cast(schema))
 
-    def head(parsed: Column) -> Column:
-        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == mark)
-        return F.when(is_whole, with_value(parsed[0], without_mark) if is_struct else parsed[0])
 
-    def without_mark(record: Column) -> Column:
-        # By position, because JSON names may differ by case alone.
-        numbered = record.cast(StructType([StructField(str(at), each.dataType) for at, each in enumerate(element)]))
-        return with_value(numbered, lambda fields: fields.dropFields(f"`{len(schema)}`").cast(schema))
+def _whole_object(payload: Column, sent: DataType, result: DataType, texts_of: Callable[[Column], Column]) -> Column:
+    """Spark spells a top-level ``12345678.5`` as ``1.23456785E7``, whereas a string stays as it was sent.
 
-    return with_value(F.from_json(wrapped, ArrayType(element), _STANDARD_JSON), head)
+    Searching a payload for fractions costs more than parsing it. So only one whose texts turn out to hold a
+    fraction is searched, and parsed again with its fractions in quotes.
+    """
+    text, mark = F.try_validate_utf8(payload.cast("string")), F.xxhash64(payload).cast("string")
+
+    def parse(source: Column) -> Column:
+        wrapped = F.concat(F.lit("["), source, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+        return F.from_json(wrapped, ArrayType(sent), _STANDARD_JSON).cast(ArrayType(result))
 
+    def head(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == mark)
+        has_fraction = F.exists(texts_of(parsed[0]), lambda each: each.rlike(_RESPELLED_FRACTION))
+        as_sent = F.get(parse(F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')), 0)
+        return F.when(is_whole, F.when(has_fraction, as_sent).otherwise(parsed[0]))
 
-def _with_fractions_quoted(text: Column) -> Column:
-    """Spark would spell a top-level ``12345678.5`` as ``1.23456785E7``; as a string it stays as it was sent."""
-    return F.when(text.rlike(r'"\s*:\s*-?\d+[.eE]'), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
+    return with_value(parse(text), head)
 
 
 def is_object(payload: Column) -> Column:

@@ -30,7 +30,7 @@ def map_payloads(
     """One row per message that holds a JSON object: the declared fields, typed, then ``ORIGIN`` and ``carried``.
 
     Mappings apply at once and never chain. A field is null if nothing maps to it, if its source is
-    missing, if its transform fails, or if the value's text does not fit its type. A payload is parsed once.
+    missing, if its transform fails, or if the value's text does not fit its type. Messages are read once.
     """
     in_force = definition.mappings_by_target(source)
     mappings = [in_force[name] for name in definition.field_names if name in in_force]
