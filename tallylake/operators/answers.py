@@ -9,7 +9,7 @@ from tallylake.operators.access import ALLOWED
 from tallylake.operators.dashboard import TRANSFERS
 from tallylake.operators.interpretation import LIMITS, read_questions
 from tallylake.operators.keyed import lookup
-from tallylake.operators.mentions import exactly_named, vocabulary_of
+from tallylake.operators.mentions import EXCLUDED_NAMES, exactly_named, vocabulary_of
 from tallylake.operators.retrieval import OVERSTOCK, REGIONAL, asks_for, in_rank_order
 from tallylake.operators.selections import Selection, select_stock, summed
 from tallylake.session import materialize, materialize_measuring
@@ -29,6 +29,7 @@ _REFUSALS = {
 }
 # Column of positions -> the kind of name in it.
 _KINDS = {"product_sku": "product", "warehouse_code": "warehouse", "_region": "region", "_country": "country"}
+_DETAILS = ("product_name", "category", "brand")
 
 
 def question_answers(
@@ -50,13 +51,14 @@ def question_answers(
         .withColumns({"order_by": F.coalesce("order_by", usual_order), "needs_donor": is_transfer}),
         F.max("row_limit"),
     )
-    terms = F.struct(statuses, *LIMITS, "exclusive_limits", "order_by", "needs_donor")
+    terms = F.struct(statuses, *LIMITS, "exclusive_limits", EXCLUDED_NAMES, "order_by", "needs_donor")
     requests = reads.withColumns({"terms": terms, "scope_level": F.lit("global"), "scope_value": F.lit("")})
     listed = max(examples, min(most_examples, longest or 0))
-    selection = select_stock(requests, positions, _meets_limits(), _read_order(), listed)
+    selection = select_stock(requests, positions, _meets_limits() & ~_is_excluded(positions), _read_order(), listed)
 
     conditions = [
         *phrases.names_in_words(),
+        phrases.alternatives("anything but", F.col(EXCLUDED_NAMES)),
         phrases.alternatives("status", F.transform(statuses, phrases.status_in_words)),
         *phrases.limits_in_words(),
         F.when(is_transfer, "stock to draw on in the same region"),
@@ -123,7 +125,7 @@ def scoped_answers(
 
 
 def _with_details(health: DataFrame, products: DataFrame) -> DataFrame:
-    details = [name for name in ("product_name", "category", "brand") if name in products.columns]
+    details = [name for name in _DETAILS if name in products.columns]
     shown = health.select("tenant_id", *_KINDS, "quantity", "coverage_days", "stock_status", "risk_flag")
     catalogue = products.select("tenant_id", F.col("sku").alias("product_sku"), *details)
     return lookup(shown, catalogue, ["tenant_id", "product_sku"])
@@ -158,6 +160,12 @@ def _meets_limits() -> Column:
     return all_of([has_asked_status, ~terms["needs_donor"] | F.col("donor").isNotNull(), *map(within, LIMITS)])
 
 
+def _is_excluded(positions: DataFrame) -> Column:
+    excluded = F.col("terms")[EXCLUDED_NAMES]
+    names = F.array_compact(F.array(*(F.lower(name) for name in (*_KINDS, *_DETAILS) if name in positions.columns)))
+    return (F.size(excluded) > 0) & F.arrays_overlap(F.transform(excluded, F.lower), names)
+
+
 def _read_order() -> list[Column]:
     """Ascending sort keys for the order in the terms. Stock without demand lasts longest."""
     order, quantity = F.col("terms.order_by"), F.col("quantity").cast("double")

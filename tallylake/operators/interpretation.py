@@ -6,7 +6,7 @@ from tallylake.functions.coverage import CRITICAL, HEALTHY, LOW, OUT_OF_STOCK, O
 from tallylake.operators.dashboard import AT_RISK, HEALTH, LOWEST_COVERAGE, OVERSTOCK, TRANSFERS, WORST_COUNTRY
 from tallylake.operators.health import RISK_STATUSES
 from tallylake.operators.keyed import with_computed_once
-from tallylake.operators.mentions import NAME_LISTS, loosely_named, plain_text, vocabulary_of
+from tallylake.operators.mentions import EXCLUDED_NAMES, NAME_LISTS, loosely_named, plain_text, vocabulary_of
 
 LIMITS = ("min_coverage_days", "max_coverage_days", "min_quantity", "max_quantity")
 
@@ -24,6 +24,13 @@ _DENIAL = (
     r"(?:\b(?:not|no|never|without|except|excluding|neither|nor)|n['’]t) "
     r"(?:(?:a|an|any|at|be|currently|danger|going|in|longer|of|risk|the|to|yet) )*"
 )
+_DENIED_STATUS = rf"{_DENIAL}(?:{'|'.join(_STATUS_WORDING)})\b"
+# The group holds what a question leaves out: the words up to the sentence's end or its next verb or preposition.
+_EXCEPTION = (
+    r"\b(?:except|excluding|other than|apart from|outside|but not|not(?= (?:at|for|from|in) ))"
+    r"(?: (?:at|for|from|in|of|the|those)(?= ))*+( .*?)"
+    r"(?:[.?!;:)]| (?:across|are|at|by|do|does|for|has|have|how|in|is|per|that|what|where|which|will|with) |$)"
+)
 
 # Value of a column of the read -> the wording that asks for it. The first that matches counts.
 _GROUPING_WORDING = {
@@ -68,11 +75,13 @@ def structured_reads(questions: DataFrame, org_units: DataFrame, products: DataF
 def read_questions(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each question, the ``gold_view`` that it means and the filters, grouping and order to read it with.
 
-    List columns hold alternatives and an empty list does not filter. Limits include their number unless they
-    are named in ``exclusive_limits``. ``report`` names the dashboard report that answers the question, if one
-    does. A place that the question names but the tenant does not have is given as ``unknown_place``.
+    List columns hold alternatives and an empty list does not filter. Stock with any of the ``excluded_names``,
+    as in "except lamps", is left out. Limits include their number unless they are named in ``exclusive_limits``.
+    ``report`` names the dashboard report that answers the question, if one does. A place that the question
+    names but the tenant does not have is given as ``unknown_place``.
     """
-    read = with_wording(loosely_named(questions.select("question_id", "tenant_id", "question"), vocabulary))
+    asked = questions.select("question_id", "tenant_id", "question")
+    read = with_wording(loosely_named(asked, vocabulary, _exceptions(_question_text())))
     names_area = F.size("regions") + F.size("countries") > 0
     about_areas = (names_area | F.col("group_by").isin("_country", "_region")) & (F.size("warehouse_codes") == 0)
     statuses = F.col("stock_statuses")
@@ -82,7 +91,7 @@ def read_questions(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .otherwise("inventory_health")
     )
     place = F.regexp_extract("question", r"\b(?:in|across) (?:the )?(\p{Lu}\p{Ll}++)(?![\w-])", 1)
-    is_known = names_area | F.lower(F.concat_ws(" ", *NAME_LISTS.values())).contains(F.lower(place))
+    is_known = names_area | F.lower(F.concat_ws(" ", *NAME_LISTS.values(), EXCLUDED_NAMES)).contains(F.lower(place))
     return read.select(
         "question_id",
         "tenant_id",
@@ -90,6 +99,7 @@ def read_questions(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
         view.alias("gold_view"),
         statuses,
         *NAME_LISTS.values(),
+        EXCLUDED_NAMES,
         *LIMITS,
         "exclusive_limits",
         "row_limit",
@@ -103,7 +113,7 @@ def read_questions(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def with_wording(questions: DataFrame) -> DataFrame:
     """Add the parts of a read that follow from the wording of ``question`` alone, without the tenant's names."""
     text = F.col("_text")
-    read = with_computed_once(questions, "_text", F.regexp_replace(plain_text("question"), r"[\s\h]+", " "))
+    read = with_computed_once(questions, "_text", _question_text())
     read = with_computed_once(read, "_bounds", _bounds(text))
     stated = {name: F.get(F.filter("_bounds", lambda bound: bound["limit"] == name), 0) for name in LIMITS}
     read = read.withColumns(
@@ -119,6 +129,15 @@ def with_wording(questions: DataFrame) -> DataFrame:
     return read.withColumn("report", _report(text)).drop("_text", "_bounds")
 
 
+def _question_text() -> Column:
+    return F.regexp_replace(plain_text("question"), r"[\s\h]+", " ")
+
+
+def _exceptions(text: Column) -> Column:
+    """The passages that name what to leave out. A denied status, as in "not at risk", opens none."""
+    return F.array_join(F.regexp_extract_all(F.regexp_replace(text, _DENIED_STATUS, "."), F.lit(_EXCEPTION), 1), " ")
+
+
 def _says(text: Column, wording: str) -> Column:
     return text.rlike(rf"\b(?:{wording})\b")
 
@@ -164,7 +183,7 @@ def _statuses(text: Column) -> Column:
         )
         return F.array_distinct(F.concat(*lists))
 
-    asked = worded(F.regexp_replace(text, rf"{_DENIAL}(?:{'|'.join(_STATUS_WORDING)})\b", ""))
+    asked = worded(F.regexp_replace(text, _DENIED_STATUS, ""))
     denied = worded(text, _DENIAL)
     meant = F.when((F.size(asked) == 0) & (F.size(denied) > 0), F.lit(_STATUSES)).otherwise(asked)
     has_no_coverage = F.coalesce("min_coverage_days", "max_coverage_days").isNull()

@@ -17,6 +17,7 @@ NAME_LISTS = {
     "country": "countries",
     "warehouse": "warehouse_codes",
 }
+EXCLUDED_NAMES = "excluded_names"
 
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
@@ -46,16 +47,22 @@ def vocabulary_of(*tables: DataFrame) -> DataFrame:
     return union_all(listed).dropna().distinct()
 
 
-def loosely_named(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def loosely_named(questions: DataFrame, vocabulary: DataFrame, exceptions: Column) -> DataFrame:
     """Each question with a list per kind of the names in it, whatever their case, spacing and punctuation.
 
     A category also counts in the singular, and a word that is built like the tenant's codes counts as one.
+    Names of any kind that occur in the text ``exceptions`` are listed in ``excluded_names`` instead.
     """
     singular = F.when(F.col("kind") == "category", F.regexp_replace("value", "s$", ""))
     spellings = vocabulary.withColumn("name", F.explode(F.array_distinct(F.array("value", singular)))).dropna()
     names = materialize(spellings.withColumn("words", words("name")))
-    worded = materialize(questions.select("question_id", "tenant_id", words("question").alias("words")))
-    return _with_lists(questions, _occurring(worded, names).unionByName(_unknown_codes(worded, names)))
+    texts = F.explode(F.create_map(F.lit(False), "question", F.lit(True), exceptions)).alias("is_exception", "text")
+    passage = F.struct("question_id", "is_exception").alias("passage")
+    worded = materialize(questions.select("*", texts).select(passage, "tenant_id", words("text").alias("words")))
+    kind = F.when(F.col("is_exception"), EXCLUDED_NAMES).otherwise(F.col("kind"))
+    mentions = _occurring(worded, names).unionByName(_unknown_codes(worded, names)).withColumn("kind", kind)
+    listed = _with_lists(questions, mentions, NAME_LISTS | {EXCLUDED_NAMES: EXCLUDED_NAMES})
+    return listed.withColumns({column: F.array_except(column, EXCLUDED_NAMES) for column in NAME_LISTS.values()})
 
 
 def exactly_named(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -68,12 +75,12 @@ def exactly_named(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return F.regexp_extract_all(F.lower(text), F.lit(f"(?s){_CODE_CHARACTER}+|."), 0).alias("words")
 
     names = materialize(vocabulary.select("*", pieces("value")))
-    worded = materialize(questions.select("question_id", "tenant_id", pieces("question")))
-    return _with_lists(questions, _occurring(worded, names, lambda beside: ~beside.rlike(_CODE_CHARACTER)))
+    worded = materialize(questions.select(F.struct("question_id").alias("passage"), "tenant_id", pieces("question")))
+    return _with_lists(questions, _occurring(worded, names, lambda beside: ~beside.rlike(_CODE_CHARACTER)), NAME_LISTS)
 
 
-def _with_lists(questions: DataFrame, mentions: DataFrame) -> DataFrame:
-    of_kind = {column: F.when(F.col("kind") == kind, F.col("value")) for kind, column in NAME_LISTS.items()}
+def _with_lists(questions: DataFrame, mentions: DataFrame, columns: dict[str, str]) -> DataFrame:
+    of_kind = {column: F.when(F.col("kind") == kind, F.col("value")) for kind, column in columns.items()}
     lists = mentions.groupBy("question_id").agg(
         *(F.sort_array(F.collect_set(value)).alias(column) for column, value in of_kind.items())
     )
@@ -85,25 +92,25 @@ def _with_lists(questions: DataFrame, mentions: DataFrame) -> DataFrame:
 def _occurring(
     worded: DataFrame, names: DataFrame, may_adjoin: Callable[[Column], Column] = lambda _: F.lit(True)
 ) -> DataFrame:
-    """The names whose ``words`` stand in a row in a question's.
+    """The names whose ``words`` stand in a row in those of a question's ``passage``.
 
     A question offers its phrases of just those lengths that names beginning with one of its words have. They
     are joined on the whole name, so names with a common opening pair up with no question that lacks them.
     """
     text = F.col("words")
     openings = names.select("tenant_id", F.get(text, 0).alias("word"), F.size(text).alias("length")).distinct()
-    used = worded.select("question_id", "tenant_id", F.explode(F.array_distinct(text)).alias("word"))
-    lengths = lookup(used, openings, ["tenant_id", "word"], "inner").select("question_id", "length").distinct()
+    used = worded.select("passage", "tenant_id", F.explode(F.array_distinct(text)).alias("word"))
+    lengths = lookup(used, openings, ["tenant_id", "word"], "inner").select("passage", "length").distinct()
 
     def phrase(_: Column, at: Column) -> Column:
         beside = F.concat_ws("", F.get(text, at - 1), F.get(text, at + F.col("length")))
         return F.when(may_adjoin(beside), _digest(F.slice(text, at + 1, F.col("length"))))
 
-    phrases = worded.join(lengths, "question_id").select(
-        "question_id", "tenant_id", F.explode(F.array_distinct(F.transform(text, phrase))).alias("phrase")
+    phrases = worded.join(lengths, "passage").select(
+        "passage", "tenant_id", F.explode(F.array_distinct(F.transform(text, phrase))).alias("phrase")
     )
     known = names.select("tenant_id", _digest(text).alias("phrase"), "kind", "value")
-    return lookup(phrases, known, ["tenant_id", "phrase"], "inner").select("question_id", "kind", "value")
+    return lookup(phrases, known, ["tenant_id", "phrase"], "inner").select("passage.*", "kind", "value")
 
 
 def _digest(word_list: Column) -> Column:
@@ -119,7 +126,7 @@ def _unknown_codes(worded: DataFrame, names: DataFrame) -> DataFrame:
     codes = names.where(F.col("kind").isin("product", "warehouse")).withColumn("word", F.lower(F.trim("name")))
     shapes = codes.select("tenant_id", "kind", shape(F.col("word")).alias("shape")).where("shape LIKE '%a%'").distinct()
     with_digits = F.filter(F.array_distinct("words"), lambda word: word.rlike(r"\d"))
-    candidates = worded.select("question_id", "tenant_id", F.explode(with_digits).alias("word"))
+    candidates = worded.select("passage", "tenant_id", F.explode(with_digits).alias("word"))
     unknown = lookup(candidates, codes.select("tenant_id", "word"), ["tenant_id", "word"], "left_anti")
     matched = lookup(unknown.withColumn("shape", shape(F.col("word"))), shapes, ["tenant_id", "shape"], "inner")
-    return matched.select("question_id", "kind", F.upper("word").alias("value"))
+    return matched.select("passage.*", "kind", F.upper("word").alias("value"))

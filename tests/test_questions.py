@@ -135,6 +135,17 @@ def test_questions_become_structured_reads(spark):
             "exclusive_limits": ["max_quantity"],
         },
         "What lasts at least 120 days in Peru?": {"min_coverage_days": 120.0, "unknown_place": "Peru"},
+        "What, other than Quenby and cbl-002-ash, is stocked in Ko'ruva?": {
+            "gold_view": "regional_summary",
+            "countries": ["ko'ruva"],
+            "excluded_names": ["CBL-002-ASH", "Quenby"],
+        },
+        "Quenby lines that are not in the Far Isles": {"brands": ["Quenby"], "excluded_names": ["far isles"]},
+        "critical but not yet empty Quenby lines": {
+            "gold_view": "stock_risk",
+            "stock_statuses": ["CRITICAL"],
+            "brands": ["Quenby"],
+        },
         "filler " * 3000 + "and the long grey garden extension lead?": {"product_names": [products[0]["product_name"]]},
     }
     reads = structured_reads(
@@ -211,6 +222,8 @@ def test_answers_come_from_the_stock_that_the_question_selects(spark, coverage,
         "Is FAN-2 at AR-DC-01?": (["For product FAN-2; warehouse AR-DC-01:", NOTHING_MATCHED], ["Led by"]),
         "TNT-9 at risk?": (["product TNT-9", NOTHING_MATCHED], ["W1"]),
         "Where is a stockout likely for lamps?": (["category Lamps", "1 position with 0 units", empty], ["FAN"]),
+        "What is at risk, except for lamps?": (["anything but Lamps", "FAN-2 at BE-DC-01"], ["LMP-1"]),
+        "How much lmp-1 is outside AR-DC-01?": (["1 position with 0 units", empty], ["LMP-1 at AR-DC-01"]),
         "Set shortage against surplus for each country.": (
             ["- arden: 2 positions with 18,500 units; 1 critical or empty, 1 overstocked", "- belmar: 2 positions"],
             [],
