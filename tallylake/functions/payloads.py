@@ -1,12 +1,12 @@
 """Reading JSON payloads and topic names."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from tallylake.functions.columns import with_value
+from tallylake.functions.columns import any_of, with_value
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_OBJECT = MapType(StringType(), StringType())
@@ -32,49 +32,52 @@ def topic_part(topic: Column | str, part: str) -> Column:
     return F.get(F.split(topic, r"\.", 3), ("tenant", "source", "object").index(part))
 
 
-def decode_object(payload: Column, schema: StructType | MapType) -> Column:
+def decode_object(payload: Column, schema: StructType) -> Column:
     """The payload's text and integer fields, or null unless its bytes are exactly one JSON object in UTF-8.
 
     A field of the wrong JSON type is null on its own, and a number in a text field keeps its digits.
-    ``from_json`` stops where its value ends, so the payload is parsed as the head of an array whose second
-    element must be reached. That one holds the payload's hash, which the payload itself cannot.
+    Searching for fractions costs more than parsing, so only a record with one in a text field is searched.
     """
-    if isinstance(schema, MapType):
-        return _whole_object(payload, schema, schema, F.map_values)
-    # By position, because JSON names may differ by case alone.
-    numbered = [StructField(str(at), each.dataType) for at, each in enumerate(schema)]
-    mark = StructField(_END_MARK, StringType())
 
-    def texts_of(record: Column) -> Column:
-        return F.array(*(record[each.name] for each in numbered if each.dataType == StringType()))
+    def as_sent(record: Column) -> Column:
+        texts = (record[each.name] for each in schema if each.dataType == StringType())
+        has_fraction = any_of(text.rlike(_RESPELLED_FRACTION) for text in texts)
+        return F.when(has_fraction, _whole_object(payload, schema, keeps_digits=True)).otherwise(record)
 
-    marked = _whole_object(payload, StructType([*schema, mark]), StructType([*numbered, mark]), texts_of)
-    return with_value(marked, lambda record: record.dropFields(f"`{_END_MARK}`").cast(schema))
+    return with_value(_whole_object(payload, schema, keeps_digits=False), as_sent)
 
 
-def _whole_object(payload: Column, sent: DataType, result: DataType, texts_of: Callable[[Column], Column]) -> Column:
-    """Spark spells a top-level ``12345678.5`` as ``1.23456785E7``, whereas a string stays as it was sent.
+def _whole_object(payload: Column, schema: StructType | MapType, keeps_digits: bool) -> Column:
+    """Parse a payload once; null if anything follows its object.
 
-    Searching a payload for fractions costs more than parsing it. So only one whose texts turn out to hold a
-    fraction is searched, and parsed again with its fractions in quotes.
+    ``from_json`` stops where its value ends, so the payload is parsed as the head of an array whose second
+    element must be reached. That one holds the payload's hash, which the payload itself cannot.
     """
-    text, mark = F.try_validate_utf8(payload.cast("string")), F.xxhash64(payload).cast("string")
-
-    def parse(source: Column) -> Column:
-        wrapped = F.concat(F.lit("["), source, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-        return F.from_json(wrapped, ArrayType(sent), _STANDARD_JSON).cast(ArrayType(result))
+    is_struct = isinstance(schema, StructType)
+    element = StructType([*schema, StructField(_END_MARK, StringType())]) if is_struct else schema
+    mark, text = F.xxhash64(payload).cast("string"), F.try_validate_utf8(payload.cast("string"))
+    source = with_value(text, _with_fractions_quoted) if keeps_digits else text
+    wrapped = F.concat(F.lit("["), source, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
 
     def head(parsed: Column) -> Column:
         is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == mark)
-        has_fraction = F.exists(texts_of(parsed[0]), lambda each: each.rlike(_RESPELLED_FRACTION))
-        as_sent = F.get(parse(F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')), 0)
-        return F.when(is_whole, F.when(has_fraction, as_sent).otherwise(parsed[0]))
+        return F.when(is_whole, with_value(parsed[0], without_mark) if is_struct else parsed[0])
+
+    def without_mark(record: Column) -> Column:
+        # By position, because JSON names may differ by case alone.
+        numbered = record.cast(StructType([StructField(str(at), each.dataType) for at, each in enumerate(element)]))
+        return with_value(numbered, lambda fields: fields.dropFields(f"`{len(schema)}`").cast(schema))
+
+    return with_value(F.from_json(wrapped, ArrayType(element), _STANDARD_JSON), head)
+
 
-    return with_value(parse(text), head)
+def _with_fractions_quoted(text: Column) -> Column:
+    """Spark would spell a top-level ``12345678.5`` as ``1.23456785E7``; as a string it stays as it was sent."""
+    return F.when(text.rlike(r'"\s*:\s*-?\d+[.eE]'), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
 
 
 def is_object(payload: Column) -> Column:
-    return decode_object(payload, _ANY_OBJECT).isNotNull()
+    return _whole_object(payload, _ANY_OBJECT, keeps_digits=False).isNotNull()
 
 
 def field_texts(payload: Column, names: Sequence[str]) -> Column:
@@ -84,7 +87,7 @@ def field_texts(payload: Column, names: Sequence[str]) -> Column:
     """
     by_name = StructType([StructField(name, StringType()) for name in names])
     by_position = StructType([StructField(str(index), StringType()) for index in range(len(names))])
-    return decode_object(payload, by_name).cast(by_position)
+    return _whole_object(payload, by_name, keeps_digits=True).cast(by_position)
 
 
 def _with_opening_quotes(payload: Column) -> Column:
@@ -110,7 +113,8 @@ def quoted_fields(payload: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(names)) == count, fields).otherwise(not_repeated)
 
-    return with_value(F.map_entries(decode_object(_with_opening_quotes(payload), _ANY_OBJECT)), last_of_each)
+    by_name = _whole_object(_with_opening_quotes(payload), _ANY_OBJECT, keeps_digits=True)
+    return with_value(F.map_entries(by_name), last_of_each)
 
 
 def json_kind(quoted_text: Column) -> Column:
