@@ -2,8 +2,9 @@
 
 Items and documents become templates, and windows of those are hash-joined. Matches at the same offset form
 an alignment, which counts if its slots are consistent: what is one value in the item is one value in the
-document, and two names stay two. Texts are never shuffled. A Bloom filter of bounded size lets only the
-windows that the benchmark may hold leave a task.
+document, and two names stay two. It also needs some literal words, as any list of numbers fits any other.
+Texts are never shuffled. A Bloom filter of bounded size lets only the windows that the benchmark may hold
+leave a task.
 """
 
 from collections.abc import Iterator
@@ -11,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallylake.functions.columns import named
 from tallylake.llm.rows import joined_by_key
 from tallylake.llm.templates import LITERAL, NAME, Templates, slot_lexicon
 from tallylake.llm.text import SLICE_BYTES, SpanHashes, by_slices, lists, scrambled, slices, structs
-from tallylake.operators.keyed import lookup, top_per_group
+from tallylake.operators.keyed import lookup
 from tallylake.session import materialize, materialize_measuring
 
 # The filter has a 64-bit word per window within these limits, 1 to 32 MB. Beyond them it only lets more through.
@@ -26,7 +27,7 @@ _FILTER_SHIFTS = (46, 52, 58)
 
 _ITEM = (
     "template long, tokens long, "
-    "windows array<struct<window: long, position: long, verbatim: long, variables: array<long>>>"
+    "windows array<struct<window: long, position: long, verbatim: long, variables: array<long>, literals: array<long>>>"
 )
 
 
@@ -88,7 +89,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
     found = materialize(_document_windows(rows, _bloom_filter(item_windows, count), lengths))
     templates = item_windows.groupBy("template", "windows", "needed").agg(F.min("item_id").alias("item_id"))
-    expected = item_windows.select("template", "position", "window", "variables").distinct()
+    expected = item_windows.select("template", "position", "window", "variables", "literals", "length").distinct()
 
     suspects = lookup(found, _telling_windows(item_windows), ["window"], "inner").select("document", "template")
     wanted = lookup(suspects.distinct(), expected, ["template"], "inner")
@@ -125,12 +126,16 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
         lengths = np.minimum(sizes, matching.window)[owners]
         starts = np.flatnonzero((positions + lengths <= sizes[owners]) & (sizes[owners] >= matching.shortest_item))
+        starts, keys = templates.window_keys(starts, starts + lengths[starts])
+        in_order = np.argsort(starts, kind="stable")
+        starts, keys = starts[in_order], keys[in_order]
         ends = starts + lengths[starts]
         windows = structs(
-            window=templates.window_keys(starts, ends),
+            window=keys,
             position=positions[starts],
             verbatim=templates.verbatim.between(starts, ends).view(np.int64),
-            variables=templates.slots(variables, starts, ends),
+            variables=templates.slots(variables, starts, ends, keys),
+            literals=templates.literals(positions, starts, ends),
         )
         identities = whole.between(edges[:-1], edges[1:]).view(np.int64)
         return structs(template=identities, tokens=sizes, windows=lists(windows, owners[starts], len(texts)))
@@ -153,15 +158,22 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _telling_windows(item_windows: DataFrame) -> DataFrame:
     """Each template's windows except at its ``needed - 1`` commonest positions; every leak has one of them.
 
-    Phrases that many items and many documents share therefore pair none of them up.
+    Phrases that many items and many documents share therefore pair none of them up. Nor does a window of
+    nothing but slots, which every table of numbers holds: a template that has one is told by all its other keys.
     """
-    windows = item_windows.select("template", "position", "window", "windows", "needed").distinct()
+    is_bare = (F.size("variables") == F.col("length")).alias("is_bare")
+    windows = item_windows.select("template", "position", "window", "windows", "needed", is_bare).distinct()
     counted = lookup(windows, windows.groupBy("window").count(), ["window"], "inner")
     positions = counted.groupBy("template", "position", "windows", "needed").agg(
-        F.max("count").alias("count"), F.collect_set("window").alias("spellings")
+        F.max("count").alias("count"),
+        F.bool_or("is_bare").alias("is_bare"),
+        F.collect_set(F.when(~F.col("is_bare"), F.col("window"))).alias("spellings"),
     )
-    rarest = top_per_group(positions, ["template"], ["count", "position"], F.col("windows") - F.col("needed") + 1)
-    return rarest.select("template", F.explode("spellings").alias("window")).distinct()
+    template = Window.partitionBy("template")
+    ranked = positions.withColumn("rank", F.row_number().over(template.orderBy("count", "position")))
+    is_telling = (F.col("rank") <= F.col("windows") - F.col("needed") + 1) | F.bool_or("is_bare").over(template)
+    telling = ranked.withColumn("is_telling", is_telling).where("is_telling")
+    return telling.select("template", F.explode("spellings").alias("window")).distinct()
 
 
 def _bloom_filter(item_windows: DataFrame, count: int) -> np.ndarray:
@@ -180,7 +192,7 @@ def _document_windows(rows: DataFrame, bloom_filter: np.ndarray, lengths: list[i
     def passing(documents: pa.Array, templates: Templates, length: int) -> pa.RecordBatch:
         tokens = templates.tokens
         starts = np.arange(len(tokens.owners) - length + 1)
-        keys = templates.window_keys(starts, starts + length)
+        starts, keys = templates.window_keys(starts, starts + length)
         for shift in _FILTER_SHIFTS:
             passed = np.flatnonzero(bloom_filter.take(keys & (len(bloom_filter) - 1)) >> (keys >> shift & 63) & 1)
             starts, keys = starts[passed], keys[passed]
@@ -193,7 +205,7 @@ def _document_windows(rows: DataFrame, bloom_filter: np.ndarray, lengths: list[i
                 "window": keys,
                 "offset": starts - np.searchsorted(tokens.owners, owners),
                 "verbatim": templates.verbatim.between(starts, starts + length).view(np.int64),
-                "values": templates.slots(tokens.hashes.view(np.int64), starts, starts + length),
+                "values": templates.slots(tokens.hashes.view(np.int64), starts, starts + length, keys),
                 **tokens.spans(starts, starts + length - 1),
             }
         )
@@ -212,6 +224,7 @@ def _document_windows(rows: DataFrame, bloom_filter: np.ndarray, lengths: list[i
 def _consistent(matches: DataFrame) -> DataFrame:
     """The matched windows whose alignment fills its slots consistently, and those that match word for word.
 
+    A whole alignment with fewer literal tokens than half a window says too little, and must match word for word.
     An alignment has at most one window per position of its item, which bounds what is collected.
     """
 
@@ -219,13 +232,15 @@ def _consistent(matches: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(values))
 
     window = F.struct("position", "is_verbatim", "start", "end")
-    alignments = matches.groupBy("document", "template", F.col("offset") - F.col("position")).agg(
+    alignments = matches.groupBy("document", "template", "length", F.col("offset") - F.col("position")).agg(
         F.collect_set(window).alias("matched"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("variables", "values")))).alias("fillings"),
+        distinct(F.flatten(F.collect_set("literals"))).alias("literals"),
     )
     names = F.filter("fillings", lambda filling: filling["variables"] < 0)
     is_consistent = (distinct(F.col("fillings.variables")) == F.size("fillings")) & (
         distinct(names["values"]) == F.size(names)
     )
-    counting = F.when(is_consistent, F.col("matched")).otherwise(F.filter("matched", lambda each: each["is_verbatim"]))
+    is_rewrite = is_consistent & (2 * F.col("literals") >= F.col("length"))
+    counting = F.when(is_rewrite, F.col("matched")).otherwise(F.filter("matched", lambda each: each["is_verbatim"]))
     return alignments.select("document", "template", F.inline(counting))

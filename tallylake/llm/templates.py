@@ -75,16 +75,29 @@ class Templates:
         self._canonical = SpanHashes(self.symbols)
         self._slots_before = np.append(0, np.cumsum(self.types != LITERAL))
 
-    def window_keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the windows' templates. One that is mostly slots says too little, and must match word for word."""
-        keys = self._canonical.between(starts, ends)
-        vague = np.flatnonzero(2 * (self._slots_before[ends] - self._slots_before[starts]) > ends - starts)
-        keys[vague] = self.verbatim.between(starts[vague], ends[vague])
-        return keys.view(np.int64)
-
-    def slots(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-        """For each window, the ``values`` of those of its tokens that are slots."""
-        firsts, counts = self._slots_before[starts], self._slots_before[ends] - self._slots_before[starts]
-        windows = np.repeat(np.arange(len(starts)), counts)
-        numbers = np.arange(len(windows)) + (firsts + counts - np.cumsum(counts))[windows]
-        return lists(pa.array(values[self.types != LITERAL][numbers]), windows, len(starts))
+    def window_keys(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows' starts, once for each of their keys, and those keys.
+
+        Every window is keyed by its template. One that is mostly slots is keyed by its words as well, so that a
+        copy is found also if it is a bare list, or if title case makes its words look like names.
+        """
+        rich = np.flatnonzero(2 * (self._slots_before[ends] - self._slots_before[starts]) > ends - starts)
+        keys = np.append(self._canonical.between(starts, ends), self.verbatim.between(starts[rich], ends[rich]))
+        return np.append(starts, starts[rich]), keys.view(np.int64)
+
+    def slots(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+        """For each window, the ``values`` of those of its tokens that are slots. Keyed by its words, it has none."""
+        ends = np.where(keys == self.verbatim.between(starts, ends).view(np.int64), starts, ends)
+        return _ranges(values[self.types != LITERAL], self._slots_before[starts], self._slots_before[ends])
+
+    def literals(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """For each window, the ``values`` of those of its tokens that are no slots."""
+        firsts, lasts = starts - self._slots_before[starts], ends - self._slots_before[ends]
+        return _ranges(values[self.types == LITERAL], firsts, lasts)
+
+
+def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    counts = ends - starts
+    windows = np.repeat(np.arange(len(starts)), counts)
+    numbers = np.arange(len(windows)) + (ends - np.cumsum(counts))[windows]
+    return lists(pa.array(values[numbers]), windows, len(starts))

@@ -62,6 +62,27 @@ def test_copies_and_consistent_rewrites_leak_and_lookalikes_do_not(spark, benchm
     assert (found[0].n_items, found[0].share, texts[0][found[0].start : found[0].end]) == (1, 1.0, ORIGINAL[:-1])
 
 
+def test_rewrites_of_questions_that_are_mostly_slots_leak(spark):
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    scores = "Tom 11 Ann 12 Kim 13, 14, 15, 16, 17 and Lee {} were the scores that day"
+    series = "what is the median of {}"
+    numbers, others = (", ".join(map(str, range(first, first + 30))) for first in (100, 500))
+    items = [race.format("Tom", 5, 30, "Ann", 8, 45), scores.format(18), series.format(numbers), prose(20, "item")]
+    expected = {
+        race.format("Raj", 7, 40, "Mia", 9, 50): (0, 1.0, True),
+        race.format("Raj", 7, 40, "Raj", 9, 50): None,
+        scores.format(99): (1, 1.0, True),
+        series.format(others): (2, 1.0, True),
+        others: None,
+        f"a table of {others}": None,
+        items[3].title(): (3, 1.0, False),
+    }
+    leaks = find_leaks(documents(spark, list(expected)), rows_of(spark, list(enumerate(items)), SCHEMAS["benchmark"]))
+    found = leaks.orderBy("doc_id").collect()
+    verdicts = ((row.item_id, row.share, row.reparameterised) if row.contaminated else None for row in found)
+    assert dict(zip(expected, verdicts)) == expected
+
+
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, data_dir):
     def words(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.lower()))
