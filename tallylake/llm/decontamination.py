@@ -36,11 +36,17 @@ class Matching:
     window: int = 8
     """Tokens per window. A shorter item is one window."""
     least_tokens: int = 13
+    """An unbroken passage of so many tokens is a leak however long its item is, and so is a whole shorter item."""
     least_share: float = 0.3
-    """A leak has as many windows as a passage of ``least_tokens`` and of this share of the item, or the whole item."""
+    """Scattered windows are a leak if a passage of ``least_tokens`` and of this share of the item has no more."""
     shortest_item: int = 5
     """Items of fewer tokens occur everywhere by chance, and are no evidence."""
 
+    @property
+    def run(self) -> int:
+        """The windows in a passage of ``least_tokens``."""
+        return max(self.least_tokens - self.window, 0) + 1
+
 
 def find_leaks(
     documents: DataFrame,
@@ -91,20 +97,22 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     templates = item_windows.groupBy("template", "windows", "needed").agg(F.min("item_id").alias("item_id"))
     expected = item_windows.select("template", "position", "window", "variables", "literals", "length").distinct()
 
-    suspects = lookup(found, _telling_windows(item_windows), ["window"], "inner").select("document", "template")
+    telling = _telling_windows(item_windows, matching.run)
+    suspects = lookup(found, telling, ["window"], "inner").select("document", "template")
     wanted = lookup(suspects.distinct(), expected, ["template"], "inner")
     matches = lookup(wanted, found, ["document", "window"], "inner")
     unchanged = item_windows.select("template", "position", "verbatim", F.lit(True).alias("is_verbatim")).distinct()
     matches = lookup(matches, unchanged, ["template", "position", "verbatim"])
 
-    positions = _consistent(matches).groupBy("document", "template", "position")
-    spans = [F.min("start").alias("start"), F.max("end").alias("end")]
+    positions = _consistent(matches, matching.run).groupBy("document", "template", "position")
+    spans = [F.min("start").alias("start"), F.max("end").alias("end"), F.bool_or("has_run").alias("has_run")]
     totals = (
         positions.agg(F.bool_and(F.col("is_verbatim").isNull()).alias("is_changed"), *spans)
         .groupBy("document", "template")
         .agg(F.count("*").alias("found"), F.bool_or("is_changed").alias("reparameterised"), *spans)
     )
-    judged = lookup(totals, templates, ["template"], "inner").where(F.col("found") >= F.col("needed"))
+    is_leak = F.col("has_run") | (F.col("found") >= F.col("needed"))
+    judged = lookup(totals, templates, ["template"], "inner").where(is_leak)
     return judged.withColumn("share", F.col("found") / F.col("windows"))
 
 
@@ -155,10 +163,11 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _telling_windows(item_windows: DataFrame) -> DataFrame:
-    """Each template's windows except at its ``needed - 1`` commonest positions; every leak has one of them.
+def _telling_windows(item_windows: DataFrame, run: int) -> DataFrame:
+    """Windows of each template of which every leak has one.
 
-    Phrases that many items and many documents share therefore pair none of them up. Nor does a window of
+    They are all except at its ``needed - 1`` commonest positions, and the rarest of any ``run`` positions in a row.
+    Short phrases that many items and many documents share therefore pair none of them up. Nor does a window of
     nothing but slots, which every table of numbers holds: a template that has one is told by all its other keys.
     """
     is_bare = (F.size("variables") == F.col("length")).alias("is_bare")
@@ -171,8 +180,14 @@ def _telling_windows(item_windows: DataFrame) -> DataFrame:
     )
     template = Window.partitionBy("template")
     ranked = positions.withColumn("rank", F.row_number().over(template.orderBy("count", "position")))
-    is_telling = (F.col("rank") <= F.col("windows") - F.col("needed") + 1) | F.bool_or("is_bare").over(template)
-    telling = ranked.withColumn("is_telling", is_telling).where("is_telling")
+    ahead, behind = (template.orderBy("position").rowsBetween(*rows) for rows in ((0, run - 1), (1 - run, 0)))
+    rarest_of_run = F.when(F.col("position") + run <= F.col("windows"), F.min("rank").over(ahead))
+    is_telling = (
+        (F.col("rank") <= F.col("windows") - F.col("needed") + 1)
+        | (F.col("rank") == F.max("rarest_of_run").over(behind))
+        | F.bool_or("is_bare").over(template)
+    )
+    telling = ranked.withColumn("rarest_of_run", rarest_of_run).withColumn("is_telling", is_telling).where("is_telling")
     return telling.select("template", F.explode("spellings").alias("window")).distinct()
 
 
@@ -221,10 +236,11 @@ def _document_windows(rows: DataFrame, bloom_filter: np.ndarray, lengths: list[i
     return rows.mapInArrow(windows, schema)
 
 
-def _consistent(matches: DataFrame) -> DataFrame:
+def _consistent(matches: DataFrame, run: int) -> DataFrame:
     """The matched windows whose alignment fills its slots consistently, and those that match word for word.
 
     A whole alignment with fewer literal tokens than half a window says too little, and must match word for word.
+    ``has_run`` tells whether ``run`` of the alignment's counting windows follow each other without a gap.
     An alignment has at most one window per position of its item, which bounds what is collected.
     """
 
@@ -243,4 +259,8 @@ def _consistent(matches: DataFrame) -> DataFrame:
     )
     is_rewrite = is_consistent & (2 * F.col("literals") >= F.col("length"))
     counting = F.when(is_rewrite, F.col("matched")).otherwise(F.filter("matched", lambda each: each["is_verbatim"]))
-    return alignments.select("document", "template", F.inline(counting))
+    counted = alignments.select("document", "template", counting.alias("counting"))
+    positions = F.sort_array(F.array_distinct("counting.position"))
+    reaches = F.zip_with(positions, F.slice(positions, run, F.size(positions)), lambda first, last: last - first)
+    has_run = F.exists(reaches, lambda reach: reach.eqNullSafe(run - 1))
+    return counted.withColumn("has_run", has_run).select("document", "template", "has_run", F.inline("counting"))

@@ -83,6 +83,28 @@ def test_rewrites_of_questions_that_are_mostly_slots_leak(spark):
     assert dict(zip(expected, verdicts)) == expected
 
 
+def test_an_unbroken_passage_leaks_however_long_its_item_is(spark):
+    words = prose(400, "long").split()
+
+    def passages(length: int, *starts: int) -> str:
+        return " xx ".join(" ".join(words[start : start + length]) for start in starts)
+
+    items = [(0, " ".join(words)), (1, f"{prose(200, 'context', 'bo')} {ORIGINAL}")]
+    expected = {
+        passages(100, 150): 0,
+        **{passages(13, start): 0 for start in range(388)},
+        passages(12, 200): None,
+        passages(12, 200, 213, 226): None,
+        passages(12, *range(0, 388, 13)): 0,
+        QUESTION.format("Zoë", "Ravi", 3, 4, "km"): 1,
+        QUESTION.format("Zoë", "Zoë", 3, 4, "km"): None,
+    }
+    leaks = find_leaks(documents(spark, list(expected)), rows_of(spark, items, SCHEMAS["benchmark"]))
+    found = leaks.orderBy("doc_id").collect()
+    assert dict(zip(expected, (row.item_id for row in found))) == expected
+    assert (found[0].n_items, found[0].share) == (1, 93 / 393)
+
+
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, data_dir):
     def words(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.lower()))
