@@ -8,6 +8,7 @@ are valid. No data is read for this, and the size of the plan depends on the exp
 import logging
 import re
 import threading
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations, islice
@@ -28,7 +29,8 @@ _SCALAR, _ARRAY, _MAP = "{}", "array<{}>", "map<string,{}>"
 _FORMS = [(_SCALAR, _WHOLE), (_SCALAR, _TEXT), (_SCALAR, _BOOLEAN)] + [
     (shape, kind) for shape in (_ARRAY, _MAP, _ARRAY.format(_MAP)) for kind in (_WHOLE, _TEXT)
 ]
-_MOST_ATTEMPTS = 200
+# The typings of operands that depend on each other multiply. A search that gets nowhere fails rather than hangs.
+_MOST_FRUITLESS_ATTEMPTS = 10_000
 # Rows with yet another mix of numbers and strings have them all bound as text, which Spark converts where it must.
 _MOST_MIXES = 32
 
@@ -75,7 +77,7 @@ def compile_transform(spark: SparkSession, expression: str) -> Transform:
     """Whole numbers are 64-bit integers, and doubles in a row where any numeric operand is not one.
 
     A quoted number counts where only a number can stand. Objects and arrays stay nested. An expression
-    that is valid for no types gives null everywhere.
+    that is valid for no types gives null everywhere. One for which that cannot be decided is a ``ValueError``.
     """
     analysis = _Analysis(spark, expression)
     base = analysis.first_valid_typing()
@@ -106,6 +108,13 @@ def _with_kind(typing: Typing, operands: Sequence[int] | set[int], kind: str) ->
     return tuple(each._replace(kind=kind) if number in operands else each for number, each in enumerate(typing))
 
 
+def _retyped(typing: Typing, operands: set[int]) -> Iterator[Typing]:
+    """The typing with one of these operands in each form, and then with all of them in each form."""
+    changes = [({at}, form) for form in _FORMS for at in sorted(operands)] + [(operands, form) for form in _FORMS]
+    for changed, form in changes:
+        yield tuple(Typed(*form) if at in changed else each for at, each in enumerate(typing))
+
+
 def _none_matches(operands: Sequence[int] | set[int], pattern: str) -> str:
     return " AND ".join(["true", *(f"(_operands[{number}] RLIKE r'{pattern}') IS NOT TRUE" for number in operands)])
 
@@ -118,14 +127,27 @@ class _Analysis:
         self._sql = _USER_FIELD.sub(lambda found: self._operand(found[1]) if found[1] else found[0], expression)
 
     def first_valid_typing(self) -> Typing | None:
-        typings: list[Typing] = [()]
-        for typing in islice(typings, _MOST_ATTEMPTS):
-            blamed = self._objection(typing)
+        """Settle the analyser's objections in turn, each by the fewest changes to the operands that it concerns."""
+        waiting, seen, settling, attempts = deque([()]), set(), set(), 0
+        while waiting:
+            blamed = self._objection(typing := waiting.popleft())
             typing = self._completed(typing)
             if blamed is None:
                 return typing
-            others = ((*typing[:at], Typed(*form), *typing[at + 1 :]) for form in _FORMS for at in sorted(blamed))
-            typings += [other for other in others if other not in typings and other != typing]
+            if blamed and blamed.isdisjoint(settling):
+                # The waiting typings differ only in other operands, and would meet this objection as well.
+                waiting, settling, attempts = deque(), set(), 0
+            if (attempts := attempts + 1) > _MOST_FRUITLESS_ATTEMPTS:
+                raise ValueError(f"Cannot settle the types of {[self.paths[at] for at in sorted(settling)]}")
+            if "->" in self._sql:
+                # An objection to a lambda's variable does not name the collection that it ranges over.
+                blamed |= {at for at, typed in enumerate(typing) if typed.shape != _SCALAR}
+            settling |= blamed
+            seen.add(typing)
+            for other in _retyped(typing, blamed):
+                if other not in seen:
+                    seen.add(other)
+                    waiting.append(other)
         return None
 
     def cases(self, base: Typing) -> Iterator[tuple[str, Typing]]:

@@ -136,6 +136,9 @@ def test_order_milestones_come_from_all_valid_versions(spark):
         ("dims.w * 2", "integer", [({"dims": {"w": 4, "W": 9, "unit": "cm"}}, 8), ({"dims": 4}, None)]),
         ("size(a)", "integer", [({"a": [5, 6, 7]}, 3), ({"a": ["x", {"y": 1}]}, 2), ({"a": "text"}, None)]),
         ("aggregate(a, 0L, (sum, x) -> sum + x) + b[0].n", "integer", [({"a": [1, 2], "b": [{"n": 10}]}, 13)]),
+        (" + ".join(f"size({name})" for name in "abcdefgh"), "integer", [(dict.fromkeys("abcdefgh", [1, 2]), 16)]),
+        ("size(concat(a, b, c, d))", "integer", [(dict.fromkeys("abcd", [1, 2]), 8)]),
+        ("size(a) + size(b) + size(c) + size(d) + size(e + 1)", "integer", [(dict.fromkeys("abcde", [1]), None)]),
         ("size(a) + a['k']", "integer", [({"a": {"k": 5, "note": "text"}}, 7)]),
         ("to_date(to_timestamp(a, 'dd.MM.yyyy'))", "string", [({"a": "01.02.2026"}, "2026-02-01"), ({"a": 5}, None)]),
         ("CAST(a AS boolean)", "boolean", [({"a": "yes"}, True), ({"a": 0}, False), ({"a": True}, True)]),
