@@ -16,7 +16,7 @@ from tallylake.llm.articles import article_blocks, measured_slots
 from tallylake.llm.markup import tokens
 from tallylake.llm.rows import carried
 from tallylake.llm.text import structs
-from tallylake.llm.wrappers import Slot, Term, bind, expression_of, from_shape, generalise, shape_of
+from tallylake.llm.wrappers import Slot, Term, bind, expression_of, from_shape, generalise, shape_of, without
 from tallylake.operators.keyed import lookup, union_all
 from tallylake.session import materialize, materialize_measuring
 
@@ -35,12 +35,12 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = 2_000, url: str = "url", html: str = "html") -> DataFrame:
+def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Per ``host``, its wrapper: the ``shape`` as JSON, the same as a readable ``expression``, and its ``slots``.
 
-    A wrapper stops taking in new structure at ``max_terms``; the commonest shapes go first. No text is lost
-    by that, because what a wrapper does not cover is judged from the page alone. Pages without a host or
-    without text teach nothing, and repeated rows count each time.
+    Every shape of any size is taken in, the commonest first. An element whose class or id no other page of the
+    host has aligns with nothing, and is judged from its page alone; so per-page ids do not make a wrapper grow.
+    Pages without a host or without text teach nothing, and repeated rows count each time.
     """
 
     @F.arrow_udf(f"shape string, slots {_SLOTS}")
@@ -48,26 +48,26 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2_000, url: str = "url", h
         shapes, slots = [], []
         for page in _expressions(htmls):
             measured_slots(page)
-            shapes.append(shape_of(page) if _size(page) <= max_terms else None)
-            slots.append([term.slot for term in page.slots()] if shapes[-1] else [])
+            shapes.append(shape_of(page))
+            slots.append([term.slot for term in page.slots()])
         return structs(shape=pa.array(shapes, pa.string()), slots=pa.array(slots, _ARROW_SLOTS))
 
     def aligned(group: pa.Table) -> pa.Table:
-        rows = sorted(group.to_pylist(), key=lambda row: (-max(slot["pages"] for slot in row["slots"]), row["shape"]))
-        wrapper, *others = (_parsed(row["shape"], row["slots"]) for row in rows)
+        rows = group.to_pylist()
+        rows.sort(key=lambda row: (-max((slot["pages"] for slot in row["slots"]), default=0), row["shape"]))
+        wrapper, *others = (without(_parsed(row["shape"], row["slots"]), set(row.get("lone") or ())) for row in rows)
         for other in others:
-            if _size(wrapper) < max_terms:
-                generalise(wrapper, other)
+            generalise(wrapper, other)
         slots = pa.array([[term.slot for term in wrapper.slots()]], _ARROW_SLOTS)
         results = {"shape": [shape_of(wrapper)], "expression": [str(wrapper)], "slots": slots}
         return pa.table({name: group[name][:1] for name in ("host", "groups", "number")} | results)
 
     of_hosts = pages.select(host_of(named(url)).alias("host"), named(html).alias("html")).dropna()
-    waiting = materialize(_distinct_shapes(of_hosts.select("host", described("html").alias("page"))))
-    finished, unfinished = [], True
+    shapes = materialize(_distinct_shapes(of_hosts.select("host", described("html").alias("page"))))
+    waiting, finished, unfinished = materialize(_with_lone_labels(shapes)), [], True
     while unfinished:
         sizes = waiting.groupBy("host").agg(F.ceil(F.count("*") / _ALIGNED_AT_ONCE).alias("groups"))
-        grouped = lookup(waiting.select("host", "number", "shape", "slots"), sizes, ["host"], "inner")
+        grouped = lookup(waiting.drop("groups", "expression"), sizes, ["host"], "inner")
         merged = grouped.withColumn("number", F.pmod("number", "groups")).groupBy("host", "number")
         schema = f"host string, groups long, number long, shape string, expression string, slots {_SLOTS}"
         level, unfinished = materialize_measuring(merged.applyInArrow(aligned, schema), F.count_if(F.col("groups") > 1))
@@ -118,14 +118,19 @@ def _expressions(htmls: pa.Array) -> Iterator[Term]:
     return (expression_of(tokens(html.as_py().decode(errors="replace"))) for html in htmls.fill_null("").cast("binary"))
 
 
-def _size(expression: Term) -> int:
-    return sum(1 for _ in expression.walk())
-
-
 def _parsed(shape: str, slots: list[dict]) -> Term:
     return from_shape(shape, (Slot(**slot) for slot in slots))
 
 
+def _with_lone_labels(shapes: DataFrame) -> DataFrame:
+    """Add as ``lone`` the labels with a class or id that just one page of the host has; null if a shape has none."""
+    named_labels = F.array_distinct(F.regexp_extract_all("shape", F.lit(r'"(\w+\.[^"]+)"')))
+    labels = shapes.select("host", "number", F.array_max("slots.pages").alias("pages"), F.explode(named_labels))
+    counted = labels.groupBy("host", "col").agg(F.sum("pages").alias("pages"), F.min("number").alias("number"))
+    lone = counted.where("pages = 1").groupBy("host", "number").agg(F.collect_list("col").alias("lone"))
+    return lookup(shapes, lone, ["host", "number"])
+
+
 def _distinct_shapes(pages: DataFrame) -> DataFrame:
     """One row per host and shape, with a hashed ``number`` and its slots summed over the pages."""
     slots = pages.select("host", "page.shape", F.xxhash64("page.shape").alias("number"), F.posexplode("page.slots"))

@@ -111,14 +111,27 @@ def generalise(wrapper: Term, other: Term) -> None:
 
 
 def bind(page: Term, wrapper: Term) -> None:
-    """Give each slot of a page what the wrapper knows about the slot that it aligns with."""
-    page.slot = wrapper.slot
+    """Give each slot of a page what the wrapper knows about the slot that it aligns with.
+
+    The page's own digest counts too, so a slot is fixed only if this page has the same text there.
+    """
+    page.slot = wrapper.slot and wrapper.slot.merged(page.slot._replace(pages=0, characters=0))
     if page.terms:
         for ours, theirs in _aligned(page.parts(), wrapper.parts()):
             if ours and theirs:
                 bind(ours, theirs)
 
 
+def without(expression: Term, labels: set[str]) -> Term:
+    """The expression less the elements with these labels, and less those that hold nothing else."""
+    if not (labels and expression.terms):
+        return expression
+    inside = (without(term, labels) for term in expression.terms if term.label not in labels)
+    rest = Term(expression.label, [term for term in inside if term.terms or term.label in (TEXT, LINK)])
+    rest.is_optional, rest.is_repeated = expression.is_optional, expression.is_repeated
+    return rest
+
+
 def shape_of(expression: Term) -> str:
     """The expression as JSON, without what its slots hold."""
 

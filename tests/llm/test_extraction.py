@@ -11,7 +11,7 @@ from tallylake.llm.extraction import extract_main_text, infer_wrappers
 from tallylake.llm.markup import Block, tokens
 from tallylake.llm.queries import page_texts
 from tallylake.llm.tables import read_corpus
-from tallylake.llm.wrappers import expression_of, generalise
+from tallylake.llm.wrappers import bind, expression_of, generalise
 from tests.helpers import tuples
 from tests.llm.corpus import SCHEMAS, by_id, prose, rows_of, with_clashing_columns
 
@@ -118,6 +118,39 @@ def test_a_host_with_many_shapes_gets_one_wrapper_from_all_its_pages(spark):
     assert wrapper.slots[0].pages == 256 and sum(slot.pages for slot in wrapper.slots[1:]) == 8 * 128
 
 
+def test_huge_pages_and_the_layouts_after_them_teach_their_fixed_texts(spark):
+    directory = "<nav>" + "".join(f"<p class=entry{at}>x" for at in range(1_100)) + "</nav>"
+    huge = directory + "<div class=story><h1>{}</h1><p>{}</p><div>Tell your friends</div></div>"
+    small = "<section><h1>{}</h1><p>{}</p><div>Print this page</div></section>"
+    articles = {number: (prose(4, (number, 0)), prose(30, (number, 1))) for number in range(7)}
+    pages = [(key, "//a.example.org", (huge if key < 4 else small).format(*texts)) for key, texts in articles.items()]
+    found = by_id(extract_main_text(rows_of(spark, pages, SCHEMAS["pages"])), "text", "page_id")
+    assert found == {key: "\n\n".join(texts) for key, texts in articles.items()}
+
+
+def test_per_page_ids_neither_grow_a_wrapper_nor_keep_pages_out_of_it(spark):
+    layout = "<article><h1>Title {0}</h1><p id=post{0}>Text {0}</p><div>Tell your friends</div></article>"
+    pages = rows_of(spark, [(key, "//a.example.org", layout.format(key)) for key in range(1_200)], SCHEMAS["pages"])
+    wrappers = infer_wrappers(pages)
+    assert [slot.pages for slot in wrappers.first().slots] == [1_200, 1_200]
+    found = by_id(extract_main_text(pages, wrappers), "text", "page_id")
+    assert found == {key: f"Title {key}\n\nText {key}" for key in range(1_200)}
+
+
+def test_a_page_keeps_its_own_text_in_a_slot_that_others_fix():
+    def page(number: int, closing: str):
+        expression = expression_of(tokens(f"<article><p>Text {number}</p><div>{closing}</div>"))
+        return expression, measured_slots(expression)
+
+    wrapper, *others = (page(number, "Tell your friends")[0] for number in range(4))
+    for other in others:
+        generalise(wrapper, other)
+    for closing, blocks in {"Tell your friends": ["Text 9"], "A correction": ["Text 9", "A correction"]}.items():
+        expression, placed = page(9, closing)
+        bind(expression, wrapper)
+        assert article_blocks(placed) == blocks
+
+
 def test_the_query_returns_what_each_article_element_holds(spark, data_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
