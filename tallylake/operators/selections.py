@@ -3,6 +3,7 @@
 A request is split into cells: one value, or any, for each of product, category, warehouse and the like, plus its
 limits and order. Totals and leading positions are taken once per distinct cell and place, however many requests
 share the cell. A request then merges the few places of its cells that its names and its scope allow.
+Questions that select the same stock are one request.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tallylake.functions.columns import all_of
 from tallylake.functions.coverage import OVERSTOCKED, has_status
 from tallylake.operators.access import is_in_own_scope
-from tallylake.operators.keyed import lookup, top_per_group
+from tallylake.operators.keyed import in_even_parts, lookup, top_per_group
 from tallylake.session import materialize, materialize_measuring
 
 # A request's list of names -> the column of positions that they are matched with, ignoring case.
@@ -28,10 +29,12 @@ _MEASURES = ("positions", "total_quantity", "risk_positions", "overstocked_posit
 
 
 class Selection(NamedTuple):
+    requests: DataFrame
+    """The given requests, each with a ``request_id`` that it shares with all that select the same."""
     by_place: DataFrame
-    """Rows of ``question_id``, ``_region`` and ``_country`` whose measures :func:`summed` adds up."""
+    """Rows of ``request_id``, ``_region`` and ``_country`` whose measures :func:`summed` adds up."""
     leaders: DataFrame
-    """Each question's first positions, by ``row_rank``, as the struct ``position``."""
+    """Each request's first positions, by ``row_rank``, as the struct ``position``."""
 
 
 def summed() -> list[Column]:
@@ -41,19 +44,23 @@ def summed() -> list[Column]:
 def select_stock(
     requests: DataFrame, positions: DataFrame, meets_terms: Column, order: Sequence[Column], leaders: int
 ) -> Selection:
-    """Select for requests with a ``question_id``, a tenant, a scope, lists of names and a struct of further ``terms``.
+    """Select for requests with a tenant, a scope, lists of names, a struct of further ``terms`` and a ``wanted``.
 
     ``meets_terms`` and ``order`` are expressions over a position's columns and the terms. Ties in the order go to
-    the least product, then warehouse. An empty list of names does not narrow the selection.
+    the least product, then warehouse. An empty list of names does not narrow the selection. A request gets as many
+    leading positions as it ``wanted``, up to ``leaders``.
     """
     matched = {names: column for names, column in _MATCHED_COLUMNS.items() if column in positions.columns}
-    asked = requests.withColumn("cell", F.array().cast("array<string>"))
+    wishes = ["scope_level", "scope_value", "regions", "countries", "wanted"]
+    content = ["tenant_id", "terms", *matched, *wishes]
+    requests = requests.withColumn("request_id", F.sha2(F.to_json(F.struct(*content)), 256))
+    asked = requests.select("request_id", *content).distinct().withColumn("cell", F.array().cast("array<string>"))
     for names in matched:
         asked = asked.withColumn("name", F.explode_outer(F.array_distinct(F.transform(names, F.lower))))
         asked = asked.withColumn("cell", F.array_append("cell", F.col("name")))
     cell = ["tenant_id", "cell", "terms"]
     asked, patterns = materialize_measuring(
-        asked.select("question_id", *cell, "scope_level", "scope_value", "regions", "countries"),
+        asked.select("request_id", *cell, *wishes),
         F.collect_set(F.transform("cell", F.isnotnull)),
     )
 
@@ -83,9 +90,12 @@ def select_stock(
             (F.size(names) == 0) | F.array_contains(F.transform(names, F.lower), F.lower(column))
             for names, column in (("regions", "_region"), ("countries", "_country"))
         )
-        per_request = lookup(asked, rows.withColumnRenamed("site", "warehouse_code"), cell, "inner")
+        # Stored requests compress so well that Spark would take them for small enough to broadcast.
+        per_request = lookup(asked.hint("merge"), rows.withColumnRenamed("site", "warehouse_code"), cell, "inner")
         return per_request.where(is_named & is_in_own_scope())
 
-    by_place = materialize(allowed(totals).select("question_id", "_region", "_country", *_MEASURES))
-    leading = top_per_group(allowed(firsts), ["question_id"], ["turn"], leaders)
-    return Selection(by_place, leading.select("question_id", "row_rank", "position"))
+    by_place = materialize(allowed(totals).select("request_id", "_region", "_country", *_MEASURES))
+    is_wanted = F.col("row_rank") <= F.col("wanted")
+    candidates = allowed(firsts).where(is_wanted).select("request_id", "wanted", "turn", "position")
+    leading = top_per_group(in_even_parts(candidates, ["request_id"]), ["request_id"], ["turn"], leaders)
+    return Selection(requests, by_place, leading.where(is_wanted).select("request_id", "row_rank", "position"))
