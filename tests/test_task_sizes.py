@@ -13,6 +13,7 @@ from tests.helpers import reading, settings, tuples, write_tables
 BUILT_FROM_READINGS = [
     "dashboard_answers",
     "question_answers",
+    "keyed_json_export",
 ]
 
 
