@@ -14,6 +14,7 @@ BUILT_FROM_READINGS = [
     "dashboard_answers",
     "gold_inventory_health",
     "gold_regional_summary",
+    "gold_stock_risk",
     "question_answers",
     "keyed_json_export",
 ]
