@@ -16,6 +16,7 @@ BUILT_FROM_READINGS = [
     "gold_regional_summary",
     "gold_stock_risk",
     "serve_health_by_country",
+    "serve_stock_risk",
     "question_answers",
     "keyed_json_export",
 ]
