@@ -17,6 +17,7 @@ BUILT_FROM_READINGS = [
     "gold_stock_risk",
     "serve_health_by_country",
     "serve_stock_risk",
+    "serve_summary_by_region",
     "question_answers",
     "keyed_json_export",
 ]
