@@ -18,6 +18,7 @@ BUILT_FROM_READINGS = [
     "serve_health_by_country",
     "serve_stock_risk",
     "serve_summary_by_region",
+    "silver_upsert",
     "question_answers",
     "keyed_json_export",
 ]
