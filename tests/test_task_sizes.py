@@ -21,6 +21,7 @@ BUILT_FROM_READINGS = [
     "silver_upsert",
     "question_answers",
     "keyed_json_export",
+    "question_context",
 ]
 
 
