@@ -22,6 +22,7 @@ BUILT_FROM_READINGS = [
     "question_answers",
     "keyed_json_export",
     "question_context",
+    "gold_forecast_views",
 ]
 
 
