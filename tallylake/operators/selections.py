@@ -25,6 +25,8 @@ _MATCHED_COLUMNS = {
     "brands": "brand",
     "warehouse_codes": "warehouse_code",
 }
+# Those of the matched columns that name whole ranges of products.
+_BROAD_COLUMNS = ("category", "brand")
 _MEASURES = ("positions", "total_quantity", "risk_positions", "overstocked_positions", "overstocked_quantity")
 
 
@@ -58,32 +60,27 @@ def select_stock(
     for names in matched:
         asked = asked.withColumn("name", F.explode_outer(F.array_distinct(F.transform(names, F.lower))))
         asked = asked.withColumn("cell", F.array_append("cell", F.col("name")))
-    cell = ["tenant_id", "cell", "terms"]
+    asked = asked.withColumn("cell_id", F.unhex(F.md5(F.to_json(F.struct("cell", "terms")))))
+    cell = ["cell_id", "tenant_id"]
     asked, patterns = materialize_measuring(
-        asked.select("request_id", *cell, *wishes),
+        asked.select("request_id", *cell, "cell", "terms", *wishes),
         F.collect_set(F.transform("cell", F.isnotnull)),
     )
 
-    # At most one pattern for each subset of the matched columns, so a position is repeated a bounded number of times.
-    own_cells = [
-        F.array(*(F.lower(column) if is_named else F.lit(None) for column, is_named in zip(matched.values(), pattern)))
-        for pattern in patterns
-    ]
-    distinct_cells = F.array_distinct(F.array(*own_cells).cast("array<array<string>>"))
-    in_cells = positions.withColumn("cell", F.explode(distinct_cells))
+    cells = asked.select(*cell, "cell", "terms").distinct()
+    in_cells = _in_asked_cells(positions, cells, list(matched.values()), patterns).where(meets_terms)
     # Only where a warehouse is named can a scope ask for its exact spelling.
     site = F.when(F.element_at("cell", -1).isNotNull(), F.col("warehouse_code"))
-    selected = materialize(
-        lookup(in_cells, asked.select(cell).distinct(), cell[:2], "inner").where(meets_terms).withColumn("site", site)
-    )
+    sort_keys = {f"sort_key_{at}": key for at, key in enumerate(order)}
+    selected = materialize(in_cells.withColumns({"site": site, **sort_keys}).drop("cell", "terms"))
 
     is_overstocked, place = has_status(OVERSTOCKED), [*cell, "_region", "_country", "site"]
     measures = [F.count("*"), F.sum("quantity"), F.count_if("risk_flag"), F.count_if(is_overstocked)]
     measures.append(F.sum(F.when(is_overstocked, F.col("quantity")).otherwise(0)))
     totals = selected.groupBy(place).agg(*(measure.alias(name) for measure, name in zip(measures, _MEASURES)))
-    turn, position = F.struct(*order, "product_sku", "warehouse_code"), F.struct(*positions.columns)
-    ordered = selected.select(*place, turn.alias("turn"), position.alias("position"))
-    firsts = top_per_group(ordered, place, ["turn"], leaders)
+    turn, position = [*sort_keys, "product_sku", "warehouse_code"], F.struct(*positions.columns)
+    ranked = top_per_group(selected, place, turn, leaders)
+    firsts = ranked.select(*place, "row_rank", F.struct(*turn).alias("turn"), position.alias("position"))
 
     def allowed(rows: DataFrame) -> DataFrame:
         is_named = all_of(
@@ -99,3 +96,34 @@ def select_stock(
     candidates = allowed(firsts).where(is_wanted).select("request_id", "wanted", "turn", "position")
     leading = top_per_group(in_even_parts(candidates, ["request_id"]), ["request_id"], ["turn"], leaders)
     return Selection(requests, by_place, leading.where(is_wanted).select("request_id", "row_rank", "position"))
+
+
+def _in_asked_cells(
+    positions: DataFrame, cells: DataFrame, columns: Sequence[str], patterns: Sequence[Sequence[bool]]
+) -> DataFrame:
+    """Each position beside every cell that it lies in. A pattern tells which of the ``columns`` some cell names.
+
+    Cells that name no product or warehouse are few, but every position lies in some. They are stored on their own,
+    so that Spark knows their size and, while they are small, takes them to the positions without a shuffle.
+    """
+    narrow = [at for at, column in enumerate(columns) if column not in _BROAD_COLUMNS]
+    is_broad = all_of(F.col("cell")[at].isNull() for at in narrow)
+    narrow_patterns = [pattern for pattern in patterns if any(pattern[at] for at in narrow)]
+    broad_patterns = [pattern for pattern in patterns if pattern not in narrow_patterns]
+    in_broad = _in_cells(positions, materialize(cells.where(is_broad)), columns, broad_patterns)
+    return in_broad.unionByName(_in_cells(positions, cells.where(~is_broad), columns, narrow_patterns))
+
+
+def _in_cells(
+    positions: DataFrame, cells: DataFrame, columns: Sequence[str], patterns: Sequence[Sequence[bool]]
+) -> DataFrame:
+    """A position carries only the hash of each cell that it could lie in; the names are compared where they meet."""
+    cell, names = F.col("cell"), [F.lower(column) for column in columns]
+    # At most one pattern for each subset of the matched columns, so a position is repeated a bounded number of times.
+    own_cells = [
+        F.array(*(name if is_named else F.lit(None) for name, is_named in zip(names, pattern))) for pattern in patterns
+    ]
+    hashes = F.array_distinct(F.array(*map(F.hash, own_cells)).cast("array<int>"))
+    offered = positions.withColumn("cell_hash", F.explode(hashes))
+    paired = offered.join(cells.withColumn("cell_hash", F.hash(cell)), ["cell_hash", "tenant_id"]).drop("cell_hash")
+    return paired.where(all_of(cell[at].isNull() | (cell[at] == name) for at, name in enumerate(names)))

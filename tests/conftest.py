@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.operators.ordered import WHOLE_GROUP_SETTING
 from tallylake.session import build_session
@@ -42,3 +43,17 @@ def cut_small_groups(spark):
     """Treat every group of more than a few rows as too large for one task."""
     with settings(spark, {WHOLE_GROUP_SETTING: "6", "spark.sql.shuffle.partitions": "32"}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The physical plan of every Parquet table that the test goes on to write, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans

@@ -1,9 +1,46 @@
 """Selecting stock for many requests at once."""
 
+import re
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators.selections import select_stock
-from tests.helpers import tuples
+from tallylake.operators.selections import select_stock, summed
+from tallylake.sources.tables import local_table
+from tests.helpers import settings, tuples
+
+NAMES = ("product_sku", "category", "warehouse_code")
+
+
+def numbered(spark, names):
+    rows = [{"id": number, **dict(zip(NAMES, own))} for number, own in enumerate(names)]
+    return local_table(spark, rows, "id bigint, product_sku string, category string, warehouse_code string")
+
+
+def select_by_names(spark, stocked, asked):
+    """Positions and requests are given by their ``NAMES``; a request's None stands for any."""
+    positions = numbered(spark, stocked).selectExpr(
+        "'acme' AS tenant_id",
+        *NAMES,
+        "'north' AS _region",
+        "'arden' AS _country",
+        "id AS quantity",
+        "'HEALTHY' AS stock_status",
+        "false AS risk_flag",
+    )
+    lists = dict(zip(("product_skus", "categories", "warehouse_codes"), NAMES))
+    requests = numbered(spark, asked).selectExpr(
+        "id AS question_id",
+        "'acme' AS tenant_id",
+        "'global' AS scope_level",
+        "'' AS scope_value",
+        "named_struct('least', 0) AS terms",
+        "1 AS wanted",
+        *(f"array_compact(array({name})) AS {names}" for names, name in lists.items()),
+        *(f"CAST(array() AS array<string>) AS {names}" for names in ("regions", "countries")),
+    )
+    return select_stock(requests, positions, F.lit(True), [F.col("quantity")], leaders=1)
 
 
 def test_equal_requests_are_selected_once_and_get_only_the_leaders_they_want(spark):
@@ -32,3 +69,27 @@ def test_equal_requests_are_selected_once_and_get_only_the_leaders_they_want(spa
     assert selection.by_place.count() == 2 * 4
     named = tuples(selection.requests.join(selection.leaders, "request_id"), "question_id", "position.quantity")
     assert named == [(question, rank) for question in range(50) for rank in range(1, 3 if question else 6)]
+
+
+def test_positions_are_shuffled_only_for_requests_that_name_a_product_or_warehouse(spark, written_plans):
+    stocked = [(f"P{number}", "tools", "W1") for number in range(3000)]
+    asked = [(None, None, None), (None, "tools", None), *((sku, None, None) for sku, _, _ in stocked)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        select_by_names(spark, stocked, asked)
+    (plan,) = [plan for plan in written_plans if re.search("LocalTableScan .*quantity", plan)]
+    assert re.findall("BroadcastHashJoin|SortMergeJoin", plan) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert not re.search(r"SortMergeJoin \[[^\]]*cell#", plan)
+
+
+@pytest.mark.parametrize("asked", [[*product([None, "a", "B", ""], repeat=3)], [(None, "a", None)], [("a",) * 3], []])
+def test_missing_empty_repeated_and_shared_names_count_once_per_row(spark, asked):
+    stocked = [*product(["a", "A", "b", "", None], repeat=3), ("a", "a", "a")]
+    expected = []
+    for question, names in enumerate(asked):
+        named = {at: name.lower() for at, name in enumerate(names) if name is not None}
+        found = [n for n, own in enumerate(stocked) if named == {at: own[at] and own[at].lower() for at in named}]
+        expected.append((question, len(found), sum(found), min(found)))
+    selection = select_by_names(spark, stocked, asked)
+    totals = selection.by_place.groupBy("request_id").agg(*summed())
+    answered = selection.requests.join(totals, "request_id").join(selection.leaders, "request_id")
+    assert tuples(answered, "question_id", "positions", "total_quantity", "position.quantity") == expected
