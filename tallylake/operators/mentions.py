@@ -26,6 +26,8 @@ _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 _LETTERS = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++"
 _WORD = rf"{_LETTERS}(?:-{_LETTERS})*+|[{_UNSPACED}]"
 _CODE_CHARACTER = "[a-z0-9-]"
+# Bounds the broadcast table of openings, per length of name, however many names and tenants there are.
+_OPENING_CLASSES = 4096
 
 
 def plain_text(text: Column | str) -> Column:
@@ -94,25 +96,27 @@ def _occurring(
 ) -> DataFrame:
     """The names whose ``words`` stand in a row in those of a question's ``passage``.
 
-    A question offers its phrases of just those lengths that names beginning with one of its words have. They
-    are joined on the whole name, so names with a common opening pair up with no question that lacks them.
+    A question offers a phrase only where a word looks like the opening of a name, and only as long as such names
+    are. Phrases are joined on the whole name, so names with a common opening pair up with no question that lacks them.
     """
-    text = F.col("words")
-    openings = names.select("tenant_id", F.get(text, 0).alias("word"), F.size(text).alias("length")).distinct()
-    used = worded.select("passage", "tenant_id", F.explode(F.array_distinct(text)).alias("word"))
-    lengths = lookup(used, openings, ["tenant_id", "word"], "inner").select("passage", "length").distinct()
-
-    def phrase(_: Column, at: Column) -> Column:
-        beside = F.concat_ws("", F.get(text, at - 1), F.get(text, at + F.col("length")))
-        return F.when(may_adjoin(beside), _digest(F.slice(text, at + 1, F.col("length"))))
-
-    phrases = worded.join(lengths, "passage").select(
-        "passage", "tenant_id", F.explode(F.array_distinct(F.transform(text, phrase))).alias("phrase")
+    text, at, length = F.col("words"), F.col("at"), F.col("length")
+    openings = names.select(_opening(F.get(text, 0)).alias("opening"), F.size(text).alias("length")).distinct()
+    used = worded.select("*", F.posexplode(text).alias("at", "word")).withColumn("opening", _opening(F.col("word")))
+    beside = F.concat_ws("", F.get(text, at - 1), F.get(text, at + length))
+    phrases = (
+        used.join(F.broadcast(openings), "opening")
+        .where(may_adjoin(beside))
+        .select("passage", "tenant_id", _digest(F.slice(text, at + 1, length)).alias("phrase"))
     )
     known = names.select("tenant_id", _digest(text).alias("phrase"), "kind", "value")
     return lookup(phrases, known, ["tenant_id", "phrase"], "inner").select("passage.*", "kind", "value")
 
 
+def _opening(word: Column) -> Column:
+    """A word's class, by its first two characters and its length. Codes of one series share a class."""
+    return F.pmod(F.hash(F.substring(word, 1, 2), F.length(word)), F.lit(_OPENING_CLASSES))
+
+
 def _digest(word_list: Column) -> Column:
     return F.md5(F.array_join(word_list, "\0"))
 
