@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Observation, functions as F
 
 from tallylake.functions.payloads import topic_name
 from tallylake.functions.times import instant
+from tallylake.operators.conform import contending_versions
 from tallylake.operators.keyed import union_all
-from tallylake.operators.landing import landed_readings
+from tallylake.operators.landing import READING_ORDER, landed_readings
 from tallylake.operators.mapping import current_objects
 from tallylake.operators.positions import QUANTITIES, changed_positions, current_positions, merge_positions
 from tallylake.plans.bronze import inventory_topic
@@ -61,9 +62,21 @@ def registered_inventory(tenant: TenantLake, registry: Registry) -> ObjectDefini
     return inventory_as_registered(registry.definition(tenant.name, INVENTORY.name))
 
 
-def rebuild_inventory(tenant: TenantLake, run_time: datetime, definition: ObjectDefinition) -> LayerReport:
-    """Replace the run date's snapshot with one built from all of the tenant's Bronze, or from its compact copy."""
-    readings, table, day, seen = read_compacted(tenant), silver_table(tenant), run_date(run_time), Observation()
+def shared_readings(tenant: TenantLake, definitions: Sequence[ObjectDefinition]) -> DataFrame | None:
+    """Read all of the tenant's Bronze once for several rebuilds, keeping what any of their definitions could choose."""
+    readings = read_compacted(tenant)
+    return None if readings is None else materialize(contending_versions(readings, definitions, READING_ORDER))
+
+
+def rebuild_inventory(
+    tenant: TenantLake, run_time: datetime, definition: ObjectDefinition, shared: DataFrame | None = None
+) -> LayerReport:
+    """Replace the run date's snapshot with one built from all of the tenant's Bronze, or from its compact copy.
+
+    Given the :func:`shared_readings` of this definition and others, it reads and counts those instead.
+    """
+    readings = read_compacted(tenant) if shared is None else shared
+    table, day, seen = silver_table(tenant), run_date(run_time), Observation()
     if readings is None:
         return LayerReport()
     positions = silver_inventory(readings.observe(seen, F.count("*").alias("rows")), run_time, definition)
@@ -78,7 +91,9 @@ def rebuild_inventory(tenant: TenantLake, run_time: datetime, definition: Object
     return report
 
 
-def reprocess_inventory(tenant: TenantLake, run_time: datetime, definition: ObjectDefinition) -> DataFrame:
+def reprocess_inventory(
+    tenant: TenantLake, run_time: datetime, definition: ObjectDefinition, shared: DataFrame | None = None
+) -> DataFrame:
     """Rebuild under a changed definition, and return the positions that came out differently."""
     schema = ", ".join([*(f"{name} string" for name in POSITION), *(f"{name} int" for name in QUANTITIES)])
 
@@ -87,7 +102,7 @@ def reprocess_inventory(tenant: TenantLake, run_time: datetime, definition: Obje
         return no_rows(tenant.spark, schema) if stored is None else stored
 
     before = materialize(snapshot())
-    rebuild_inventory(tenant, run_time, definition)
+    rebuild_inventory(tenant, run_time, definition, shared)
     return changed_positions(before, snapshot())
 
 

@@ -120,8 +120,9 @@ def silver_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     stricter = INVENTORY.with_field("reserved_qty", required=True).without_mappings_to("available_qty")
 
     def build_twice(tenant: TenantLake) -> DataFrame:
-        silver.rebuild_inventory(tenant, HISTORY_END, INVENTORY)
-        return silver.reprocess_inventory(tenant, HISTORY_END, stricter)
+        shared = silver.shared_readings(tenant, [INVENTORY, stricter])
+        silver.rebuild_inventory(tenant, HISTORY_END, INVENTORY, shared)
+        return silver.reprocess_inventory(tenant, HISTORY_END, stricter, shared)
 
     return lake.gather(build_twice, _CHANGES)
 
