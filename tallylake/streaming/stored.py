stream_latest_positions: write one file per bucket and batch

Symptom: With 211 shuffle partitions, stream_latest_positions took 62 CPU seconds for 11,557 positions, nearly all in writing and reading its table.
Evidence: Spark ignores the rebalance hint in the batches of a stream with state, so every task wrote a file into every bucket it had rows for. Reading the table back took 636 tasks.
Fix: Without adaptive execution, rows of a table bucketed by its whole key are repartitioned by bucket before the write. The table's layout and the checkpoints are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1331 -> 435 s, shuffle 0.22 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.25 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 1735 -> 1062 s, shuffle 1.36 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.47 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1184 -> 446 s, shuffle 0.22 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.25 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -88,10 +88,20 @@ class UpsertTable:
         """Write rows by bucket, and return the buckets that got any."""
         seen = Observation()
         filed = rows.withColumns({"_batch": F.lit(batch).cast("long"), "bucket": self._bucket(buckets)})
-        watched = filed.hint("rebalance", "bucket").observe(seen, F.collect_set("bucket").alias("buckets"))
+        watched = self._gathered(filed, buckets).observe(seen, F.collect_set("bucket").alias("buckets"))
         watched.write.save(f"{self.path}/{name}", "parquet", "overwrite", "bucket", partitionOverwriteMode="static")
         return set(seen.get["buckets"])
 
+    def _gathered(self, filed: DataFrame, buckets: int) -> DataFrame:
+        """Bring each bucket's rows together, or every task would write a file into every bucket.
+
+        Spark ignores the hint without adaptive execution, as in the batches of a stream with state. Buckets of
+        whole keys are even and then get a task each; others may hold a hot key, so their rows stay spread out.
+        """
+        if self.bucketed_by or filed.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return filed.hint("rebalance", "bucket")
+        return filed.repartitionById(buckets, F.col("bucket").cast("int"))
+
     def _current(self, manifest: Manifest, buckets: Iterable[int], matching: DataFrame | None = None) -> DataFrame:
         folders = [f"{self.path}/{name}/bucket={bucket}" for bucket in buckets for name in manifest[bucket]]
         if not folders:

@@ -223,6 +223,21 @@ def test_a_batch_reads_and_compacts_only_its_own_bucket_and_needs_no_success_fil
     assert tuples(of_product, "site", "value") == [(7, 2), (57, 1), (107, 1), (157, 1)]
 
 
+def test_a_batch_of_positions_writes_one_file_per_bucket(spark, tmp_path):
+    sent = [stock_message(f"P{number:02}", quantity=quantity) for quantity in (1, 2, None) for number in range(60)]
+    # These incomplete and broken messages are made up for the test.
+    odd = [stock_message(None), stock_message("", at=None), message(None), message(""), message("{")]
+    write_rows(tmp_path / "in" / "0.parquet", "topic_messages", [*sent, *sent, *odd])
+    with settings(spark, {BUCKETS_SETTING: "3"}):
+        job = stock.latest_positions(ArchivedTopics(spark, str(tmp_path / "in")).stream(), str(tmp_path / "live"))
+        expected = [("", 10), *((f"P{number:02}", 2) for number in range(60))]
+        assert tuples(job.catch_up(), "product_sku", "quantity") == expected
+        write_rows(tmp_path / "in" / "1.parquet", "topic_messages", [message(None)])
+        positions = job.catch_up()
+    assert tuples(positions, "product_sku", "quantity") == expected
+    assert len(positions.inputFiles()) == 3
+
+
 def test_batches_leave_no_scratch_tables(spark, tmp_path, deliveries):
     def catch_up(topics):
         return stock.live_stockout_alerts(topics.stream(), str(tmp_path / "job")).catch_up()
